@@ -1,0 +1,75 @@
+"""Word shingles and banded MinHash (Broder 1997; Leskovec, Rajaraman and Ullman, chapter 3)."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Texts hashed at a time, so that their shingles stay in the processor's cache.
+_TEXTS_PER_CHUNK = 1024
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class Banding:
+    """Two texts become candidates if all `rows` minimum hashes agree in one of the `bands`."""
+
+    bands: int
+    rows: int
+
+    @classmethod
+    def for_threshold(cls, similarity: float, miss_rate: float = 0.01) -> "Banding":
+        """A banding that misses a pair of that similarity at most at that rate.
+
+        More similar pairs are missed far less often. A band agrees for about one in six pairs at
+        the threshold, which keeps bands few and chance candidates rare.
+        """
+        if not 0 < similarity < 1:
+            raise ValueError("the similarity threshold must lie strictly between 0 and 1")
+        rows = max(1, int(math.log(1 / 6, similarity)))
+        return cls(math.ceil(math.log(miss_rate, 1 - similarity**rows)), rows)
+
+
+def shingles(words: Column, width: int = 3) -> Column:
+    """A 64-bit hash of every run of `width` words, repeats included. `words` must be that long."""
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    return F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(width))))
+
+
+def jaccard(left: Column | str, right: Column | str) -> Column:
+    """The Jaccard index of two arrays without repeats."""
+    shared = F.size(F.array_intersect(left, right))
+    return shared / (F.size(left) + F.size(right) - shared)
+
+
+def buckets(hashes: Column, banding: Banding) -> Column:
+    """One bucket number per band for a non-empty array of shingle hashes."""
+    shape = (banding.bands, banding.rows)
+    multipliers = np.random.default_rng(0).integers(2**32, size=shape, dtype=np.uint32) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def minhash_buckets(texts: pa.Array) -> pa.Array:
+        numbers = np.empty((len(texts), len(multipliers)), np.uint64)
+        for start in range(0, len(texts), _TEXTS_PER_CHUNK):
+            chunk = texts.slice(start, _TEXTS_PER_CHUNK)
+            numbers[start : start + len(chunk)] = _bucket_numbers(chunk, multipliers).T
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(multipliers)
+        return pa.ListArray.from_arrays(offsets, numbers.view(np.int64).ravel())
+
+    return minhash_buckets(hashes)
+
+
+def _bucket_numbers(texts: pa.ListArray, multipliers: np.ndarray) -> np.ndarray:
+    values = texts.flatten().to_numpy().astype(np.uint32)
+    offsets = texts.offsets.to_numpy()
+    starts = offsets[:-1] - offsets[0]
+    numbers = np.empty((len(multipliers), len(texts)), np.uint64)
+    for band, permutations in enumerate(multipliers):
+        numbers[band] = band + 1
+        for multiplier in permutations:
+            numbers[band] *= _MIXER
+            numbers[band] += np.minimum.reduceat(values * multiplier, starts)
+    return numbers
