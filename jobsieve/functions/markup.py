@@ -79,7 +79,7 @@ def visible_text(page: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def read_visible_text(pages: pa.Array) -> pa.Array:
-        return pa.array((_visible_text(each.as_py() or "") for each in pages), pa.string())
+        return pa.array((page_text(each.as_py() or "") for each in pages), pa.string())
 
     return read_visible_text(page)
 
@@ -91,44 +91,14 @@ def records(page: Column | str, layouts: Sequence[Selector], fields: Sequence[Fi
 
     @F.arrow_udf(f"array<struct<{columns}>>")
     def read_records(pages: pa.Array) -> pa.Array:
-        found = [_records(each.as_py() or "", layouts, fields) for each in pages]
+        found = [page_records(each.as_py() or "", layouts, fields) for each in pages]
         return pa.array(found, arrow_type)
 
     return read_records(page)
 
 
-def _events(page: str) -> Iterator[tuple[int, str, str]]:
-    """Start tags, end tags and non-empty text nodes as (kind, tag or text, raw attributes).
-
-    An end tag also closes all that is still open inside its element; a stray one closes nothing.
-    """
-    stack, depth = [], Counter()
-    pieces = iter([None] * _MARKUP.groups + _MARKUP.split(page))
-    for _, slash, tag, attributes, text in zip(*[pieces] * (_MARKUP.groups + 1)):
-        if tag:
-            tag = tag.lower()
-            if slash:
-                outer = depth[tag] - 1
-                while depth[tag] > outer >= 0:
-                    depth[stack[-1]] -= 1
-                    yield _CLOSE, stack.pop(), ""
-            else:
-                yield _OPEN, tag, attributes
-                if tag in _VOID_TAGS or _closes_itself(attributes):
-                    yield _CLOSE, tag, ""
-                else:
-                    stack.append(tag)
-                    depth[tag] += 1
-        if text and (text := html.unescape(text).strip(WHITE_SPACE)):
-            yield _TEXT, text, ""
-
-
-def _closes_itself(attributes: str) -> bool:
-    """A final slash closes the tag unless it ends an unquoted value, as in <a href=/jobs/>."""
-    return attributes.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", attributes)
-
-
-def _visible_text(page: str) -> str:
+def page_text(page: str) -> str:
+    """`visible_text` of one page."""
     texts, furniture = [], 0
     for kind, value, _ in _events(page):
         if kind == _TEXT:
@@ -139,7 +109,8 @@ def _visible_text(page: str) -> str:
     return " ".join(texts)
 
 
-def _records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]) -> list[tuple]:
+def page_records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]) -> list[tuple]:
+    """`records` of one page."""
     elements, texts, stack = [], [], []
     for kind, value, attributes in _events(page):
         if kind == _TEXT:
@@ -162,6 +133,37 @@ def _records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]) ->
     return [tuple(value_of(field, each) for field in fields) for each in _select(elements, layouts)]
 
 
+def _events(page: str) -> Iterator[tuple[int, str, str]]:
+    """Start tags, end tags and non-empty text nodes as (kind, tag or text, raw attributes).
+
+    An end tag also closes all that is still open inside its element; a stray one closes nothing.
+    """
+    stack, depth = [], Counter()
+    pieces = iter([None] * _MARKUP.groups + _MARKUP.split(page))
+    for _, slash, tag, attributes, text in zip(*[pieces] * (_MARKUP.groups + 1)):
+        if tag:
+            tag = tag.lower()
+            if slash:
+                outer = depth[tag] - 1
+                while depth[tag] > outer >= 0:
+                    depth[stack[-1]] -= 1
+                    yield _CLOSE, stack.pop(), ""
+            else:
+                yield _OPEN, tag, attributes
+                if tag in _VOID_TAGS or _closes_itself(attributes):
+                    yield _CLOSE, tag, ""
+                else:
+                    stack.append(tag)
+                    depth[tag] += 1
+        if text and (text := html.unescape(text).strip(WHITE_SPACE)):
+            yield _TEXT, text, ""
+
+
+def _closes_itself(attributes: str) -> bool:
+    """A final slash closes the tag unless it ends an unquoted value, as in <a href=/jobs/>."""
+    return attributes.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", attributes)
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {
         name.lower(): html.unescape(double or single or bare)

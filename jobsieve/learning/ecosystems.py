@@ -8,7 +8,7 @@ from jobsieve.learning.features import fit_vectorizer
 from jobsieve.operators.cohort import is_tagged, skill_sets
 from jobsieve.operators.tagging import one_row_per_skill
 from jobsieve.sources.dictionary import MAX_PATTERNS
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 
 def find_ecosystems(
@@ -20,7 +20,7 @@ def find_ecosystems(
     not read the postings again.
     """
     tagged = market.where(is_tagged())
-    sets = materialize(skill_sets(tagged))
+    sets = checkpoint(skill_sets(tagged))
     if sets.isEmpty():
         groups = (F.lit(0).alias("ecosystem"), F.col("skills").alias("top_skills"))
         return tagged.select("job_id", "role", "n_skills", *groups)

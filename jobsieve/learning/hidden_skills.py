@@ -10,7 +10,7 @@ from jobsieve.functions.text import is_filled
 from jobsieve.learning.features import fit_vectorizer, for_fitting, is_holdout, values_of
 from jobsieve.operators.cohort import is_clean
 from jobsieve.operators.ranking import count_by
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint, materialize
 
 
 def predict_hidden_skills(
@@ -40,7 +40,7 @@ def predict_hidden_skills(
     if mentions_per_posting and dictionary.skills:
         mentions = training.withColumn("skill", F.explode_outer(hidden))
         label = F.zeroifnull(F.array_position(skills, F.col("skill"))).alias("label")
-        cases = materialize(count_by(mentions, "tokens", label))
+        cases = checkpoint(count_by(mentions, "tokens", label))
         vectorizer = fit_vectorizer(cases, "tokens", n_features)
         learner = LogisticRegression(
             family="multinomial", weightCol="n", regParam=0.003, maxIter=iterations

@@ -9,7 +9,7 @@ from jobsieve.operators.components import link_by_shared_value
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import count_by
 from jobsieve.rules import UNKNOWN_COMPANY
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 
 def audit_names(cohort: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
     """
     host = url_host("url")
     own_host = F.when(host.startswith(own_host_prefix), host).alias("host")
-    uses = materialize(
+    uses = checkpoint(
         count_by(postings, "company", own_host).withColumn("form", name_form("company"))
     )
     uses = uses.where(~F.col("form").isin("", UNKNOWN_COMPANY.lower())).select(
@@ -56,13 +56,13 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
     )
     names = uses.groupBy("company", "node").agg(F.sum("n").alias("n"))
     names = look_up(names, link_by_shared_value(uses, "node", "host"), ["node"])
-    names = materialize(names.select("company", "n", F.coalesce("component", "node").alias("group")))
+    names = checkpoint(names.select("company", "n", F.coalesce("component", "node").alias("group")))
     groups = names.groupBy("group").agg(
         _commonest_name().alias("employer"),
         F.count("*").alias("n_names"),
         F.sum("n").alias("n_postings"),
     )
-    return look_up(names, materialize(groups.where(F.col("n_names") > 1)), ["group"]).select(
+    return look_up(names, checkpoint(groups.where(F.col("n_names") > 1)), ["group"]).select(
         "company",
         F.coalesce("employer", "company").alias("employer"),
         F.coalesce("n_names", F.lit(1)).alias("n_names"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators.joins import look_up
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 # A task works on about this many edges at a time, whatever the size of its partition.
 EDGES_IN_MEMORY = 1_000_000
@@ -43,18 +43,18 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
                 f"node {node_type}, component {node_type}",
             )
         )
-        passes.append(materialize(names))
+        passes.append(checkpoint(names))
         renamed = _smallest_of_several(passes[-1], "component", "node")
         if renamed.isEmpty():
             break
         edges = _star_edges(passes[-1], "component", "node")
 
     components = passes.pop()
-    components = materialize(components.distinct())
+    components = checkpoint(components.distinct())
     for names in reversed(passes):
         one_name = names.groupBy("node").agg(F.min("component").alias("name"))
         merged = look_up(one_name, components.toDF("name", "component"), ["name"])
-        components = materialize(
+        components = checkpoint(
             merged.select("node", F.coalesce("component", "name").alias("component"))
         )
     return components
@@ -68,7 +68,7 @@ def _smallest_of_several(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 def _star_edges(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Links the nodes that share a value to the smallest of them: n - 1 edges, not all pairs."""
-    linked = look_up(rows, materialize(_smallest_of_several(rows, node, value)), [value])
+    linked = look_up(rows, checkpoint(_smallest_of_several(rows, node, value)), [value])
     return linked.where(F.col("a") != F.col(node)).select("a", F.col(node).alias("b")).distinct()
 
 

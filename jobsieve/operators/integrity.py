@@ -13,7 +13,7 @@ from jobsieve.functions.text import or_empty
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import row_count
 from jobsieve.rules import FLAGS
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 TAG_CHECKS = ("orphan_tag", "repeated_tag", "unknown_skill")
 POSTING_CHECKS = (
@@ -77,7 +77,7 @@ def offending_tags(tags: DataFrame, postings: DataFrame, dictionary: SkillDictio
         "repeated_tag": F.col("id") > F.col("first_id"),
         "unknown_skill": ~F.col("skill").isin(dictionary.skills),
     }
-    marked = look_up(tags, materialize(suspects), ["job_id", "skill"])
+    marked = look_up(tags, checkpoint(suspects), ["job_id", "skill"])
     return _failing(marked, failures).drop("first_id", "is_orphan")
 
 

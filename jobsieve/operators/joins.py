@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 # A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
@@ -61,7 +61,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     total = sizes.agg(F.sum("_rows")).scalar()
-    return materialize(sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*on))
+    return checkpoint(sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*on))
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -15,7 +15,7 @@ from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import connected_components
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.reposts import describe_families
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint, materialize
 
 BLOCK_SIZE = 256
 
@@ -123,7 +123,7 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
     return (
-        look_up(places, materialize(shared.drop("content")), ["bucket"])
+        look_up(places, checkpoint(shared.drop("content")), ["bucket"])
         .where(F.isnotnull("size"))
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("band", "bucket", "size")).alias("shared"))

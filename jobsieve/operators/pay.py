@@ -9,7 +9,7 @@ from jobsieve.functions.measures import or_zero
 from jobsieve.functions.salary import is_plausible_salary
 from jobsieve.operators.cohort import skill_counts
 from jobsieve.operators.joins import look_up
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 
 def salary_bands(
@@ -34,7 +34,7 @@ def skill_premium(market: DataFrame) -> DataFrame:
     """
     paid = market.where(is_plausible_salary(F.col("salary_min")))
     found = F.when(F.isnotnull("skill"), F.struct("skill", "n"))
-    amounts = materialize(
+    amounts = checkpoint(
         skill_counts(paid, "role", "salary_min")
         .groupBy("role", "salary_min")
         .agg(F.max("n_group").alias("n"), F.map_from_entries(F.collect_list(found)).alias("counts"))

@@ -26,7 +26,7 @@ from jobsieve.operators.cohort import in_cohort
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import breakdown, count_by
 from jobsieve.rules import CLEAN, ROLES, SPAM, STALE, VAGUE, Label, QualityRules
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 _NO_VALUE = "(none)"
 
@@ -60,7 +60,7 @@ def quality_signals(
     `posters` is a stored result of `repeat_posters`, if the caller has one.
     """
     if posters is None:
-        posters = materialize(repeat_posters(postings, rules).select("company", "n_repeats"))
+        posters = checkpoint(repeat_posters(postings, rules).select("company", "n_repeats"))
     templates = "|".join(rules.title_templates) or "(?!)"
     description = F.lower(or_empty("description_raw"))
     measured = look_up(postings, posters.select("company", "n_repeats"), ["company"]).withColumns(
@@ -100,7 +100,7 @@ def flag_mix(postings: DataFrame) -> DataFrame:
 def repeat_poster_postings(postings: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Every posting of a repeat poster, with the `top_title` that put the company on the list."""
     posters = repeat_posters(postings, rules).select("company", "top_title", "n_repeats")
-    return look_up(postings, materialize(posters), ["company"]).where(F.isnotnull("n_repeats"))
+    return look_up(postings, checkpoint(posters), ["company"]).where(F.isnotnull("n_repeats"))
 
 
 def rule_change_impact(

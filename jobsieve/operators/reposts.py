@@ -8,7 +8,7 @@ from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import link_by_shared_value
 from jobsieve.operators.joins import look_up
 from jobsieve.rules import UNKNOWN_COMPANY
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint, materialize
 
 
 def repost_families(postings: DataFrame, min_words: int = 40) -> DataFrame:
@@ -47,7 +47,7 @@ def describe_families(members: DataFrame) -> DataFrame:
         F.sum("n").alias("family_size"),
         F.count("company").alias("n_companies"),
     )
-    larger = materialize(families.where(F.col("family_size") > 1))
+    larger = checkpoint(families.where(F.col("family_size") > 1))
     return look_up(members.select("job_id", "company", "family"), larger, ["family"]).select(
         "job_id",
         F.coalesce("family_id", "job_id").alias("family_id"),

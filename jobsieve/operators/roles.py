@@ -7,7 +7,7 @@ from jobsieve.functions.measures import or_zero, percent
 from jobsieve.operators.cohort import skill_counts
 from jobsieve.operators.ranking import breakdown, ranked
 from jobsieve.rules import DOMAINS, MIN_ROLE_POSTINGS
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 
 def role_demand(cohort: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def role_similarity(market: DataFrame, min_postings: int = MIN_ROLE_POSTINGS) ->
     Roles meet on the role-by-skill summary, whose size depends on the rules and the dictionary but
     not on the number of postings. Gaps are compared as whole numbers, so ties are exact.
     """
-    matrix = materialize(role_skill_matrix(market).where(F.col("n_role") >= min_postings))
+    matrix = checkpoint(role_skill_matrix(market).where(F.col("n_role") >= min_postings))
     counts = F.map_from_entries(F.collect_list(F.struct("skill", "n")))
     cells = (
         matrix.groupBy("role", "n_role")

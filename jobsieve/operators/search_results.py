@@ -8,7 +8,7 @@ from jobsieve.functions.json_values import array_member, as_number, as_object, a
 from jobsieve.functions.text import is_filled
 from jobsieve.operators.joins import look_up
 from jobsieve.rules import DEFAULT_LOCATION, UNKNOWN_COMPANY
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 SEARCH_KEY = ("run_id", "keyword_seq")
 PAGE_KEY = (*SEARCH_KEY, "page")
@@ -47,7 +47,7 @@ def read_search_results(api_pages: DataFrame, judged_pages: DataFrame | None = N
     judged_pages = judge_pages(api_pages) if judged_pages is None else judged_pages
     first_bad = F.min(F.when(F.col("is_bad"), F.col("page")))
     ends = judged_pages.groupBy(*SEARCH_KEY).agg(first_bad.alias("end")).dropna(subset="end")
-    pages = look_up(api_pages, materialize(ends), SEARCH_KEY)
+    pages = look_up(api_pages, checkpoint(ends), SEARCH_KEY)
     pages = pages.where(F.isnull("end") | (F.col("page") < F.col("end"))).dropDuplicates(PAGE_KEY)
     results = F.posexplode(_results(pages)).alias("pos", "result")
     return pages.select(*PAGE_KEY, "run_date", "keyword", results)

@@ -51,7 +51,8 @@ def frequent_titles(postings: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("title"), F.lit(counters)).alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = sketches.agg(
+    # Merging no sketches at all is an error; under a constant key it gives no row.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("n").alias("n_total"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.measures import or_zero, percent
 from jobsieve.operators.cohort import skill_sets
 from jobsieve.operators.joins import having_key
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 
 _PATH_SCHEMA = pa.schema(
     {"step": pa.int32(), "skill": pa.string(), "n_gained": pa.int64(), "n_covered": pa.int64()}
@@ -23,7 +23,7 @@ def frequent_bundles(market: DataFrame, min_postings: int = 5, min_pct: float =
     skills never expands to all its subsets. Each pass is a plain count that tasks sum up before
     the shuffle; no task has to hold all the postings of a popular skill, as FP-growth would.
     """
-    sets = materialize(skill_sets(market))
+    sets = checkpoint(skill_sets(market))
     total = sets.agg(or_zero(F.sum("n"))).first()[0]
     is_frequent = (F.col("n") >= min_postings) & (F.col("n") * 100 >= min_pct * total)
     empty = F.array().cast("array<string>")
@@ -32,7 +32,7 @@ def frequent_bundles(market: DataFrame, min_postings: int = 5, min_pct: float =
     while True:
         grown = _grow(grown)
         counts = grown.groupBy("members").agg(F.sum("n").alias("n"))
-        levels.append(materialize(counts.where(is_frequent)))
+        levels.append(checkpoint(counts.where(is_frequent)))
         # A frequent bundle of k skills has k frequent parts that are one skill smaller.
         if levels[-1].count() < len(levels) + 2:
             break
@@ -51,7 +51,7 @@ def learning_path(market: DataFrame, steps: int = 10) -> DataFrame:
     Ties go to the skill that more postings ask for. Each step is one aggregation, of which only
     the winning row is fetched.
     """
-    sets = materialize(skill_sets(market).where(F.size("skills") > 0))
+    sets = checkpoint(skill_sets(market).where(F.size("skills") > 0))
     path, learned, covered = [], [], 0
     for step in range(1, steps + 1):
         missing = F.array_except("skills", F.lit(learned).cast("array<string>"))

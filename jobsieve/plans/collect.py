@@ -20,7 +20,7 @@ from jobsieve.plans.result import JobResult
 from jobsieve.rules import API_SOURCE, BOARD_SOURCE
 from jobsieve.sources.landed import read_landed, spread
 from jobsieve.sources.schemas import PAGES, POSTINGS, REJECTS, RUNS, TAGS
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint, materialize
 from jobsieve.sources.store import Store, conform
 
 _RUN_KEY = ["source", "run_id"]
@@ -44,7 +44,7 @@ def collect_board(
 
 def collect_api_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
     pages = _unseen(store, pages, API_SOURCE)
-    listed = materialize(search_results.judge_pages(pages))
+    listed = checkpoint(search_results.judge_pages(pages))
     results = search_results.read_search_results(pages, _whole_runs(store, listed, API_SOURCE))
     projected = search_results.project_postings(results)
     return _load(store, API_SOURCE, listed, projected, enrichment.postings_from_results, dictionary)
@@ -73,7 +73,7 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
 
     Runs that are in the log already are not logged again. The rows are the log rows of all runs.
     """
-    listed = materialize(search_results.judge_pages(pages))
+    listed = checkpoint(search_results.judge_pages(pages))
     projected = search_results.project_postings(search_results.read_search_results(pages, listed))
     keyed = arrivals.key_arrivals(projected)
     keyed = materialize(keyed.select("job_id", *arrivals.ARRIVAL_ORDER, "reject_reason"))
@@ -89,7 +89,7 @@ def _unseen(store: Store, pages: DataFrame, source: str) -> DataFrame:
         return pages
     seen = store.table(PAGES).where(F.col("source") == source)
     keys = pages.select(*PAGE_KEY).distinct().join(seen, list(PAGE_KEY), "left_anti")
-    return having_key(pages, materialize(keys))
+    return having_key(pages, checkpoint(keys))
 
 
 def _whole_runs(store: Store, listed: DataFrame, source: str) -> DataFrame:
@@ -111,7 +111,7 @@ def _load(
     keyed = materialize(arrivals.key_arrivals(projected).withColumn("source", F.lit(source)))
     added = _new_postings(store, keyed, arrivals.ARRIVAL_ORDER, complete, dictionary)
     counted = arrivals.count_by_page(listed, keyed, added).withColumn("source", F.lit(source))
-    counted = materialize(conform(counted, PAGES))
+    counted = checkpoint(conform(counted, PAGES))
     runs = arrivals.summarize_runs(_whole_runs(store, counted, source), source)
     if counted.isEmpty():
         return JobResult(store, added, {"runs": runs})

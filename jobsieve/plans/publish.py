@@ -12,6 +12,7 @@ from jobsieve.operators import (
     dashboard,
     employers,
     entry_level,
+    full_text,
     health,
     integrity,
     roles,
@@ -20,6 +21,7 @@ from jobsieve.operators import (
 from jobsieve.operators.cohort import market_of
 from jobsieve.operators.tagging import one_row_per_skill
 from jobsieve.plans.result import JobResult
+from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.snapshots import Changes, Snapshot
 from jobsieve.sources.store import Store
@@ -79,6 +81,12 @@ def publish_dashboard(store: Store, output: str) -> JobResult:
     return _publish(store, target, staged | derived)
 
 
+def publish_fetch_list(store: Store, output: str, rules: PageRules = PageRules()) -> JobResult:
+    """Write `fetch_list`, the postings whose page a downloader should get next."""
+    candidates = full_text.fetch_candidates(store.postings(), rules)
+    return _publish(store, Snapshot.latest(store.spark, output), {"fetch_list": candidates})
+
+
 def audit_integrity(store: Store, output: str, dictionary: SkillDictionary) -> JobResult:
     """Write the offending postings and tags, and `integrity`, their counts, which are the rows."""
     postings, tags = store.postings(), store.tags()

@@ -25,7 +25,7 @@ def setup_store(
     nothing is written. A table that has data is left as it is.
     """
     store = Store(Snapshot.latest(spark, root))
-    absent = {name: Files(ddl(STORE[name])) for name in STORE if name not in store.snapshot.tables}
+    absent = {name: Files(ddl(STORE[name])) for name in STORE if name not in store}
     loads = {
         name: _with_defaults(conform(rows, name), name)
         for name, rows in (existing or {}).items()

@@ -7,12 +7,12 @@ from jobsieve.plans import publish
 from jobsieve.queries.inputs import (
     read_cohort,
     read_dictionary,
+    read_input,
     read_market,
     read_postings,
     read_spread,
     trial_store,
 )
-from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 
@@ -50,7 +50,7 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and source, whether the run log and the stored postings agree."""
-    runs = read_table(spark, data_dir, RUNS)
+    runs = read_input(spark, data_dir, RUNS)
     return integrity.reconcile_run_log(runs, read_postings(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from jobsieve.plans import collect, refresh, setup
 from jobsieve.queries.inputs import DEFAULT_DATE, read_dictionary, read_spread, trial_store
 from jobsieve.rules import CARD_ROLES, CARD_WORK_MODES
 from jobsieve.sources.dictionary import standard_dictionary
-from jobsieve.sources.landed import read_table, table_path
+from jobsieve.sources.landed import read_export, read_table, table_path
 from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 
@@ -39,7 +39,7 @@ _NEW_POSTING = (
 def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load postings, tags and run log into a new typed store, and list its postings."""
     names = (POSTINGS, TAGS, RUNS)
-    existing = {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+    existing = {name: read_export(spark, table_path(data_dir, name)) for name in names}
     store = setup.setup_store(spark, scratch_folder(spark), existing)
     return store.postings().select(
         "id",

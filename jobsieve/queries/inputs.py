@@ -1,4 +1,7 @@
-"""The inputs of the queries, by the names that the tables have in a data folder."""
+"""The inputs of the queries, by the names that the tables have in a data folder.
+
+If the folder is a store, postings, tags and run log come from its latest state.
+"""
 
 from datetime import date
 
@@ -7,25 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators.cohort import cohort, market_of
 from jobsieve.plans.setup import adopt_tables
-from jobsieve.sources.dictionary import load_dictionary
+from jobsieve.sources.dictionary import load_dictionary, standard_dictionary
+from jobsieve.sources.files import SharedPath
 from jobsieve.sources.landed import read_table, spread, stream_landed, table_path
 from jobsieve.sources.schemas import POSTINGS, TAGS
 from jobsieve.sources.scratch import scratch_folder
+from jobsieve.sources.snapshots import Snapshot
 from jobsieve.sources.store import Store
 
 # The day that the queries take as today unless they are given another.
 DEFAULT_DATE = date(2024, 3, 1)
 
 
-def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POSTINGS)
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = Store(Snapshot.latest(spark, data_dir))
+    return store.table(table) if table in store else read_table(spark, data_dir, table)
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table whose texts are about to be parsed or searched."""
+    """An input whose texts are about to be parsed or searched."""
+    store = Store(Snapshot.latest(spark, data_dir))
+    if table in store:
+        return store.table(table, spread=True)
     return spread(read_table(spark, data_dir, table))
 
 
+def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, POSTINGS)
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_landed(spark, table, table_path(data_dir, table))
 
@@ -35,14 +48,20 @@ def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_of(read_postings(spark, data_dir), read_table(spark, data_dir, TAGS))
+    return market_of(read_postings(spark, data_dir), read_input(spark, data_dir, TAGS))
 
 
 def read_dictionary(spark: SparkSession, data_dir: str) -> SkillDictionary:
+    """The folder's own dictionary if it has one, else the standard one."""
+    if not SharedPath(spark, table_path(data_dir, "skill_patterns")).exists():
+        return standard_dictionary()
     return load_dictionary(read_table(spark, data_dir, "skill_patterns"))
 
 
 def trial_store(spark: SparkSession, data_dir: str, *more_tables: str) -> Store:
     """A store in scratch space that starts out as the folder's postings and `more_tables`."""
+    snapshot = Snapshot.latest(spark, data_dir)
+    if snapshot.tables:
+        return Store(snapshot.branch(scratch_folder(spark)))
     paths = {name: table_path(data_dir, name) for name in (POSTINGS, *more_tables)}
     return adopt_tables(spark, scratch_folder(spark), paths)

@@ -17,6 +17,9 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -42,7 +45,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(self._path) and self._system.rename(draft, self._path)
+        return not self.exists() and self._system.rename(draft, self._path)
 
 
 class OwnFolder(SharedPath):

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import INPUTS, ddl
 
+_CSV = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0"}
+
 
 def read_landed(
     spark: SparkSession, table: str, path: str, file_format: str = "parquet"
@@ -14,6 +16,15 @@ def read_landed(
     return reader.format(file_format).load(path)
 
 
+def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A table exported from an earlier store, with whatever columns and types it has.
+
+    CSV needs a header line; an empty field is null and a quoted empty field is ''.
+    """
+    options = _CSV if file_format == "csv" else {}
+    return spark.read.options(mode="FAILFAST", **options).format(file_format).load(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a folder that holds each input as `<table>.parquet`."""
     return read_landed(spark, table, table_path(data_dir, table))

@@ -20,8 +20,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, and continue from a saved copy without their lineage."""
+    shared, context = _shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and continue from a written copy without their lineage."""
+    """Like `checkpoint`, as Parquet: slower to start, but smaller and readable column by column."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)

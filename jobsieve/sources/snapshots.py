@@ -91,6 +91,13 @@ class Snapshot:
         }
         return Snapshot(self.spark, self.root, self.version, tables, self.batches)
 
+    def branch(self, root: str) -> "Snapshot":
+        """Continue from this version in another, empty folder. No data is copied."""
+        start = Snapshot(self.spark, str(SharedPath(self.spark, root)), 1, self.tables)
+        if not start._publish():
+            raise FileExistsError(f"{root} holds tables already")
+        return start
+
     def stage(self, changes: Changes) -> dict[str, Files]:
         """Write tables side by side. Readers do not see them until they are passed to `commit`."""
 

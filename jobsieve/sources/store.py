@@ -39,10 +39,13 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
-        snapshot = Snapshot.latest(spark, root)
-        if POSTINGS not in snapshot.tables:
+        store = cls(Snapshot.latest(spark, root))
+        if POSTINGS not in store:
             raise FileNotFoundError(f"there is no store at {root}; set one up first")
-        return cls(snapshot)
+        return store
+
+    def __contains__(self, table: str) -> bool:
+        return table in self.snapshot.tables
 
     @property
     def spark(self) -> SparkSession:

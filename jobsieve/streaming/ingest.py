@@ -16,6 +16,7 @@ from jobsieve.streaming.runner import Batch, LiveTable, start
 CANDIDATES = "text_candidates"
 PROGRESS = LiveTable("text_progress", ["job_id"])
 TEXTS = LiveTable(STREAMED_TEXTS, ["job_id"])
+TABLES = (PROGRESS, TEXTS)
 
 
 def start_api_ingest(

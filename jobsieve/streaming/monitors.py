@@ -10,7 +10,7 @@ from jobsieve.operators import feed, full_text
 from jobsieve.operators.ranking import count_by
 from jobsieve.operators.tagging import one_row_per_skill
 from jobsieve.rules import QualityRules
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint
 from jobsieve.streaming.runner import Batch, LiveTable, start
 
 FETCH_HEALTH = LiveTable("fetch_health", ["hour_start"])
@@ -18,6 +18,7 @@ SKILL_DEMAND = LiveTable("daily_skill_demand", ["day", "skill"])
 SPELLS = LiveTable("listing_spells", ["job_id"])
 ALERTS = LiveTable("repeat_poster_alerts", ["company", "title_key"])
 TITLE_TALLIES = LiveTable("title_tallies", ALERTS.key)
+TABLES = (FETCH_HEALTH, SKILL_DEMAND, SPELLS, ALERTS, TITLE_TALLIES)
 
 
 def start_fetch_health(
@@ -46,7 +47,7 @@ def start_listing_spells(
     """
 
     def apply(batch: Batch) -> None:
-        pieces = materialize(feed.spell_pieces(batch.rows, max_gap_hours))
+        pieces = checkpoint(feed.spell_pieces(batch.rows, max_gap_hours))
         known = SPELLS.with_current(batch.snapshot, pieces)
         batch.upsert((SPELLS, feed.unite_spells(known, max_gap_hours)))
 
@@ -71,8 +72,8 @@ def start_repeat_poster_alerts(
     def apply(batch: Batch) -> None:
         repeated_day = F.array_repeat("day", F.least("n", F.lit(min_repeats)).cast("int"))
         daily = count_by(batch.rows, *ALERTS.key, "day").withColumn("days", repeated_day)
-        tallies = materialize(
-            TITLE_TALLIES.with_current(batch.snapshot, materialize(daily.drop("day")))
+        tallies = checkpoint(
+            TITLE_TALLIES.with_current(batch.snapshot, checkpoint(daily.drop("day")))
             .groupBy(*ALERTS.key)
             .agg(F.sum("n").alias("n"), earliest(F.flatten(F.collect_list("days"))))
         )

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from jobsieve.plans.setup import adopt_tables
 from jobsieve.session import build_session
 from jobsieve.sources.dictionary import standard_dictionary
-from jobsieve.sources.schemas import INPUTS
+from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, TAGS
 from tests.odd_rows import odd_tables
 from tests.support import setting, write_table
 
@@ -13,7 +14,7 @@ from tests.support import setting, write_table
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,6 +63,13 @@ def dictionary():
     return standard_dictionary()
 
 
+@pytest.fixture
+def new_store(spark, odd_dir, tmp_path_factory):
+    """Makes stores that start out as the postings, tags and run log of the odd data."""
+    paths = {name: f"{odd_dir}/{name}.parquet" for name in (POSTINGS, TAGS, RUNS)}
+    return lambda: adopt_tables(spark, str(tmp_path_factory.mktemp("store")), paths)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes the operators take the paths that they take for large tables."""

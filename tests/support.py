@@ -1,18 +1,24 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobsieve.sources.schemas import INPUTS, ddl
+from jobsieve.sources.files import SharedPath
+from jobsieve.sources.schemas import INPUTS, STORE, ddl
+from jobsieve.sources.store import Store
 
 TODAY = date(2024, 3, 1)
 
@@ -40,6 +46,34 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def evaluate(spark, expression: Callable[[Column], Column], values: Iterable, kind=pa.string()):
+    """The expression's result for each value, in order."""
+    rows = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
+    return [row[0] for row in rows.select(expression(rows.value)).collect()]
+
+
+def contents(store: Store) -> dict[str, list[str]]:
+    """All rows of all tables of the store, in a form that can be compared."""
+    return {name: sorted(map(repr, rows_of(store.table(name)))) for name in STORE}
+
+
+@contextmanager
+def stop_at_commit(number: int = 1, after: bool = False):
+    """Makes a job fail just before, or just after, the commit with that number."""
+    create, commits = SharedPath.create, count(1)
+
+    def failing(path: SharedPath, text: str) -> bool:
+        if next(commits) != number:
+            return create(path, text)
+        if after:
+            create(path, text)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(SharedPath, "create", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUTS:
@@ -66,8 +100,8 @@ def setting(spark, key: str, value: str):
         spark.conf.set(key, before)
 
 
-def words(count: int, stem: str = "word") -> str:
-    return " ".join(f"{stem}{number}" for number in range(count))
+def words(length: int, stem: str = "word") -> str:
+    return " ".join(f"{stem}{number}" for number in range(length))
 
 
 def posting(number: int, **values) -> dict:
