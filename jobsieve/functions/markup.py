@@ -6,8 +6,8 @@ on Arrow batches. Only the HTML column crosses over; every other step stays in t
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -35,8 +35,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-_OPEN, _CLOSE, _TEXT = range(3)
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -64,15 +62,24 @@ class Field:
 
 @dataclass
 class _Element:
-    """Its descendants and its text are ranges of the page's lists of elements and texts."""
+    """Its descendants and its text are ranges of the page's lists of elements and texts.
+
+    The ends are None for an element that stays open to the end of the page.
+    """
 
     tag: str
-    attributes: dict[str, str]
+    source: str
     first_child: int
     first_text: int
     end_child: int | None = None
     end_text: int | None = None
 
+    def attribute(self, wanted: str) -> str | None:
+        for name, double, single, bare in reversed(_ATTRIBUTE.findall(self.source)):
+            if name.lower() == wanted:
+                return html.unescape(double or single or bare)
+        return None
+
 
 def visible_text(page: Column | str) -> Column:
     """The page's text nodes outside site furniture, stripped and joined by spaces; '' for null."""
@@ -99,88 +106,75 @@ def records(page: Column | str, layouts: Sequence[Selector], fields: Sequence[Fi
 
 def page_text(page: str) -> str:
     """`visible_text` of one page."""
-    texts, furniture = [], 0
-    for kind, value, _ in _events(page):
-        if kind == _TEXT:
-            if not furniture:
-                texts.append(value)
-        elif value in FURNITURE_TAGS:
-            furniture += 1 if kind == _OPEN else -1
-    return " ".join(texts)
+    texts, furniture = _scan(page, FURNITURE_TAGS)
+    shown, start = [], 0
+    for element in furniture:
+        shown += texts[start : element.first_text]
+        start = len(texts) if element.end_text is None else max(start, element.end_text)
+    return " ".join(shown + texts[start:])
 
 
 def page_records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]) -> list[tuple]:
     """`records` of one page."""
-    elements, texts, stack = [], [], []
-    for kind, value, attributes in _events(page):
-        if kind == _TEXT:
-            texts.append(value)
-        elif kind == _OPEN:
-            stack.append(_Element(value, _attributes(attributes), len(elements) + 1, len(texts)))
-            elements.append(stack[-1])
-        else:
-            closed = stack.pop()
-            closed.end_child, closed.end_text = len(elements), len(texts)
-
-    def value_of(field: Field, record: _Element) -> str:
-        found = _select(elements[record.first_child : record.end_child], field.selectors)
-        if not found:
-            return field.default
-        if field.attribute:
-            return found[0].attributes.get(field.attribute, field.default)
-        return field.separator.join(texts[found[0].first_text : found[0].end_text])
-
-    return [tuple(value_of(field, each) for field in fields) for each in _select(elements, layouts)]
-
-
-def _events(page: str) -> Iterator[tuple[int, str, str]]:
-    """Start tags, end tags and non-empty text nodes as (kind, tag or text, raw attributes).
+    texts, elements = _scan(page)
+
+    def value_of(field: Field, descendants: list[_Element]) -> str:
+        for selector in field.selectors:
+            for found in _select(descendants, selector):
+                if field.attribute:
+                    return found.attribute(field.attribute) or field.default
+                return field.separator.join(texts[found.first_text : found.end_text])
+        return field.default
+
+    for layout in layouts:
+        contents = [elements[each.first_child : each.end_child] for each in _select(elements, layout)]
+        if contents:
+            return [tuple(value_of(field, each) for field in fields) for each in contents]
+    return []
+
+
+def _scan(page: str, tags: Container[str] | None = None) -> tuple[list[str], list[_Element]]:
+    """The non-empty text nodes, and the elements of those `tags` or else all with attributes.
 
     An end tag also closes all that is still open inside its element; a stray one closes nothing.
     """
-    stack, depth = [], Counter()
+    texts, elements, stack, depth = [], [], [], defaultdict(int)
     pieces = iter([None] * _MARKUP.groups + _MARKUP.split(page))
-    for _, slash, tag, attributes, text in zip(*[pieces] * (_MARKUP.groups + 1)):
+    for _, closes, tag, source, text in zip(*[pieces] * (_MARKUP.groups + 1)):
         if tag:
             tag = tag.lower()
-            if slash:
-                outer = depth[tag] - 1
-                while depth[tag] > outer >= 0:
-                    depth[stack[-1]] -= 1
-                    yield _CLOSE, stack.pop(), ""
-            else:
-                yield _OPEN, tag, attributes
-                if tag in _VOID_TAGS or _closes_itself(attributes):
-                    yield _CLOSE, tag, ""
-                else:
-                    stack.append(tag)
-                    depth[tag] += 1
+            if not closes:
+                element = None
+                if tag in tags if tags else source:
+                    element = _Element(tag, source, len(elements) + 1, len(texts))
+                    elements.append(element)
+                stack.append((tag, element))
+                depth[tag] += 1
+                closes = tag in _VOID_TAGS or (source and _closes_itself(source))
+            while closes and depth[tag]:
+                innermost, element = stack.pop()
+                depth[innermost] -= 1
+                if element:
+                    element.end_child, element.end_text = len(elements), len(texts)
+                closes = innermost != tag
         if text and (text := html.unescape(text).strip(WHITE_SPACE)):
-            yield _TEXT, text, ""
+            texts.append(text)
+    return texts, elements
 
 
-def _closes_itself(attributes: str) -> bool:
+def _closes_itself(source: str) -> bool:
     """A final slash closes the tag unless it ends an unquoted value, as in <a href=/jobs/>."""
-    return attributes.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", attributes)
-
-
-def _attributes(source: str) -> dict[str, str]:
-    return {
-        name.lower(): html.unescape(double or single or bare)
-        for name, double, single, bare in _ATTRIBUTE.findall(source)
-    }
-
-
-def _select(elements: list[_Element], selectors: Sequence[Selector]) -> list[_Element]:
-    """All that the earliest selector with any match finds."""
-    for selector in selectors:
-        found = [
-            element
-            for element in elements
-            if selector.tag in (None, element.tag)
-            and (value := element.attributes.get(selector.attribute)) is not None
-            and selector.contains in (value.lower() if selector.any_case else value)
-        ]
-        if found:
-            return found
-    return []
+    return source.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", source)
+
+
+def _select(elements: list[_Element], selector: Selector) -> Iterator[_Element]:
+    """Attributes are parsed only for elements whose source can hold the wanted text."""
+    tag, wanted, any_case = selector.tag, selector.contains, selector.any_case
+    for element in elements:
+        if tag and element.tag != tag:
+            continue
+        source = element.source.lower() if any_case else element.source
+        if wanted in source or "&" in source:
+            value = element.attribute(selector.attribute)
+            if value is not None and wanted in (value.lower() if any_case else value):
+                yield element

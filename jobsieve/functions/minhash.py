@@ -39,12 +39,6 @@ def shingles(words: Column, width: int = 3) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(width))))
 
 
-def jaccard(left: Column | str, right: Column | str) -> Column:
-    """The Jaccard index of two arrays without repeats."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
-
-
 def buckets(hashes: Column, banding: Banding) -> Column:
     """One bucket number per band for a non-empty array of shingle hashes."""
     shape = (banding.bands, banding.rows)

@@ -40,7 +40,7 @@ def squeeze(text: Column | str) -> Column:
 
 
 def word_count(text: Column | str) -> Column:
-    return F.regexp_count(or_empty(text), F.lit(r"(?U)\S+"))
+    return F.size(F.array_remove(F.split(or_empty(text), r"(?U)\s"), ""))
 
 
 def has_words(text: Column | str, count: int) -> Column:

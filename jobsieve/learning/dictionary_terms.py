@@ -13,8 +13,9 @@ from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.tagging import best_text
 from jobsieve.sources.scratch import materialize
 
-_SENTENCE_END = r"(?U)[.!?](?:\s+|\z)|\n"
-_LIST_SEPARATOR = r"(?U)[,;:/()]|\s(?:and|or)\s"
+_SENTENCE_END = r"(?U)[.!?\n](?:(?<=\n)|\s|\z)"
+_LIST_SEPARATOR = "[,;:/()]"
+_CONJUNCTIONS = (" and ", " or ")
 _TERM = r"\A\p{L}[\p{L}\p{M}\p{N} &+#.-]*\z"
 
 # Lead-ins such as 'must have' only ever open a list. A skill also stands in the middle of one.
@@ -83,7 +84,10 @@ def suggest_terms(
 
 def _list_items(postings: DataFrame, max_words: int) -> DataFrame:
     """Each short `term` between list separators, with the items `around` it in its sentence."""
-    sentences = postings.select("job_id", F.explode(F.split(best_text(), _SENTENCE_END)).alias("text"))
+    text = best_text()
+    for conjunction in _CONJUNCTIONS:
+        text = F.replace(text, F.lit(conjunction), F.lit(","))
+    sentences = postings.select("job_id", F.explode(F.split(text, _SENTENCE_END)).alias("text"))
     items = sentences.select("job_id", F.split("text", _LIST_SEPARATOR).alias("items"))
     before, after = F.get("items", F.col("place") - 1), F.get("items", F.col("place") + 1)
     return (

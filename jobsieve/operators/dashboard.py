@@ -55,22 +55,24 @@ def slices(market: DataFrame) -> DataFrame:
     """Headline figures for every setting of the `FILTERS` that leaves a posting.
 
     Distinct companies do not add up across slices, so a dashboard cannot derive them. Postings are
-    summed per company first, and only those sums are multiplied into the slices.
+    summed per company first. Those few sums of a company then meet in one task, which multiplies
+    them into the slices; `cube` would shuffle all the multiples.
     """
-    companies = (
+    counts = {
+        "n_postings": F.count("*"),
+        "n_entry": F.count_if("is_entry"),
+        "n_tagged": F.count_if(is_tagged()),
+        "n_tags": F.sum("n_skills"),
+    }
+    sums = [F.sum(name).alias(name) for name in counts]
+    cells = (
         market.fillna("unknown", ["work_mode"])
         .groupBy(*FILTERS, "company")
-        .agg(
-            F.count("*").alias("postings"),
-            F.count_if("is_entry").alias("entry"),
-            F.count_if(is_tagged()).alias("tagged"),
-            F.sum("n_skills").alias("tags"),
-        )
-    )
-    figures = companies.cube(*FILTERS).agg(
-        F.sum("postings").alias("n_postings"),
-        F.sum("entry").alias("n_entry"),
-        F.count_distinct("company").alias("n_companies"),
-        F.try_divide(F.sum("tags"), F.sum("tagged")).alias("avg_skills"),
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .repartition("company")
     )
-    return figures.fillna(ALL, list(FILTERS))
+    for name in FILTERS:
+        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(ALL)))))
+    companies = cells.groupBy(*FILTERS, "company").agg(*sums)
+    figures = companies.groupBy(*FILTERS).agg(*sums, F.count("company").alias("n_companies"))
+    return figures.withColumn("avg_skills", F.try_divide("n_tags", "n_tagged")).drop("n_tags", "n_tagged")

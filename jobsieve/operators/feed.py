@@ -13,10 +13,11 @@ from jobsieve.functions.text import is_filled
 from jobsieve.operators.arrivals import first_arrivals
 from jobsieve.operators.cohort import cohort
 from jobsieve.operators.enrichment import classify_titles
+from jobsieve.operators.joins import broadcast_if_small
 from jobsieve.operators.quality import assign_flags
 from jobsieve.operators.search_results import date_created
 from jobsieve.rules import DEFAULT_LOCATION, UNKNOWN_COMPANY, QualityRules
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import checkpoint, materialize
 
 SIGHTING_ORDER = ("seen_at", "result_id")
 
@@ -119,7 +120,7 @@ def mark_activity(
     )
     known_days = [name for name in ("date_scraped", "last_seen") if name in postings.columns]
     return (
-        postings.join(seen, "job_id", "left")
+        postings.join(broadcast_if_small(checkpoint(seen)), "job_id", "left")
         .withColumn("n_sightings", or_zero("n_sightings"))
         .withColumn("last_seen", F.greatest("_sighted", *known_days))
         .withColumn("is_active", F.datediff(F.lit(as_of), "last_seen") <= max_idle_days)

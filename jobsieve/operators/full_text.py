@@ -9,8 +9,10 @@ from jobsieve.functions.markup import visible_text
 from jobsieve.functions.measures import percent
 from jobsieve.functions.text import is_filled, or_empty, strip
 from jobsieve.operators.cohort import is_clean
+from jobsieve.operators.joins import having_key
 from jobsieve.operators.ranking import breakdown
 from jobsieve.rules import PageRules
+from jobsieve.sources.scratch import checkpoint
 
 ATTEMPT_ORDER = ("fetched_at", "fetch_id")
 
@@ -80,15 +82,17 @@ def judge_attempts(page_fetches: DataFrame, rules: PageRules = PageRules()) -> D
 
 
 def summarize_attempts(judged: DataFrame) -> DataFrame:
-    """Per posting: `n_attempts`, the earliest `accepted` attempt, and the `last_reason`.
+    """Per posting: `n_attempts`, and the earliest `accepted` one or else the last one's `reason`.
 
-    `accepted` is a struct of `fetched_at`, `fetch_id` and `text`, or null.
+    `accepted` is a struct of `fetched_at`, `fetch_id` and `text`. Each task passes on one text per
+    posting at most, so a posting with very many attempts is no hot key.
     """
-    order = F.struct(*ATTEMPT_ORDER)
+    accepted = F.min(F.when(F.col("ok"), F.struct(*ATTEMPT_ORDER, "text")))
+    last_reason = F.max_by("reason", F.struct(*ATTEMPT_ORDER))
     return judged.groupBy("job_id").agg(
         F.count("*").alias("n_attempts"),
-        F.min(F.when(F.col("ok"), F.struct(*ATTEMPT_ORDER, "text"))).alias("accepted"),
-        F.max_by("reason", order).alias("last_reason"),
+        accepted.alias("accepted"),
+        F.when(~F.max("ok"), last_reason).alias("reason"),
     )
 
 
@@ -107,35 +111,39 @@ def fetch_candidates(postings: DataFrame, rules: PageRules = PageRules()) -> Dat
     return candidates.select("job_id", "title", "company", "url", was_polluted)
 
 
+def candidate_attempts(
+    postings: DataFrame, page_fetches: DataFrame, rules: PageRules = PageRules()
+) -> DataFrame:
+    """`summarize_attempts` for the `fetch_candidates`. Pages of other postings are not parsed."""
+    candidates = checkpoint(fetch_candidates(postings, rules).select("job_id"))
+    return summarize_attempts(judge_attempts(having_key(page_fetches, candidates), rules))
+
+
 def merge_full_texts(
     postings: DataFrame, page_fetches: DataFrame, rules: PageRules = PageRules()
 ) -> DataFrame:
     """Postings with recovered texts, and `was_reset`, `outcome` and `reason` to account for them.
 
-    Pages are judged and reduced to one text per posting where they are read, so no HTML is
-    shuffled and a posting with very many attempts is no hot key.
+    Only candidates take part in the join, so the full texts stored already are never shuffled.
     """
-    attempts = summarize_attempts(judge_attempts(page_fetches, rules))
+    reset = reset_polluted_texts(postings, rules)
     outcome = (
-        F.when(~F.coalesce(_needs_text(), F.lit(False)), "skipped")
-        .when(F.isnull("n_attempts"), "not_fetched")
-        .when(F.isnull("accepted"), "failed")
-        .otherwise("recovered")
+        F.when(F.isnotnull("accepted"), "recovered")
+        .when(F.isnotnull("reason"), "failed")
+        .otherwise("not_fetched")
     )
-    recovered = F.when(F.col("outcome") == "recovered", F.col("accepted.text"))
-    return (
-        reset_polluted_texts(postings, rules)
-        .join(attempts, "job_id", "left")
-        .withColumn("outcome", outcome)
-        .withColumn("reason", F.when(F.col("outcome") == "failed", F.col("last_reason")))
-        .withColumn("description_full", F.coalesce(recovered, "description_full"))
-        .select(*postings.columns, "was_reset", "outcome", "reason")
+    candidates = (
+        reset.where(_needs_text())
+        .join(candidate_attempts(postings, page_fetches, rules), "job_id", "left")
+        .withColumn("description_full", F.coalesce("accepted.text", "description_full"))
+        .select(*reset.columns, outcome.alias("outcome"), "reason")
     )
+    others = reset.where(~_needs_text()).withColumn("outcome", F.lit("skipped"))
+    return candidates.unionByName(others, allowMissingColumns=True)
 
 
-def fetch_outcomes(merged: DataFrame) -> DataFrame:
-    """Of the postings that `merge_full_texts` had attempts for, the share 'ok' and per reason."""
-    attempted = merged.where(F.col("outcome").isin("recovered", "failed"))
+def fetch_outcomes(attempted: DataFrame) -> DataFrame:
+    """Of postings with attempts, the share that is 'ok' and the share of each `reason`."""
     outcomes = attempted.select(F.coalesce("reason", F.lit("ok")).alias("outcome"))
     return breakdown(outcomes, "outcome").select("outcome", "n", "pct", "rank")
 
@@ -200,7 +208,7 @@ def hourly_health(page_fetches: DataFrame) -> DataFrame:
 
 
 def _needs_text() -> Column:
-    return is_clean() & is_filled("url") & ~is_filled("description_full")
+    return is_clean().eqNullSafe(True) & is_filled("url") & ~is_filled("description_full")
 
 
 def _is_transport_failure() -> Column:

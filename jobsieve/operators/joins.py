@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The small side is measured before it is broadcast, against the session's
-`spark.sql.autoBroadcastJoinThreshold`. Measuring reads it, so pass a stored or materialized table.
+The smaller side is measured against the session's `spark.sql.autoBroadcastJoinThreshold`, which
+reads it, so pass a stored or checkpointed table. If it fits, it is broadcast and the rows are not
+shuffled at all. If not, only its entries for hot keys are broadcast: the rows of those keys stay
+where they are and the others are shuffled, so no task gets a whole hot key.
 """
 
 import re
@@ -40,25 +42,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in its columns. Few keys spare `rows` a shuffle."""
-    return _join(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows that equal some row of `keys` in its columns. Null keys match each other."""
+    return _balanced_join(rows, keys, keys.columns, "left_semi")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join to a table with one row per key. Null keys match each other.
-
-    If the table is too large to broadcast, only its entries for hot keys are. The rows of hot
-    keys stay where they are and the others are shuffled, so no task gets a whole hot key.
-    """
-    if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), on, "left")
-    hot = F.broadcast(hot_keys(rows, on))
-    hot_entries = F.broadcast(_join(table, hot, on, "left_semi"))
-    hot_rows, other_rows = _join(rows, hot, on, "left_semi"), _join(rows, hot, on, "left_anti")
-    return _join(hot_rows, hot_entries, on, "left").unionByName(_join(other_rows, table, on, "left"))
+    """Left join to a table with one row per key. Null keys match each other."""
+    return _balanced_join(rows, table, on, "left")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), on, how)
+    hot = _hot_keys(rows, on)
+    if hot.isEmpty():
+        return _join(rows, table.hint("merge"), on, how)
+    hot = F.broadcast(hot)
+    hot_entries = F.broadcast(_join(table, hot, on, "left_semi").dropDuplicates(list(on)))
+    in_place = _join(_join(rows, hot, on, "left_semi"), hot_entries, on, how)
+    shuffled = _join(_join(rows, hot, on, "left_anti"), table.hint("merge"), on, how)
+    return in_place.unionByName(shuffled)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     total = sizes.agg(F.sum("_rows")).scalar()
     return checkpoint(sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*on))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint
-from jobsieve.functions.minhash import Banding, buckets, jaccard, shingles
+from jobsieve.functions.minhash import Banding, buckets, shingles
 from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import connected_components
 from jobsieve.operators.joins import look_up
@@ -103,11 +103,15 @@ def _similar_texts(texts: DataFrame, threshold: float, block_size: int) -> DataF
         right.toDF(*tile, "text_b", "copies_b", "shingles_b", "earlier_b"),
         tile,
     )
-    similarity = jaccard("shingles_a", "shingles_b").alias("similarity")
+    # As a generated column the intersection is worked out once, not again for every use of it.
+    common = F.explode(F.array(F.size(F.array_intersect("shingles_a", "shingles_b"))))
+    either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
     return (
         pairs.where((F.col("low") < F.col("high")) | (F.col("text_a") < F.col("text_b")))
         .where(~F.arrays_overlap("earlier_a", "earlier_b"))
-        .select("text_a", "copies_a", "text_b", "copies_b", similarity)
+        .withColumn("common", common)
+        .withColumn("similarity", F.col("common") / either)
+        .select("text_a", "copies_a", "text_b", "copies_b", "similarity")
         .where(F.col("similarity") >= threshold)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.measures import or_zero, percent
 from jobsieve.operators.cohort import skill_sets
-from jobsieve.operators.joins import having_key
+from jobsieve.operators.joins import broadcast_if_small
 from jobsieve.sources.scratch import checkpoint
 
 _PATH_SCHEMA = pa.schema(
@@ -36,7 +36,7 @@ def frequent_bundles(market: DataFrame, min_postings: int = 5, min_pct: float =
         # A frequent bundle of k skills has k frequent parts that are one skill smaller.
         if levels[-1].count() < len(levels) + 2:
             break
-        grown = having_key(grown, levels[-1].select("members"))
+        grown = grown.join(broadcast_if_small(levels[-1]), "members", "left_semi")
     return reduce(lambda left, right: left.union(right), levels).select(
         F.array_join("members", " + ").alias("bundle"),
         F.size("members").alias("n_skills"),

@@ -7,7 +7,6 @@ from jobsieve.functions.measures import or_zero, percent
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.functions.text import is_filled, or_empty
 from jobsieve.operators.cohort import is_clean
-from jobsieve.operators.ranking import count_by
 from jobsieve.rules import BOARD_SOURCE
 from jobsieve.sources.dictionary import dictionary_table
 

@@ -5,7 +5,7 @@ values or the new ones. The written files also hold the job's bookkeeping column
 `outcome`. Reports are counted from those, and readers of the store do not see them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ def validate(store: Store, as_of: date, rules: QualityRules = QualityRules()) ->
     postings = store.postings()
     staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, rules)})
     flagged = quality.assign_flags(postings, as_of, rules, staged["repeat_posters"].read(store.spark))
-    return rewrite(
+    return _rewrite(
         store, POSTINGS, flagged, lambda written: {**staged, "flag_mix": quality.flag_mix(written)}
     )
 
@@ -36,15 +36,16 @@ def recover_full_texts(
     store: Store, page_fetches: DataFrame, rules: PageRules = PageRules()
 ) -> JobResult:
     """Clear polluted full texts, then fill those of clean postings from downloaded pages."""
-    merged = full_text.merge_full_texts(store.postings(), page_fetches, rules)
-    return rewrite(store, POSTINGS, merged, recovery_reports)
 
+    def reports(written: DataFrame) -> Changes:
+        attempted = written.where(F.col("outcome").isin("recovered", "failed"))
+        return {
+            "recovery_summary": full_text.recovery_summary(written),
+            "fetch_outcomes": full_text.fetch_outcomes(attempted),
+        }
 
-def recovery_reports(merged: DataFrame) -> Mapping[str, DataFrame]:
-    return {
-        "recovery_summary": full_text.recovery_summary(merged),
-        "fetch_outcomes": full_text.fetch_outcomes(merged),
-    }
+    merged = full_text.merge_full_texts(store.postings(), page_fetches, rules)
+    return _rewrite(store, POSTINGS, merged, reports)
 
 
 def retag(store: Store, dictionary: SkillDictionary) -> JobResult:
@@ -52,19 +53,19 @@ def retag(store: Store, dictionary: SkillDictionary) -> JobResult:
     retagged = materialize(tagging.retag(store.postings(spread=True), dictionary))
     fresh_id = next_id(store.tags()) + F.monotonically_increasing_id()
     tags = tagging.replace_tags(store.tags(), retagged).withColumn("id", F.coalesce("id", fresh_id))
-    return rewrite(store, TAGS, tags, lambda _: {"retag_summary": tagging.retag_summary(retagged)})
+    return _rewrite(store, TAGS, tags, lambda _: {"retag_summary": tagging.retag_summary(retagged)})
 
 
 def reclassify(store: Store, roles: Sequence[Label] = ROLES) -> JobResult:
     """Give every posting its role under the current rules, and report the new role mix."""
     postings = enrichment.reclassify_titles(store.postings(), roles)
-    return rewrite(store, POSTINGS, postings, lambda rows: {"role_spread": health.role_spread(rows)})
+    return _rewrite(store, POSTINGS, postings, lambda rows: {"role_spread": health.role_spread(rows)})
 
 
 def backfill_experience(store: Store) -> JobResult:
     """Fill in the experience that a posting's snippet did not state but its full text does."""
     postings = enrichment.backfill_experience(store.postings())
-    return rewrite(
+    return _rewrite(
         store, POSTINGS, postings, lambda rows: {"experience_origins": count_by(rows, "origin")}
     )
 
@@ -74,15 +75,15 @@ def mark_inactive(
 ) -> JobResult:
     """Set `last_seen` from the search feed, and `is_active` by how long ago that was."""
     postings = feed.mark_activity(store.postings(), api_results, as_of, max_idle_days)
-    return rewrite(store, POSTINGS, postings, lambda rows: {"activity": count_by(rows, "is_active")})
+    return _rewrite(store, POSTINGS, postings, lambda rows: {"activity": count_by(rows, "is_active")})
 
 
-def rewrite(
-    store: Store, table: str, rows: DataFrame, review: Callable[[DataFrame], Changes]
+def _rewrite(
+    store: Store, table: str, rows: DataFrame, summarize: Callable[[DataFrame], Changes]
 ) -> JobResult:
-    """Replace a table. `review` turns the written rows into reports, or raises to refuse them."""
+    """Replace a table. `summarize` turns the written rows into reports."""
     staged = store.snapshot.stage({table: rows})
     written = staged[table].read(store.spark)
-    reports = review(written)
+    reports = summarize(written)
     store = store.commit(replace={**staged, **reports})
     return JobResult(store, written, {name: store.snapshot.read(name) for name in reports})

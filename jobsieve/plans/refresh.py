@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
-from jobsieve.operators import full_text, quality
 from jobsieve.operators.cohort import with_skills
 from jobsieve.operators.integrity import require_sound_postings
 from jobsieve.operators.ranking import next_id
@@ -14,8 +12,6 @@ from jobsieve.plans import collect, curate, publish
 from jobsieve.plans.result import JobResult
 from jobsieve.rules import PageRules, QualityRules
 from jobsieve.sources.landed import read_landed, spread
-from jobsieve.sources.schemas import POSTINGS
-from jobsieve.sources.snapshots import Changes
 from jobsieve.sources.store import Store
 
 
@@ -34,49 +30,32 @@ def refresh(
     """Collect, validate, recover full texts, re-tag, and publish findings and health.
 
     Every stage commits on its own and changes nothing when repeated, so after a stop the refresh
-    is simply run again. The rows sum up each posting of the final store.
+    is simply run again. Nothing is published if a posting was lost or doubled. The rows sum up each
+    posting of the final store.
     """
-    first_new_id = next_id(store.postings())
+    before = store.postings()
+    page_fetches = spread(read_landed(store.spark, "page_fetches", downloads, file_format))
     store = collect.collect_api(store, api_landing, dictionary, file_format).store
     if board_landing:
         store = collect.collect_board(store, board_landing, dictionary, file_format).store
-    page_fetches = spread(read_landed(store.spark, "page_fetches", downloads, file_format))
-    curated = _validate_and_recover(store, page_fetches, as_of, quality_rules, page_rules)
-    retagged = curate.retag(curated.store, dictionary)
+    validated = curate.validate(store, as_of, quality_rules)
+    recovered = curate.recover_full_texts(validated.store, page_fetches, page_rules)
+    retagged = curate.retag(recovered.store, dictionary)
     store = retagged.store
+    require_sound_postings(store.postings(), keeping=before)
     reports = {
-        **curated.reports,
+        **validated.reports,
+        **recovered.reports,
         **retagged.reports,
         "findings": publish.publish_findings(store, output).rows,
         "health": publish.publish_health(store, output).rows,
     }
     overview = with_skills(store.postings(), store.tags()).select(
         "job_id",
-        (F.col("id") >= first_new_id).alias("is_new"),
+        (F.col("id") >= next_id(before)).alias("is_new"),
         "title_normalized",
         "data_quality_flag",
         F.zeroifnull(F.length("description_full")).alias("full_text_chars"),
         "skills",
     )
     return JobResult(store, overview, reports)
-
-
-def _validate_and_recover(
-    store: Store,
-    page_fetches: DataFrame,
-    as_of: date,
-    quality_rules: QualityRules,
-    page_rules: PageRules,
-) -> JobResult:
-    """Both stages in a single rewrite of the postings, which is checked before it is committed."""
-    postings = store.postings()
-    staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, quality_rules)})
-    posters = staged["repeat_posters"].read(store.spark)
-    flagged = quality.assign_flags(postings, as_of, quality_rules, posters)
-
-    def review(written: DataFrame) -> Changes:
-        require_sound_postings(written, keeping=postings)
-        return {**staged, "flag_mix": quality.flag_mix(written), **curate.recovery_reports(written)}
-
-    merged = full_text.merge_full_texts(flagged, page_fetches, page_rules)
-    return curate.rewrite(store, POSTINGS, merged, review)

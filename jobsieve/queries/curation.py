@@ -99,8 +99,8 @@ def gate_fetched_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success rate of full-text recovery, and its failures by reason."""
-    postings = read_postings(spark, data_dir)
-    return full_text.fetch_outcomes(full_text.merge_full_texts(postings, _downloads(spark, data_dir)))
+    postings, downloads = read_postings(spark, data_dir), _downloads(spark, data_dir)
+    return full_text.fetch_outcomes(full_text.candidate_attempts(postings, downloads))
 
 
 def fetch_success_by_host(spark: SparkSession, data_dir: str) -> DataFrame:

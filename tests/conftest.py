@@ -71,7 +71,8 @@ def new_store(spark, odd_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Makes the operators take the paths that they take for large tables."""
+    monkeypatch.setattr("jobsieve.operators.joins.MAX_HOT_KEYS", 20)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
