@@ -40,6 +40,7 @@ STREAMS = {
     "alerts": POSTINGS,
 }
 
+_TAGGING = ("--config", "--dictionary")
 _THRESHOLDS = ("min_words", "min_repeats", "stale_days")
 
 _ARGUMENTS = {
@@ -105,26 +106,28 @@ class Commands:
     @_command("store", "--jobs", "--job-skills", "--scrape-log", "--in-place", "--format")
     def setup(self) -> None:
         """Create a store, empty or from exported tables."""
-        paths = {name: path for name in (POSTINGS, TAGS, RUNS) if (path := getattr(self.args, name))}
+        paths = {
+            name: path for name in (POSTINGS, TAGS, RUNS) if (path := getattr(self.args, name))
+        }
         if self.args.in_place:
             setup.adopt_tables(self.spark, self.args.store, paths)
         else:
             rows = {name: read_export(self.spark, paths[name], self.args.format) for name in paths}
             setup.setup_store(self.spark, self.args.store, rows)
 
-    @_command("store", "landing", "--format", "--config", "--dictionary")
+    @_command("store", "landing", "--format", *_TAGGING)
     def collect_api(self) -> Reports:
         """Add the new postings of landed search pages."""
         args = self.args
         return collect.collect_api(self.store, args.landing, self.dictionary, args.format).reports
 
-    @_command("store", "landing", "--format", "--config", "--dictionary")
+    @_command("store", "landing", "--format", *_TAGGING)
     def collect_board(self) -> Reports:
         """Add the new postings of landed job-board pages."""
         args = self.args
         return collect.collect_board(self.store, args.landing, self.dictionary, args.format).reports
 
-    @_command("store", "landing", "--format", "--config", "--dictionary")
+    @_command("store", "landing", "--format", *_TAGGING)
     def collect_feed(self) -> Reports:
         """Add the new postings of a decoded search feed."""
         results = self.landed("api_results", self.args.landing)
@@ -146,7 +149,7 @@ class Commands:
         downloads = spread(self.landed("page_fetches", self.args.downloads))
         return curate.recover_full_texts(self.store, downloads, self.pages).reports
 
-    @_command("store", "--config", "--dictionary")
+    @_command("store", *_TAGGING)
     def retag(self) -> Reports:
         """Tag the clean postings anew from their best text."""
         return curate.retag(self.store, self.dictionary).reports
@@ -187,14 +190,14 @@ class Commands:
         """Publish the tables that a dashboard loads."""
         return publish.publish_dashboard(self.store, self.args.output).reports
 
-    @_command("store", "output", "--config", "--dictionary")
+    @_command("store", "output", *_TAGGING)
     def audit(self) -> Reports:
         """Publish the rows that break one of the store's invariants."""
-        return {"integrity": publish.audit_integrity(self.store, self.args.output, self.dictionary).rows}
+        result = publish.audit_integrity(self.store, self.args.output, self.dictionary)
+        return {"integrity": result.rows}
 
     @_command(
-        "store", "landing", "downloads", "output", "--board", "--format", "--as-of", "--config",
-        "--dictionary",
+        "store", "landing", "downloads", "output", "--board", "--format", "--as-of", *_TAGGING
     )
     def refresh(self) -> Reports:
         """Collect, validate, recover, re-tag, and publish findings and health."""
@@ -211,10 +214,7 @@ class Commands:
             file_format=self.args.format,
         ).reports
 
-    @_command(
-        "stream", "landing", "target", "--every", "--files-per-batch", "--format", "--config",
-        "--dictionary",
-    )
+    @_command("stream", "landing", "target", "--every", "--files-per-batch", "--format", *_TAGGING)
     def stream(self) -> None:
         """Process input as it lands."""
         args = self.args

@@ -54,4 +54,6 @@ def load_config(path: Path) -> Config:
 
 
 def _frozen(section: dict) -> dict:
-    return {key: tuple(value) if isinstance(value, list) else value for key, value in section.items()}
+    return {
+        key: tuple(value) if isinstance(value, list) else value for key, value in section.items()
+    }

@@ -20,7 +20,9 @@ from jobsieve.functions.text import WHITE_SPACE
 FURNITURE_TAGS = frozenset({"script", "style", "nav", "footer", "header"})
 
 # Elements that have no content and no end tag in HTML.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # A piece of markup that is cut off runs to the end of the page, so no input is scanned twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
@@ -77,7 +79,7 @@ class _Element:
     def attribute(self, wanted: str) -> str | None:
         for name, double, single, bare in reversed(_ATTRIBUTE.findall(self.source)):
             if name.lower() == wanted:
-                return html.unescape(double or single or bare)
+                return _decode(double or single or bare)
         return None
 
 
@@ -127,7 +129,9 @@ def page_records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]
         return field.default
 
     for layout in layouts:
-        contents = [elements[each.first_child : each.end_child] for each in _select(elements, layout)]
+        contents = [
+            elements[each.first_child : each.end_child] for each in _select(elements, layout)
+        ]
         if contents:
             return [tuple(value_of(field, each) for field in fields) for each in contents]
     return []
@@ -157,11 +161,19 @@ def _scan(page: str, tags: Container[str] | None = None) -> tuple[list[str], lis
                 if element:
                     element.end_child, element.end_text = len(elements), len(texts)
                 closes = innermost != tag
-        if text and (text := html.unescape(text).strip(WHITE_SPACE)):
+        if text and (text := (_decode(text) if "&" in text else text).strip(WHITE_SPACE)):
             texts.append(text)
     return texts, elements
 
 
+def _decode(text: str) -> str:
+    """Python refuses a character number of thousands of digits, which must not fail a job."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 def _closes_itself(source: str) -> bool:
     """A final slash closes the tag unless it ends an unquoted value, as in <a href=/jobs/>."""
     return source.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", source)

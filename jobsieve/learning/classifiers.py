@@ -22,10 +22,9 @@ def predict_roles(postings: DataFrame) -> DataFrame:
     if model := NaiveBayes.fit(training_rows(rows), fields):
         rows = rows.withColumn("chances", model.probabilities(fields, damping=0.25))
         confidence = F.array_max("chances")
-        role = F.element_at(F.lit(model.classes), F.array_position("chances", confidence).cast("int"))
-    return rows.select(
-        "job_id", "label", "is_holdout", role.alias("predicted_role"), confidence.alias("confidence")
-    )
+        role = F.lit(model.classes)[F.array_position("chances", confidence).cast("int") - 1]
+    predicted = rows.withColumns({"predicted_role": role, "confidence": confidence})
+    return predicted.select("job_id", "label", "is_holdout", "predicted_role", "confidence")
 
 
 def score_spam(postings: DataFrame) -> DataFrame:

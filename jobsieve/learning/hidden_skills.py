@@ -36,7 +36,7 @@ def predict_hidden_skills(
     hidden = F.array_except("full_skills", "snippet_skills")
     training = rows.where(F.col("has_label") & ~F.col("is_holdout"))
     mentions_per_posting = training.agg(F.avg(F.greatest(F.size(hidden), F.lit(1)))).first()[0]
-    best = F.lit(None).cast("struct<share: double, predicted_skill: string>")
+    best = F.lit(None).cast("struct<share: double, skill: string>")
     if mentions_per_posting and dictionary.skills:
         mentions = training.withColumn("skill", F.explode_outer(hidden))
         label = F.zeroifnull(F.array_position(skills, F.col("skill"))).alias("label")
@@ -48,16 +48,15 @@ def predict_hidden_skills(
         model = learner.fit(for_fitting(vectorizer.transform(cases)))
         rows = model.transform(vectorizer.transform(rows))
         shares = F.slice(vector_to_array("probability"), 2, len(dictionary.skills))
-        choices = F.arrays_zip(shares.alias("share"), skills.alias("predicted_skill"))
-        best = F.array_max(
-            F.filter(choices, lambda each: ~F.array_contains("snippet_skills", each.predicted_skill))
-        )
+        choices = F.arrays_zip(shares.alias("share"), skills.alias("skill"))
+        unseen = F.filter(choices, lambda each: ~F.array_contains("snippet_skills", each.skill))
+        best = F.array_max(unseen)
     probability = F.least(F.zeroifnull("best.share") * mentions_per_posting, F.lit(1.0))
     return rows.withColumn("best", best).select(
         "job_id",
         "snippet_skills",
         "has_label",
         "is_holdout",
-        "best.predicted_skill",
+        F.col("best.skill").alias("predicted_skill"),
         F.when(F.isnotnull("best"), probability).alias("probability"),
     )

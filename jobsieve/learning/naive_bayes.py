@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.ranking import count_by
 
-# The model has one weight per bucket and class.
-BUCKETS = 2**18
-MAX_CLASSES = 64
-
-# Every row is also counted in this extra bucket, which gives the sizes of the classes.
-_EVERY_ROW = BUCKETS
+# The model has one weight per bucket and class. With very many classes it gets fewer buckets.
+MAX_BUCKETS = 2**18
+MAX_WEIGHTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -36,19 +33,21 @@ class NaiveBayes:
         cls, training: DataFrame, fields: Sequence[Column], prior_rows: float = 5
     ) -> "NaiveBayes | None":
         """Learn the column `label` from arrays of tokens; None if there are no rows."""
-        buckets = F.concat(*map(_buckets, fields), F.array(F.lit(_EVERY_ROW)))
-        counted = count_by(training.withColumn("bucket", F.explode(buckets)), "label", "bucket")
-        table = counted.limit((BUCKETS + 1) * MAX_CLASSES + 1).toArrow()
-        if not table.num_rows:
+        sizes = count_by(training, "label").orderBy("label").limit(MAX_BUCKETS + 1).toArrow()
+        if not sizes.num_rows:
             return None
-        classes = table["label"].unique().sort()
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"cannot learn more than {MAX_CLASSES} different labels")
-        counts = np.zeros((BUCKETS + 1, len(classes)))
-        counts[table["bucket"], pc.index_in(table["label"], classes)] = table["n"]
-        prior = counts[_EVERY_ROW] / counts[_EVERY_ROW].sum()
+        if sizes.num_rows > MAX_BUCKETS:
+            raise ValueError("the labels are no categories: there are too many different ones")
+        n_buckets = min(MAX_BUCKETS, MAX_WEIGHTS // sizes.num_rows)
+        bucket = F.explode(F.concat(*(_buckets(tokens, n_buckets) for tokens in fields)))
+        found = count_by(training.withColumn("bucket", bucket), "label", "bucket").toArrow()
+
+        counts = np.zeros((n_buckets, sizes.num_rows))
+        counts[found["bucket"], pc.index_in(found["label"], sizes["label"])] = found["n"]
+        prior = sizes["n"].to_numpy() / pc.sum(sizes["n"]).as_py()
         shares = (counts + prior_rows * prior) / (counts.sum(axis=1, keepdims=True) + prior_rows)
-        return cls(classes.to_pylist(), np.log(prior), np.log(shares / prior).astype(np.float32))
+        weights = np.log(shares / prior).astype(np.float32)
+        return cls(sizes["label"].to_pylist(), np.log(prior), weights)
 
     def probabilities(self, fields: Sequence[Column], damping: float) -> Column:
         """An array with the probability of each of the `classes`.
@@ -68,11 +67,12 @@ class NaiveBayes:
                 sums = np.array([np.bincount(owners, each, len(sizes)) for each in evidence])
                 scores += (sums / np.maximum(sizes, 1) ** damping).T
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            offsets = np.arange(0, odds.size + 1, len(log_prior), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+            chances = odds / odds.sum(axis=1, keepdims=True)
+            offsets = np.arange(0, chances.size + 1, len(log_prior), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, chances.ravel())
 
-        return class_probabilities(*map(_buckets, fields))
+        return class_probabilities(*(_buckets(tokens, len(weights)) for tokens in fields))
 
 
-def _buckets(tokens: Column) -> Column:
-    return F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(BUCKETS))))
+def _buckets(tokens: Column, count: int) -> Column:
+    return F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(count))))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint, name_form, url_host
+from jobsieve.functions.measures import percent
 from jobsieve.functions.text import squeeze, strip
 from jobsieve.operators.components import link_by_shared_value
 from jobsieve.operators.joins import look_up
-from jobsieve.operators.ranking import count_by
+from jobsieve.operators.ranking import count_by, row_count, top
 from jobsieve.rules import UNKNOWN_COMPANY
 from jobsieve.sources.scratch import checkpoint
 
@@ -70,5 +71,17 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
     )
 
 
+def top_employers(cohort: DataFrame, resolved: DataFrame, k: int = 15) -> DataFrame:
+    """The employers of `resolve_employers` with most cohort postings under all their names."""
+    employers = (
+        count_by(cohort, "company")
+        .join(resolved.select("company", "employer"), "company")
+        .groupBy("employer")
+        .agg(F.count("*").alias("n_names"), F.sum("n").alias("n"))
+    )
+    largest = top(employers, k, F.desc("n"), "employer")
+    return largest.withColumn("pct", percent("n", row_count(cohort)))
+
+
 def _commonest_name() -> Column:
     return F.min(F.struct(-F.col("n"), "company"))["company"]

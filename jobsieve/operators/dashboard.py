@@ -75,4 +75,5 @@ def slices(market: DataFrame) -> DataFrame:
         cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(ALL)))))
     companies = cells.groupBy(*FILTERS, "company").agg(*sums)
     figures = companies.groupBy(*FILTERS).agg(*sums, F.count("company").alias("n_companies"))
-    return figures.withColumn("avg_skills", F.try_divide("n_tags", "n_tagged")).drop("n_tags", "n_tagged")
+    mean = F.try_divide("n_tags", "n_tagged").alias("avg_skills")
+    return figures.select(*FILTERS, "n_postings", "n_entry", "n_companies", mean)

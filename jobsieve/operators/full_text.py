@@ -10,7 +10,7 @@ from jobsieve.functions.measures import percent
 from jobsieve.functions.text import is_filled, or_empty, strip
 from jobsieve.operators.cohort import is_clean
 from jobsieve.operators.joins import having_key
-from jobsieve.operators.ranking import breakdown
+from jobsieve.operators.ranking import open_breakdown
 from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import checkpoint
 
@@ -145,7 +145,7 @@ def merge_full_texts(
 def fetch_outcomes(attempted: DataFrame) -> DataFrame:
     """Of postings with attempts, the share that is 'ok' and the share of each `reason`."""
     outcomes = attempted.select(F.coalesce("reason", F.lit("ok")).alias("outcome"))
-    return breakdown(outcomes, "outcome").select("outcome", "n", "pct", "rank")
+    return open_breakdown(outcomes, "outcome").select("outcome", "n", "pct", "rank")
 
 
 def recovery_summary(merged: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def offending_tags(tags: DataFrame, postings: DataFrame, dictionary: SkillDictio
 
 def count_offences(offending: DataFrame, checked: DataFrame, checks: tuple[str, ...]) -> DataFrame:
     """`n_bad` and `n_checked` for each `check_name`, zeros included."""
-    counts = offending.agg(*(F.count_if(F.col("check_name") == name).alias(name) for name in checks))
+    counts = offending.agg(
+        *(F.count_if(F.col("check_name") == name).alias(name) for name in checks)
+    )
     rows = counts.unpivot([], list(checks), "check_name", "n_bad")
     return rows.withColumn("n_checked", row_count(checked))
 

@@ -38,7 +38,8 @@ def near_identical_pairs(
         .withColumn("block_b", _each_block(0, _last_block("copies_b", block_size)))
         .where((F.col("text_a") != F.col("text_b")) | (F.col("block_a") <= F.col("block_b")))
     )
-    members = look_up(listings.drop("text"), copied.where(F.col("copies") > block_size), ["text_id"])
+    split_up = copied.where(F.col("copies") > block_size)
+    members = look_up(listings.drop("text"), split_up, ["text_id"])
     block = F.zeroifnull(_block_of("job_id", "copies", block_size))
     members = members.select("text_id", block, "job_id", "company")
     firsts = tiles.join(members.toDF("text_a", "block_a", "a", "company_a"), ["text_a", "block_a"])

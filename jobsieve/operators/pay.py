@@ -20,7 +20,10 @@ def salary_bands(
     groups = (
         cohort.where(is_plausible_salary(F.col("salary_min")))
         .groupBy("role", "is_entry")
-        .agg(F.count("*").alias("n"), F.percentile_approx("salary_min", fractions, accuracy).alias("p"))
+        .agg(
+            F.count("*").alias("n"),
+            F.percentile_approx("salary_min", fractions, accuracy).alias("p"),
+        )
     )
     bands = {f"p{each}": F.col("p")[place] for place, each in enumerate(percentiles)}
     return groups.withColumns(bands).drop("p")
@@ -48,7 +51,9 @@ def skill_premium(market: DataFrame) -> DataFrame:
         look_up(amounts, role_skills, ["role"])
         .withColumn("skill", F.explode("skills"))
         .withColumn("with", or_zero(F.try_element_at("counts", "skill")))
-        .select("role", "skill", "salary_min", "with", (F.col("n") - F.col("with")).alias("without"))
+        .select(
+            "role", "skill", "salary_min", "with", (F.col("n") - F.col("with")).alias("without")
+        )
     )
     sides = ("with", "without")
     medians = (

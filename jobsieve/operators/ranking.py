@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.measures import or_zero, percent
+from jobsieve.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -35,6 +36,15 @@ def breakdown(rows: DataFrame, category: str) -> DataFrame:
     return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy())))
 
 
+def open_breakdown(rows: DataFrame, category: str) -> DataFrame:
+    """Like `breakdown`, for free text with any number of values: no task sees all of them."""
+    counts = count_by(rows, category).orderBy(F.desc("n"), category)
+    placed = checkpoint(counts.select(F.monotonically_increasing_id().alias("rank"), "*"))
+    return close_gaps(placed, "rank").withColumns(
+        {"rank": F.col("rank") + 1, "pct": percent("n", placed.agg(F.sum("n")).scalar())}
+    )
+
+
 def next_id(table: DataFrame) -> Column:
     """The first `id` above all those of the table."""
     return table.agg(or_zero(F.max("id")) + 1).scalar()
@@ -48,8 +58,9 @@ def close_gaps(rows: DataFrame, number: str) -> DataFrame:
     """
     partition = F.shiftright(number, _ROW_BITS)
     sizes = count_by(rows, partition.alias("_partition"))
-    before = F.sum("n").over(Window.orderBy("_partition")) - F.col("n")
-    shifts = sizes.select("_partition", (before - F.shiftleft("_partition", _ROW_BITS)).alias("_by"))
+    earlier_rows = F.sum("n").over(Window.orderBy("_partition")) - F.col("n")
+    shift = earlier_rows - F.shiftleft("_partition", _ROW_BITS)
+    shifts = sizes.select("_partition", shift.alias("_by"))
     return (
         rows.join(F.broadcast(shifts), partition == F.col("_partition"))
         .withColumn(number, F.col(number) + F.col("_by"))

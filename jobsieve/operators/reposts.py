@@ -1,12 +1,14 @@
 """Families of postings that advertise one opening, so that its demand can be counted once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint
+from jobsieve.functions.measures import percent
 from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import link_by_shared_value
 from jobsieve.operators.joins import look_up
+from jobsieve.operators.ranking import count_by
 from jobsieve.rules import UNKNOWN_COMPANY
 from jobsieve.sources.scratch import checkpoint, materialize
 
@@ -54,3 +56,24 @@ def describe_families(members: DataFrame) -> DataFrame:
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
         F.coalesce("n_companies", F.isnotnull("company").cast("long")).alias("n_companies"),
     )
+
+
+def demand_per_opening(market: DataFrame, families: DataFrame) -> DataFrame:
+    """Per skill: its share of the market's postings beside its share of distinct openings.
+
+    An opening is a family with a posting in the market, and asks for all skills of those postings.
+    A skill whose share falls from one to the other owes part of its demand to reposts.
+    """
+    members = market.join(families.select("job_id", "family_id"), "job_id")
+    # A null after every posting's skills counts the posting, and its opening, as a whole.
+    and_total = F.explode(F.array_append("skills", F.lit(None).cast("string")))
+    counts = (
+        count_by(members.withColumn("skill", and_total), "family_id", "skill")
+        .groupBy("skill")
+        .agg(F.sum("n").alias("n_postings"), F.count("*").alias("n_openings"))
+    )
+    shares = {
+        f"pct_{unit}": percent(f"n_{unit}", F.max(f"n_{unit}").over(Window.partitionBy()))
+        for unit in ("postings", "openings")
+    }
+    return counts.withColumns(shares).where(F.isnotnull("skill"))

@@ -113,7 +113,8 @@ def audit_patterns(postings: DataFrame, dictionary: SkillDictionary) -> DataFram
         F.posexplode(F.concat("in_text", "in_title")).alias("place", "hit"),
     )
     is_in_text = F.col("place") < F.size("text_skills")
-    of_same_skill = F.size("text_skills") - F.size(F.array_remove("text_skills", F.col("hit.skill")))
+    other_skills = F.array_remove("text_skills", F.col("hit.skill"))
+    of_same_skill = F.size("text_skills") - F.size(other_skills)
     counts = hits.groupBy(F.col("hit.pattern_id").alias("pattern_id")).agg(
         F.count_if(is_in_text).alias("n_matched"),
         F.count_if(is_in_text & (of_same_skill == 1)).alias("n_sole"),

@@ -58,7 +58,7 @@ def collect_listing_pages(store: Store, pages: DataFrame, dictionary: SkillDicti
 
 
 def collect_feed(store: Store, api_results: DataFrame, dictionary: SkillDictionary) -> JobResult:
-    """Collect decoded results. The rows give every result's `outcome`. A feed has no runs to log."""
+    """Collect decoded results, which have no runs to log. The rows give each result's `outcome`."""
     keyed = materialize(feed.flatten_results(api_results))
     complete = enrichment.postings_from_results
     added = _new_postings(store, keyed, feed.SIGHTING_ORDER, complete, dictionary)
@@ -78,7 +78,8 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
     keyed = arrivals.key_arrivals(projected)
     keyed = materialize(keyed.select("job_id", *arrivals.ARRIVAL_ORDER, "reject_reason"))
     counted = arrivals.count_by_page(listed, keyed, arrivals.new_arrivals(keyed, store.postings()))
-    unlogged = arrivals.summarize_runs(counted, API_SOURCE).join(store.runs(), _RUN_KEY, "left_anti")
+    runs = arrivals.summarize_runs(counted, API_SOURCE)
+    unlogged = runs.join(store.runs(), _RUN_KEY, "left_anti")
     store = store.commit(append={RUNS: _numbered_runs(store, unlogged)})
     rows = store.runs().where(F.col("source") == API_SOURCE)
     return JobResult(store, rows.join(listed.select("run_id").distinct(), "run_id", "left_semi"))

@@ -26,7 +26,8 @@ def validate(store: Store, as_of: date, rules: QualityRules = QualityRules()) ->
     """Flag every posting anew, and report the repeat posters and the flag mix."""
     postings = store.postings()
     staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, rules)})
-    flagged = quality.assign_flags(postings, as_of, rules, staged["repeat_posters"].read(store.spark))
+    posters = staged["repeat_posters"].read(store.spark)
+    flagged = quality.assign_flags(postings, as_of, rules, posters)
     return _rewrite(
         store, POSTINGS, flagged, lambda written: {**staged, "flag_mix": quality.flag_mix(written)}
     )
@@ -59,7 +60,9 @@ def retag(store: Store, dictionary: SkillDictionary) -> JobResult:
 def reclassify(store: Store, roles: Sequence[Label] = ROLES) -> JobResult:
     """Give every posting its role under the current rules, and report the new role mix."""
     postings = enrichment.reclassify_titles(store.postings(), roles)
-    return _rewrite(store, POSTINGS, postings, lambda rows: {"role_spread": health.role_spread(rows)})
+    return _rewrite(
+        store, POSTINGS, postings, lambda rows: {"role_spread": health.role_spread(rows)}
+    )
 
 
 def backfill_experience(store: Store) -> JobResult:
@@ -75,7 +78,9 @@ def mark_inactive(
 ) -> JobResult:
     """Set `last_seen` from the search feed, and `is_active` by how long ago that was."""
     postings = feed.mark_activity(store.postings(), api_results, as_of, max_idle_days)
-    return _rewrite(store, POSTINGS, postings, lambda rows: {"activity": count_by(rows, "is_active")})
+    return _rewrite(
+        store, POSTINGS, postings, lambda rows: {"activity": count_by(rows, "is_active")}
+    )
 
 
 def _rewrite(

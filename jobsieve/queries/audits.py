@@ -69,11 +69,23 @@ def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_names.resolve_employers(read_postings(spark, data_dir))
 
 
+def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen employers with most reported postings once their spellings are merged."""
+    resolved = resolve_employers(spark, data_dir)
+    return company_names.top_employers(read_cohort(spark, data_dir), resolved)
+
+
 def repost_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's family of reposts: the same title and company, or the same text."""
     return reposts.repost_families(read_spread(spark, data_dir, POSTINGS))
 
 
+def skill_demand_per_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's demand when all reposts of an opening count once, beside the plain count."""
+    families = repost_families(spark, data_dir)
+    return reposts.demand_per_opening(read_market(spark, data_dir), families)
+
+
 def near_identical_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of postings whose descriptions are worded nearly the same."""
     return near_duplicates.near_identical_pairs(read_spread(spark, data_dir, POSTINGS))

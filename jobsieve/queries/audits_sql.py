@@ -22,7 +22,8 @@ DATASET_FUNNEL = f"""
     SELECT item, n, {sql.percent("n", "whole")} AS pct
     FROM (
         SELECT unnest(['all', 'clean', 'cohort']) AS item,
-            unnest([stored, clean, {sql.COHORT_SIZE}]) AS n, unnest([stored, stored, clean]) AS whole
+            unnest([stored, clean, {sql.COHORT_SIZE}]) AS n,
+            unnest([stored, stored, clean]) AS whole
         FROM sizes)"""
 
 FIELD_COVERAGE = f"""
@@ -110,7 +111,8 @@ COMPANY_NAME_AUDIT = f"""
 
 COMPANY_NAME_VARIANTS = f"""
     WITH {sql.COHORT}
-    SELECT {sql.squeeze("company")} AS name_key, first(company ORDER BY n DESC, company) AS preferred,
+    SELECT {sql.squeeze("company")} AS name_key,
+        first(company ORDER BY n DESC, company) AS preferred,
         list(company ORDER BY company) AS variants, count(*) AS n_variants,
         sum(n)::BIGINT AS n_postings
     FROM (SELECT company, count(*) AS n FROM cohort WHERE company IS NOT NULL GROUP BY company)
@@ -149,3 +151,21 @@ REPOST_FAMILIES = f"""
         count(*) OVER (PARTITION BY grp) AS family_size,
         count(DISTINCT company) OVER (PARTITION BY grp) AS n_companies
     FROM openings JOIN grouped USING (member)"""
+
+TOP_EMPLOYERS = f"""
+    WITH {sql.COHORT}
+    SELECT row_number() OVER (ORDER BY n DESC, employer) AS rank, *,
+        {sql.percent("n", sql.COHORT_SIZE)} AS pct
+    FROM (
+        SELECT employer, count(DISTINCT company) AS n_names, count(*) AS n
+        FROM cohort JOIN ({RESOLVE_EMPLOYERS}) USING (company) GROUP BY employer)
+    QUALIFY rank <= 15"""
+
+SKILL_DEMAND_PER_OPENING = f"""
+    WITH {sql.MARKET},
+    members AS (SELECT job_id, family_id FROM cohort JOIN ({REPOST_FAMILIES}) USING (job_id))
+    SELECT skill, count(*) AS n_postings, count(DISTINCT family_id) AS n_openings,
+        {sql.percent("n_postings", sql.COHORT_SIZE)} AS pct_postings,
+        {sql.percent("n_openings", "(SELECT count(DISTINCT family_id) FROM members)")}
+            AS pct_openings
+    FROM members JOIN tags USING (job_id) GROUP BY skill"""

@@ -115,8 +115,8 @@ def classify_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's new postings to the store, and tell what became of each result."""
-    api_results = read_table(spark, data_dir, "api_results")
-    return collect.collect_feed(trial_store(spark, data_dir), api_results, standard_dictionary()).rows
+    store, api_results = trial_store(spark, data_dir), read_table(spark, data_dir, "api_results")
+    return collect.collect_feed(store, api_results, standard_dictionary()).rows
 
 
 def log_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the collection queries return, as DuckDB SQL. Those that read HTML have no SQL form."""
+"""What the collection queries return, as DuckDB SQL. See also `parsed_pages_sql`."""
 
 from jobsieve.queries import common_sql as sql
 
@@ -49,6 +49,21 @@ _ARRIVALS = f"""{_PROJECTED},
         QUALIFY row_number() OVER (
             PARTITION BY job_id ORDER BY run_date, run_id, keyword_seq, page, pos) = 1)"""
 
+LOADED_POSTINGS = f"""
+    SELECT * REPLACE ({sql.iso_date("date_posted")} AS date_posted,
+        is_active IS DISTINCT FROM 0 AS is_active,
+        coalesce(data_quality_flag, 'clean') AS data_quality_flag)
+    FROM jobs"""
+
+LOADED_TAGS = "SELECT * FROM job_skills"
+
+LOADED_RUNS = "SELECT * REPLACE (coalesce(errors, 0) AS errors) FROM scrape_log"
+
+SETUP_STORE = f"""
+    SELECT id, job_id, title, title_normalized, company, source, date_posted, date_scraped,
+        is_active, data_quality_flag, description_full
+    FROM ({LOADED_POSTINGS})"""
+
 PROJECT_API_POSTINGS = f"""
     WITH {_PROJECTED}
     SELECT * EXCLUDE (run_date)

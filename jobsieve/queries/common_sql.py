@@ -98,7 +98,8 @@ def signals(postings: str) -> str:
             max(n_copies) OVER (PARTITION BY company) AS n_repeats,
             regexp_matches(lower(coalesce(company, '')),
                 'consultancy|consultants|talent|hr solutions|hr services|manpower|staffing|'
-                || 'recruitment|placement|hiring solutions|career|workforce solutions') AS is_agency,
+                || 'recruitment|placement|hiring solutions|career|workforce solutions')
+                AS is_agency,
             regexp_matches(lower({strip("title")}),
                 '^(require{SPACE}+an?{SPACE}|urgent{SPACE}+requirement|'
                 || 'urgently{SPACE}+hiring|hiring{SPACE}+for{SPACE})') AS is_template,

@@ -1,4 +1,4 @@
-"""What the curation queries return, as DuckDB SQL. Those that read HTML have no SQL form."""
+"""What the curation queries return, as DuckDB SQL. See also `parsed_pages_sql`."""
 
 from jobsieve.queries import common_sql as sql
 
@@ -24,12 +24,14 @@ REPEAT_POSTERS = f"""
 
 REPEAT_POSTER_POSTINGS = f"""
     SELECT job_id, jobs.company, title, top_title, n_repeats
-    FROM jobs JOIN ({REPEAT_POSTERS}) AS posters ON jobs.company IS NOT DISTINCT FROM posters.company"""
+    FROM jobs JOIN ({REPEAT_POSTERS}) AS posters
+        ON jobs.company IS NOT DISTINCT FROM posters.company"""
 
 QUALITY_BREAKDOWN = f"""
     SELECT flag, n, {sql.percent("n", "sum(n) OVER ()")} AS pct,
         row_number() OVER (ORDER BY n DESC, flag) AS rank
-    FROM (SELECT data_quality_flag AS flag, count(*) AS n FROM ({VALIDATE_POSTINGS}) GROUP BY ALL)"""
+    FROM (SELECT data_quality_flag AS flag, count(*) AS n
+        FROM ({VALIDATE_POSTINGS}) GROUP BY ALL)"""
 
 RULE_CHANGE_IMPACT = f"""
     WITH compared AS (
@@ -54,7 +56,8 @@ QUALITY_THRESHOLD_SWEEP = f"""
                     SELECT unnest([20, 40, 60]) AS min_words)))
         LEFT JOIN {sql.signals("jobs")} ON true)
     SELECT min_words, min_repeats, stale_days,
-        count(*) FILTER (flag = 'likely_spam') AS n_spam, count(*) FILTER (flag = 'vague') AS n_vague,
+        count(*) FILTER (flag = 'likely_spam') AS n_spam,
+        count(*) FILTER (flag = 'vague') AS n_vague,
         count(*) FILTER (flag = 'stale') AS n_stale, count(*) FILTER (flag = 'clean') AS n_clean
     FROM flags GROUP BY ALL"""
 
@@ -112,7 +115,8 @@ DICTIONARY_PATTERN_AUDIT = f"""
         SELECT *, count(*) OVER (PARTITION BY job_id, skill) AS n_patterns
         FROM {sql.matches("clean", "job_id", sql.BEST_TEXT)}),
     title_only AS (
-        SELECT * FROM {sql.matches("clean", "job_id", "title")} ANTI JOIN in_text USING (job_id, skill))
+        SELECT * FROM {sql.matches("clean", "job_id", "title")}
+        ANTI JOIN in_text USING (job_id, skill))
     SELECT pattern_id, skill, pattern,
         (SELECT count(*) FROM in_text WHERE pattern_id = p.pattern_id) AS n_matched,
         (SELECT count(*) FROM in_text WHERE pattern_id = p.pattern_id AND n_patterns = 1) AS n_sole,
@@ -144,7 +148,8 @@ BACKFILL_EXPERIENCE = f"""
             CASE WHEN coalesce(experience_min, experience_max) IS NOT NULL THEN 'stored'
                 WHEN coalesce(found[1], found[2]) IS NOT NULL THEN 'full_text'
                 ELSE 'none' END AS origin,
-            CASE WHEN origin = 'stored' THEN [experience_min, experience_max] ELSE found END AS years
+            CASE WHEN origin = 'stored' THEN [experience_min, experience_max]
+                ELSE found END AS years
         FROM jobs)
     SELECT job_id, years[1] AS experience_min, years[2] AS experience_max, origin FROM sourced"""
 

@@ -12,7 +12,7 @@ from jobsieve.operators.cohort import cohort, market_of
 from jobsieve.plans.setup import adopt_tables
 from jobsieve.sources.dictionary import load_dictionary, standard_dictionary
 from jobsieve.sources.files import SharedPath
-from jobsieve.sources.landed import read_table, spread, stream_landed, table_path
+from jobsieve.sources.landed import read_table, spread, table_path
 from jobsieve.sources.schemas import POSTINGS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 from jobsieve.sources.snapshots import Snapshot
@@ -39,10 +39,6 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, POSTINGS)
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_landed(spark, table, table_path(data_dir, table))
-
-
 def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort(read_postings(spark, data_dir))
 

@@ -60,7 +60,9 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_demand.top_skills(read_market(spark, data_dir))
 
 
-def raw_feed_top_skills(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+def raw_feed_top_skills(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE
+) -> DataFrame:
     """The same ranking straight from the raw feed, cleaned and tagged on the way."""
     api_results = read_table(spark, data_dir, "api_results")
     market = feed.market_from_feed(api_results, read_dictionary(spark, data_dir), as_of)

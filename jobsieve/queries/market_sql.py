@@ -108,14 +108,16 @@ ENTRY_LEVEL_SKILL_BAR = f"""
     SELECT count(*) AS n_cohort, count(*) FILTER (is_entry) AS n_entry,
         {sql.percent("n_entry", "n_cohort")} AS pct_entry,
         {_MEAN_SKILLS} FILTER (is_entry) AS avg_entry,
-        CASE WHEN avg_entry > 0 THEN coalesce({_MEAN_SKILLS} FILTER (NOT is_entry), 0) END AS avg_rest,
+        CASE WHEN avg_entry > 0 THEN coalesce({_MEAN_SKILLS} FILTER (NOT is_entry), 0) END
+            AS avg_rest,
         CASE WHEN avg_entry > 0 THEN count(*) FILTER (is_entry AND n_skills >= 5) END AS n_high_bar,
         {sql.percent("n_high_bar", "count(*) FILTER (is_entry AND n_skills > 0)")} AS pct_high_bar
     FROM market"""
 
 TOP_ENTRY_POSTINGS = f"""
     WITH {sql.MARKET}
-    SELECT row_number() OVER (ORDER BY n_skills DESC, job_id) AS rank, job_id, title, company, n_skills
+    SELECT row_number() OVER (ORDER BY n_skills DESC, job_id) AS rank,
+        job_id, title, company, n_skills
     FROM market WHERE is_entry AND n_skills > 0 QUALIFY rank <= 5"""
 
 ENTRY_SKILL_GAP = f"""
@@ -127,7 +129,8 @@ ENTRY_SKILL_GAP = f"""
         count(*) FILTER (NOT is_entry) AS n_rest,
         {sql.percent("n_entry", "entry")} AS pct_entry, {sql.percent("n_rest", "rest")} AS pct_rest,
         pct_entry / nullif(pct_rest, 0) AS ratio
-    FROM cohort JOIN tags USING (job_id) JOIN roles USING (role) GROUP BY role, skill, entry, rest"""
+    FROM cohort JOIN tags USING (job_id) JOIN roles USING (role)
+    GROUP BY role, skill, entry, rest"""
 
 ENTRY_LABEL_MISMATCH = f"""
     WITH {sql.MARKET}
@@ -219,7 +222,8 @@ FINDINGS_REPORT = f"""
 MARKET_KPIS = f"""
     WITH {sql.MARKET}
     SELECT count(*) AS n_postings, count(*) FILTER (n_skills > 0) AS n_tagged,
-        count(DISTINCT company) AS n_companies, (SELECT count(DISTINCT skill) FROM tags) AS n_skills,
+        count(DISTINCT company) AS n_companies,
+        (SELECT count(DISTINCT skill) FROM tags) AS n_skills,
         {_MEAN_SKILLS} AS avg_skills, count(*) FILTER (is_entry) AS n_entry,
         {sql.percent("n_entry", "n_postings")} AS pct_entry
     FROM market"""
@@ -243,7 +247,8 @@ DASHBOARD_SLICES = f"""
 
 SKILL_SALARY_PREMIUM = f"""
     WITH {sql.MARKET},
-    paid AS (SELECT job_id, role, salary_min FROM cohort WHERE salary_min > 0 AND salary_min <= 200),
+    paid AS (
+        SELECT job_id, role, salary_min FROM cohort WHERE salary_min > 0 AND salary_min <= 200),
     sides AS (
         SELECT role, skill, salary_min, tags.job_id IS NOT NULL AS has
         FROM (SELECT DISTINCT role, skill FROM paid JOIN tags USING (job_id))

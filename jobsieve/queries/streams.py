@@ -1,22 +1,28 @@
 """Queries that run a stream over all that has landed, and return the table that it leaves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.cohort import with_skills
-from jobsieve.queries.inputs import read_dictionary, read_stream, trial_store
+from jobsieve.queries.inputs import read_dictionary, trial_store
+from jobsieve.session import setting
+from jobsieve.sources.landed import read_table, stream_landed, table_path
 from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 from jobsieve.sources.snapshots import Snapshot
 from jobsieve.sources.store import Store
 from jobsieve.streaming import ingest, monitors
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the landed search pages as a stream, and list the postings that it stored."""
     store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
-    api_pages = read_stream(spark, data_dir, "api_pages")
-    ingest.start_api_ingest(api_pages, store, dictionary).awaitTermination()
+    _run(spark, data_dir, "api_pages", ingest.start_api_ingest, store, dictionary)
     added = Store(store.latest().snapshot.since(store.snapshot))
     in_dictionary_order = F.array_intersect(F.lit(dictionary.skills), "skills")
     return with_skills(added.postings(), added.tags()).select(
@@ -36,34 +42,48 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_full_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge page downloads into the store as a stream, and list the postings that had any."""
     store = trial_store(spark, data_dir)
-    ingest.start_text_merge(read_stream(spark, data_dir, "page_fetches"), store).awaitTermination()
+    _run(spark, data_dir, "page_fetches", ingest.start_text_merge, store)
     return ingest.merged_texts(store.latest())
 
 
 def stream_repeat_poster_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each title that a company has posted eight times, with the day it got there."""
-    postings, output = read_stream(spark, data_dir, POSTINGS), scratch_folder(spark)
-    monitors.start_repeat_poster_alerts(postings, output).awaitTermination()
+    output = scratch_folder(spark)
+    _run(spark, data_dir, POSTINGS, monitors.start_repeat_poster_alerts, output)
     return monitors.ALERTS.read(Snapshot.latest(spark, output))
 
 
 def stream_daily_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and skill, the distinct postings in the feed that ask for it."""
-    api_results, output = read_stream(spark, data_dir, "api_results"), scratch_folder(spark)
-    dictionary = read_dictionary(spark, data_dir)
-    monitors.start_skill_demand(api_results, output, dictionary).awaitTermination()
+    output, dictionary = scratch_folder(spark), read_dictionary(spark, data_dir)
+    _run(spark, data_dir, "api_results", monitors.start_skill_demand, output, dictionary)
     return monitors.SKILL_DEMAND.read(Snapshot.latest(spark, output))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many page downloads were answered, blocked or failed."""
-    page_fetches, output = read_stream(spark, data_dir, "page_fetches"), scratch_folder(spark)
-    monitors.start_fetch_health(page_fetches, output).awaitTermination()
+    output = scratch_folder(spark)
+    _run(spark, data_dir, "page_fetches", monitors.start_fetch_health, output)
     return monitors.FETCH_HEALTH.read(Snapshot.latest(spark, output))
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which each posting stayed listed."""
-    api_results, output = read_stream(spark, data_dir, "api_results"), scratch_folder(spark)
-    monitors.start_listing_spells(api_results, output).awaitTermination()
+    output = scratch_folder(spark)
+    _run(spark, data_dir, "api_results", monitors.start_listing_spells, output)
     return monitors.SPELLS.read(Snapshot.latest(spark, output))
+
+
+def _run(
+    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery], *arguments
+) -> None:
+    """Run a stream over one table to its end.
+
+    Every partition opens a state store, and Spark cannot merge small ones. As all input is known
+    here, there are no more partitions than it has splits or the cluster has cores.
+    """
+    splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
+    useful = max(splits, spark.sparkContext.defaultParallelism)
+    with setting(spark, _PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS)))):
+        running = start(stream_landed(spark, table, table_path(data_dir, table)), *arguments)
+    running.awaitTermination()

@@ -32,7 +32,8 @@ def start_skill_demand(
     api_results: DataFrame, output: str, dictionary: SkillDictionary, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `SKILL_DEMAND`: per day and skill, the distinct postings sighted that ask for it."""
-    tagged = feed.sightings(api_results).withColumn("skills", dictionary.skills_in("description_raw"))
+    skills = dictionary.skills_in("description_raw")
+    tagged = feed.sightings(api_results).withColumn("skills", skills)
     mentions = one_row_per_skill(tagged, F.col("run_date").alias("day"), "job_id").distinct()
     counts = mentions.groupBy("day", "skill").agg(F.count("*").alias("n_postings"))
     return _keep_aggregate(counts, SKILL_DEMAND, output, interval)

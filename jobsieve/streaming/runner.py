@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.joins import having_key
+from jobsieve.session import setting
 from jobsieve.sources.scratch import scratch_scope
 from jobsieve.sources.snapshots import REVISION, Snapshot, newest_rows
 
@@ -87,14 +88,12 @@ def start(
         with scratch_scope():
             apply(Batch(rows, snapshot, name, number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer = writer.option("checkpointLocation", f"{root}/_checkpoints/{name}")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    )
+    spark = stream.sparkSession
+    with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB)):
         return writer.start()
-    settings.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)

@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 
 from jobsieve.plans.setup import adopt_tables
-from jobsieve.session import build_session
+from jobsieve.session import build_session, setting
 from jobsieve.sources.dictionary import standard_dictionary
 from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, TAGS
 from tests.odd_rows import odd_tables
-from tests.support import setting, write_table
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")

@@ -24,14 +24,29 @@ _TEXTS = (
     "99999999999-3 years, or 2147483647+ years",
     "2147483647+ years",
     "minimum\u20034\xa0years " + words(80),
-    "RoleFinder.Example What?Where? Search\tAdvanced ‹\xa0BACK TO LAST SEARCH x Apply for this job y",
+    "RoleFinder.Example What?Where? Search\tAdvanced ‹\xa0BACK TO LAST SEARCH "
+    "x Apply for this job y",
     "rolefinder.example  back to last search \n Apply for this job stays",
     "Freshers can apply. WALK-IN INTERVIEW. " + words(60),
 )
 _NAMES = (None, "", " ", "Unknown", "unknown ", "Ltd", "Pvt. Ltd.", "A-B Inc", "ab", "AB\xa0", "Äb")
 _TITLES = ("", " ", "\xa0Hiring\u2003for MIS", "Require an", "JUNIOR devops", "Analysis Manager")
-_DATES = ("2024-1-1", "2023-12-31", "2024-02-30", "2024-02-01 ", "0000-01-01", "24-02-01", "2030-1-1")
-_URLS = (None, "", "careers.ab.example", "HTTP://Careers.AB.example:80/x", "x://careers.ab.example#y")
+_DATES = (
+    "2024-1-1",
+    "2023-12-31",
+    "2024-02-30",
+    "2024-02-01 ",
+    "0000-01-01",
+    "24-02-01",
+    "2030-1-1",
+)
+_URLS = (
+    None,
+    "",
+    "careers.ab.example",
+    "HTTP://Careers.AB.example:80/x",
+    "x://careers.ab.example#y",
+)
 
 _RESULTS = (
     None,
@@ -53,8 +68,9 @@ _RESULTS = (
     {"title": "D", "redirect_url": None, "terms": {"title": "Nested", "redirect_url": "n"}},
 )
 
-_CARDS = """<div class="jobTuple"><div class=jobTupleHeader><a class="title" href=/a/>Ops &amp;amp; MIS
-</a><a class="x-COMPANY">A<b> B </b></a></div><p class="Expired">5-10 Years<p class="sal">5 Lacs P.A.
+_CARDS = """<div class="jobTuple"><div class=jobTupleHeader>
+<a class="title" href=/a/>Ops &amp;amp; MIS </a><a class="x-COMPANY">A<b> B </b></a></div>
+<p class="Expired">5-10 Years<p class="sal">5 Lacs P.A.
 </div><div class="jobTuple"><a title>Remote SQL</a><ul class="Tags"><li>R<li> <li>Power BI</ul>
 <span class="sal"/>1,20,000-.5</span></div><div class="jobTuple"><a class=title>x</a>
 <span class="comp-name">&nbsp;</span></div><DIV CLASS="jobTuple"><a class="title">Cut off"""
@@ -126,7 +142,9 @@ def _extra_rows(chance: random.Random) -> dict[str, list[dict]]:
         "api_results": [
             {
                 "result_id": 10**6 + number,
-                "seen_at": noon + timedelta(hours=168 * pick(range(-9, 4)), microseconds=pick((0, 1))),
+                "seen_at": noon + timedelta(
+                    hours=168 * pick(range(-9, 4)), microseconds=pick((0, 1))
+                ),
                 "keyword": pick(("odd", "Odd")),
                 "title": pick(("Data Analyst", " DATA analyst\xa0", "Trainee")),
                 "company": pick((None, {"display_name": None}, {"display_name": "unknown"})),

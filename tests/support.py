@@ -90,16 +90,6 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(got) == len(wanted)
 
 
-@contextmanager
-def setting(spark, key: str, value: str):
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def words(length: int, stem: str = "word") -> str:
     return " ".join(f"{stem}{number}" for number in range(length))
 

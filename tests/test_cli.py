@@ -51,7 +51,9 @@ def test_the_jobs_one_after_the_other(spark, odd_dir, tmp_path, capsys):
     assert "Teamwork" in shown and "Senior Analyst" in shown
 
     run("query", "validate_postings", store, "--as-of", "2030-01-01", "--write", tmp_path / "trial")
-    assert not spark.read.parquet(str(tmp_path / "trial")).where("data_quality_flag = 'stale'").isEmpty()
+    assert not spark.read.parquet(str(tmp_path / "trial")).where(
+        "data_quality_flag = 'stale'"
+    ).isEmpty()
     assert final.latest() == final
 
 

@@ -8,17 +8,10 @@ from jobsieve.operators import search_results
 from jobsieve.plans import collect
 from jobsieve.plans.setup import setup_store
 from jobsieve.queries import collection
+from jobsieve.session import setting
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import REJECTS
-from tests.support import (
-    assert_same_rows,
-    contents,
-    read_rows,
-    rows_of,
-    setting,
-    stop_at_commit,
-    table,
-)
+from tests.support import assert_same_rows, contents, read_rows, rows_of, stop_at_commit, table
 
 
 def page(number: int, *results, **values) -> dict:
@@ -59,13 +52,17 @@ def test_a_gap_or_a_repeated_key_ends_no_search_but_an_empty_page_does(spark):
     repeated_key = page(1, body='{"results": [{"title": "old", "title": "A"}]}')
     pages = [repeated_key, page(3, {"title": "B"}), page(4), page(5, {"title": "C"})]
     results = search_results.read_search_results(table(spark, "api_pages", pages))
-    assert sorted(row.title for row in search_results.describe_results(results).collect()) == ["A", "B"]
+    assert sorted(
+        row.title for row in search_results.describe_results(results).collect()
+    ) == ["A", "B"]
 
 
 @pytest.mark.parametrize(
     "job, landing", [(collect.collect_api, "api_pages"), (collect.collect_board, "listing_pages")]
 )
-def test_collection_is_complete_and_happens_once(spark, odd_dir, new_store, dictionary, job, landing):
+def test_collection_is_complete_and_happens_once(
+    spark, odd_dir, new_store, dictionary, job, landing
+):
     start, path = new_store(), f"{odd_dir}/{landing}.parquet"
     with stop_at_commit():
         job(start, path, dictionary)
@@ -80,16 +77,22 @@ def test_collection_is_complete_and_happens_once(spark, odd_dir, new_store, dict
 
     last_id = max(row["id"] for row in read_rows(odd_dir, "jobs"))
     numbered = store.postings().where(f"id > {last_id}").select("id", "job_id").collect()
-    assert sorted(map(tuple, numbered)) == list(enumerate((r["job_id"] for r in added), last_id + 1))
+    assert sorted(map(tuple, numbered)) == list(
+        enumerate((r["job_id"] for r in added), last_id + 1)
+    )
     new_tags = store.tags().exceptAll(start.tags()).drop("id")
-    assert_same_rows(new_tags, [{"job_id": r["job_id"], "skill": s} for r in added for s in r["skills"]])
+    assert_same_rows(
+        new_tags, [{"job_id": r["job_id"], "skill": s} for r in added for s in r["skills"]]
+    )
     for rows in (store.tags(), store.runs()):
         assert rows.select("id").dropna().distinct().count() == rows.count()
 
     logged = store.runs().where("run_id IS NOT NULL").collect()
     per_run = Counter(row["run_id"] for row in added)
     run_ids = sorted({row["run_id"] for row in read_rows(odd_dir, landing)})
-    assert sorted((run.run_id, run.new_added) for run in logged) == [(n, per_run[n]) for n in run_ids]
+    assert sorted((run.run_id, run.new_added) for run in logged) == [
+        (n, per_run[n]) for n in run_ids
+    ]
     assert all(run.total_found == run.new_added + run.duplicates + run.errors for run in logged)
 
     again = job(store, path, dictionary)
@@ -125,7 +128,9 @@ def test_a_feed_is_appended_once(spark, odd_dir, new_store, dictionary):
     start, feed = new_store(), read_table(spark, odd_dir, "api_results")
     result = collect.collect_feed(start, feed, dictionary)
     appended = result.store.postings().exceptAll(start.postings())
-    assert_same_rows(appended.select("job_id"), result.rows.where("outcome = 'new'").select("job_id"))
+    assert_same_rows(
+        appended.select("job_id"), result.rows.where("outcome = 'new'").select("job_id")
+    )
     again = collect.collect_feed(result.store, feed, dictionary)
     assert again.rows.where("outcome = 'new'").isEmpty() and again.store == result.store
 

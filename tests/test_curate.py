@@ -55,7 +55,9 @@ def test_a_later_feed_does_not_forget_earlier_sightings(spark, odd_dir, new_stor
     feed = read_table(spark, odd_dir, "api_results")
     first = curate.mark_inactive(new_store(), feed, TODAY)
     second = curate.mark_inactive(first.store, feed.limit(0), TODAY + timedelta(days=31))
-    assert_same_rows(second.rows.select("job_id", "last_seen"), first.rows.select("job_id", "last_seen"))
+    assert_same_rows(
+        second.rows.select("job_id", "last_seen"), first.rows.select("job_id", "last_seen")
+    )
     assert second.rows.where("is_active").isEmpty()
 
 
@@ -71,7 +73,9 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_with_the_same_store(
         with stop_at_commit(commits_done, after=True):
             run(disturbed)
     assert contents(run(disturbed)) == contents(undisturbed)
-    assert {"findings", "health", "tag_coverage"} <= Snapshot.latest(spark, str(tmp_path)).tables.keys()
+    assert {"findings", "health", "tag_coverage"} <= Snapshot.latest(
+        spark, str(tmp_path)
+    ).tables.keys()
 
 
 def test_every_published_finding_equals_its_sql(spark, odd_dir, new_store, tmp_path):

@@ -13,7 +13,8 @@ from jobsieve.operators.components import connected_components
 from jobsieve.operators.near_duplicates import near_identical_pairs
 from jobsieve.operators.reposts import repost_families
 from jobsieve.queries import audits
-from tests.support import posting, read_rows, setting, table, words
+from jobsieve.session import setting
+from tests.support import posting, read_rows, table, words
 
 
 def groups_by_edges(nodes, edges) -> set[frozenset]:
@@ -59,15 +60,21 @@ def test_components_of_a_graph_that_tasks_see_only_in_part(spark, threshold):
     frame = spark.createDataFrame(pa.table(dict(zip("ab", map(list, zip(*edges))))))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
         found = connected_components(frame, edges_in_memory=100).collect()
-    assert groups_by_label(found) == groups_by_edges({node for edge in edges for node in edge}, edges)
+    assert groups_by_label(found) == groups_by_edges(
+        {node for edge in edges for node in edge}, edges
+    )
 
 
 def test_a_family_follows_titles_and_texts_in_turn(spark):
     chain = [
-        posting(n, company=f"Firm {n // 2}", title="T", description_raw=words(40, f"t{(n + 1) // 2}x"))
+        posting(
+            n, company=f"Firm {n // 2}", title="T", description_raw=words(40, f"t{(n + 1) // 2}x")
+        )
         for n in range(200)
     ]
-    unlinked = [posting(n, company="Unknown", title="T", description_raw=words(39)) for n in (300, 301)]
+    unlinked = [
+        posting(n, company="Unknown", title="T", description_raw=words(39)) for n in (300, 301)
+    ]
     families = repost_families(table(spark, "jobs", chain + unlinked)).drop("job_id").distinct()
     assert sorted(map(tuple, families.collect())) == [
         ("job0000", 200, 100),
@@ -92,7 +99,9 @@ def test_large_groups_of_copies_and_near_copies_stay_whole_across_blocks(spark,
 def test_groups_are_the_components_of_the_pairs(spark, data_dir):
     pairs = audits.near_identical_listings(spark, data_dir).select("job_id_a", "job_id_b").collect()
     groups = audits.near_identical_groups(spark, data_dir).select("job_id", "family_id").collect()
-    assert groups_by_label(groups) == groups_by_edges(shingle_sets(read_rows(data_dir, "jobs")), pairs)
+    assert groups_by_label(groups) == groups_by_edges(
+        shingle_sets(read_rows(data_dir, "jobs")), pairs
+    )
 
 
 @pytest.mark.parametrize("similarity", [0.3, 0.8, 0.95])

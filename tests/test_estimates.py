@@ -62,4 +62,6 @@ def test_bounds_hold_beyond_the_sizes_at_which_sketches_are_exact(spark):
         assert abs(estimate.approx_companies - 200_000) <= 10_000
     bands = pay.salary_bands(rows).first()
     assert all(abs(bands[f"p{pct}"] - pct) <= 1 for pct in (25, 50, 75, 90))
-    assert_frequent(rows_of(sketches.frequent_titles(rows)), dict(rows.groupBy("title").count().collect()))
+    assert_frequent(
+        rows_of(sketches.frequent_titles(rows)), dict(rows.groupBy("title").count().collect())
+    )

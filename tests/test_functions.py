@@ -27,8 +27,13 @@ def check(spark):
 
 def test_white_space_is_the_same_for_stripping_and_for_patterns(spark):
     characters = [chr(code) for code in range(1, 0x3100)]
-    for is_space in (lambda value: text.strip(value) == "", lambda value: text.word_count(value) == 0):
-        found = [each for each, hit in zip(characters, evaluate(spark, is_space, characters)) if hit]
+    for is_space in (
+        lambda value: text.strip(value) == "",
+        lambda value: text.word_count(value) == 0,
+    ):
+        found = [
+            each for each, hit in zip(characters, evaluate(spark, is_space, characters)) if hit
+        ]
         assert found == sorted(text.WHITE_SPACE)
 
 
@@ -39,7 +44,15 @@ def test_words(check):
 
 
 def test_only_real_dates_are_dates(check):
-    unreal = ("2023-02-29", "2024-13-01", "2024-02", "2024-02-01T00", "2024-02-01\n", "0000-01-01", "")
+    unreal = (
+        "2023-02-29",
+        "2024-13-01",
+        "2024-02",
+        "2024-02-01T00",
+        "2024-02-01\n",
+        "0000-01-01",
+        "",
+    )
     check(dates.iso_date, {"2024-2-29": date(2024, 2, 29), None: None} | dict.fromkeys(unreal))
 
 
@@ -81,7 +94,12 @@ def test_roles(check):
 
 
 def test_work_modes(check):
-    cases = {"hybrid, not remote": "remote", "from HOME": "remote", "Hybrid": "hybrid", None: "onsite"}
+    cases = {
+        "hybrid, not remote": "remote",
+        "from HOME": "remote",
+        "Hybrid": "hybrid",
+        None: "onsite",
+    }
     check(lambda value: wording.work_mode_of(F.lit("Work"), value), cases)
     on_cards = cases | {"from HOME": "onsite"}
     check(lambda value: wording.work_mode_of(F.lit("Work"), value, CARD_WORK_MODES), on_cards)
@@ -152,7 +170,18 @@ def test_skills_are_independent_and_in_dictionary_order(check, dictionary):
 
 
 def test_matching_equals_trying_every_pattern(spark):
-    patterns = [r"\bab\b", "a.b", r"b.*a\b", "a b", "ab|ba", r"a\.b", "^b+$", r"a\\b", r"\b.\b", "a.?c"]
+    patterns = [
+        r"\bab\b",
+        "a.b",
+        r"b.*a\b",
+        "a b",
+        "ab|ba",
+        r"a\.b",
+        "^b+$",
+        r"a\\b",
+        r"\b.\b",
+        "a.?c",
+    ]
     chance = random.Random(1)
     texts = ["".join(chance.choices("aAbc .\n\\é", k=chance.randrange(9))) for _ in range(3000)]
     dictionary = SkillDictionary.of({pattern: [pattern] for pattern in patterns})

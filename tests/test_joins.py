@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.operators import joins
-from tests.support import setting
+from jobsieve.session import setting
 
 
 @pytest.fixture

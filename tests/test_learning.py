@@ -62,11 +62,15 @@ def test_hidden_skills_beat_the_commonest_hidden_skill(spark, large_dir, diction
     counts = Counter(skill for row in rows if not row.is_holdout for skill in row.hidden)
     holdout = [row for row in rows if row.is_holdout]
     guessed = sum(
-        next(skill for skill, _ in counts.most_common() if skill not in row.snippet_skills) in row.hidden
+        next(
+            skill for skill, _ in counts.most_common() if skill not in row.snippet_skills
+        ) in row.hidden
         for row in holdout
     )
     assert sum(row.predicted_skill in row.hidden for row in holdout) > 1.25 * guessed
-    assert all(row.predicted_skill not in row.snippet_skills and 0 <= row.probability <= 1 for row in rows)
+    assert all(
+        row.predicted_skill not in row.snippet_skills and 0 <= row.probability <= 1 for row in rows
+    )
 
 
 def test_ecosystems_explain_the_skills(spark, sample_dir):
@@ -122,7 +126,7 @@ def test_no_postings_give_no_rows(spark, empty_dir, query):
 
 
 def test_terms_beside_known_skills_are_proposed_and_other_list_items_are_not(spark, dictionary):
-    text = "Must have: SQL, Quillgrid, Power-BI, Tableau, C++ and Jira. We offer tea, cake and trips."
+    text = "Must have: SQL, Quillgrid, Power-BI, Tableau, C++ and Jira. Free tea, cake and fun."
     jobs = table(spark, "jobs", [posting(number, description_raw=text) for number in range(5)])
     proposed = {row.term: row for row in dictionary_terms.suggest_terms(jobs, dictionary).collect()}
     assert {term: (row.kind, row.related_skill) for term, row in proposed.items()} == {

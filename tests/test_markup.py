@@ -14,11 +14,21 @@ PIECES = st.lists(
         [
             *("<div>", "</div>", "<p>", "</P>", "<li>", "</ul>", "</a>", "</span>", "</article>"),
             *("<NAV>", "</nav>", "<footer>", "</footer>", "<header/>", "<br>", "<img src='>'/>"),
-            *("<script>a<b;'</p>'</script>", "<style>p>b{}</style>", "<!-- <p>x -->", "<!DOCTYPE a>"),
+            *(
+                "<script>a<b;'</p>'</script>",
+                "<style>p>b{}</style>",
+                "<!-- <p>x -->",
+                "<!DOCTYPE a>",
+            ),
             *("text", " two  words ", "&amp;amp;", "&nbsp;", "\n", " < ", ">", "é📊"),
             *('<article class="a jobTuple">', "<div class=jobTupleHeader>", "<div data-job-id>"),
             *('<A Class="title" HREF="/x?a=1&amp;b=2">', "<a title='a > b'>", "<a class=Company>"),
-            *("<span class=comp-name>", "<p class='minExp'>", "<b class=SALARY>", "<ul class=tags>"),
+            *(
+                "<span class=comp-name>",
+                "<p class='minExp'>",
+                "<b class=SALARY>",
+                "<ul class=tags>",
+            ),
             '<div class="Job-Description">',
         ]
     ),
@@ -50,6 +60,7 @@ def test_any_markup_reads_as_with_the_standard_parser(page):
         ("a<script>never closed<p>b", "a"),
         ("a<!-- never closed<p>b", "a"),
         ("a<p class='cut off", "a"),
+        pytest.param(f"&#{'9' * 5000};&amp;", "\N{REPLACEMENT CHARACTER}&", id="huge entity"),
     ],
 )
 def test_visible_text(page, text):

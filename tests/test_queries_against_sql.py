@@ -14,7 +14,8 @@ from jobsieve.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql, setting
+from jobsieve.session import setting
+from tests.support import assert_same_rows, run_sql
 
 CASES = [
     pytest.param(getattr(queries, name.lower()), statement, id=name.lower())

@@ -10,7 +10,13 @@ from tests.support import posting, table
 EXCEL, BFSI = "Advanced Excel", "BFSI Domain"
 
 POSTINGS = [
-    ("Junior Data Analyst", "Data Analyst", "A", "clean", ["SQL", "Power BI", EXCEL, "Python", BFSI]),
+    (
+        "Junior Data Analyst",
+        "Data Analyst",
+        "A",
+        "clean",
+        ["SQL", "Power BI", EXCEL, "Python", BFSI],
+    ),
     ("Data Analyst", "Data Analyst", "A", "clean", ["SQL", "Python", "SQL"]),
     ("Business Analyst", "Business Analyst", "A", "clean", ["SQL", EXCEL, BFSI]),
     ("Associate Business Analyst", "Business Analyst", "B", "clean", []),
@@ -44,7 +50,9 @@ def test_skill_shares_count_untagged_postings_and_ties_go_by_name(market):
 
 
 def test_means_leave_untagged_postings_out(market):
-    assert tuples(health.tag_coverage(market), "n_tagged", "n_untagged", "avg_skills") == [(5, 1, 2.4)]
+    assert tuples(
+        health.tag_coverage(market), "n_tagged", "n_untagged", "avg_skills"
+    ) == [(5, 1, 2.4)]
     assert tuples(entry_level.skill_bar(market), "*") == [(6, 3, 50, 3, 2, 1, 50)]
 
 
@@ -68,7 +76,13 @@ def test_bundles_of_every_size_are_found(market):
 
 def test_the_learning_path_ends_when_no_skill_is_left(market):
     path = tuples(skill_bundles.learning_path(market), "step", "skill", "n_covered")
-    assert path == [(1, "SQL", 1), (2, EXCEL, 2), (3, BFSI, 3), (4, "Python", 4), (5, "Power BI", 5)]
+    assert path == [
+        (1, "SQL", 1),
+        (2, EXCEL, 2),
+        (3, BFSI, 3),
+        (4, "Python", 4),
+        (5, "Power BI", 5),
+    ]
 
 
 def test_roles(market):

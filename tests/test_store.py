@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.integrity import IntegrityError, require_sound_postings
 from jobsieve.plans.setup import compact_store, setup_store
-from jobsieve.queries import collection
-from jobsieve.queries import common_sql as sql
+from jobsieve.queries.collection_sql import LOADED_POSTINGS, LOADED_RUNS, LOADED_TAGS
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.landed import read_export, read_table
 from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, STORE, TAGS
@@ -16,15 +15,7 @@ from jobsieve.sources.snapshots import ConcurrentChange, Snapshot
 from jobsieve.sources.store import Store
 from tests.support import assert_same_rows, contents, posting, run_sql, stop_at_commit, table
 
-LOADED = {
-    POSTINGS: f"""
-        SELECT * REPLACE ({sql.iso_date("date_posted")} AS date_posted,
-            is_active IS DISTINCT FROM 0 AS is_active,
-            coalesce(data_quality_flag, 'clean') AS data_quality_flag)
-        FROM jobs""",
-    TAGS: "FROM job_skills",
-    RUNS: "SELECT * REPLACE (coalesce(errors, 0) AS errors) FROM scrape_log",
-}
+LOADED = {POSTINGS: LOADED_POSTINGS, TAGS: LOADED_TAGS, RUNS: LOADED_RUNS}
 
 
 def test_setup_loads_all_rows_and_columns(spark, odd_dir, tmp_path):
@@ -41,22 +32,23 @@ def test_setup_loads_all_rows_and_columns(spark, odd_dir, tmp_path):
     assert contents(setup_store(spark, str(tmp_path / "second"), own_output)) == contents(store)
 
 
-def test_setup_query_lists_the_loaded_postings(spark, data_dir):
-    result = collection.setup_store(spark, data_dir)
-    assert_same_rows(result, run_sql(LOADED[POSTINGS], data_dir).select(result.columns).to_pylist())
-
-
 def test_an_empty_store_can_be_loaded_later_from_an_older_export(spark, tmp_path):
     root = str(tmp_path / "store")
     assert setup_store(spark, root).postings().count() == 0
     export = tmp_path / "jobs.csv"
-    export.write_text('id,job_id,title,company,url,date_posted,is_active\n1,k,"A\n""B""","",,2024-2-3,0\n')
-    row = setup_store(spark, root, {POSTINGS: read_export(spark, str(export), "csv")}).postings().first()
+    export.write_text(
+        'id,job_id,title,company,url,date_posted,is_active\n1,k,"A\n""B""","",,2024-2-3,0\n'
+    )
+    row = setup_store(
+        spark, root, {POSTINGS: read_export(spark, str(export), "csv")}
+    ).postings().first()
     assert (row.id, row.title, row.company, row.url) == (1, 'A\n"B"', "", None)
     assert (row.date_posted, row.is_active, row.description_full) == (date(2024, 2, 3), False, None)
 
 
-@pytest.mark.parametrize("flaw, message", [({"job_id": "job0001"}, "repeated"), ({"title": None}, "title")])
+@pytest.mark.parametrize(
+    "flaw, message", [({"job_id": "job0001"}, "repeated"), ({"title": None}, "title")]
+)
 def test_setup_refuses_unsound_postings(spark, tmp_path, flaw, message):
     jobs = table(spark, POSTINGS, [posting(1), posting(2, **flaw)])
     with pytest.raises(IntegrityError, match=message):
@@ -72,13 +64,17 @@ def test_a_lost_posting_is_noticed_even_if_another_takes_its_place(spark):
 
 
 def test_a_commit_is_all_or_nothing_and_earlier_readers_are_undisturbed(spark, tmp_path):
-    first = Snapshot.latest(spark, str(tmp_path)).commit(append={"a": spark.range(1), "b": spark.range(2)})
+    first = Snapshot.latest(spark, str(tmp_path)).commit(
+        append={"a": spark.range(1), "b": spark.range(2)}
+    )
     changes = {"append": {"a": spark.range(3)}, "replace": {"b": spark.range(5)}}
     with stop_at_commit():
         first.commit(**changes)
     assert Snapshot.latest(spark, str(tmp_path)) == first
     second = first.commit(**changes)
-    sizes = [each.read(name).count() for each in (first, second, second.since(first)) for name in "ab"]
+    sizes = [
+        each.read(name).count() for each in (first, second, second.since(first)) for name in "ab"
+    ]
     assert sizes == [1, 2, 4, 5, 3, 5]
 
 

@@ -82,7 +82,9 @@ def test_monitor(spark, odd_dir, dictionary, deliver, tmp_path, name):
         ),
     }[name]
     deliver(source, thirds(read_rows(odd_dir, source)), start)
-    assert_same_rows(live.read(Snapshot.latest(spark, output)), run_sql(statement, odd_dir).to_pylist())
+    assert_same_rows(
+        live.read(Snapshot.latest(spark, output)), run_sql(statement, odd_dir).to_pylist()
+    )
 
 
 def test_a_late_sighting_unites_two_spells(spark, deliver, tmp_path):
@@ -90,9 +92,14 @@ def test_a_late_sighting_unites_two_spells(spark, deliver, tmp_path):
         seen_at = NOON + timedelta(weeks=weeks)
         return {"result_id": weeks, "seen_at": seen_at, "title": "Analyst", "redirect_url": "u"}
 
-    output, parts = str(tmp_path / "output"), [[sighting(0), sighting(2)], [sighting(1), sighting(0)]]
+    output, parts = str(tmp_path / "output"), [
+        [sighting(0), sighting(2)],
+        [sighting(1), sighting(0)],
+    ]
     deliver("api_results", parts, lambda rows: monitors.start_listing_spells(rows, output))
-    assert [row.n_sightings for row in monitors.SPELLS.read(Snapshot.latest(spark, output)).collect()] == [3]
+    assert [
+        row.n_sightings for row in monitors.SPELLS.read(Snapshot.latest(spark, output)).collect()
+    ] == [3]
 
 
 @pytest.mark.parametrize(
@@ -110,7 +117,9 @@ def test_ingest_leaves_the_store_of_the_batch_job(
     parts = [[page for page in pages if page["run_id"] == run_id] for _, run_id in runs]
     deliver(name, [*parts, parts[0]], lambda rows: start(rows, store, dictionary))
 
-    streamed, batched = store.latest(), job(new_store(), f"{odd_dir}/{name}.parquet", dictionary).store
+    streamed, batched = store.latest(), job(
+        new_store(), f"{odd_dir}/{name}.parquet", dictionary
+    ).store
     assert_same_rows(streamed.postings(), batched.postings())
     for each in STORE:
         assert_same_rows(streamed.table(each).drop("id"), batched.table(each).drop("id"))
@@ -119,7 +128,9 @@ def test_ingest_leaves_the_store_of_the_batch_job(
 def test_text_merge_does_not_depend_on_batches(spark, odd_dir, new_store, deliver):
     store, parts = new_store(), thirds(read_rows(odd_dir, "page_fetches"))
     deliver("page_fetches", parts, lambda rows: ingest.start_text_merge(rows, store))
-    assert_same_rows(ingest.merged_texts(store.latest()), streams.stream_full_text_merge(spark, odd_dir))
+    assert_same_rows(
+        ingest.merged_texts(store.latest()), streams.stream_full_text_merge(spark, odd_dir)
+    )
 
 
 def test_the_earliest_text_wins_even_after_a_rewrite_and_failures_erase_nothing(
@@ -127,7 +138,13 @@ def test_the_earliest_text_wins_even_after_a_rewrite_and_failures_erase_nothing(
 ):
     def attempt(hour, html):
         fetched_at = NOON + timedelta(hours=hour)
-        return {"fetch_id": hour, "job_id": "job0001", "fetched_at": fetched_at, "status": 200, "html": html}
+        return {
+            "fetch_id": hour,
+            "job_id": "job0001",
+            "fetched_at": fetched_at,
+            "status": 200,
+            "html": html,
+        }
 
     def start(rows):
         return ingest.start_text_merge(rows, compact_store(store.latest()))
@@ -137,8 +154,14 @@ def test_the_earliest_text_wins_even_after_a_rewrite_and_failures_erase_nothing(
         start(stream_landed(spark, "page_fetches", str(tmp_path / "landing"))).awaitTermination()
         return store.latest().postings().first().description_full[0]
 
-    store = setup_store(spark, str(tmp_path / "store"), {POSTINGS: table(spark, POSTINGS, [posting(1)])})
-    arrivals = [[attempt(5, "a" * 300)], [attempt(1, ""), attempt(6, "b" * 300)], [attempt(2, "c" * 300)]]
+    store = setup_store(
+        spark, str(tmp_path / "store"), {POSTINGS: table(spark, POSTINGS, [posting(1)])}
+    )
+    arrivals = [
+        [attempt(5, "a" * 300)],
+        [attempt(1, ""), attempt(6, "b" * 300)],
+        [attempt(2, "c" * 300)],
+    ]
     assert [run(number, rows) for number, rows in enumerate(arrivals)] == ["a", "a", "c"]
     compacted = compact_store(store.latest())
     assert STREAMED_TEXTS not in compacted
