@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.identity import fingerprint, name_form, url_host
 from jobsieve.functions.measures import percent
 from jobsieve.functions.text import squeeze, strip
-from jobsieve.operators.components import link_by_shared_value
+from jobsieve.operators.components import link_by_shared_value, with_component
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import count_by, row_count, top
 from jobsieve.rules import UNKNOWN_COMPANY
@@ -56,14 +56,14 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
         "company", "host", "n", fingerprint("form").alias("node")
     )
     names = uses.groupBy("company", "node").agg(F.sum("n").alias("n"))
-    names = look_up(names, link_by_shared_value(uses, "node", "host"), ["node"])
-    names = checkpoint(names.select("company", "n", F.coalesce("component", "node").alias("group")))
-    groups = names.groupBy("group").agg(
+    components = link_by_shared_value(uses, "node", "host")
+    names = checkpoint(with_component(names, components, "node").drop("node"))
+    groups = names.groupBy("component").agg(
         _commonest_name().alias("employer"),
         F.count("*").alias("n_names"),
         F.sum("n").alias("n_postings"),
     )
-    return look_up(names, checkpoint(groups.where(F.col("n_names") > 1)), ["group"]).select(
+    return look_up(names, checkpoint(groups.where(F.col("n_names") > 1)), ["component"]).select(
         "company",
         F.coalesce("employer", "company").alias("employer"),
         F.coalesce("n_names", F.lit(1)).alias("n_names"),

@@ -29,7 +29,7 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Every `node` of the edges `a`-`b` with its `component`, which is one of its members.
 
-    The result is materialized. Which member names a component can differ between runs.
+    The result is checkpointed. Which member names a component can differ between runs.
     """
     node_type = edges.schema["a"].dataType.simpleString()
     passes = []
@@ -49,17 +49,19 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
             break
         edges = _star_edges(passes[-1], "component", "node")
 
-    components = passes.pop()
-    components = checkpoint(components.distinct())
+    components = checkpoint(passes.pop().distinct())
     for names in reversed(passes):
-        one_name = names.groupBy("node").agg(F.min("component").alias("name"))
-        merged = look_up(one_name, components.toDF("name", "component"), ["name"])
-        components = checkpoint(
-            merged.select("node", F.coalesce("component", "name").alias("component"))
-        )
+        named = names.groupBy("node").agg(F.min("component").alias("name"))
+        components = checkpoint(with_component(named, components, "name").drop("name"))
     return components
 
 
+def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
+    """Adds the `component` of the column `node`. A node without edges is its own component."""
+    found = look_up(rows, components.toDF(node, "component"), [node])
+    return found.withColumn("component", F.coalesce("component", node))
+
+
 def _smallest_of_several(rows: DataFrame, node: str, value: str) -> DataFrame:
     """The values that different nodes have, each with the smallest of those nodes as `a`."""
     ends = rows.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("largest"))

@@ -18,6 +18,9 @@ from jobsieve.sources.scratch import checkpoint
 # A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
 
+# A many-to-many join pairs about this many rows of one side with as many of the other at a time.
+TILE_SIDE = 256
+
 _BYTES_PER_VALUE = 8
 
 
@@ -51,6 +54,36 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     return _balanced_join(rows, table, on, "left")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str
+) -> DataFrame:
+    """Inner join on a key that many rows of both sides can have.
+
+    Each side's rows of a large key are dealt into blocks by their id, and every two blocks are a
+    join key of their own. The pairs of one key are thus shared among tasks, and none is left out.
+    """
+    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
+    blocks = sides.groupBy(on).agg(
+        F.ceil(F.count_if("is_left") / TILE_SIDE).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("_rights"),
+    )
+    large = checkpoint(blocks.where(F.greatest("_lefts", "_rights") > 1))
+
+    def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        sized = look_up(rows, large, [on]).fillna(1, [own, other]).where(F.col(other) > 0)
+        every_block = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return sized.withColumn(own, F.pmod(F.xxhash64(row_id), own)).withColumn(other, every_block)
+
+    tile = [on]
+    if not large.isEmpty():
+        left = in_tiles(left, left_id, "_lefts", "_rights")
+        right = in_tiles(right, right_id, "_rights", "_lefts")
+        tile += ["_lefts", "_rights"]
+    # Spark sizes tasks by their input, which here is small beside the work, so the number is fixed.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *tile).join(right.hint("merge"), tile).drop(*tile[1:])
+
+
 def _balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how)

@@ -1,27 +1,36 @@
 """Listings whose wording is nearly the same, which the rule on identical titles misses.
 
-Similarity is the Jaccard index of the sets of three consecutive lower-cased words. Copies of a
-text are compared as one. MinHash only proposes which texts to compare; every similarity is then
-computed from the whole texts. A large group is cut into blocks, and each two blocks are a join key
-of their own, so no group is left to a single task and none is cut short.
+Similarity is the Jaccard index of the sets of three consecutive lower-cased words, always computed
+from the whole texts. Copies of a text are compared as one, and two texts are compared only if they
+share a key:
+
+- Most keys are MinHash buckets.
+- A bucket is crowded when many texts share a template, though few of them need be alike. Those
+  texts are keyed by their rarest shingles instead, of which two similar texts must have one in
+  common (Xiao and others 2008, 'Efficient similarity joins for near duplicate detection').
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint
 from jobsieve.functions.minhash import Banding, buckets, shingles
 from jobsieve.functions.text import has_words, squeeze
-from jobsieve.operators.components import connected_components
-from jobsieve.operators.joins import look_up
+from jobsieve.operators.components import connected_components, with_component
+from jobsieve.operators.joins import look_up, tiled_join
+from jobsieve.operators.ranking import count_by
 from jobsieve.operators.reposts import describe_families
 from jobsieve.sources.scratch import checkpoint, materialize
 
-BLOCK_SIZE = 256
+# A key that more texts share is crowded.
+CROWD_SIZE = 256
+
+# Keeps a floating-point product from falling just short of a whole number.
+_SLACK = 1e-9
 
 
 def near_identical_pairs(
-    postings: DataFrame, threshold: float = 0.8, min_words: int = 40, block_size: int = BLOCK_SIZE
+    postings: DataFrame, threshold: float = 0.8, min_words: int = 40
 ) -> DataFrame:
     """Pairs of postings with at least that `similarity`, `job_id_a` below `job_id_b`.
 
@@ -31,39 +40,29 @@ def near_identical_pairs(
     """
     listings = _listings(postings, min_words)
     texts = _distinct_texts(listings, threshold)
-    copied = texts.where(F.col("copies") > 1).select("text_id", "copies")
-    links = _similar_texts(texts, threshold, block_size).union(copied.select("*", "*", F.lit(1.0)))
-    tiles = (
-        links.withColumn("block_a", _each_block(0, _last_block("copies_a", block_size)))
-        .withColumn("block_b", _each_block(0, _last_block("copies_b", block_size)))
-        .where((F.col("text_a") != F.col("text_b")) | (F.col("block_a") <= F.col("block_b")))
-    )
-    split_up = copied.where(F.col("copies") > block_size)
-    members = look_up(listings.drop("text"), split_up, ["text_id"])
-    block = F.zeroifnull(_block_of("job_id", "copies", block_size))
-    members = members.select("text_id", block, "job_id", "company")
-    firsts = tiles.join(members.toDF("text_a", "block_a", "a", "company_a"), ["text_a", "block_a"])
-    pairs = _spread_join(
-        firsts, members.toDF("text_b", "block_b", "b", "company_b"), ["text_b", "block_b"]
-    )
-    is_one_block = (F.col("text_a") == F.col("text_b")) & (F.col("block_a") == F.col("block_b"))
-    return pairs.where(~is_one_block | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("job_id_a"),
-        F.greatest("a", "b").alias("job_id_b"),
+    keyed = _keyed_texts(texts, threshold)
+    copied = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
+    links = checkpoint(_similar(keyed.where("leads"), keyed, threshold).union(copied))
+
+    members = listings.select("text_id", "job_id", "company")
+    firsts = tiled_join(links, members.toDF("a", "job_a", "company_a"), "a", "b", "job_a")
+    pairs = tiled_join(firsts, members.toDF("b", "job_b", "company_b"), "b", "job_a", "job_b")
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("job_a") < F.col("job_b"))).select(
+        F.least("job_a", "job_b").alias("job_id_a"),
+        F.greatest("job_a", "job_b").alias("job_id_b"),
         "similarity",
         F.col("company_a").eqNullSafe(F.col("company_b")).alias("same_company"),
     )
 
 
 def near_identical_groups(
-    postings: DataFrame, threshold: float = 0.8, min_words: int = 40, block_size: int = BLOCK_SIZE
+    postings: DataFrame, threshold: float = 0.8, min_words: int = 40
 ) -> DataFrame:
     """Each compared posting with the family of all that chains of similar texts connect it to."""
     listings = _listings(postings, min_words)
-    links = _similar_texts(_distinct_texts(listings, threshold), threshold, block_size)
-    components = connected_components(links.select("text_a", "text_b").toDF("a", "b"))
-    members = look_up(listings.drop("text"), components.toDF("text_id", "component"), ["text_id"])
-    return describe_families(members.withColumn("family", F.coalesce("component", "text_id")))
+    keyed = _keyed_texts(_distinct_texts(listings, threshold), threshold)
+    components = connected_components(_spanning_links(keyed, threshold))
+    return describe_families(with_component(listings.drop("text"), components, "text_id"))
 
 
 def _listings(postings: DataFrame, min_words: int) -> DataFrame:
@@ -80,78 +79,118 @@ def _distinct_texts(listings: DataFrame, threshold: float) -> DataFrame:
     return materialize(_with_words(texts).withColumn("buckets", numbers).drop("words"))
 
 
-def _similar_texts(texts: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Each similar pair once: two texts are compared only in the first bucket that they share."""
-    candidates = materialize(
-        _with_words(texts.join(_shared_buckets(texts), "text_id")).select(
-            "text_id",
-            "copies",
-            "buckets",
-            "shared",
-            F.array_distinct(shingles(F.col("words"))).alias("shingles"),
+def _keyed_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """One row per text and shared `key`, with the text's `shingles` and its `earlier` keys.
+
+    Of two similar texts, the one with fewer shingles `leads` under the first key that they share.
+    """
+    bucket = F.explode("buckets").alias("key")
+    keys = texts.select("text_id", F.lit(0).alias("order"), bucket, F.lit(True).alias("leads"))
+    keys = checkpoint(_shared_keys(keys))
+    crowded = keys.where(F.col("size") > CROWD_SIZE)
+    if not crowded.isEmpty():
+        rare = _rare_shingles(texts.join(crowded, "text_id", "left_semi"), threshold)
+        keys = keys.where(F.col("size") <= CROWD_SIZE).unionByName(_shared_keys(checkpoint(rare)))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "key", "leads"))).alias("keys")
+    candidates = _with_shingles(texts.join(keys.groupBy("text_id").agg(in_order), "text_id"))
+    earlier = F.slice("keys.key", 1, F.col("place")).alias("earlier")
+    return (
+        materialize(candidates.select("text_id", "shingles", "keys"))
+        .select("*", F.posexplode("keys").alias("place", "own"))
+        .select("text_id", "shingles", "own.key", "own.leads", earlier)
+    )
+
+
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The keys that pair up texts, with their `size`; of keys for the same texts, the first."""
+    useful = (
+        keys.groupBy("order", "key")
+        .agg(
+            F.count("*").alias("size"),
+            F.max("leads").alias("has_lead"),
+            F.bit_xor(F.xxhash64("text_id", "leads")).alias("content"),
         )
+        .where((F.col("size") > 1) & F.col("has_lead"))
+        .groupBy("size", "content")
+        .agg(F.min(F.struct("order", "key"))["key"].alias("key"))
     )
-    placed = candidates.select("*", F.inline("shared")).withColumn(
-        "block", _block_of("text_id", "size", block_size)
+    return look_up(keys, checkpoint(useful.drop("content")), ["key"]).where(F.isnotnull("size"))
+
+
+def _rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """As keys, one more of each text's rarest shingles than a similar text can lack.
+
+    A similar text can lack a share of 1 - t of them, and one that is no smaller only a share of
+    (1 - t) / (1 + t), so the text `leads` under fewer keys than it has.
+    """
+    keys = _with_shingles(texts).select(
+        "text_id", F.size("shingles").alias("length"), F.explode_outer("shingles").alias("key")
     )
-    values = ("text_id", "copies", "shingles", F.slice("buckets", 1, F.col("band")))
-    later_blocks = _each_block(F.col("block"), _last_block("size", block_size))
-    left = placed.select("bucket", "block", later_blocks, *values)
-    right = placed.select("bucket", _each_block(0, F.col("block")), "block", *values)
-    tile = ["bucket", "low", "high"]
-    pairs = _spread_join(
-        left.toDF(*tile, "text_a", "copies_a", "shingles_a", "earlier_a"),
-        right.toDF(*tile, "text_b", "copies_b", "shingles_b", "earlier_b"),
-        tile,
+    repeated = count_by(keys, "key").where(F.col("n") > 1).withColumnRenamed("n", "order")
+    rarer = F.row_number().over(Window.partitionBy("text_id").orderBy("order", "key")) - 1
+    may_lack = F.col("length") * (1 - threshold) + _SLACK
+    return (
+        look_up(keys, checkpoint(repeated), ["key"])
+        .withColumn("rarer", rarer)
+        .where(F.isnotnull("order") & (F.col("rarer") <= may_lack))
+        .withColumn("leads", F.col("rarer") * (1 + threshold) <= may_lack)
+        .select("text_id", "order", "key", "leads")
     )
+
+
+def _similar(leads: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Similar texts `a` and `b`. They are compared once: under the first key that they share."""
+    columns = ("key", "text_id", "shingles", "earlier")
+    left = leads.select(*columns).toDF("key", "a", "shingles_a", "earlier_a")
+    right = others.select(*columns).toDF("key", "b", "shingles_b", "earlier_b")
+    size_a, size_b = F.size("shingles_a"), F.size("shingles_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+    pairs = tiled_join(left, right, "key", "a", "b")
+    return _verified(pairs, in_order & ~F.arrays_overlap("earlier_a", "earlier_b"), threshold)
+
+
+def _verified(pairs: DataFrame, is_due: Column, threshold: float) -> DataFrame:
     # As a generated column the intersection is worked out once, not again for every use of it.
     common = F.explode(F.array(F.size(F.array_intersect("shingles_a", "shingles_b"))))
     either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
     return (
-        pairs.where((F.col("low") < F.col("high")) | (F.col("text_a") < F.col("text_b")))
-        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
+        pairs.where(is_due)
         .withColumn("common", common)
-        .withColumn("similarity", F.col("common") / either)
-        .select("text_a", "copies_a", "text_b", "copies_b", "similarity")
+        .select("a", "b", (F.col("common") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Per text, the buckets that it shares with others. Of equal buckets only the first is kept."""
-    places = texts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
-    shared = (
-        places.groupBy("band", "bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("text_id")).alias("content"))
-        .where(F.col("size") > 1)
-        .groupBy("size", "content")
-        .agg(F.min_by("bucket", "band").alias("bucket"))
-    )
-    return (
-        look_up(places, checkpoint(shared.drop("content")), ["bucket"])
-        .where(F.isnotnull("size"))
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("band", "bucket", "size")).alias("shared"))
-    )
+def _spanning_links(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Enough of the similar pairs to connect what all of them connect.
 
-
-def _spread_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """A join with small input but much work, which Spark would otherwise give to few tasks."""
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(partitions, *on).join(right.hint("merge"), on)
+    The texts of a crowded key are first compared with one of them, the hub. Those that end up
+    connected to the hub need no comparison with each other, which spares a large group of near
+    copies its square.
+    """
+    crowds = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("text_id").alias("a"))
+    hubs = checkpoint(crowds.where(F.col("size") > CROWD_SIZE).drop("size"))
+    if hubs.isEmpty():
+        return _similar(keyed.where("leads"), keyed, threshold)
+
+    members = keyed.select("key", "text_id", "shingles")
+    hub_texts = checkpoint(members.toDF("key", "a", "shingles_a").join(hubs, ["key", "a"]))
+    spokes = look_up(members.toDF("key", "b", "shingles_b"), hub_texts, ["key"])
+    links = checkpoint(_verified(spokes, F.col("a") != F.col("b"), threshold))
+
+    components = connected_components(links)
+    main = with_component(hubs, components, "a").select("key", F.col("component").alias("main"))
+    placed = look_up(with_component(keyed, components, "text_id"), checkpoint(main), ["key"])
+    is_settled = F.col("component").eqNullSafe(F.col("main"))
+    settled, loose = placed.where(is_settled), placed.where(~is_settled)
+    return links.union(_similar(loose.where("leads"), keyed, threshold)).union(
+        _similar(settled.where("leads"), loose, threshold)
+    )
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.split("text", " "))
 
 
-def _last_block(size: str, block_size: int) -> Column:
-    return F.ceil(F.col(size) / block_size) - 1
-
-
-def _block_of(member: str, size: str, block_size: int) -> Column:
-    return F.pmod(F.xxhash64(member), _last_block(size, block_size) + 1)
-
-
-def _each_block(first: Column | int, last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(first), last))
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    return _with_words(texts).withColumn("shingles", F.array_distinct(shingles(F.col("words"))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.identity import fingerprint
 from jobsieve.functions.measures import percent
 from jobsieve.functions.text import has_words, squeeze
-from jobsieve.operators.components import link_by_shared_value
+from jobsieve.operators.components import link_by_shared_value, with_component
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import count_by
 from jobsieve.rules import UNKNOWN_COMPANY
@@ -35,22 +35,22 @@ def repost_families(postings: DataFrame, min_words: int = 40) -> DataFrame:
             fingerprint(text).alias("text"),
         )
     )
-    members = look_up(keys, link_by_shared_value(keys, "node", "text"), ["node"])
-    return describe_families(members.withColumn("family", F.coalesce("component", "node")))
+    components = link_by_shared_value(keys, "node", "text")
+    return describe_families(with_component(keys, components, "node"))
 
 
 def describe_families(members: DataFrame) -> DataFrame:
-    """`family_id`, `family_size` and `n_companies` for postings grouped by the column `family`."""
-    by_company = members.groupBy("family", "company").agg(
+    """`family_id`, `family_size` and `n_companies` for postings grouped by their `component`."""
+    by_company = members.groupBy("component", "company").agg(
         F.min(F.struct("date_scraped", "job_id")).alias("earliest"), F.count("*").alias("n")
     )
-    families = by_company.groupBy("family").agg(
+    families = by_company.groupBy("component").agg(
         F.min("earliest")["job_id"].alias("family_id"),
         F.sum("n").alias("family_size"),
         F.count("company").alias("n_companies"),
     )
     larger = checkpoint(families.where(F.col("family_size") > 1))
-    return look_up(members.select("job_id", "company", "family"), larger, ["family"]).select(
+    return look_up(members.select("job_id", "company", "component"), larger, ["component"]).select(
         "job_id",
         F.coalesce("family_id", "job_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(location)
 

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsieve.functions.dates import iso_date
 from jobsieve.sources import landed
@@ -19,16 +20,13 @@ STREAMED_TEXTS = "streamed_texts"
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Bring older or partial rows to the schema of a store table. Missing columns are null."""
-    given = dict(rows.dtypes)
-
-    def column(name: str, kind: str) -> Column | str:
-        if given.get(name) == kind:
-            return name
-        if name not in given:
-            return F.lit(None).cast(kind).alias(name)
-        return (iso_date(rows[name]) if kind == "date" else rows[name].cast(kind)).alias(name)
-
-    return rows.select(*(column(name, kind) for name, kind in STORE[table].items()))
+    schema = STORE[table]
+    converted = {
+        name: iso_date(rows[name]) if schema[name] == "date" else rows[name].cast(schema[name])
+        for name, kind in rows.dtypes
+        if schema.get(name, kind) != kind
+    }
+    return rows.withColumns(converted).to(StructType.fromDDL(ddl(schema)))
 
 
 @dataclass(frozen=True)

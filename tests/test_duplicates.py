@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from jobsieve.functions.minhash import Banding
+from jobsieve.operators import joins, near_duplicates
 from jobsieve.operators.components import connected_components
-from jobsieve.operators.near_duplicates import near_identical_pairs
 from jobsieve.operators.reposts import repost_families
 from jobsieve.queries import audits
 from jobsieve.session import setting
@@ -87,13 +87,32 @@ def test_near_identical_listings(spark, data_dir):
     assert_pairs(audits.near_identical_listings(spark, data_dir), read_rows(data_dir, "jobs"))
 
 
-def test_large_groups_of_copies_and_near_copies_stay_whole_across_blocks(spark, no_broadcast):
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD_SIZE", 8)
+    monkeypatch.setattr(joins, "TILE_SIDE", 8)
+
+
+def crowded_postings() -> list[dict]:
+    """Copies, near copies, and texts on one template that lie on both sides of the threshold."""
     text = words(80)
     texts = [text] * 40 + [text.upper() + " x"] * 30 + [f"{text} {n}" for n in range(50)]
-    texts += [text.replace(f"word{n} ", "") + " " + words(n % 20, f"tail{n}x") for n in range(60)]
+    texts += [text.replace(f"word{n} ", "") + " " + words(n % 25, f"tail{n}x") for n in range(60)]
+    texts += [f"{text} {words(n, f'end{n % 3}x')}" for n in range(15, 60)]
     texts += ["a b c " * 20, "b c a " * 30]
-    postings = [posting(n, description_raw=each, company=None) for n, each in enumerate(texts)]
-    assert_pairs(near_identical_pairs(table(spark, "jobs", postings), block_size=8), postings)
+    return [posting(n, description_raw=each, company=None) for n, each in enumerate(texts)]
+
+
+def test_crowds_lose_no_pair(spark, no_broadcast, small_crowds):
+    postings = crowded_postings()
+    assert_pairs(near_duplicates.near_identical_pairs(table(spark, "jobs", postings)), postings)
+
+
+def test_comparing_crowds_with_a_hub_first_changes_no_group(spark, small_crowds):
+    jobs = table(spark, "jobs", crowded_postings())
+    pairs = near_duplicates.near_identical_pairs(jobs).select("job_id_a", "job_id_b").collect()
+    groups = near_duplicates.near_identical_groups(jobs).select("job_id", "family_id").collect()
+    assert groups_by_label(groups) == groups_by_edges(shingle_sets(crowded_postings()), pairs)
 
 
 def test_groups_are_the_components_of_the_pairs(spark, data_dir):

@@ -34,3 +34,13 @@ def test_size_is_measured_in_bytes_not_rows(spark):
         assert not joins.fits_broadcast(spark.range(1000))
         assert not joins.fits_broadcast(one_row.selectExpr("repeat('x', 1000) AS text"))
         assert not joins.fits_broadcast(one_row.selectExpr("array(repeat('x', 1000)) AS texts"))
+
+
+def test_a_tiled_join_is_an_inner_join_that_shares_out_a_large_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 10)
+    left = spark.range(160).selectExpr("if(id < 100, 0, if(id < 150, 1, id)) AS key", "id AS a")
+    right = spark.range(160).selectExpr("if(id < 80, 0, if(id < 150, 2, id)) AS key", "id AS b")
+    joined = joins.tiled_join(left, right, "key", "a", "b")
+    assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
+    tasks = joined.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 100 * 80 / 3

@@ -48,17 +48,18 @@ def test_shares_and_their_totals_come_from_one_pass(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, text_columns",
     [
-        curation.tag_skills,
-        curation.retag_summary,
-        curation.full_text_skill_gain,
-        curation.dictionary_pattern_audit,
-        curation.gate_fetched_text,
-        curation.fetch_success_by_host,
-        collection.parse_card_ranges,
+        (curation.tag_skills, 1),
+        (curation.retag_summary, 1),
+        (curation.full_text_skill_gain, 2),
+        (curation.dictionary_pattern_audit, 2),
+        (curation.gate_fetched_text, 1),
+        (curation.fetch_success_by_host, 1),
+        (collection.parse_card_ranges, 1),
     ],
 )
-def test_texts_cross_to_python_once_and_in_arrow_batches(plan_of, query):
+def test_each_text_crosses_to_python_once_and_in_arrow_batches(plan_of, query, text_columns):
     plan = plan_of(query)
-    assert (count_nodes(plan, "ArrowEvalPython"), count_nodes(plan, "BatchEvalPython")) == (1, 0)
+    assert count_nodes(plan, "ArrowEvalPython") == text_columns
+    assert count_nodes(plan, "BatchEvalPython") == 0
