@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -10,13 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.config import Config, load_config
+from jobsieve.operators.integrity import IntegrityError
 from jobsieve.plans import collect, curate, publish, refresh, setup
 from jobsieve.queries import audits, collection, curation, learned, market, streams
 from jobsieve.session import build_session
 from jobsieve.sources.dictionary import load_dictionary
 from jobsieve.sources.landed import read_export, read_landed, spread, stream_landed
 from jobsieve.sources.schemas import POSTINGS, RUNS, STORE, TAGS
-from jobsieve.sources.snapshots import Snapshot
+from jobsieve.sources.snapshots import ConcurrentChange, Snapshot
 from jobsieve.sources.store import Store
 from jobsieve.streaming import ingest, monitors
 
@@ -253,6 +255,12 @@ class Commands:
             result = self.spark.read.parquet(self.args.write)
         return {self.args.query: result}
 
+    @_command("folder")
+    def unused(self) -> None:
+        """List the folders that the latest version does not need. Nothing is removed."""
+        for path in Snapshot.latest(self.spark, self.args.folder).unused_folders():
+            print(path)
+
     @_command("folder", "table")
     def show(self) -> Reports | None:
         """Show a table of a store or output folder, or list where the tables lie."""
@@ -286,8 +294,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30}{query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("jobsieve").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     method, _ = _COMMANDS[args.command]
-    for name, table in (method(Commands(spark, args)) or {}).items():
+    try:
+        tables = method(Commands(spark, args)) or {}
+    except (ConcurrentChange, FileNotFoundError, IntegrityError) as error:
+        raise SystemExit(f"jobsieve: {error}") from error
+    for name, table in tables.items():
         print(name)
         table.show(args.rows, truncate=60)

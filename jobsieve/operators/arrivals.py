@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import posting_key
 from jobsieve.functions.measures import or_zero
-from jobsieve.operators.joins import fits_broadcast
+from jobsieve.operators.joins import narrowed_to
 from jobsieve.operators.search_results import PAGE_KEY
 
 ARRIVAL_ORDER = ("run_date", *PAGE_KEY, "pos")
@@ -45,9 +45,7 @@ def new_arrivals(
 
     For a small batch the stored keys are filtered where they lie, not shuffled.
     """
-    known, keys = stored.select("job_id"), arrivals.select("job_id")
-    if fits_broadcast(keys):
-        known = known.join(F.broadcast(keys), "job_id", "left_semi")
+    known = narrowed_to(stored.select("job_id"), arrivals.select("job_id"))
     return first_arrivals(arrivals, order).join(known, "job_id", "left_anti")
 
 

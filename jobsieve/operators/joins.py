@@ -44,6 +44,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def narrowed_to(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with a batch: if its `keys` are few, drop other rows before the shuffle."""
+    if fits_broadcast(keys):
+        return _join(large, F.broadcast(keys), keys.columns, "left_semi")
+    return large
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in its columns. Null keys match each other."""
     return _balanced_join(rows, keys, keys.columns, "left_semi")

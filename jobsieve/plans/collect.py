@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import arrivals, enrichment, feed, listing_cards, search_results
-from jobsieve.operators.joins import having_key
+from jobsieve.operators.joins import having_key, narrowed_to
 from jobsieve.operators.ranking import close_gaps, count_by, next_id
 from jobsieve.operators.search_results import PAGE_KEY
 from jobsieve.operators.tagging import one_row_per_skill, tag_new_postings
@@ -88,9 +88,9 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
 def _unseen(store: Store, pages: DataFrame, source: str) -> DataFrame:
     if not store.has_data(PAGES):
         return pages
-    seen = store.table(PAGES).where(F.col("source") == source)
-    keys = pages.select(*PAGE_KEY).distinct().join(seen, list(PAGE_KEY), "left_anti")
-    return having_key(pages, checkpoint(keys))
+    landed = checkpoint(pages.select(*PAGE_KEY).distinct())
+    seen = narrowed_to(store.table(PAGES).where(F.col("source") == source), landed)
+    return having_key(pages, checkpoint(landed.join(seen, list(PAGE_KEY), "left_anti")))
 
 
 def _whole_runs(store: Store, listed: DataFrame, source: str) -> DataFrame:
@@ -109,6 +109,7 @@ def _load(
     complete: Callable[[DataFrame], DataFrame],
     dictionary: SkillDictionary,
 ) -> JobResult:
+    """Commit the `listed` pages and what was `projected` from them, `complete`d to postings."""
     keyed = materialize(arrivals.key_arrivals(projected).withColumn("source", F.lit(source)))
     added = _new_postings(store, keyed, arrivals.ARRIVAL_ORDER, complete, dictionary)
     counted = arrivals.count_by_page(listed, keyed, added).withColumn("source", F.lit(source))
@@ -118,16 +119,12 @@ def _load(
         return JobResult(store, added, {"runs": runs})
 
     rejects = conform(keyed.where(F.isnotnull("reject_reason")), REJECTS)
-    append, replace = _postings_and_tags(store, added) | {PAGES: counted, REJECTS: rejects}, {}
-    log = store.runs()
-    if log.join(counted.select(_RUN_KEY).distinct(), _RUN_KEY, "left_semi").isEmpty():
-        append[RUNS] = _numbered_runs(store, runs)
+    append = _postings_and_tags(store, added) | {PAGES: counted, REJECTS: rejects}
+    if store.runs().join(counted.select(_RUN_KEY).distinct(), _RUN_KEY, "left_semi").isEmpty():
+        store = store.commit(append=append | {RUNS: _numbered_runs(store, runs)})
     else:
-        amended = runs.join(log.select(*_RUN_KEY, "id", "notes"), _RUN_KEY, "left")
-        replace[RUNS] = log.join(runs, _RUN_KEY, "left_anti").unionByName(
-            _numbered_runs(store, amended)
-        )
-    return JobResult(store.commit(append=append, replace=replace), added, {"runs": runs})
+        store = store.commit(append=append, replace={RUNS: _amended_log(store, runs)})
+    return JobResult(store, added, {"runs": runs})
 
 
 def _new_postings(
@@ -154,3 +151,10 @@ def _numbered_runs(store: Store, runs: DataFrame) -> DataFrame:
     fresh_id = next_id(store.runs()) + F.monotonically_increasing_id()
     in_order = conform(runs, RUNS).sortWithinPartitions("run_date", "run_id")
     return in_order.withColumn("id", F.coalesce("id", fresh_id))
+
+
+def _amended_log(store: Store, runs: DataFrame) -> DataFrame:
+    """The whole log with these runs in it. One that was logged before keeps its id and notes."""
+    log = store.runs()
+    amended = runs.join(log.select(*_RUN_KEY, "id", "notes"), _RUN_KEY, "left")
+    return log.join(runs, _RUN_KEY, "left_anti").unionByName(_numbered_runs(store, amended))

@@ -1,5 +1,6 @@
 """Creating a store and keeping it tidy."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from jobsieve.sources.store import STREAMED_TEXTS, Store, conform
 # What a null stands for in rows that are loaded.
 _DEFAULTS = {POSTINGS: {"is_active": True, "data_quality_flag": CLEAN}, RUNS: {"errors": 0}}
 
+_log = logging.getLogger(__name__)
+
 
 def setup_store(
     spark: SparkSession, root: str, existing: Mapping[str, DataFrame] | None = None
@@ -31,6 +34,8 @@ def setup_store(
         for name, rows in (existing or {}).items()
         if not store.has_data(name)
     }
+    for name in (existing or {}).keys() - loads.keys():
+        _log.warning("%s: %s has data already and is left as it is", root, name)
     if POSTINGS in loads:
         require_sound_postings(loads[POSTINGS])
     return store.commit(replace=absent | loads) if absent or loads else store

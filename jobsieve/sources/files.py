@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(location)
 
@@ -23,6 +23,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def matches(self) -> list[str]:
+        """Taking the path as a glob, all that it matches."""
+        return [each.getPath().toString() for each in self._system.globStatus(self._path) or ()]
+
     def last_match(self) -> "SharedPath | None":
         """Taking the path as a glob, the match that sorts last."""
         matches = self._system.globStatus(self._path)

@@ -57,4 +57,4 @@ def spread(scan: DataFrame) -> DataFrame:
     Large input has enough splits already and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.75 * cores else scan

@@ -6,6 +6,8 @@ sees half of a change, and no data is ever overwritten or removed.
 """
 
 import json
+import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,8 +24,11 @@ from jobsieve.sources.schemas import ddl
 # In a table that is updated by key, the column that tells newer rows from older ones.
 REVISION = "_revision"
 
+_PART = "version-"
 _PARALLEL_WRITES = 8
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table in the meantime. It is safe to run this one again."""
@@ -75,13 +80,20 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise LookupError(f"no table {name!r} in {self.root}; it has {sorted(self.tables)}")
+            raise FileNotFoundError(f"{self.root} has no table {name!r}: {sorted(self.tables)}")
         scans = (files.read(self.spark) for files in self.tables[name])
         return reduce(lambda left, right: left.unionByName(right, True), scans)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that earlier versions or stopped jobs wrote, or that a running job is writing."""
+        written = SharedPath(self.spark, f"{self.root}/*/{_PART}*").matches()
+        # Folder names are unique, while one path can be spelled in several ways.
+        in_use = {posixpath.basename(path) for path in self._all_paths()}
+        return sorted(path for path in written if posixpath.basename(path) not in in_use)
+
     def since(self, earlier: "Snapshot") -> "Snapshot":
         """A view, for reading, of only the folders that were written after an earlier version."""
-        old = {path for name in earlier.tables for path in earlier.paths(name)}
+        old = earlier._all_paths()
         tables = {
             name: tuple(
                 Files(files.schema, tuple(path for path in files.paths if path not in old))
@@ -102,7 +114,7 @@ class Snapshot:
         """Write tables side by side. Readers do not see them until they are passed to `commit`."""
 
         def write(name: str, rows: DataFrame) -> Files:
-            path = f"{self.root}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+            path = f"{self.root}/{name}/{_PART}{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
             rows.write.parquet(path)
             return Files(ddl(dict(rows.dtypes)), (path,))
 
@@ -139,11 +151,15 @@ class Snapshot:
             marks = {**base.batches, **(batches or {})}
             result = Snapshot(self.spark, self.root, base.version + 1, tables, marks)
             if result._publish():
+                _log.info("%s: version %d changes %s", self.root, result.version, ", ".join(staged))
                 return result
             base = Snapshot.latest(self.spark, self.root)
             if base.version < result.version:
                 raise OSError(f"cannot write a manifest in {self.root}")
 
+    def _all_paths(self) -> set[str]:
+        return {path for name in self.tables for path in self.paths(name)}
+
     def _publish(self) -> bool:
         """Own folders are recorded relative to the root, so that it can be copied or moved."""
         tables = {

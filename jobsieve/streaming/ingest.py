@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import full_text
-from jobsieve.operators.joins import broadcast_if_small
+from jobsieve.operators.joins import narrowed_to
 from jobsieve.plans.collect import collect_api_pages, collect_listing_pages
 from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import materialize
@@ -78,8 +78,7 @@ def _merge_attempts(batch: Batch) -> None:
     arrived = materialize(
         full_text.summarize_attempts(batch.rows).select("job_id", "n_attempts", "accepted.*")
     )
-    keys = broadcast_if_small(arrived.select("job_id"))
-    wanted = batch.snapshot.read(CANDIDATES).join(keys, "job_id", "left_semi")
+    wanted = narrowed_to(batch.snapshot.read(CANDIDATES), arrived.select("job_id"))
     # Stored progress carries no text, so the earliest attempt has one only if it has just arrived.
     accepted = F.when(F.isnotnull("fetch_id"), F.struct(*full_text.ATTEMPT_ORDER, "text"))
     merged = materialize(

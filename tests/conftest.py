@@ -10,11 +10,15 @@ from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, TAGS
 from tests.odd_rows import odd_tables
 from tests.support import write_table
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler or a concurrent collector.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -76,6 +76,8 @@ def test_a_commit_is_all_or_nothing_and_earlier_readers_are_undisturbed(spark, t
         each.read(name).count() for each in (first, second, second.since(first)) for name in "ab"
     ]
     assert sizes == [1, 2, 4, 5, 3, 5]
+    unused = second.unused_folders()
+    assert len(unused) == 3 and first.paths("b")[0] in unused and first.paths("a")[0] not in unused
 
 
 def test_jobs_conflict_only_over_the_same_table(spark, tmp_path):
