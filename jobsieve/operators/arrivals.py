@@ -6,7 +6,7 @@ An arrival is a result or card with its `job_id`. That is null if the arrival ha
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import posting_key
@@ -50,10 +50,19 @@ def new_arrivals(
 
 
 def count_by_page(pages: DataFrame, arrivals: DataFrame, new: DataFrame) -> DataFrame:
-    """Adds `total_found`, `new_added` and `errors` to a list of pages. Rejects count nowhere."""
-    found = arrivals.where(F.isnull("reject_reason")).groupBy(*PAGE_KEY)
-    found = found.agg(
-        F.count("*").alias("total_found"), F.count_if(F.isnull("job_id")).alias("errors")
+    """Adds `total_found`, `new_added` and `errors` to a list of pages.
+
+    Rejects count nowhere. Each copy of a repeated page has one arrival at place 0, so dividing by
+    those counts the page once.
+    """
+
+    def per_copy(condition: Column) -> Column:
+        return (F.count_if(condition) / F.count_if(F.col("pos") == 0)).cast("long")
+
+    is_accepted = F.isnull("reject_reason")
+    found = arrivals.groupBy(*PAGE_KEY).agg(
+        per_copy(is_accepted).alias("total_found"),
+        per_copy(is_accepted & F.isnull("job_id")).alias("errors"),
     )
     added = new.groupBy(*PAGE_KEY).agg(F.count("*").alias("new_added"))
     key = list(PAGE_KEY)

@@ -15,6 +15,7 @@ from jobsieve.operators.cohort import cohort
 from jobsieve.operators.enrichment import classify_titles
 from jobsieve.operators.joins import broadcast_if_small
 from jobsieve.operators.quality import assign_flags
+from jobsieve.operators.repeats import drop_repeats
 from jobsieve.operators.search_results import date_created
 from jobsieve.rules import DEFAULT_LOCATION, UNKNOWN_COMPANY, QualityRules
 from jobsieve.sources.scratch import checkpoint, materialize
@@ -48,7 +49,7 @@ def sightings(api_results: DataFrame) -> DataFrame:
 
 def once_each(rows: DataFrame, *columns: str) -> DataFrame:
     """The columns for each distinct `result_id`. Select late, so that little is shuffled."""
-    return rows.select("result_id", *columns).dropDuplicates(["result_id"])
+    return drop_repeats(rows.select("result_id", *columns), "result_id")
 
 
 def label_outcomes(arrivals: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from jobsieve.functions.text import is_filled, or_empty, strip
 from jobsieve.operators.cohort import is_clean
 from jobsieve.operators.joins import having_key
 from jobsieve.operators.ranking import open_breakdown
+from jobsieve.operators.repeats import drop_repeats
 from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import checkpoint
 
@@ -196,7 +197,7 @@ def hourly_health(page_fetches: DataFrame) -> DataFrame:
     )
     endings = ("answered", "transport", "blocked", "other_http")
     hours = (
-        attempts.dropDuplicates(["fetch_id"])
+        drop_repeats(attempts, "fetch_id")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("n_attempts"),

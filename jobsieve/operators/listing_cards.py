@@ -32,21 +32,22 @@ CARD_FIELDS = (
 )
 
 
-def read_cards(listing_pages: DataFrame) -> DataFrame:
-    """One row per card, at place `pos` of its page.
+def unpack_cards(listing_pages: DataFrame) -> DataFrame:
+    """One row per card at place `pos` of its page; a page without cards is a row with a null `pos`.
 
-    A card without a title or company has a `reject_reason`. Repeated pages are dropped after
-    parsing, so that cards are shuffled and HTML is not.
+    A card without a title or company has a `reject_reason`. Nothing is shuffled, so repeated pages
+    stay.
     """
-    cards = records("html", CARD_LAYOUTS, CARD_FIELDS).alias("cards")
+    each = F.posexplode_outer(records("html", CARD_LAYOUTS, CARD_FIELDS)).alias("pos", "card")
     reason = F.when(F.col("card.title") == "", "title").when(F.col("card.company") == "", "company")
-    return (
-        listing_pages.select(*PAGE_KEY, "run_date", cards)
-        .dropDuplicates(PAGE_KEY)
-        .select(*PAGE_KEY, "run_date", F.posexplode_outer("cards").alias("pos", "card"))
-        .where(F.isnotnull("pos"))
-        .select(*PAGE_KEY, "pos", "run_date", reason.alias("reject_reason"), "card.*")
-    )
+    cards = listing_pages.select(*PAGE_KEY, "run_date", each)
+    return cards.select(*PAGE_KEY, "pos", "run_date", reason.alias("reject_reason"), "card.*")
+
+
+def read_cards(listing_pages: DataFrame) -> DataFrame:
+    """Each card with a title and a company, once. Cards are shuffled for that, HTML is not."""
+    cards = unpack_cards(listing_pages).where(F.isnotnull("pos") & F.isnull("reject_reason"))
+    return cards.drop("reject_reason").dropDuplicates([*PAGE_KEY, "pos"])
 
 
 def parse_card_ranges(cards: DataFrame) -> DataFrame:

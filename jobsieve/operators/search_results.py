@@ -26,31 +26,39 @@ _RESULT_KEYS = (
 )
 
 
-def list_pages(pages: DataFrame, is_bad: Column) -> DataFrame:
-    """One narrow row per page: its key, `run_date` and `is_bad`."""
-    return pages.groupBy(*PAGE_KEY).agg(
-        F.min("run_date").alias("run_date"), F.max(is_bad).alias("is_bad")
-    )
+def unpack_results(api_pages: DataFrame) -> DataFrame:
+    """One row per result, as the variant `result` at place `pos` of its page.
 
+    A bad page, which failed, is no JSON or has no results, is one row with a null `pos`. Nothing is
+    shuffled, so repeated pages stay.
+    """
+    # JSON may repeat a key, and the last value counts. By default Spark refuses the whole text,
+    # which would end a search at a good page.
+    api_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    results = F.when(F.col("status") == 200, array_member(F.col("body"), "results"))
+    each = F.posexplode_outer(results).alias("pos", "result")
+    return api_pages.select(*PAGE_KEY, "run_date", "keyword", each)
 
-def judge_pages(api_pages: DataFrame) -> DataFrame:
-    """`list_pages` for search pages, which are bad if they failed, are no JSON or are empty."""
-    return list_pages(api_pages, F.zeroifnull(F.array_size(_results(api_pages))) == 0)
 
+def list_pages(unpacked: DataFrame) -> DataFrame:
+    """One narrow row per page: its key, `run_date`, and `is_bad` if nothing was on it."""
+    return unpacked.groupBy(*PAGE_KEY).agg(
+        F.min("run_date").alias("run_date"), F.max("pos").isNull().alias("is_bad")
+    )
 
-def read_search_results(api_pages: DataFrame, judged_pages: DataFrame | None = None) -> DataFrame:
-    """One row per result, as the variant `result` at place `pos` of its page.
 
-    The first bad page of a search ends it. `judged_pages` has the verdicts on these and on any
-    earlier pages of the same searches; by default the pages given are judged.
-    """
-    judged_pages = judge_pages(api_pages) if judged_pages is None else judged_pages
-    first_bad = F.min(F.when(F.col("is_bad"), F.col("page")))
-    ends = judged_pages.groupBy(*SEARCH_KEY).agg(first_bad.alias("end")).dropna(subset="end")
-    pages = look_up(api_pages, checkpoint(ends), SEARCH_KEY)
-    pages = pages.where(F.isnull("end") | (F.col("page") < F.col("end"))).dropDuplicates(PAGE_KEY)
-    results = F.posexplode(_results(pages)).alias("pos", "result")
-    return pages.select(*PAGE_KEY, "run_date", "keyword", results)
+def before_first_bad_page(rows: DataFrame, listed_pages: DataFrame) -> DataFrame:
+    """The rows from pages that lie before the first bad page of their search, which ends it."""
+    bad = listed_pages.where("is_bad")
+    ends = checkpoint(bad.groupBy(*SEARCH_KEY).agg(F.min("page").alias("_end")))
+    is_live = F.isnull("_end") | (F.col("page") < F.col("_end"))
+    return look_up(rows, ends, SEARCH_KEY).where(is_live).drop("_end")
+
+
+def read_search_results(api_pages: DataFrame) -> DataFrame:
+    """`unpack_results` of each page once, up to the end of its search."""
+    live = before_first_bad_page(api_pages, list_pages(unpack_results(api_pages)))
+    return unpack_results(live.dropDuplicates(PAGE_KEY))
 
 
 def describe_results(results: DataFrame) -> DataFrame:
@@ -117,10 +125,3 @@ def _display_name(value: Column, default: str) -> Column:
     return F.when(value.isNull(), default).when(
         named.isNotNull(), string_or(named["display_name"], default)
     )
-
-
-def _results(api_pages: DataFrame) -> Column:
-    # JSON may repeat a key, and the last value counts. By default Spark refuses the whole text,
-    # which would end a search at a good page.
-    api_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.when(F.col("status") == 200, array_member(F.col("body"), "results"))

@@ -2,7 +2,8 @@
 
 Postings, tags, rejects, log rows and the list of pages dealt with are one commit. A page that is
 on that list is never parsed again, so a landing folder can be collected as often as one likes, and
-a page that comes late is added to the log row of its run.
+a page that comes late is added to the log row of its run. Pages are parsed where they are read;
+only what was found on them is shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,18 +44,18 @@ def collect_board(
 
 
 def collect_api_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
-    pages = _unseen(store, pages, API_SOURCE)
-    listed = checkpoint(search_results.judge_pages(pages))
-    results = search_results.read_search_results(pages, _whole_runs(store, listed, API_SOURCE))
-    projected = search_results.project_postings(results)
-    return _load(store, API_SOURCE, listed, projected, enrichment.postings_from_results, dictionary)
+    results = search_results.unpack_results(_unseen(store, pages, API_SOURCE))
+    staged = materialize(arrivals.key_arrivals(search_results.project_postings(results)))
+    listed = search_results.list_pages(staged)
+    keyed = search_results.before_first_bad_page(staged, _whole_runs(store, listed, API_SOURCE))
+    return _load(store, API_SOURCE, listed, keyed, enrichment.postings_from_results, dictionary)
 
 
 def collect_listing_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
-    pages = _unseen(store, pages, BOARD_SOURCE)
-    listed = search_results.list_pages(pages, is_bad=F.isnull("html"))
-    projected = listing_cards.project_cards(listing_cards.read_cards(pages))
-    return _load(store, BOARD_SOURCE, listed, projected, enrichment.postings_from_cards, dictionary)
+    cards = listing_cards.unpack_cards(_unseen(store, pages, BOARD_SOURCE))
+    staged = materialize(arrivals.key_arrivals(listing_cards.project_cards(cards)))
+    listed, keyed = search_results.list_pages(staged), staged.where(F.isnotnull("pos"))
+    return _load(store, BOARD_SOURCE, listed, keyed, enrichment.postings_from_cards, dictionary)
 
 
 def collect_feed(store: Store, api_results: DataFrame, dictionary: SkillDictionary) -> JobResult:
@@ -73,10 +74,11 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
 
     Runs that are in the log already are not logged again. The rows are the log rows of all runs.
     """
-    listed = checkpoint(search_results.judge_pages(pages))
-    projected = search_results.project_postings(search_results.read_search_results(pages, listed))
-    keyed = arrivals.key_arrivals(projected)
-    keyed = materialize(keyed.select("job_id", *arrivals.ARRIVAL_ORDER, "reject_reason"))
+    projected = search_results.project_postings(search_results.unpack_results(pages))
+    columns = ("job_id", *arrivals.ARRIVAL_ORDER, "reject_reason")
+    staged = materialize(arrivals.key_arrivals(projected).select(*columns))
+    listed = search_results.list_pages(staged)
+    keyed = search_results.before_first_bad_page(staged, listed)
     counted = arrivals.count_by_page(listed, keyed, arrivals.new_arrivals(keyed, store.postings()))
     runs = arrivals.summarize_runs(counted, API_SOURCE)
     unlogged = runs.join(store.runs(), _RUN_KEY, "left_anti")
@@ -105,12 +107,11 @@ def _load(
     store: Store,
     source: str,
     listed: DataFrame,
-    projected: DataFrame,
+    keyed: DataFrame,
     complete: Callable[[DataFrame], DataFrame],
     dictionary: SkillDictionary,
 ) -> JobResult:
-    """Commit the `listed` pages and what was `projected` from them, `complete`d to postings."""
-    keyed = materialize(arrivals.key_arrivals(projected).withColumn("source", F.lit(source)))
+    """Commit the `listed` pages and their `keyed` arrivals, which `complete` makes postings."""
     added = _new_postings(store, keyed, arrivals.ARRIVAL_ORDER, complete, dictionary)
     counted = arrivals.count_by_page(listed, keyed, added).withColumn("source", F.lit(source))
     counted = checkpoint(conform(counted, PAGES))
@@ -118,7 +119,8 @@ def _load(
     if counted.isEmpty():
         return JobResult(store, added, {"runs": runs})
 
-    rejects = conform(keyed.where(F.isnotnull("reject_reason")), REJECTS)
+    rejects = keyed.where(F.isnotnull("reject_reason")).withColumn("source", F.lit(source))
+    rejects = conform(rejects, REJECTS).distinct()
     append = _postings_and_tags(store, added) | {PAGES: counted, REJECTS: rejects}
     if store.runs().join(counted.select(_RUN_KEY).distinct(), _RUN_KEY, "left_semi").isEmpty():
         store = store.commit(append=append | {RUNS: _numbered_runs(store, runs)})

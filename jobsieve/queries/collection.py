@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsieve.operators import enrichment, feed, listing_cards, search_results
 from jobsieve.operators.search_results import PAGE_KEY
@@ -97,7 +96,7 @@ def project_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every job-board card that has a title and a company."""
-    return _cards(spark, data_dir).drop("run_date", "reject_reason")
+    return _cards(spark, data_dir).drop("run_date")
 
 
 def parse_card_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +153,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    cards = listing_cards.read_cards(read_spread(spark, data_dir, "listing_pages"))
-    return cards.where(F.isnull("reject_reason"))
+    return listing_cards.read_cards(read_spread(spark, data_dir, "listing_pages"))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import full_text
 from jobsieve.operators.joins import narrowed_to
+from jobsieve.operators.repeats import drop_repeats
 from jobsieve.plans.collect import collect_api_pages, collect_listing_pages
 from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import materialize
@@ -62,7 +63,7 @@ def start_text_merge(
     attempts = full_text.judge_attempts(page_fetches, rules).select(
         "job_id", *full_text.ATTEMPT_ORDER, "ok", "reason", "text"
     )
-    distinct = attempts.dropDuplicates(["fetch_id"])
+    distinct = drop_repeats(attempts, "fetch_id")
     return start(distinct, "text_merge", store.snapshot.root, _merge_attempts, interval)
 
 

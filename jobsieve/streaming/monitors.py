@@ -8,6 +8,7 @@ from jobsieve.functions.skills import SkillDictionary
 from jobsieve.functions.text import fold
 from jobsieve.operators import feed, full_text
 from jobsieve.operators.ranking import count_by
+from jobsieve.operators.repeats import drop_repeats
 from jobsieve.operators.tagging import one_row_per_skill
 from jobsieve.rules import QualityRules
 from jobsieve.sources.scratch import checkpoint
@@ -34,8 +35,9 @@ def start_skill_demand(
     """Keep `SKILL_DEMAND`: per day and skill, the distinct postings sighted that ask for it."""
     skills = dictionary.skills_in("description_raw")
     tagged = feed.sightings(api_results).withColumn("skills", skills)
-    mentions = one_row_per_skill(tagged, F.col("run_date").alias("day"), "job_id").distinct()
-    counts = mentions.groupBy("day", "skill").agg(F.count("*").alias("n_postings"))
+    mentions = one_row_per_skill(tagged, F.col("run_date").alias("day"), "job_id")
+    distinct = drop_repeats(mentions, "day", "skill", "job_id")
+    counts = distinct.groupBy("day", "skill").agg(F.count("*").alias("n_postings"))
     return _keep_aggregate(counts, SKILL_DEMAND, output, interval)
 
 

@@ -102,9 +102,9 @@ def test_collection_is_complete_and_happens_once(
 def test_late_pages_join_the_log_row_of_their_run(spark, tmp_path, dictionary):
     a, b, c = ({"title": title} for title in "ABC")
     first = [page(1, a, a, {"title": "No link", "redirect_url": None}, {"title": ""}), page(3)]
-    late = [first[0], page(2, a, b), page(4, c), page(1, b, run_id=2)]
+    late = [first[0], page(2, a, b), page(2, a, b), page(4, c), page(1, b, run_id=2)]
     store = setup_store(spark, str(tmp_path))
-    for pages in (first, late):
+    for pages in (first * 2, late):
         store = collect.collect_api_pages(store, table(spark, "api_pages", pages), dictionary).store
 
     assert sorted((row.id, row.title) for row in store.postings().collect()) == [(1, "A"), (2, "B")]
