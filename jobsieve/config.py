@@ -19,7 +19,7 @@ replace the patterns of a skill of the same name.
 """
 
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 from jobsieve.functions.skills import SkillDictionary
@@ -27,6 +27,7 @@ from jobsieve.rules import ROLES, Label, PageRules, QualityRules
 from jobsieve.sources.dictionary import STANDARD_SKILLS, standard_dictionary
 
 _SECTIONS = {"quality", "pages", "roles", "skills"}
+_TEXTS = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,34 @@ class Config:
 
 
 def load_config(path: Path) -> Config:
-    """A misspelled section or key raises `ValueError`, so that it cannot go unnoticed."""
+    """A misspelled name or a value of the wrong type raises `ValueError`."""
     settings = tomllib.loads(path.read_text(encoding="utf-8"))
     if unknown := settings.keys() - _SECTIONS:
         raise ValueError(f"{path} has unknown sections: {', '.join(sorted(unknown))}")
     try:
+        skills = settings.get("skills", {})
         return Config(
-            QualityRules(**_frozen(settings.get("quality", {}))),
-            PageRules(**_frozen(settings.get("pages", {}))),
-            (*(Label(**_frozen(role)) for role in settings.get("roles", ())), *ROLES),
-            SkillDictionary.of(STANDARD_SKILLS | settings.get("skills", {})),
+            _build(QualityRules, settings.get("quality", {})),
+            _build(PageRules, settings.get("pages", {})),
+            (*(_build(Label, role) for role in settings.get("roles", ())), *ROLES),
+            SkillDictionary.of(STANDARD_SKILLS | _checked(skills, dict.fromkeys(skills, _TEXTS))),
         )
     except TypeError as error:
         raise ValueError(f"{path}: {error}") from error
 
 
-def _frozen(section: dict) -> dict:
-    return {
-        key: tuple(value) if isinstance(value, list) else value for key, value in section.items()
-    }
+def _build[Rules](kind: type[Rules], section: dict) -> Rules:
+    return kind(**_checked(section, {each.name: each.type for each in fields(kind)}))
+
+
+def _checked(section: dict, types: dict) -> dict:
+    """A lone text in place of a list would otherwise be taken as a list of its letters."""
+    values = {}
+    for key, value in section.items():
+        if key not in types:
+            raise TypeError(f"{key} is none of {', '.join(types)}")
+        is_texts = isinstance(value, list) and all(isinstance(each, str) for each in value)
+        if types[key] != (_TEXTS if is_texts else type(value)):
+            raise TypeError(f"{key} cannot be {value!r}")
+        values[key] = tuple(value) if is_texts else value
+    return values

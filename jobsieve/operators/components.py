@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators.joins import look_up
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import checkpoint, materialize
 
 # A task works on about this many edges at a time, whatever the size of its partition.
 EDGES_IN_MEMORY = 1_000_000
@@ -23,7 +23,8 @@ EDGES_IN_MEMORY = 1_000_000
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """`connected_components` of the nodes, of which any two with an equal `value` are linked."""
-    return connected_components(_star_edges(rows.where(F.isnotnull(value)), node, value))
+    rows = rows.where(F.isnotnull(value))
+    return connected_components(_spokes(rows, _hubs(rows, node, value), node, value))
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -43,11 +44,12 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
                 f"node {node_type}, component {node_type}",
             )
         )
-        passes.append(checkpoint(names))
-        renamed = _smallest_of_several(passes[-1], "component", "node")
-        if renamed.isEmpty():
+        # A checkpoint would keep its plan's size estimate, which every pass would then square.
+        passes.append(materialize(names))
+        hubs = _hubs(passes[-1], "component", "node")
+        if hubs.isEmpty():
             break
-        edges = _star_edges(passes[-1], "component", "node")
+        edges = _spokes(passes[-1], hubs, "component", "node")
 
     components = checkpoint(passes.pop().distinct())
     for names in reversed(passes):
@@ -62,15 +64,15 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
     return found.withColumn("component", F.coalesce("component", node))
 
 
-def _smallest_of_several(rows: DataFrame, node: str, value: str) -> DataFrame:
+def _hubs(rows: DataFrame, node: str, value: str) -> DataFrame:
     """The values that different nodes have, each with the smallest of those nodes as `a`."""
     ends = rows.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
-    return ends.where(F.col("a") != F.col("largest")).drop("largest")
+    return checkpoint(ends.where(F.col("a") != F.col("largest")).drop("largest"))
 
 
-def _star_edges(rows: DataFrame, node: str, value: str) -> DataFrame:
-    """Links the nodes that share a value to the smallest of them: n - 1 edges, not all pairs."""
-    linked = look_up(rows, checkpoint(_smallest_of_several(rows, node, value)), [value])
+def _spokes(rows: DataFrame, hubs: DataFrame, node: str, value: str) -> DataFrame:
+    """Links the nodes that share a value to its hub: n - 1 edges, not all pairs."""
+    linked = look_up(rows, hubs, [value])
     return linked.where(F.col("a") != F.col(node)).select("a", F.col(node).alias("b")).distinct()
 
 

@@ -104,6 +104,11 @@ COLLECT_LISTING_POSTINGS = f"""
         ARRAY(SELECT skill FROM found WHERE job_id = added.job_id ORDER BY skill_seq) AS skills
     FROM added WHERE job_id NOT IN (SELECT job_id FROM jobs)"""
 
+INGEST_LISTING_STREAM = f"""
+    SELECT job_id, run_id, title, company, url, title_normalized, work_mode, date_posted,
+        date_scraped, skills
+    FROM ({COLLECT_LISTING_POSTINGS})"""
+
 EXTRACT_VISIBLE_TEXT = "SELECT fetch_id, seen AS text, length(seen) AS n_chars FROM attempts"
 
 GATE_FETCHED_TEXT = "SELECT * EXCLUDE (fetched_at) FROM judged"

@@ -21,22 +21,12 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the landed search pages as a stream, and list the postings that it stored."""
-    store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
-    _run(spark, data_dir, "api_pages", ingest.start_api_ingest, store, dictionary)
-    added = Store(store.latest().snapshot.since(store.snapshot))
-    in_dictionary_order = F.array_intersect(F.lit(dictionary.skills), "skills")
-    return with_skills(added.postings(), added.tags()).select(
-        "job_id",
-        "run_id",
-        "title",
-        "company",
-        "url",
-        "title_normalized",
-        "work_mode",
-        "date_posted",
-        "date_scraped",
-        in_dictionary_order.alias("skills"),
-    )
+    return _ingest(spark, data_dir, "api_pages", ingest.start_api_ingest)
+
+
+def ingest_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the landed job-board pages as a stream, and list the postings that it stored."""
+    return _ingest(spark, data_dir, "listing_pages", ingest.start_board_ingest)
 
 
 def stream_full_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +64,27 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.SPELLS.read(Snapshot.latest(spark, output))
 
 
+def _ingest(
+    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]
+) -> DataFrame:
+    store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
+    _run(spark, data_dir, table, start, store, dictionary)
+    added = Store(store.latest().snapshot.since(store.snapshot))
+    in_dictionary_order = F.array_intersect(F.lit(dictionary.skills), "skills")
+    return with_skills(added.postings(), added.tags()).select(
+        "job_id",
+        "run_id",
+        "title",
+        "company",
+        "url",
+        "title_normalized",
+        "work_mode",
+        "date_posted",
+        "date_scraped",
+        in_dictionary_order.alias("skills"),
+    )
+
+
 def _run(
     spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery], *arguments
 ) -> None:

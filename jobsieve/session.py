@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A micro-batch runs more generated classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A few hundred sketches fit in memory; beyond the default of 128 groups Spark sorts all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

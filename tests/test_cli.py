@@ -81,7 +81,18 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(query.__doc__ for query in QUERIES.values())
 
 
-@pytest.mark.parametrize("text", ["[qualty]", "[quality]\nmin_wrds = 1", "[skills]\nC = ['c(']"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "[qualty]",
+        "[quality]\nmin_wrds = 1",
+        "[quality]\nmin_words = '40'",
+        "[quality]\nagency_phrases = 'staffing'",
+        "[[roles]]\nname = 'No words'",
+        "[skills]\ndbt = 'dbt'",
+        "[skills]\nC = ['c(']",
+    ],
+)
 def test_mistakes_in_a_rules_file_are_refused(tmp_path, text):
     (tmp_path / "rules.toml").write_text(text)
     with pytest.raises(ValueError):

@@ -22,6 +22,7 @@ QUERIES = [
     curation.recover_full_descriptions,
     curation.fetch_outcomes,
     curation.fetch_success_by_host,
+    streams.ingest_listing_stream,
     streams.stream_full_text_merge,
     collection.refresh_store_end_to_end,
 ]
