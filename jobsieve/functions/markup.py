@@ -40,7 +40,10 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 @dataclass(frozen=True)
 class Selector:
-    """An element, of any tag if `tag` is None, that has an attribute containing a text."""
+    """An element, of any tag if `tag` is None, that has an attribute containing a text.
+
+    With `any_case` the attribute is lower-cased first, so give the text in lower case.
+    """
 
     tag: str | None
     contains: str = ""

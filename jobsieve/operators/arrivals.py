@@ -23,6 +23,7 @@ _COUNTS = ("total_found", "new_added", "errors")
 
 
 def key_arrivals(projected: DataFrame) -> DataFrame:
+    """Adds `job_id` to projected results or cards."""
     key = posting_key("title", "company", "url")
     return projected.withColumn("job_id", F.when(F.isnull("reject_reason"), key))
 
@@ -41,7 +42,7 @@ def first_arrivals(arrivals: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) ->
 def new_arrivals(
     arrivals: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """The first arrivals whose `job_id` is not stored. `arrivals` should be materialized.
+    """The first arrivals whose `job_id` is not stored. `arrivals` is read more than once.
 
     For a small batch the stored keys are filtered where they lie, not shuffled.
     """

@@ -19,6 +19,7 @@ def is_clean(flag: str = "data_quality_flag") -> Column:
 
 
 def in_cohort(flag: str = "data_quality_flag", role: str = "title_normalized") -> Column:
+    """Null, which a filter takes as false, for a posting without a flag or role."""
     return is_clean(flag) & (F.col(role) != NOT_ANALYST)
 
 
@@ -44,6 +45,7 @@ def with_skills(postings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def market_of(postings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The input of most reports: the cohort with its stored skills."""
     return with_skills(cohort(postings), tags)
 
 

@@ -9,6 +9,7 @@ from jobsieve.operators.ranking import count_by, row_count, top
 
 
 def top_companies(cohort: DataFrame, k: int = 15) -> DataFrame:
+    """The `k` companies with most postings, and their share of the cohort."""
     largest = top(count_by(cohort, "company"), k, F.desc("n"), "company")
     return largest.withColumn("pct", percent("n", row_count(cohort)))
 

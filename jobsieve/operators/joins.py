@@ -41,6 +41,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a join on a key that cannot be hot: a larger table is simply shuffled."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

@@ -16,6 +16,7 @@ def row_count(rows: DataFrame) -> Column:
 
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys with their number of rows `n`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 

@@ -11,6 +11,7 @@ from jobsieve.sources.scratch import checkpoint
 
 
 def role_demand(cohort: DataFrame) -> DataFrame:
+    """Every role with its postings and their share of the cohort, largest first."""
     return breakdown(cohort, "role")
 
 
@@ -31,6 +32,7 @@ def role_skill_matrix(market: DataFrame) -> DataFrame:
 def top_skills_by_role(
     market: DataFrame, k: int = 5, min_postings: int = MIN_ROLE_POSTINGS
 ) -> DataFrame:
+    """The `k` commonest skills of each role that has at least `min_postings` postings."""
     rank = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("n"), "skill"))
     cells = role_skill_matrix(market).where(F.col("n_role") >= min_postings)
     cells = cells.select("role", rank.cast("long").alias("rank"), "skill", "n", "pct")

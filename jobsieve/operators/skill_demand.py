@@ -19,10 +19,12 @@ def skill_shares(market: DataFrame) -> DataFrame:
 
 
 def top_skills(market: DataFrame, k: int = 15) -> DataFrame:
+    """The `skill_shares` of the `k` commonest skills, with their `rank`."""
     return top(skill_shares(market), k, F.desc("n"), "skill")
 
 
 def domain_demand(market: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFrame:
+    """The `skill_shares` of the skills that stand for an industry, with their `rank`."""
     shares = skill_shares(market).where(F.col("skill").isin(*domains))
     return ranked(shares, F.desc("n"), "skill")
 
@@ -41,6 +43,7 @@ def skill_pairs(market: DataFrame) -> DataFrame:
 
 
 def top_skill_pairs(market: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` commonest `skill_pairs`, with their `rank`."""
     return top(skill_pairs(market), k, F.desc("n"), "skill_a", "skill_b")
 
 

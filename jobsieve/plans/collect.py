@@ -44,6 +44,7 @@ def collect_board(
 
 
 def collect_api_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
+    """`collect_api` for pages that are read already, such as a micro-batch."""
     results = search_results.unpack_results(_unseen(store, pages, API_SOURCE))
     staged = materialize(arrivals.key_arrivals(search_results.project_postings(results)))
     listed = search_results.list_pages(staged)
@@ -52,6 +53,7 @@ def collect_api_pages(store: Store, pages: DataFrame, dictionary: SkillDictionar
 
 
 def collect_listing_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
+    """`collect_board` for pages that are read already. An empty page ends no search here."""
     cards = listing_cards.unpack_cards(_unseen(store, pages, BOARD_SOURCE))
     staged = materialize(arrivals.key_arrivals(listing_cards.project_cards(cards)))
     listed, keyed = search_results.list_pages(staged), staged.where(F.isnotnull("pos"))

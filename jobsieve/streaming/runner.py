@@ -81,7 +81,10 @@ def start(
 
     def handle(rows: DataFrame, number: int) -> None:
         snapshot = Snapshot.latest(rows.sparkSession, root)
-        if number <= snapshot.batches.get(name, -1):
+        last_done = snapshot.batches.get(name, -1)
+        if number < last_done:
+            raise RuntimeError(f"the checkpoint of {name} is older than the tables in {root}")
+        if number == last_done:
             # Spark saves the state of a replayed batch only if all its rows are computed.
             rows.write.format("noop").mode("append").save()
             return

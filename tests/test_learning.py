@@ -86,8 +86,13 @@ def test_ecosystems_explain_the_skills(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "column, other", [("title_normalized", "X"), ("data_quality_flag", "likely_spam"),
-                      ("salary_min", 199.0), ("description_full", "jira")],
+    "column, other",
+    [
+        ("title_normalized", "X"),
+        ("data_quality_flag", "likely_spam"),
+        ("salary_min", 199.0),
+        ("description_full", "jira"),
+    ],
 )
 def test_holdout_labels_change_no_prediction(spark, odd_dir, dictionary, column, other):
     jobs, tags = read_table(spark, odd_dir, "jobs"), read_table(spark, odd_dir, "job_skills")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from jobsieve.plans import collect
 from jobsieve.plans.setup import compact_store, setup_store
@@ -176,3 +177,21 @@ def test_a_live_table_is_folded_before_it_has_too_many_folders(spark, tmp_path):
         assert len(Snapshot.latest(spark, str(tmp_path)).paths(live.name)) <= 2
     current = live.read(Snapshot.latest(spark, str(tmp_path)))
     assert dict(current.collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+
+
+def test_a_stream_whose_checkpoint_is_lost_fails_rather_than_skip_input(spark, odd_dir, tmp_path):
+    Snapshot.latest(spark, str(tmp_path)).commit(batches={monitors.FETCH_HEALTH.name: 5})
+    downloads = stream_landed(spark, "page_fetches", f"{odd_dir}/page_fetches.parquet")
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        monitors.start_fetch_health(downloads, str(tmp_path)).awaitTermination()
+
+
+def test_copies_of_a_row_do_not_all_reach_the_task_that_holds_its_state(spark, tmp_path):
+    copies = [{"fetch_id": 1, "fetched_at": NOON, "status": 200}] * 30_000
+    landing = write_table(tmp_path / "landing.parquet", "page_fetches", copies)
+    output = str(tmp_path / "output")
+    running = monitors.start_fetch_health(stream_landed(spark, "page_fetches", landing), output)
+    running.awaitTermination()
+    metrics = [operator.customMetrics for operator in running.lastProgress.stateOperators]
+    assert 0 < sum(each.get("numDroppedDuplicateRows", 0) for each in metrics) < 10
+    assert monitors.FETCH_HEALTH.read(Snapshot.latest(spark, output)).first().n_attempts == 1
