@@ -23,6 +23,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def matches(self) -> list[str]:
         """Taking the path as a glob, all that it matches."""
         return [each.getPath().toString() for each in self._system.globStatus(self._path) or ()]
