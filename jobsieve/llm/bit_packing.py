@@ -15,7 +15,8 @@ from jobsieve.llm.batches import bounds_from
 from jobsieve.llm.piece_cache import ID
 
 _MAGIC = b"BITTOK01"
-_FOOTER = struct.Struct("<qqq8s")  # bits per id, documents, blocks, magic
+_FOOTER = "<qqq8s"  # bits per id, documents, blocks, magic
+_FOOTER_BYTES = struct.calcsize(_FOOTER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<i8")])
 _BLOCK = np.dtype([("byte_offset", "<i8"), ("first_id", "<i8")])
 
@@ -66,7 +67,7 @@ def write_token_file(
     documents = np.concatenate(tables)
     file.write(documents.tobytes())
     file.write(np.array(offsets, _BLOCK).tobytes())
-    file.write(_FOOTER.pack(bits, len(documents), len(offsets), _MAGIC))
+    file.write(struct.pack(_FOOTER, bits, len(documents), len(offsets), _MAGIC))
     return len(documents), n_ids
 
 
@@ -75,11 +76,11 @@ class TokenFile:
 
     def __init__(self, file: pa.NativeFile) -> None:
         self._file = file
-        end = file.size() - _FOOTER.size
-        footer = file.read_at(_FOOTER.size, max(end, 0))
+        end = file.size() - _FOOTER_BYTES
+        footer = file.read_at(_FOOTER_BYTES, max(end, 0))
         if end < 0 or not footer.endswith(_MAGIC):
             raise ValueError("this is not a complete token file")
-        self.bits, n_documents, n_blocks, _ = _FOOTER.unpack(footer)
+        self.bits, n_documents, n_blocks, _ = struct.unpack(_FOOTER, footer)
         blocks_at = end - n_blocks * _BLOCK.itemsize
         documents_at = blocks_at - n_documents * _DOCUMENT.itemsize
         self._blocks = np.frombuffer(file.read_at(end - blocks_at, blocks_at), _BLOCK)
