@@ -64,6 +64,16 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
     return found.withColumn("component", F.coalesce("component", node))
 
 
+def lowest_linked(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the numbered nodes, the lowest that the edges connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _hubs(rows: DataFrame, node: str, value: str) -> DataFrame:
     """The values that different nodes have, each with the smallest of those nodes as `a`."""
     ends = rows.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
@@ -99,12 +109,6 @@ def _merge(edges: pa.RecordBatch) -> pa.RecordBatch:
     encoded = ends.take(by_rank).dictionary_encode()
     numbers = np.empty(len(ends), np.int64)
     numbers[by_rank] = encoded.indices
-    a, b = np.split(numbers, 2)
-
-    root = np.arange(len(encoded.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
     nodes = encoded.dictionary
+    root = lowest_linked(len(nodes), *np.split(numbers, 2))
     return pa.record_batch({"node": nodes, "component": nodes.take(root)})
