@@ -8,11 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import packing, quality, token_files, warc
+from jobsieve.llm import (
+    language_id,
+    neighbours,
+    packing,
+    quality,
+    repeated_passages,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from jobsieve.llm.byte_bpe import ByteBpe
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.landed import table_path
-from jobsieve.sources.scratch import scratch_folder
+from jobsieve.sources.scratch import materialize, scratch_folder
 
 _MIN_TASK_BYTES = 2 << 20
 
@@ -49,6 +59,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_for_training(read_corpus(spark, data_dir)).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, learning from the labels of four fifths of the documents."""
+    documents = read_corpus(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    held_out = in_fold(0, of=5)
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives that hold each large payload once, and read them back."""
     folder = scratch_folder(spark)
@@ -62,6 +84,44 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every text, learning from three quarters of the documents."""
+    documents = read_corpus(spark, data_dir)
+    held_out = in_fold(2, of=4)
+    model = language_id.learn_languages(documents.where(~held_out))
+    found = language_id.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    index = materialize(neighbours.build_index(embeddings))
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every text the passages of 50 bytes or more that an earlier document has."""
+    return repeated_passages.find_repeats(read_corpus(spark, data_dir)["doc_id", "text"]).select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the first document of its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the decimal `doc_id` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The pieces of `pack_documents` under the word vocabulary, each with its `ids_crc32`."""
     pieces = packing.pack_documents(documents, vocabulary_file("word_bpe_49k.json"), end_id=2)
