@@ -1,8 +1,8 @@
 """Language identification by cross-parsing, after Ziv and Merhav.
 
-A text is parsed into the longest substrings that a language's reference text also has. Naming one
-such phrase takes about log2(reference length) bits, so phrases times that estimate the text's
-cross-entropy. The language that needs the fewest phrases, normalised in that way, wins.
+A text is parsed into the longest substrings that a language's reference text also has. A phrase is
+named by a place in the reference or as one of 256 bytes, so phrases times the bits that this takes
+estimate the text's cross-entropy. The language with the fewest phrases, so normalised, wins.
 """
 
 from collections.abc import Mapping
@@ -71,9 +71,10 @@ def learn_languages(
 def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for each row, whatever its id. Only `text` is looked at.
 
-    The score is the winner's share of the odds, which halve with each further phrase. Ties go to
-    the first language by name. A text that is null or has no letter is `und` with score 0, and so
-    is every text if the model is empty.
+    The score is the winner's share of the odds, which halve with each further phrase. It shrinks to
+    0 as the winner's phrases shrink from two bytes to one, as they do for an unknown script. Ties
+    go to the first language by name. A text that is null or has no letter is `und` with score 0,
+    and so is every text if the model is empty.
     """
     found = _language(documents.sparkSession, model).alias("found")
     return documents.select("doc_id", found).select("doc_id", "found.*")
@@ -129,17 +130,20 @@ class _Identifier:
         letters, bounds = fold_letters(texts, self._folding)
         if len(letters) and self._automata:
             has_letter = np.diff(bounds) > 0
-            phrases = self._normalised_phrases(letters, np.diff(bounds)[has_letter])
-            winner[has_letter] = phrases.argmin(axis=0)
-            score[has_letter] = 1 / np.exp2(phrases.min(axis=0) - phrases).sum(axis=0)
+            sizes = np.diff(bounds)[has_letter]
+            phrases = self._phrases(letters, sizes)
+            bits = np.log2([[automaton.text_bytes + 256] for automaton in self._automata])
+            costs = phrases * bits / bits.mean()
+            winner[has_letter] = best = costs.argmin(axis=0)
+            fit = np.minimum(sizes / phrases[best, np.arange(len(sizes))] - 1, 1)
+            score[has_letter] = fit / np.exp2(costs.min(axis=0) - costs).sum(axis=0)
         return struct_rows(lang_pred=self._names.take(winner), score=score)
 
-    def _normalised_phrases(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _phrases(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A row for each language and a column for each text."""
         first_lanes = bounds_from(-(-sizes // LANE_BYTES))
         padded = np.full(first_lanes[-1] * LANE_BYTES, PADDING, np.uint8)
         padded[ranges(first_lanes[:-1] * LANE_BYTES, sizes)] = letters
         lanes = padded.reshape(-1, LANE_BYTES).T.copy()
         phrases = np.array([count_phrases(automaton, lanes) for automaton in self._automata])
-        bits = np.log2([[automaton.text_bytes + 1] for automaton in self._automata])
-        return np.add.reduceat(phrases, first_lanes[:-1], axis=1) * (bits / bits.mean())
+        return np.add.reduceat(phrases, first_lanes[:-1], axis=1)

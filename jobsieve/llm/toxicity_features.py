@@ -17,12 +17,13 @@ from jobsieve.llm.batches import bounds_of, list_rows, run_bounds
 # How strongly the lexicon ties a term to toxic texts.
 UNLISTED, SUSPECT, ABUSIVE = range(3)
 
+# Of equally good splits a tree takes the first, so that is one which a long text cannot dilute.
 FEATURES = (
-    "log_words",
+    "densest_passage",
     "abusive_density",
     "suspect_density",
     "abusive_words",
-    "densest_passage",
+    "log_words",
     "second_person_density",
     "second_person_proximity",
     "capitals_share",
