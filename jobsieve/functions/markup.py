@@ -6,9 +6,11 @@ on Arrow batches. Only the HTML column crosses over; every other step stays in t
 
 import html
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -123,21 +125,23 @@ def page_records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]
     """`records` of one page."""
     texts, elements = _scan(page)
 
-    def value_of(field: Field, descendants: list[_Element]) -> str:
-        for selector in field.selectors:
-            for found in _select(descendants, selector):
+    @cache
+    def places(selector: Selector) -> list[int]:
+        return list(_select(elements, selector))
+
+    def value_of(field: Field, record: _Element) -> str:
+        end = len(elements) if record.end_child is None else record.end_child
+        for matches in map(places, field.selectors):
+            first = bisect_left(matches, record.first_child)
+            if first < len(matches) and matches[first] < end:
+                found = elements[matches[first]]
                 if field.attribute:
                     return found.attribute(field.attribute) or field.default
                 return field.separator.join(texts[found.first_text : found.end_text])
         return field.default
 
-    for layout in layouts:
-        contents = [
-            elements[each.first_child : each.end_child] for each in _select(elements, layout)
-        ]
-        if contents:
-            return [tuple(value_of(field, each) for field in fields) for each in contents]
-    return []
+    found = next(filter(None, map(places, layouts)), [])
+    return [tuple(value_of(field, elements[place]) for field in fields) for place in found]
 
 
 def _scan(page: str, tags: Container[str] | None = None) -> tuple[list[str], list[_Element]]:
@@ -182,14 +186,14 @@ def _closes_itself(source: str) -> bool:
     return source.endswith("/") and not re.search(r"""=[^\s"'=]*/\Z""", source)
 
 
-def _select(elements: list[_Element], selector: Selector) -> Iterator[_Element]:
-    """Attributes are parsed only for elements whose source can hold the wanted text."""
+def _select(elements: list[_Element], selector: Selector) -> Iterator[int]:
+    """The places of the matches. Attributes are parsed only if the source can hold the text."""
     tag, wanted, any_case = selector.tag, selector.contains, selector.any_case
-    for element in elements:
+    for place, element in enumerate(elements):
         if tag and element.tag != tag:
             continue
         source = element.source.lower() if any_case else element.source
         if wanted in source or "&" in source:
             value = element.attribute(selector.attribute)
             if value is not None and wanted in (value.lower() if any_case else value):
-                yield element
+                yield place

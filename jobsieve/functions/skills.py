@@ -86,11 +86,18 @@ def _matches(
     return match_dictionary(text)
 
 
+def _compiled(pattern: str) -> re.Pattern:
+    """'a.*b' would rescan a line from every 'a', so only the first of each part is tried."""
+    if ".*" in pattern and literal_parts(pattern):
+        return re.compile("(?m)^" + "".join(f"(?>.*?{part})" for part in pattern.split(".*")))
+    return re.compile(pattern)
+
+
 def _finder(targets: list[tuple[str, int]]) -> Callable[[str | None], list[int]]:
     checks = defaultdict(list)
     for pattern, place in targets:
         anchor = max(literal_parts(pattern), key=len, default="")
-        checks[anchor].append((place, None if anchor == pattern else re.compile(pattern).search))
+        checks[anchor].append((place, None if anchor == pattern else _compiled(pattern).search))
     automaton = ahocorasick.Automaton()
     for anchor in filter(None, checks):
         automaton.add_word(anchor, anchor)

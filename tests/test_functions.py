@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import UTC, date, datetime
 from hashlib import md5
 
@@ -175,6 +176,7 @@ def test_matching_equals_trying_every_pattern(spark):
         "a.b",
         r"b.*a\b",
         "a b",
+        r".*a.c.*\bb.*.*b",
         "ab|ba",
         r"a\.b",
         "^b+$",
@@ -189,6 +191,13 @@ def test_matching_equals_trying_every_pattern(spark):
     assert evaluate(spark, dictionary.skills_in, texts) == expected
 
 
+def test_a_pattern_with_a_gap_takes_linear_time(check, dictionary):
+    started, line = time.monotonic(), "build " * 300_000
+    cases = {f"dashboard {line}": [], f"{line}dashboard": ["Dashboard Development"]}
+    check(dictionary.skills_in, cases)
+    assert time.monotonic() - started < 30
+
+
 def test_an_empty_dictionary_finds_nothing_and_a_broken_one_is_refused(check):
     check(SkillDictionary.of({}).skills_in, {"sql": []})
     with pytest.raises(ValueError, match="bad pattern"):

@@ -82,3 +82,9 @@ def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     page_text(piece * 100_000)
     assert time.process_time() - started < 10
+
+
+def test_unclosed_cards_take_linear_time():
+    started = time.process_time()
+    assert len(cards_of("<div data-job-id><a title>Analyst</a>" * 20_000)) == 20_000
+    assert time.process_time() - started < 10
