@@ -10,7 +10,7 @@ from jobsieve.operators.components import link_by_shared_value, with_component
 from jobsieve.operators.joins import look_up
 from jobsieve.operators.ranking import count_by, row_count, top
 from jobsieve.rules import UNKNOWN_COMPANY
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import materialize
 
 
 def audit_names(cohort: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
     """
     host = url_host("url")
     own_host = F.when(host.startswith(own_host_prefix), host).alias("host")
-    uses = checkpoint(
+    uses = materialize(
         count_by(postings, "company", own_host).withColumn("form", name_form("company"))
     )
     uses = uses.where(~F.col("form").isin("", UNKNOWN_COMPANY.lower())).select(
@@ -57,13 +57,13 @@ def resolve_employers(postings: DataFrame, own_host_prefix: str = "careers.") ->
     )
     names = uses.groupBy("company", "node").agg(F.sum("n").alias("n"))
     components = link_by_shared_value(uses, "node", "host")
-    names = checkpoint(with_component(names, components, "node").drop("node"))
+    names = materialize(with_component(names, components, "node").drop("node"))
     groups = names.groupBy("component").agg(
         _commonest_name().alias("employer"),
         F.count("*").alias("n_names"),
         F.sum("n").alias("n_postings"),
     )
-    return look_up(names, checkpoint(groups.where(F.col("n_names") > 1)), ["component"]).select(
+    return look_up(names, materialize(groups.where(F.col("n_names") > 1)), ["component"]).select(
         "company",
         F.coalesce("employer", "company").alias("employer"),
         F.coalesce("n_names", F.lit(1)).alias("n_names"),

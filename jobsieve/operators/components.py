@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators.joins import look_up
-from jobsieve.sources.scratch import checkpoint, materialize
+from jobsieve.sources.scratch import materialize
 
 # A task works on about this many edges at a time, whatever the size of its partition.
 EDGES_IN_MEMORY = 1_000_000
@@ -30,7 +30,7 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Every `node` of the edges `a`-`b` with its `component`, which is one of its members.
 
-    The result is checkpointed. Which member names a component can differ between runs.
+    The result is materialized. Which member names a component can differ between runs.
     """
     node_type = edges.schema["a"].dataType.simpleString()
     passes = []
@@ -44,17 +44,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
                 f"node {node_type}, component {node_type}",
             )
         )
-        # A checkpoint would keep its plan's size estimate, which every pass would then square.
         passes.append(materialize(names))
         hubs = _hubs(passes[-1], "component", "node")
         if hubs.isEmpty():
             break
         edges = _spokes(passes[-1], hubs, "component", "node")
 
-    components = checkpoint(passes.pop().distinct())
+    components = materialize(passes.pop().distinct())
     for names in reversed(passes):
         named = names.groupBy("node").agg(F.min("component").alias("name"))
-        components = checkpoint(with_component(named, components, "name").drop("name"))
+        components = materialize(with_component(named, components, "name").drop("name"))
     return components
 
 
@@ -77,7 +76,7 @@ def lowest_linked(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _hubs(rows: DataFrame, node: str, value: str) -> DataFrame:
     """The values that different nodes have, each with the smallest of those nodes as `a`."""
     ends = rows.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
-    return checkpoint(ends.where(F.col("a") != F.col("largest")).drop("largest"))
+    return materialize(ends.where(F.col("a") != F.col("largest")).drop("largest"))
 
 
 def _spokes(rows: DataFrame, hubs: DataFrame, node: str, value: str) -> DataFrame:

@@ -1,26 +1,30 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The smaller side is measured against the session's `spark.sql.autoBroadcastJoinThreshold`, which
-reads it, so pass a stored or checkpointed table. If it fits, it is broadcast and the rows are not
-shuffled at all. If not, only its entries for hot keys are broadcast: the rows of those keys stay
-where they are and the others are shuffled, so no task gets a whole hot key.
+Spark splits a hot key by itself only if the join's partitioning is not used further. Where it is,
+or where the rows are too wide to shuffle, use these.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import materialize
 
 # A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
 
+# The entries of hot keys are broadcast up to this size. Beyond it, their rows are salted.
+MAX_HOT_BYTES = 32 << 20
+
 # A many-to-many join pairs about this many rows of one side with as many of the other at a time.
 TILE_SIDE = 256
 
+# A sieve has at most this many rows of two longs, however many keys it stands for.
+SIEVE_WORDS = 1 << 21
+
 _BYTES_PER_VALUE = 8
 
 
@@ -29,15 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    if limit < 0:
-        return False
-    row_bytes = F.lit(_BYTES_PER_VALUE * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and _size_in_bytes(table) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -45,20 +41,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def narrowed_to(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join with a batch: if its `keys` are few, drop other rows before the shuffle."""
-    if fits_broadcast(keys):
-        return _join(large, F.broadcast(keys), keys.columns, "left_semi")
-    return large
+def sieve_of(keys: DataFrame) -> DataFrame:
+    """A Bloom filter of the rows as a table: each sets three `_bits` of one `_word`."""
+    word, bits = _sieve_place(keys.columns)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def sift(rows: DataFrame, sieve: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in the sieve, and few others, without a shuffle. Works on streams.
+
+    The key columns must have the sieve's types. With 30 million keys, one in seven others passes.
+    """
+    word, bits = _sieve_place(on)
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in its columns. Null keys match each other."""
+    """The rows that equal some row of stored `keys` in its columns. Null keys match each other."""
     return _balanced_join(rows, keys, keys.columns, "left_semi")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join to a table with one row per key. Null keys match each other."""
+    """Left join to a stored table with one row per key. Null keys match each other.
+
+    A table within the broadcast threshold is broadcast. Of a larger one, only the entries of hot
+    keys are: the rows of those keys stay where they are and the others are shuffled.
+    """
     return _balanced_join(rows, table, on, "left")
 
 
@@ -75,7 +84,7 @@ def tiled_join(
         F.ceil(F.count_if("is_left") / TILE_SIDE).alias("_lefts"),
         F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("_rights"),
     )
-    large = checkpoint(blocks.where(F.greatest("_lefts", "_rights") > 1))
+    large = materialize(blocks.where(F.greatest("_lefts", "_rights") > 1))
 
     def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         sized = look_up(rows, large, [on]).fillna(1, [own, other]).where(F.col(other) > 0)
@@ -88,27 +97,56 @@ def tiled_join(
         right = in_tiles(right, right_id, "_rights", "_lefts")
         tile += ["_lefts", "_rights"]
     # Spark sizes tasks by their input, which here is small beside the work, so the number is fixed.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(partitions, *tile).join(right.hint("merge"), tile).drop(*tile[1:])
+    dealt = left.repartition(shuffle_partitions(left), *tile)
+    return dealt.join(right.hint("merge"), tile).drop(*tile[1:])
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how)
-    hot = _hot_keys(rows, on)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot = F.broadcast(_hot_hashes(rows, key_hash))
     if hot.isEmpty():
         return _join(rows, table.hint("merge"), on, how)
-    hot = F.broadcast(hot)
-    hot_entries = F.broadcast(_join(table, hot, on, "left_semi").dropDuplicates(list(on)))
-    in_place = _join(_join(rows, hot, on, "left_semi"), hot_entries, on, how)
-    shuffled = _join(_join(rows, hot, on, "left_anti"), table.hint("merge"), on, how)
-    return in_place.unionByName(shuffled)
 
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    is_hot = key_hash == F.col("_hash")
+    hot_rows = rows.join(hot, is_hot, "left_semi")
+    entries = materialize(table.join(hot, is_hot, "left_semi").dropDuplicates(list(on)))
+    if _size_in_bytes(entries) <= MAX_HOT_BYTES:
+        joined = _join(hot_rows, F.broadcast(entries), on, how)
+    else:
+        salts = shuffle_partitions(rows)
+        salted = hot_rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = _join(salted.select(*on, "_salt").distinct(), entries.hint("merge"), on, "inner")
+        joined = _join(salted, materialize(copies).hint("merge"), [*on, "_salt"], how).drop("_salt")
+    others = _join(rows.join(hot, is_hot, "left_anti"), table.hint("merge"), on, how)
+    return joined.unionByName(others)
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> DataFrame:
+    sizes = rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_rows"))
     total = sizes.agg(F.sum("_rows")).scalar()
-    return checkpoint(sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*on))
+    return materialize(sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select("_hash"))
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    row_bytes = F.lit(_BYTES_PER_VALUE * (len(table.columns) + 1)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _sieve_place(key: Sequence[str]) -> tuple[Column, Column]:
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+    return F.pmod(F.expr(hashed), SIEVE_WORDS), F.expr(" | ".join(bits))
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.measures import or_zero, percent
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.functions.measures import percent
+from jobsieve.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -40,17 +40,12 @@ def breakdown(rows: DataFrame, category: str) -> DataFrame:
 def open_breakdown(rows: DataFrame, category: str) -> DataFrame:
     """Like `breakdown`, for free text with any number of values: no task sees all of them."""
     counts = count_by(rows, category).orderBy(F.desc("n"), category)
-    placed = checkpoint(counts.select(F.monotonically_increasing_id().alias("rank"), "*"))
+    placed = materialize(counts.select(F.monotonically_increasing_id().alias("rank"), "*"))
     return close_gaps(placed, "rank").withColumns(
         {"rank": F.col("rank") + 1, "pct": percent("n", placed.agg(F.sum("n")).scalar())}
     )
 
 
-def next_id(table: DataFrame) -> Column:
-    """The first `id` above all those of the table."""
-    return table.agg(or_zero(F.max("id")) + 1).scalar()
-
-
 def close_gaps(rows: DataFrame, number: str) -> DataFrame:
     """Turn a stored `monotonically_increasing_id` into 0, 1, 2, ... in the same order.
 
@@ -58,7 +53,7 @@ def close_gaps(rows: DataFrame, number: str) -> DataFrame:
     per partition.
     """
     partition = F.shiftright(number, _ROW_BITS)
-    sizes = count_by(rows, partition.alias("_partition"))
+    sizes = count_by(rows, partition.alias("_partition")).coalesce(1)
     earlier_rows = F.sum("n").over(Window.orderBy("_partition")) - F.col("n")
     shift = earlier_rows - F.shiftleft("_partition", _ROW_BITS)
     shifts = sizes.select("_partition", shift.alias("_by"))

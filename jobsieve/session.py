@@ -10,8 +10,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A stream that runs for months must not keep the checkpoints of all its batches.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch uploads the changes to its state, not whole state files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A micro-batch runs more generated classes than the default cache of 100 keeps.

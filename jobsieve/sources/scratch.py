@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from jobsieve.sources.files import OwnFolder
 
@@ -20,22 +20,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and continue from a saved copy without their lineage."""
-    shared, context = _shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as Parquet: slower to start, but smaller and readable column by column."""
+    """Compute the rows now, once, and continue from a Parquet copy without their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """`materialize`, and an aggregate of the rows that costs no job of its own. It may be None."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get.get("value")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, as a long-lived job must."""
@@ -55,5 +54,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobsieve-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

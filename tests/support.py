@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import re
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -74,6 +76,29 @@ def stop_at_commit(number: int = 1, after: bool = False):
             yield
 
 
+@contextmanager
+def recorded_work(spark):
+    """Yields lists that get the ids of the block's Spark jobs and the text of their plans."""
+    context, group, jobs, plans = spark.sparkContext, uuid.uuid4().hex, [], []
+    context.setJobGroup(group, group)
+    try:
+        yield jobs, plans
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+    history = spark._jsparkSession.sharedState().statusStore()
+    recent = history.executionsList(max(0, history.executionsCount() - 200), 200)
+    executions = map(recent.apply, range(recent.size()))
+    plans += [each.physicalPlanDescription() for each in executions if each.description() == group]
+
+
+def exchanged_columns(plans: Iterable[str]) -> set[str]:
+    """The names of the columns that the plans shuffle or broadcast."""
+    inputs = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUTS:

@@ -27,6 +27,29 @@ def test_look_up_is_a_left_join_that_gives_no_task_the_hot_key(spark, skewed, th
     assert largest_task < 1000
 
 
+def test_entries_too_large_to_broadcast_are_salted(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", 1)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        task = F.spark_partition_id()
+        joined = joins.look_up(*skewed, ["key"]).withColumn("task", task).collect()
+    assert {row.id: row.value for row in joined} == {
+        n: -1 if n % 3 == 0 else n if n < 3000 else None for n in range(6000)
+    }
+    assert len(joined) == 6000 and len({row.task for row in joined if row.key is None}) > 3
+
+
+@pytest.mark.parametrize("words, most", [(joins.SIEVE_WORDS, 4000), (100, 5500)])
+def test_a_sieve_loses_no_row_however_full_it_is(skewed, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows, table = skewed
+    sifted = joins.sift(rows, joins.sieve_of(table.select("key")), ["key"])
+    passed = {row.id for row in sifted.collect()}
+    assert passed >= {n for n in range(6000) if n < 3000 or n % 3 == 0} and len(passed) <= most
+
+
 def test_size_is_measured_in_bytes_not_rows(spark):
     one_row = spark.range(1)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
