@@ -8,8 +8,11 @@ from jobsieve.learning.features import is_holdout, training_rows, values_of, wor
 from jobsieve.learning.naive_bayes import NaiveBayes
 from jobsieve.rules import OTHER_ANALYST, SPAM
 
+# Words are hashed into this many features, however many words or labels there are.
+HASH_BUCKETS = 2**18
 
-def predict_roles(postings: DataFrame) -> DataFrame:
+
+def predict_roles(postings: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
     """A `predicted_role` with its `confidence` for every posting with a description.
 
     The stored roles are learned from the words of the descriptions. The leftover role is no
@@ -19,7 +22,7 @@ def predict_roles(postings: DataFrame) -> DataFrame:
     rows = postings.where(has_words("description_raw", 1)).select("*", label, is_holdout())
     fields = [words_of("description_raw")]
     role, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if model := NaiveBayes.fit(training_rows(rows), fields):
+    if model := NaiveBayes.fit(training_rows(rows), fields, n_buckets):
         rows = rows.withColumn("chances", model.probabilities(fields, damping=0.25))
         confidence = F.array_max("chances")
         role = F.lit(model.classes)[F.array_position("chances", confidence).cast("int") - 1]
@@ -27,7 +30,7 @@ def predict_roles(postings: DataFrame) -> DataFrame:
     return predicted.select("job_id", "label", "is_holdout", "predicted_role", "confidence")
 
 
-def score_spam(postings: DataFrame) -> DataFrame:
+def score_spam(postings: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
     """Every posting's `spam_score`: how much its wording resembles that of flagged spam.
 
     A high score on a posting that is not flagged points to an agency that the phrase lists miss.
@@ -39,7 +42,7 @@ def score_spam(postings: DataFrame) -> DataFrame:
         F.concat(words_of("company", "company"), values_of("company")),
         words_of("description_raw"),
     ]
-    model = NaiveBayes.fit(training_rows(rows), fields)
+    model = NaiveBayes.fit(training_rows(rows), fields, n_buckets)
     score = F.lit(0.0)
     if model and True in model.classes:
         score = model.probabilities(fields, damping=0.5)[model.classes.index(True)]

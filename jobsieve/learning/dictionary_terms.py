@@ -1,7 +1,8 @@
 """Proposes tools and spellings that the skill dictionary misses.
 
-Postings name their demands in lists: 'SQL, Tableau and Quillgrid'. A short list item that matches
-no pattern, but mostly stands next to items that do, is likely a skill as well.
+Postings name their demands in lists: 'SQL, Tableau and Quillgrid'. A list item that matches no
+pattern, but mostly stands next to items that do, is likely a skill as well. From a longer item such
+as 'experience with Quillgrid is a plus', the words around the name are cut off.
 """
 
 import pyarrow as pa
@@ -9,15 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary, literal_parts
-from jobsieve.functions.text import has_words, squeeze
+from jobsieve.functions.text import or_empty, squeeze
 from jobsieve.operators.tagging import best_text
 from jobsieve.sources.scratch import materialize
 
 _SENTENCE_END = r"(?U)[.!?\n](?:(?<=\n)|\s|\z)"
-_LIST_SEPARATOR = "[,;:/()]"
+_LIST_SEPARATOR = "[,;:()]|(?<=/)"
 _CONJUNCTIONS = (" and ", " or ")
 _TERM = r"\A\p{L}[\p{L}\p{M}\p{N} &+#.-]*\z"
 
+# Words that introduce the name of a skill, and further words that end such a name.
+_OPENERS = "with|in|of|on|use|uses|using|know|like|as|including"
+_CLOSERS = "is|are|will|would|for|to|at|required|preferred|experience|knowledge|skills"
+_NAME = rf"(?:\b(?:{_OPENERS}) |\A)(.+?)(?= (?:{_OPENERS}|{_CLOSERS})(?: |\z)|\z)"
+
 # Lead-ins such as 'must have' only ever open a list. A skill also stands in the middle of one.
 _MIN_INNER_SHARE = 0.1
 
@@ -29,23 +35,20 @@ _CHARS_PER_EDIT = 4
 
 
 def suggest_terms(
-    postings: DataFrame,
-    dictionary: SkillDictionary,
-    min_mentions: int = 3,
-    min_score: float = 0.4,
-    max_words: int = 3,
+    postings: DataFrame, dictionary: SkillDictionary, min_companies: int = 3, min_score: float = 0.4
 ) -> DataFrame:
     """Terms for review, each with a `pattern` to add and an `example_job_id`.
 
     `score` is a lower confidence bound on the share of the term's list mentions that stand next
     to a known skill. `kind` is 'spelling' if the term is nearly a known one, and `related_skill`
     is then that skill. Otherwise it is 'new_skill', related to its commonest neighbour.
+    `min_companies` must name a term, so that a slip in a reposted text is not proposed.
     """
-    mentions = _list_items(postings, max_words).withColumn("near", dictionary.skills_in("around"))
+    mentions = _list_terms(postings).withColumn("near", dictionary.skills_in("around"))
     is_new_mention = F.zeroifnull("place") == 0
-    by_neighbour = (
+    by_company = materialize(
         mentions.select("*", F.posexplode_outer("near").alias("place", "neighbour"))
-        .groupBy("term", "neighbour")
+        .groupBy("term", "neighbour", "company")
         .agg(
             F.count("neighbour").alias("n"),
             F.count_if(is_new_mention).alias("mentions"),
@@ -53,6 +56,10 @@ def suggest_terms(
             F.min("job_id").alias("job_id"),
         )
     )
+    by_neighbour = by_company.groupBy("term", "neighbour").agg(
+        *(F.sum(name).alias(name) for name in ("n", "mentions", "inner")),
+        F.min("job_id").alias("job_id"),
+    )
     beside_skill = F.when(F.isnotnull("neighbour"), F.col("mentions")).otherwise(0)
     terms = by_neighbour.groupBy("term").agg(
         F.sum("mentions").alias("n_mentions"),
@@ -61,11 +68,12 @@ def suggest_terms(
         F.min(F.struct(-F.col("n"), "neighbour"))["neighbour"].alias("neighbour"),
         F.min("job_id").alias("example_job_id"),
     )
+    companies = by_company.groupBy("term").agg(F.count_distinct("company").alias("n_companies"))
     n_mentions = F.col("n_mentions")
     likely = (
         terms.withColumn("score", _wilson_bound(F.col("n_beside_skill"), n_mentions))
-        .where((n_mentions >= min_mentions) & (F.col("score") >= min_score))
-        .where(F.col("n_inner") >= _MIN_INNER_SHARE * n_mentions)
+        .where((F.col("score") >= min_score) & (F.col("n_inner") >= _MIN_INNER_SHARE * n_mentions))
+        .join(companies.where(F.col("n_companies") >= min_companies), "term", "left_semi")
     )
     unknown = materialize(likely).where(F.size(dictionary.skills_in("term")) == 0)
     escaped = F.regexp_replace("term", r"[+.]", r"\\$0")
@@ -82,24 +90,34 @@ def suggest_terms(
     )
 
 
-def _list_items(postings: DataFrame, max_words: int) -> DataFrame:
-    """Each short `term` between list separators, with the items `around` it in its sentence."""
+def _list_terms(postings: DataFrame) -> DataFrame:
+    """Each `term` that a list item may name, with the items `around` that one in its sentence."""
     text = best_text()
     for conjunction in _CONJUNCTIONS:
         text = F.replace(text, F.lit(conjunction), F.lit(","))
-    sentences = postings.select("job_id", F.explode(F.split(text, _SENTENCE_END)).alias("text"))
-    items = sentences.select("job_id", F.split("text", _LIST_SEPARATOR).alias("items"))
+    sentence = F.explode(F.split(text, _SENTENCE_END)).alias("text")
+    sentences = postings.select("job_id", or_empty("company").alias("company"), sentence)
     before, after = F.get("items", F.col("place") - 1), F.get("items", F.col("place") + 1)
+    term, wording = F.col("term"), F.col("wording")
+    # Two letters before a slash are mostly the first half of a name, as in 'PL/SQL' or 'CI/CD'.
+    is_half = F.col("item").endswith("/") & (F.length(term) <= 2)
+    is_inner = (before.isNotNull() | ~wording.startswith(term)) & (
+        after.isNotNull() | ~wording.endswith(term)
+    )
     return (
-        items.select("*", F.posexplode_outer("items").alias("place", "item"))
-        .where(F.coalesce(before, after).isNotNull() & ~has_words("item", max_words + 1))
+        sentences.withColumn("items", F.split("text", _LIST_SEPARATOR))
+        .select("*", F.posexplode_outer("items").alias("place", "item"))
+        .where(F.coalesce(before, after).isNotNull())
+        .withColumn("wording", squeeze(F.rtrim("item", F.lit("/"))))
+        .withColumn("term", F.explode(F.regexp_extract_all(wording, F.lit(_NAME))))
+        .where(term.rlike(_TERM))
         .select(
             "job_id",
-            squeeze("item").alias("term"),
+            "company",
+            "term",
             F.concat_ws("\n", before, after).alias("around"),
-            (before.isNotNull() & after.isNotNull()).alias("is_inner"),
+            (is_inner & ~is_half).alias("is_inner"),
         )
-        .where(F.col("term").rlike(_TERM))
     )
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from jobsieve.learning.features import fit_vectorizer
 from jobsieve.operators.cohort import is_tagged, skill_sets
 from jobsieve.operators.tagging import one_row_per_skill
-from jobsieve.sources.dictionary import MAX_PATTERNS
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import materialize
 
 
 def find_ecosystems(
@@ -20,12 +19,12 @@ def find_ecosystems(
     not read the postings again.
     """
     tagged = market.where(is_tagged())
-    sets = checkpoint(skill_sets(tagged))
+    sets = materialize(skill_sets(tagged))
     if sets.isEmpty():
         groups = (F.lit(0).alias("ecosystem"), F.col("skills").alias("top_skills"))
         return tagged.select("job_id", "role", "n_skills", *groups)
 
-    vectorizer = fit_vectorizer(sets, "skills", MAX_PATTERNS)
+    vectorizer = fit_vectorizer(sets, "skills")
     learner = KMeans(k=k, weightCol="n", predictionCol="ecosystem", maxIter=iterations, seed=seed)
     model = learner.fit(vectorizer.transform(sets))
     commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("n"), "skill")))["skill"]

@@ -5,11 +5,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_empty
-from jobsieve.operators.ranking import count_by
 
 # One posting in this many is predicted like the others but kept out of training, for evaluation.
 HOLDOUT_EVERY = 5
 
+# A vocabulary is part of its model, which every task gets, so a larger one is an error.
+MAX_VOCABULARY = 2**18
+
 
 def is_holdout() -> Column:
     return (F.col("id") % HOLDOUT_EVERY == 0).alias("is_holdout")
@@ -26,18 +28,18 @@ def values_of(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns))
 
 
-def fit_vectorizer(rows: DataFrame, tokens: str, size: int) -> CountVectorizerModel:
-    """Turns an array column into `features`, a 0/1 vector over its `size` commonest tokens."""
-    counts = count_by(rows.select(F.explode(tokens).alias("token")), "token")
-    vocabulary = [row.token for row in counts.orderBy(F.desc("n"), "token").take(size)]
+def fit_vectorizer(rows: DataFrame, tokens: str) -> CountVectorizerModel:
+    """Turns an array column into `features`, a 0/1 vector with a place for each of its tokens.
+
+    This is for closed sets such as skills and roles. Hash open-ended ones such as companies.
+    """
+    found = rows.select(F.explode(tokens)).distinct().take(MAX_VOCABULARY + 1)
+    if len(found) > MAX_VOCABULARY:
+        raise ValueError(f"{tokens} is no closed set: it has over {MAX_VOCABULARY} values")
+    vocabulary = sorted(row[0] for row in found)
     return CountVectorizerModel.from_vocabulary(vocabulary, tokens, "features", binary=True)
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
     """The rows with a `label` outside the holdout."""
     return rows.where(F.isnotnull("label") & ~F.col("is_holdout"))
-
-
-def for_fitting(training: DataFrame) -> DataFrame:
-    """At most one partition per core, since each one sends back a sum the size of the model."""
-    return training.coalesce(training.sparkSession.sparkContext.defaultParallelism)

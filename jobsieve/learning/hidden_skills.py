@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.functions.text import is_filled
-from jobsieve.learning.features import fit_vectorizer, for_fitting, is_holdout, values_of
+from jobsieve.learning.features import fit_vectorizer, is_holdout, values_of
 from jobsieve.operators.cohort import is_clean
 from jobsieve.operators.ranking import count_by
-from jobsieve.sources.scratch import checkpoint, materialize
+from jobsieve.sources.scratch import materialize
 
 
 def predict_hidden_skills(
-    postings: DataFrame, dictionary: SkillDictionary, n_features: int = 1024, iterations: int = 15
+    postings: DataFrame, dictionary: SkillDictionary, iterations: int = 15
 ) -> DataFrame:
     """For every clean posting, the `predicted_skill` outside its snippet and its `probability`.
 
@@ -40,12 +40,12 @@ def predict_hidden_skills(
     if mentions_per_posting and dictionary.skills:
         mentions = training.withColumn("skill", F.explode_outer(hidden))
         label = F.zeroifnull(F.array_position(skills, F.col("skill"))).alias("label")
-        cases = checkpoint(count_by(mentions, "tokens", label))
-        vectorizer = fit_vectorizer(cases, "tokens", n_features)
+        cases = materialize(count_by(mentions, "tokens", label))
+        vectorizer = fit_vectorizer(cases, "tokens")
         learner = LogisticRegression(
             family="multinomial", weightCol="n", regParam=0.003, maxIter=iterations
         )
-        model = learner.fit(for_fitting(vectorizer.transform(cases)))
+        model = learner.fit(vectorizer.transform(cases))
         rows = model.transform(vectorizer.transform(rows))
         shares = F.slice(vector_to_array("probability"), 2, len(dictionary.skills))
         choices = F.arrays_zip(shares.alias("share"), skills.alias("skill"))

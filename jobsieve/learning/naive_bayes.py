@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.ranking import count_by
 
-# The model has one weight per bucket and class. With very many classes it gets fewer buckets.
-MAX_BUCKETS = 2**18
-MAX_WEIGHTS = 2**22
+# The model has one weight per bucket and class. Every task gets it, so a larger one is an error.
+MAX_WEIGHTS = 2**24
 
 
 @dataclass(frozen=True)
@@ -30,15 +29,19 @@ class NaiveBayes:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, fields: Sequence[Column], prior_rows: float = 5
+        cls,
+        training: DataFrame,
+        fields: Sequence[Column],
+        n_buckets: int,
+        prior_rows: float = 5,
     ) -> "NaiveBayes | None":
         """Learn the column `label` from arrays of tokens; None if there are no rows."""
-        sizes = count_by(training, "label").orderBy("label").limit(MAX_BUCKETS + 1).toArrow()
+        max_classes = MAX_WEIGHTS // n_buckets
+        sizes = count_by(training, "label").orderBy("label").limit(max_classes + 1).toArrow()
         if not sizes.num_rows:
             return None
-        if sizes.num_rows > MAX_BUCKETS:
-            raise ValueError("the labels are no categories: there are too many different ones")
-        n_buckets = min(MAX_BUCKETS, MAX_WEIGHTS // sizes.num_rows)
+        if sizes.num_rows > max_classes:
+            raise ValueError(f"over {max_classes} different labels need a smaller n_buckets")
         bucket = F.explode(F.concat(*(_buckets(tokens, n_buckets) for tokens in fields)))
         found = count_by(training.withColumn("bucket", bucket), "label", "bucket").toArrow()
 

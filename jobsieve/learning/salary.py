@@ -1,43 +1,46 @@
 """Estimates the pay of the many postings that disclose none from the few that do."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.salary import is_plausible_salary
-from jobsieve.learning.features import (
-    fit_vectorizer,
-    for_fitting,
-    is_holdout,
-    training_rows,
-    values_of,
-    words_of,
-)
+from jobsieve.learning.features import is_holdout, training_rows, values_of, words_of
 from jobsieve.sources.scratch import materialize
 
 # Each weight is drawn towards zero as if by this many more postings.
 _PRIOR_ROWS = 0.5
 
 
-def estimate_salaries(market: DataFrame, n_features: int = 512) -> DataFrame:
+def estimate_salaries(market: DataFrame, n_buckets: int = 2**16, iterations: int = 40) -> DataFrame:
     """Every posting's `estimate` of its starting pay in lakhs, beside the disclosed `label`.
 
-    Seniority, role and skills multiply pay, so the model is a ridge regression on its logarithm,
-    solved in one pass. Estimates stay within the range of the training salaries.
+    Seniority, role and skills multiply pay, so the model is a ridge regression on its logarithm.
+    Every word, company and skill counts, as one of `n_buckets` hashed features; allow several
+    buckets for each. Estimates stay within the range of the training salaries.
     """
     label = F.when(is_plausible_salary(F.col("salary_min")), F.col("salary_min")).alias("label")
     categories = values_of("role", "company", "work_mode", "experience_min")
     tokens = F.concat(words_of("title", "title"), categories, "skills").alias("tokens")
     rows = materialize(market.select("job_id", label, is_holdout(), tokens))
     training = training_rows(rows).select("tokens", F.log("label").alias("log_pay"))
-    size, lowest, highest = training.agg(F.count("*"), F.min("log_pay"), F.max("log_pay")).first()
+    summary = (measure("log_pay") for measure in (F.count, F.min, F.max, F.stddev_pop))
+    size, lowest, highest, deviation = training.agg(*summary).first()
     log_pay = F.lit(lowest).cast("double")
     if lowest != highest:
+        # MLlib divides the penalty by the deviation of the labels.
         learner = LinearRegression(
-            labelCol="log_pay", solver="normal", regParam=_PRIOR_ROWS / size, standardization=False
+            labelCol="log_pay",
+            solver="l-bfgs",
+            maxIter=iterations,
+            regParam=_PRIOR_ROWS * deviation / size,
+            standardization=False,
         )
-        vectorizer = fit_vectorizer(training, "tokens", n_features)
-        model = learner.fit(for_fitting(vectorizer.transform(training)))
+        vectorizer = HashingTF(
+            inputCol="tokens", outputCol="features", numFeatures=n_buckets, binary=True
+        )
+        model = learner.fit(vectorizer.transform(training))
         rows = model.transform(vectorizer.transform(rows))
         log_pay = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return rows.select("job_id", "label", "is_holdout", F.exp(log_pay).alias("estimate"))

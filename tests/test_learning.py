@@ -140,3 +140,42 @@ def test_terms_beside_known_skills_are_proposed_and_other_list_items_are_not(spa
         "c++": ("new_skill", "JIRA"),
     }
     assert all(re.findall(row.pattern, text.lower()) == [term] for term, row in proposed.items())
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "You have hands-on experience with Quillgrid, SQL",
+        "SQL, Quillgrid is a very welcome plus",
+        "SQL, a few years of daily work in Quillgrid for our reports, Tableau",
+    ],
+)
+def test_a_tool_inside_a_long_list_item_is_proposed(spark, dictionary, text):
+    jobs = table(spark, "jobs", [posting(number, description_raw=text) for number in range(5)])
+    proposed = dictionary_terms.suggest_terms(jobs, dictionary).collect()
+    assert "quillgrid" in {row.term for row in proposed}
+
+
+def test_slips_in_reposts_and_halves_of_names_are_not_proposed(spark, dictionary):
+    reposts = [posting(n, company="One", description_raw="SQL, teh, Tableau") for n in range(9)]
+    halves = [posting(n, description_raw="Jira, PL/SQL, Tableau") for n in range(10, 19)]
+    jobs = table(spark, "jobs", reposts + halves)
+    assert dictionary_terms.suggest_terms(jobs, dictionary).isEmpty()
+
+
+def test_a_rare_company_among_thousands_moves_its_estimate(spark):
+    def offer(number, company, pay):
+        return posting(number, title="Analyst", company=company, salary_min=pay)
+
+    usual = [offer(n, f"Firm {n // 4}", 4.0 + n % 3) for n in range(10_000)]
+    rare = [offer(10_001, "Rare", 40.0), offer(10_002, "Rare", None)]
+    market = market_of(table(spark, "jobs", usual + rare), table(spark, "job_skills", []))
+    estimates = dict(salary.estimate_salaries(market).select("job_id", "estimate").collect())
+    assert estimates["job10002"] > 2 * estimates["job0001"]
+
+
+def test_too_many_labels_for_the_model_are_an_error(spark):
+    jobs = table(spark, "jobs", [posting(n, title_normalized=f"Role {n}") for n in range(100)])
+    with pytest.raises(ValueError, match="n_buckets"):
+        classifiers.predict_roles(jobs)
+    assert classifiers.predict_roles(jobs, n_buckets=2**14).count() == 100
