@@ -1,29 +1,31 @@
 """Listings whose wording is nearly the same, which the rule on identical titles misses.
 
-Similarity is the Jaccard index of the sets of three consecutive lower-cased words, always computed
-from the whole texts. Copies of a text are compared as one, and two texts are compared only if they
-share a key:
-
-- Most keys are MinHash buckets.
-- A bucket is crowded when many texts share a template, though few of them need be alike. Those
-  texts are keyed by their rarest shingles instead, of which two similar texts must have one in
-  common (Xiao and others 2008, 'Efficient similarity joins for near duplicate detection').
+Similarity is the Jaccard index of the sets of three consecutive lower-cased words (shingles). The
+search is exact. Copies of a text are compared as one, and each text is keyed by its rarest
+shingles, of which two similar texts must have one in common (Xiao and others 2008, 'Efficient
+similarity joins for near duplicate detection'). Texts meet as a few numbers each; only the pairs
+that those cannot rule out get their shingles attached, once, to be verified.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint
-from jobsieve.functions.minhash import Banding, buckets, shingles
 from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import connected_components, with_component
 from jobsieve.operators.joins import look_up, tiled_join
 from jobsieve.operators.ranking import count_by
 from jobsieve.operators.reposts import describe_families
-from jobsieve.sources.scratch import checkpoint, materialize
+from jobsieve.sources.scratch import materialize
 
-# A key that more texts share is crowded.
-CROWD_SIZE = 256
+# Grouping takes a shortcut, which changes no group, through keys that more texts share.
+HUB_SIZE = 256
+
+_SHINGLE_WORDS = 3
+
+# A text's parity has a bit for each of 256 ranges of hashes, set if an odd number of its shingles
+# fall there. Each bit in which two texts differ takes a shingle that only one of them has.
+_PARITY = ("parity0", "parity1", "parity2", "parity3")
 
 # Keeps a floating-point product from falling just short of a whole number.
 _SLACK = 1e-9
@@ -32,17 +34,17 @@ _SLACK = 1e-9
 def near_identical_pairs(
     postings: DataFrame, threshold: float = 0.8, min_words: int = 40
 ) -> DataFrame:
-    """Pairs of postings with at least that `similarity`, `job_id_a` below `job_id_b`.
+    """All pairs of postings with at least that `similarity`, `job_id_a` below `job_id_b`.
 
-    No pair below the threshold appears. A pair right at it is missed one time in a hundred, and
-    one with similarity 1 never. The result grows with the square of a group of copies; where
-    those are huge, `near_identical_groups` gives one row per posting instead.
+    The result grows with the square of a group of copies; where those are huge,
+    `near_identical_groups` gives one row per posting instead.
     """
-    listings = _listings(postings, min_words)
-    texts = _distinct_texts(listings, threshold)
-    keyed = _keyed_texts(texts, threshold)
+    listings = _listings(postings, min_words).where(F.isnotnull("text"))
+    texts = _distinct_texts(listings)
+    keys = rare_shingles(texts, threshold)
+    similar = _verified(_candidates(keys, keys, threshold), texts, threshold)
     copied = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
-    links = checkpoint(_similar(keyed.where("leads"), keyed, threshold).union(copied))
+    links = materialize(similar.union(copied))
 
     members = listings.select("text_id", "job_id", "company")
     firsts = tiled_join(links, members.toDF("a", "job_a", "company_a"), "a", "b", "job_a")
@@ -58,53 +60,38 @@ def near_identical_pairs(
 def near_identical_groups(
     postings: DataFrame, threshold: float = 0.8, min_words: int = 40
 ) -> DataFrame:
-    """Each compared posting with the family of all that chains of similar texts connect it to."""
+    """Each posting with the family of all that chains of similar texts connect it to.
+
+    A posting with fewer than `min_words` words is a family of one.
+    """
     listings = _listings(postings, min_words)
-    keyed = _keyed_texts(_distinct_texts(listings, threshold), threshold)
-    components = connected_components(_spanning_links(keyed, threshold))
+    components = connected_components(_spanning_links(_distinct_texts(listings), threshold))
     return describe_families(with_component(listings.drop("text"), components, "text_id"))
 
 
-def _listings(postings: DataFrame, min_words: int) -> DataFrame:
-    long_enough = postings.where(has_words("description_raw", max(min_words, 3)))
-    texts = long_enough.select(
-        "job_id", "company", "date_scraped", squeeze("description_raw").alias("text")
-    )
-    return materialize(texts.withColumn("text_id", fingerprint("text")))
-
-
-def _distinct_texts(listings: DataFrame, threshold: float) -> DataFrame:
-    texts = listings.groupBy("text_id", "text").agg(F.count("*").alias("copies"))
-    numbers = buckets(shingles(F.col("words")), Banding.for_threshold(threshold))
-    return materialize(_with_words(texts).withColumn("buckets", numbers).drop("words"))
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """As `key`s, one more of each text's rarest shingles than a similar text can lack.
 
-
-def _keyed_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """One row per text and shared `key`, with the text's `shingles` and its `earlier` keys.
-
-    Of two similar texts, the one with fewer shingles `leads` under the first key that they share.
+    A similar text can lack a share of 1 - t of them, and one that is no smaller only a share of
+    (1 - t) / (1 + t), so a text `leads` under fewer keys than it has. Keys that pair up no texts
+    are left out, and so are all but one of those that pair up the same texts.
     """
-    bucket = F.explode("buckets").alias("key")
-    keys = texts.select("text_id", F.lit(0).alias("order"), bucket, F.lit(True).alias("leads"))
-    keys = checkpoint(_shared_keys(keys))
-    crowded = keys.where(F.col("size") > CROWD_SIZE)
-    if not crowded.isEmpty():
-        rare = _rare_shingles(texts.join(crowded, "text_id", "left_semi"), threshold)
-        keys = keys.where(F.col("size") <= CROWD_SIZE).unionByName(_shared_keys(checkpoint(rare)))
-    in_order = F.sort_array(F.collect_list(F.struct("order", "key", "leads"))).alias("keys")
-    candidates = _with_shingles(texts.join(keys.groupBy("text_id").agg(in_order), "text_id"))
-    earlier = F.slice("keys.key", 1, F.col("place")).alias("earlier")
-    return (
-        materialize(candidates.select("text_id", "shingles", "keys"))
-        .select("*", F.posexplode("keys").alias("place", "own"))
-        .select("text_id", "shingles", "own.key", "own.leads", earlier)
+    if not 0 < threshold <= 1:
+        raise ValueError("the similarity threshold must be above 0 and at most 1")
+    shingles = texts.select("text_id", "length", F.explode("shingles").alias("key"))
+    repeated = materialize(count_by(shingles, "key").where(F.col("n") > 1))
+    rarer = F.row_number().over(Window.partitionBy("text_id").orderBy("n", "key")) - 1
+    may_lack = F.col("length") * (1 - threshold) + _SLACK
+    keys = materialize(
+        look_up(shingles, repeated, ["key"])
+        .withColumn("rarer", rarer)
+        .where(F.isnotnull("n") & (F.col("rarer") <= may_lack))
+        .withColumn("leads", F.col("rarer") * (1 + threshold) <= may_lack)
+        .join(texts.select("text_id", *_PARITY), "text_id")
+        .drop("n", "rarer")
     )
-
-
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The keys that pair up texts, with their `size`; of keys for the same texts, the first."""
     useful = (
-        keys.groupBy("order", "key")
+        keys.groupBy("key")
         .agg(
             F.count("*").alias("size"),
             F.max("leads").alias("has_lead"),
@@ -112,85 +99,97 @@ def _shared_keys(keys: DataFrame) -> DataFrame:
         )
         .where((F.col("size") > 1) & F.col("has_lead"))
         .groupBy("size", "content")
-        .agg(F.min(F.struct("order", "key"))["key"].alias("key"))
+        .agg(F.min("key").alias("key"))
     )
-    return look_up(keys, checkpoint(useful.drop("content")), ["key"]).where(F.isnotnull("size"))
+    sized = look_up(keys, materialize(useful.drop("content")), ["key"])
+    return materialize(sized.where(F.isnotnull("size")))
 
 
-def _rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """As keys, one more of each text's rarest shingles than a similar text can lack.
-
-    A similar text can lack a share of 1 - t of them, and one that is no smaller only a share of
-    (1 - t) / (1 + t), so the text `leads` under fewer keys than it has.
-    """
-    keys = _with_shingles(texts).select(
-        "text_id", F.size("shingles").alias("length"), F.explode_outer("shingles").alias("key")
+def _listings(postings: DataFrame, min_words: int) -> DataFrame:
+    """A description that is too short to compare has a null `text` and a `text_id` of its own."""
+    is_long = has_words("description_raw", max(min_words, _SHINGLE_WORDS))
+    text = F.when(is_long, squeeze("description_raw")).alias("text")
+    # Squeezed texts hold no line feed.
+    text_id = fingerprint(F.coalesce("text", F.concat(F.lit("\n"), "job_id")))
+    listings = postings.select("job_id", "company", "date_scraped", text)
+    return materialize(listings.withColumn("text_id", text_id))
+
+
+def _distinct_texts(listings: DataFrame) -> DataFrame:
+    """Each `text_id` with its `copies`, its hashed `shingles`, their number `length` and parity."""
+    words = F.col("words")
+    shingles = F.transform(
+        F.sequence(F.lit(0), F.size(words) - _SHINGLE_WORDS),
+        lambda at: F.xxhash64(*(words[at + step] for step in range(_SHINGLE_WORDS))),
     )
-    repeated = count_by(keys, "key").where(F.col("n") > 1).withColumnRenamed("n", "order")
-    rarer = F.row_number().over(Window.partitionBy("text_id").orderBy("order", "key")) - 1
-    may_lack = F.col("length") * (1 - threshold) + _SLACK
-    return (
-        look_up(keys, checkpoint(repeated), ["key"])
-        .withColumn("rarer", rarer)
-        .where(F.isnotnull("order") & (F.col("rarer") <= may_lack))
-        .withColumn("leads", F.col("rarer") * (1 + threshold) <= may_lack)
-        .select("text_id", "order", "key", "leads")
+    return materialize(
+        listings.where(F.isnotnull("text"))
+        .groupBy("text_id", "text")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("words", F.split("text", " "))
+        .select("text_id", "copies", F.array_distinct(shingles).alias("shingles"))
+        .withColumn("length", F.size("shingles"))
+        .withColumns({name: _parity(part) for part, name in enumerate(_PARITY)})
     )
 
 
-def _similar(leads: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Similar texts `a` and `b`. They are compared once: under the first key that they share."""
-    columns = ("key", "text_id", "shingles", "earlier")
-    left = leads.select(*columns).toDF("key", "a", "shingles_a", "earlier_a")
-    right = others.select(*columns).toDF("key", "b", "shingles_b", "earlier_b")
-    size_a, size_b = F.size("shingles_a"), F.size("shingles_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    pairs = tiled_join(left, right, "key", "a", "b")
-    return _verified(pairs, in_order & ~F.arrays_overlap("earlier_a", "earlier_b"), threshold)
+def _parity(part: int) -> Column:
+    flip = f"if(shiftright(hash, 6) & 3 = {part}, shiftleft(1L, int(hash & 63)), 0L)"
+    return F.expr(f"aggregate(shingles, 0L, (bits, hash) -> bits ^ {flip})")
+
 
+def _candidates(leaders: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Texts `a` and `b` that may be similar, once per key under which the smaller, `a`, leads."""
 
-def _verified(pairs: DataFrame, is_due: Column, threshold: float) -> DataFrame:
+    def side(keys: DataFrame, name: str) -> DataFrame:
+        numbers = (F.col(each).alias(f"{each}_{name}") for each in ("length", *_PARITY))
+        return keys.select("key", F.col("text_id").alias(name), *numbers)
+
+    small, large = F.col("length_a"), F.col("length_b")
+    in_order = (small < large) | ((small == large) & (F.col("a") < F.col("b")))
+    differing = sum(F.bit_count(F.col(f"{x}_a").bitwiseXOR(F.col(f"{x}_b"))) for x in _PARITY)
+    may_differ = (small + large) * ((1 - threshold) / (1 + threshold)) + _SLACK
+    pairs = tiled_join(side(leaders.where("leads"), "a"), side(others, "b"), "key", "a", "b")
+    is_close = F.greatest(large - small, differing) <= may_differ
+    return pairs.where(is_close & in_order).select("a", "b")
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    pairs = materialize(candidates.distinct())
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    shingles = materialize(texts.select("text_id", "shingles").join(involved, "text_id"))
+    for name in "ab":
+        pairs = look_up(pairs, shingles.toDF(name, f"shingles_{name}"), [name])
     # As a generated column the intersection is worked out once, not again for every use of it.
     common = F.explode(F.array(F.size(F.array_intersect("shingles_a", "shingles_b"))))
     either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
     return (
-        pairs.where(is_due)
-        .withColumn("common", common)
+        pairs.withColumn("common", common)
         .select("a", "b", (F.col("common") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _spanning_links(keyed: DataFrame, threshold: float) -> DataFrame:
+def _spanning_links(texts: DataFrame, threshold: float) -> DataFrame:
     """Enough of the similar pairs to connect what all of them connect.
 
     The texts of a crowded key are first compared with one of them, the hub. Those that end up
     connected to the hub need no comparison with each other, which spares a large group of near
     copies its square.
     """
-    crowds = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("text_id").alias("a"))
-    hubs = checkpoint(crowds.where(F.col("size") > CROWD_SIZE).drop("size"))
-    if hubs.isEmpty():
-        return _similar(keyed.where("leads"), keyed, threshold)
+    keys = rare_shingles(texts, threshold)
+    crowded = keys.where(F.col("size") > HUB_SIZE)
+    if crowded.isEmpty():
+        return _verified(_candidates(keys, keys, threshold), texts, threshold)
 
-    members = keyed.select("key", "text_id", "shingles")
-    hub_texts = checkpoint(members.toDF("key", "a", "shingles_a").join(hubs, ["key", "a"]))
-    spokes = look_up(members.toDF("key", "b", "shingles_b"), hub_texts, ["key"])
-    links = checkpoint(_verified(spokes, F.col("a") != F.col("b"), threshold))
+    hubs = materialize(crowded.groupBy("key").agg(F.min("text_id").alias("a")))
+    spokes = look_up(crowded, hubs, ["key"]).select("a", F.col("text_id").alias("b"))
+    links = materialize(_verified(spokes.where(F.col("a") != F.col("b")), texts, threshold))
 
     components = connected_components(links)
     main = with_component(hubs, components, "a").select("key", F.col("component").alias("main"))
-    placed = look_up(with_component(keyed, components, "text_id"), checkpoint(main), ["key"])
-    is_settled = F.col("component").eqNullSafe(F.col("main"))
-    settled, loose = placed.where(is_settled), placed.where(~is_settled)
-    return links.union(_similar(loose.where("leads"), keyed, threshold)).union(
-        _similar(settled.where("leads"), loose, threshold)
-    )
-
-
-def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", F.split("text", " "))
-
-
-def _with_shingles(texts: DataFrame) -> DataFrame:
-    return _with_words(texts).withColumn("shingles", F.array_distinct(shingles(F.col("words"))))
+    placed = look_up(with_component(keys, components, "text_id"), materialize(main), ["key"])
+    placed = materialize(placed.withColumn("settled", F.col("component").eqNullSafe(F.col("main"))))
+    settled, loose = placed.where("settled"), placed.where("NOT settled")
+    rest = _candidates(loose, keys, threshold).union(_candidates(settled, loose, threshold))
+    return links.union(_verified(rest, texts, threshold))

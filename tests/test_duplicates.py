@@ -3,12 +3,10 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
-from math import ceil
 
 import pyarrow as pa
 import pytest
 
-from jobsieve.functions.minhash import Banding
 from jobsieve.operators import joins, near_duplicates
 from jobsieve.operators.components import connected_components
 from jobsieve.operators.reposts import repost_families
@@ -38,17 +36,25 @@ def shingle_sets(postings: list[dict]) -> dict[str, set]:
     return {key: set(zip(w, w[1:], w[2:])) for key, w in sorted(texts.items()) if len(w) >= 40}
 
 
-def assert_pairs(result, postings: list[dict]) -> None:
+def similar_pairs(postings: list[dict], threshold: float = 0.8) -> list[tuple]:
     sets, company = shingle_sets(postings), {row["job_id"]: row["company"] for row in postings}
-    expected = set()
+    pairs = []
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
-        if (similarity := shared / (len(sets[a]) + len(sets[b]) - shared)) >= 0.8:
-            expected.add((a, b, similarity, company[a] == company[b]))
-    found = list(map(tuple, result.collect()))
-    missing = expected - set(found)
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(missing) <= ceil(0.02 * len(expected)) and all(pair[2] < 1 for pair in missing)
+        if (similarity := shared / (len(sets[a]) + len(sets[b]) - shared)) >= threshold:
+            pairs.append((a, b, similarity, company[a] == company[b]))
+    return pairs
+
+
+def assert_pairs(result, postings: list[dict], threshold: float = 0.8) -> None:
+    assert sorted(map(tuple, result.collect())) == similar_pairs(postings, threshold)
+
+
+def assert_groups(result, postings: list[dict]) -> None:
+    keys = [row["job_id"] for row in postings]
+    links = [pair[:2] for pair in similar_pairs(postings)]
+    found = result.select("job_id", "family_id").collect()
+    assert groups_by_label(found) == groups_by_edges(keys, links)
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
@@ -89,7 +95,7 @@ def test_near_identical_listings(spark, data_dir):
 
 @pytest.fixture
 def small_crowds(monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CROWD_SIZE", 8)
+    monkeypatch.setattr(near_duplicates, "HUB_SIZE", 8)
     monkeypatch.setattr(joins, "TILE_SIDE", 8)
 
 
@@ -108,22 +114,35 @@ def test_crowds_lose_no_pair(spark, no_broadcast, small_crowds):
     assert_pairs(near_duplicates.near_identical_pairs(table(spark, "jobs", postings)), postings)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 1.0])
+def test_other_thresholds(spark, threshold):
+    postings = crowded_postings()
+    found = near_duplicates.near_identical_pairs(table(spark, "jobs", postings), threshold)
+    assert_pairs(found, postings, threshold)
+
+
 def test_comparing_crowds_with_a_hub_first_changes_no_group(spark, small_crowds):
-    jobs = table(spark, "jobs", crowded_postings())
-    pairs = near_duplicates.near_identical_pairs(jobs).select("job_id_a", "job_id_b").collect()
-    groups = near_duplicates.near_identical_groups(jobs).select("job_id", "family_id").collect()
-    assert groups_by_label(groups) == groups_by_edges(shingle_sets(crowded_postings()), pairs)
+    postings = crowded_postings()
+    assert_groups(near_duplicates.near_identical_groups(table(spark, "jobs", postings)), postings)
 
 
-def test_groups_are_the_components_of_the_pairs(spark, data_dir):
-    pairs = audits.near_identical_listings(spark, data_dir).select("job_id_a", "job_id_b").collect()
-    groups = audits.near_identical_groups(spark, data_dir).select("job_id", "family_id").collect()
-    assert groups_by_label(groups) == groups_by_edges(
-        shingle_sets(read_rows(data_dir, "jobs")), pairs
-    )
+def test_every_posting_is_in_the_group_that_brute_force_gives_it(spark, data_dir):
+    assert_groups(audits.near_identical_groups(spark, data_dir), read_rows(data_dir, "jobs"))
+
+
+def test_the_input_of_the_candidate_join_grows_no_faster_than_the_texts(spark, monkeypatch):
+    sizes = []
 
+    def measured(left, right, *_):
+        assert not any("array" in kind for _, kind in left.dtypes + right.dtypes)
+        sizes.append(left.count() + right.count())
+        raise InterruptedError
 
-@pytest.mark.parametrize("similarity", [0.3, 0.8, 0.95])
-def test_banding_keeps_its_miss_rate(similarity):
-    banding = Banding.for_threshold(similarity)
-    assert (1 - similarity**banding.rows) ** banding.bands <= 0.01
+    monkeypatch.setattr(near_duplicates, "tiled_join", measured)
+    for length in (200, 800):
+        chance, template = random.Random(length), words(length).split()
+        texts = [" ".join(word for word in template if chance.random() > 0.02) for _ in range(100)]
+        jobs = table(spark, "jobs", [posting(n, description_raw=x) for n, x in enumerate(texts)])
+        with pytest.raises(InterruptedError):
+            near_duplicates.near_identical_pairs(jobs)
+    assert 0 < sizes[1] <= 4.5 * sizes[0]
