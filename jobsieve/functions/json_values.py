@@ -6,6 +6,7 @@ A missing key is SQL null, while a JSON null is a variant value, so the two stay
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsieve.functions.binding import let
 from jobsieve.functions.text import strip
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -14,11 +15,17 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 def array_member(text: Column, key: str) -> Column:
     """The array under a top-level key of a JSON text; null if there is none or the text is invalid.
 
-    Spark's parser stops after the first value and overlooks whatever follows it. Enclosed in a
-    larger value, the text has to be valid up to its last character.
+    Spark's parser stops after the first value and overlooks whatever follows it. So the text is
+    parsed as the first of two elements. The second is its own hash, which it cannot have forged.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('[[[{"text":'), text, F.lit("}]]]")))
-    return F.try_variant_get(enclosed, f"$[0][0][0].text.{key}", "array<variant>")
+
+    def member(parts: Column) -> Column:
+        is_whole = (F.size(parts) == 2) & (as_string(F.get(parts, 1)) == seal)
+        return F.when(is_whole, F.try_variant_get(F.get(parts, 0), f"$.{key}", "array<variant>"))
+
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return let(F.try_variant_get(sealed, "$", "array<variant>"), member)
 
 
 def as_object(value: Column, *keys: str) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import posting_key
-from jobsieve.functions.measures import or_zero
-from jobsieve.operators.joins import narrowed_to
+from jobsieve.operators.joins import sieve_of, sift
 from jobsieve.operators.search_results import PAGE_KEY
 
 ARRIVAL_ORDER = ("run_date", *PAGE_KEY, "pos")
@@ -44,31 +43,37 @@ def new_arrivals(
 ) -> DataFrame:
     """The first arrivals whose `job_id` is not stored. `arrivals` is read more than once.
 
-    For a small batch the stored keys are filtered where they lie, not shuffled.
+    The stored keys are sifted where they lie, so only about a batch's worth of them is shuffled.
+    Each then counts as an arrival that came before all others.
     """
-    known = narrowed_to(stored.select("job_id"), arrivals.select("job_id"))
-    return first_arrivals(arrivals, order).join(known, "job_id", "left_anti")
+    known = sift(stored.select("job_id"), sieve_of(arrivals.select("job_id")), ["job_id"])
+    both = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    return first_arrivals(both, ["is_new", *order]).where("is_new").drop("is_new")
 
 
-def count_by_page(pages: DataFrame, arrivals: DataFrame, new: DataFrame) -> DataFrame:
-    """Adds `total_found`, `new_added` and `errors` to a list of pages.
+def count_by_page(parsed: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per page: `run_date`, `is_bad`, `total_found`, `new_added` and `errors`.
 
-    Rejects count nowhere. Each copy of a repeated page has one arrival at place 0, so dividing by
-    those counts the page once.
+    Rejects and rows that are not live count nowhere. Each copy of a repeated page has one row at
+    place 0 or without a place, so dividing by those counts the page once.
     """
 
     def per_copy(condition: Column) -> Column:
-        return (F.count_if(condition) / F.count_if(F.col("pos") == 0)).cast("long")
+        return (F.count_if(condition) / F.count_if("opens_copy")).cast("long")
 
-    is_accepted = F.isnull("reject_reason")
-    found = arrivals.groupBy(*PAGE_KEY).agg(
+    is_accepted = F.col("is_live") & F.isnotnull("pos") & F.isnull("reject_reason")
+    rows = parsed.withColumn("opens_copy", F.zeroifnull("pos") == 0).unionByName(
+        new.select(*PAGE_KEY, F.lit(True).alias("is_new")), allowMissingColumns=True
+    )
+    return rows.groupBy(*PAGE_KEY).agg(
+        F.min("run_date").alias("run_date"),
+        F.max("pos").isNull().alias("is_bad"),
         per_copy(is_accepted).alias("total_found"),
+        F.count_if("is_new").alias("new_added"),
         per_copy(is_accepted & F.isnull("job_id")).alias("errors"),
     )
-    added = new.groupBy(*PAGE_KEY).agg(F.count("*").alias("new_added"))
-    key = list(PAGE_KEY)
-    counted = pages.join(found, key, "left").join(added, key, "left")
-    return counted.withColumns({name: or_zero(name) for name in _COUNTS})
 
 
 def summarize_runs(counted_pages: DataFrame, source: str) -> DataFrame:

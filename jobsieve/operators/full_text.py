@@ -9,11 +9,11 @@ from jobsieve.functions.markup import visible_text
 from jobsieve.functions.measures import percent
 from jobsieve.functions.text import is_filled, or_empty, strip
 from jobsieve.operators.cohort import is_clean
-from jobsieve.operators.joins import having_key
+from jobsieve.operators.joins import sieve_of, sift
 from jobsieve.operators.ranking import open_breakdown
 from jobsieve.operators.repeats import drop_repeats
 from jobsieve.rules import PageRules
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import materialize
 
 ATTEMPT_ORDER = ("fetched_at", "fetch_id")
 
@@ -115,9 +115,14 @@ def fetch_candidates(postings: DataFrame, rules: PageRules = PageRules()) -> Dat
 def candidate_attempts(
     postings: DataFrame, page_fetches: DataFrame, rules: PageRules = PageRules()
 ) -> DataFrame:
-    """`summarize_attempts` for the `fetch_candidates`. Pages of other postings are not parsed."""
-    candidates = checkpoint(fetch_candidates(postings, rules).select("job_id"))
-    return summarize_attempts(judge_attempts(having_key(page_fetches, candidates), rules))
+    """`summarize_attempts` for the `fetch_candidates`.
+
+    Pages are judged where they are read, so no HTML is shuffled. A sieve in front spares most pages
+    of other postings the parsing.
+    """
+    candidates = materialize(fetch_candidates(postings, rules).select("job_id"))
+    judged = judge_attempts(sift(page_fetches, sieve_of(candidates), ["job_id"]), rules)
+    return summarize_attempts(judged).join(candidates, "job_id", "left_semi")
 
 
 def merge_full_texts(

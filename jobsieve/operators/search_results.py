@@ -1,14 +1,16 @@
 """From landed JSON pages of the search service to flat postings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.dates import iso_date
 from jobsieve.functions.json_values import array_member, as_number, as_object, as_string, string_or
 from jobsieve.functions.text import is_filled
-from jobsieve.operators.joins import look_up
 from jobsieve.rules import DEFAULT_LOCATION, UNKNOWN_COMPANY
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.session import setting
+from jobsieve.sources.scratch import materialize
 
 SEARCH_KEY = ("run_id", "keyword_seq")
 PAGE_KEY = (*SEARCH_KEY, "page")
@@ -26,39 +28,38 @@ _RESULT_KEYS = (
 )
 
 
-def unpack_results(api_pages: DataFrame) -> DataFrame:
-    """One row per result, as the variant `result` at place `pos` of its page.
+def parse_pages(api_pages: DataFrame, project: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parses each page once, where it is read, and materializes what `project` makes of it.
 
-    A bad page, which failed, is no JSON or has no results, is one row with a null `pos`. Nothing is
-    shuffled, so repeated pages stay.
+    `project` gets one row per result, as the variant `result` at place `pos` of its page. A bad
+    page, which failed, is no JSON or has no results, is one row with a null `pos`. Repeats stay.
     """
-    # JSON may repeat a key, and the last value counts. By default Spark refuses the whole text,
-    # which would end a search at a good page.
-    api_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     results = F.when(F.col("status") == 200, array_member(F.col("body"), "results"))
     each = F.posexplode_outer(results).alias("pos", "result")
-    return api_pages.select(*PAGE_KEY, "run_date", "keyword", each)
+    # JSON may repeat a key, and the last value counts. By default Spark refuses the whole text,
+    # which would end a search at a good page.
+    with setting(api_pages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(project(api_pages.select(*PAGE_KEY, "run_date", "keyword", each)))
 
 
-def list_pages(unpacked: DataFrame) -> DataFrame:
-    """One narrow row per page: its key, `run_date`, and `is_bad` if nothing was on it."""
-    return unpacked.groupBy(*PAGE_KEY).agg(
-        F.min("run_date").alias("run_date"), F.max("pos").isNull().alias("is_bad")
-    )
+def bad_pages(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnull("pos")).select(*PAGE_KEY)
 
 
-def before_first_bad_page(rows: DataFrame, listed_pages: DataFrame) -> DataFrame:
-    """The rows from pages that lie before the first bad page of their search, which ends it."""
-    bad = listed_pages.where("is_bad")
-    ends = checkpoint(bad.groupBy(*SEARCH_KEY).agg(F.min("page").alias("_end")))
+def with_liveness(rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """Adds `is_live`: the row's page lies before the first `bad` page, which ends its search."""
+    ends = materialize(bad.groupBy(*SEARCH_KEY).agg(F.min("page").alias("_end")))
     is_live = F.isnull("_end") | (F.col("page") < F.col("_end"))
-    return look_up(rows, ends, SEARCH_KEY).where(is_live).drop("_end")
+    return rows.join(ends, list(SEARCH_KEY), "left").withColumn("is_live", is_live).drop("_end")
 
 
-def read_search_results(api_pages: DataFrame) -> DataFrame:
-    """`unpack_results` of each page once, up to the end of its search."""
-    live = before_first_bad_page(api_pages, list_pages(unpack_results(api_pages)))
-    return unpack_results(live.dropDuplicates(PAGE_KEY))
+def read_search_results(
+    api_pages: DataFrame, project: Callable[[DataFrame], DataFrame] = lambda results: results
+) -> DataFrame:
+    """`parse_pages` with each page once, up to the end of its search."""
+    parsed = parse_pages(api_pages, project)
+    live = with_liveness(parsed, bad_pages(parsed)).where("is_live").drop("is_live")
+    return live.dropDuplicates([*PAGE_KEY, "pos"])
 
 
 def describe_results(results: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import arrivals, enrichment, feed, listing_cards, search_results
-from jobsieve.operators.joins import having_key, narrowed_to
-from jobsieve.operators.ranking import close_gaps, count_by, next_id
+from jobsieve.operators.joins import sieve_of, sift
+from jobsieve.operators.ranking import close_gaps, count_by
 from jobsieve.operators.search_results import PAGE_KEY
 from jobsieve.operators.tagging import one_row_per_skill, tag_new_postings
 from jobsieve.plans.result import JobResult
 from jobsieve.rules import API_SOURCE, BOARD_SOURCE
-from jobsieve.sources.landed import read_landed, spread
+from jobsieve.sources.landed import measure, read_landed, spread
 from jobsieve.sources.schemas import PAGES, POSTINGS, REJECTS, RUNS, TAGS
-from jobsieve.sources.scratch import checkpoint, materialize
+from jobsieve.sources.scratch import materialize, materialize_measuring
 from jobsieve.sources.store import Store, conform
 
 _RUN_KEY = ["source", "run_id"]
@@ -45,19 +45,17 @@ def collect_board(
 
 def collect_api_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
     """`collect_api` for pages that are read already, such as a micro-batch."""
-    results = search_results.unpack_results(_unseen(store, pages, API_SOURCE))
-    staged = materialize(arrivals.key_arrivals(search_results.project_postings(results)))
-    listed = search_results.list_pages(staged)
-    keyed = search_results.before_first_bad_page(staged, _whole_runs(store, listed, API_SOURCE))
-    return _load(store, API_SOURCE, listed, keyed, enrichment.postings_from_results, dictionary)
+    parsed, seen = _parse_unseen(store, pages, API_SOURCE, _parse_api_pages)
+    bad = search_results.bad_pages(parsed).union(seen.where("is_bad").select(*PAGE_KEY))
+    parsed = search_results.with_liveness(parsed, bad)
+    return _load(store, API_SOURCE, parsed, seen, enrichment.postings_from_results, dictionary)
 
 
 def collect_listing_pages(store: Store, pages: DataFrame, dictionary: SkillDictionary) -> JobResult:
     """`collect_board` for pages that are read already. An empty page ends no search here."""
-    cards = listing_cards.unpack_cards(_unseen(store, pages, BOARD_SOURCE))
-    staged = materialize(arrivals.key_arrivals(listing_cards.project_cards(cards)))
-    listed, keyed = search_results.list_pages(staged), staged.where(F.isnotnull("pos"))
-    return _load(store, BOARD_SOURCE, listed, keyed, enrichment.postings_from_cards, dictionary)
+    parsed, seen = _parse_unseen(store, pages, BOARD_SOURCE, _parse_listing_pages)
+    parsed = parsed.withColumn("is_live", F.isnotnull("pos"))
+    return _load(store, BOARD_SOURCE, parsed, seen, enrichment.postings_from_cards, dictionary)
 
 
 def collect_feed(store: Store, api_results: DataFrame, dictionary: SkillDictionary) -> JobResult:
@@ -66,6 +64,7 @@ def collect_feed(store: Store, api_results: DataFrame, dictionary: SkillDictiona
     complete = enrichment.postings_from_results
     added = _new_postings(store, keyed, feed.SIGHTING_ORDER, complete, dictionary)
     if not added.isEmpty():
+        store = store.numbered()
         store = store.commit(append=_postings_and_tags(store, added))
     outcomes = feed.label_outcomes(keyed, added)
     return JobResult(store, outcomes, {"outcomes": count_by(outcomes, "outcome")})
@@ -76,55 +75,67 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
 
     Runs that are in the log already are not logged again. The rows are the log rows of all runs.
     """
-    projected = search_results.project_postings(search_results.unpack_results(pages))
-    columns = ("job_id", *arrivals.ARRIVAL_ORDER, "reject_reason")
-    staged = materialize(arrivals.key_arrivals(projected).select(*columns))
-    listed = search_results.list_pages(staged)
-    keyed = search_results.before_first_bad_page(staged, listed)
-    counted = arrivals.count_by_page(listed, keyed, arrivals.new_arrivals(keyed, store.postings()))
-    runs = arrivals.summarize_runs(counted, API_SOURCE)
-    unlogged = runs.join(store.runs(), _RUN_KEY, "left_anti")
+    parsed = _parse_api_pages(pages, "job_id", *arrivals.ARRIVAL_ORDER, "reject_reason")
+    parsed = search_results.with_liveness(parsed, search_results.bad_pages(parsed))
+    new = arrivals.new_arrivals(parsed.where("is_live"), store.postings())
+    runs = arrivals.summarize_runs(arrivals.count_by_page(parsed, new), API_SOURCE)
+    store, unlogged = store.numbered(), runs.join(store.runs(), _RUN_KEY, "left_anti")
     store = store.commit(append={RUNS: _numbered_runs(store, unlogged)})
     rows = store.runs().where(F.col("source") == API_SOURCE)
-    return JobResult(store, rows.join(listed.select("run_id").distinct(), "run_id", "left_semi"))
+    return JobResult(store, rows.join(parsed.select("run_id").distinct(), "run_id", "left_semi"))
 
 
-def _unseen(store: Store, pages: DataFrame, source: str) -> DataFrame:
-    if not store.has_data(PAGES):
-        return pages
-    landed = checkpoint(pages.select(*PAGE_KEY).distinct())
-    seen = narrowed_to(store.table(PAGES).where(F.col("source") == source), landed)
-    return having_key(pages, checkpoint(landed.join(seen, list(PAGE_KEY), "left_anti")))
+def _parse_api_pages(pages: DataFrame, *columns: str) -> DataFrame:
+    def project(results: DataFrame) -> DataFrame:
+        keyed = arrivals.key_arrivals(search_results.project_postings(results))
+        return keyed.select(*columns or keyed.columns)
+
+    return search_results.parse_pages(pages, project)
+
 
+def _parse_listing_pages(pages: DataFrame) -> DataFrame:
+    cards = listing_cards.project_cards(listing_cards.unpack_cards(pages))
+    return materialize(arrivals.key_arrivals(cards))
 
-def _whole_runs(store: Store, listed: DataFrame, source: str) -> DataFrame:
-    """The listed pages together with those of the same runs that were collected before."""
+
+def _parse_unseen(
+    store: Store, pages: DataFrame, source: str, parse: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the pages not collected before, and the page list's entries near those runs."""
+    seen = store.table(PAGES).where(F.col("source") == source)
     if not store.has_data(PAGES):
-        return listed
-    seen = store.table(PAGES).where(F.col("source") == source).select(listed.columns)
-    return listed.union(having_key(seen, listed.select("run_id").distinct()))
+        return parse(pages), seen
+    runs = measure(pages.select("run_id"), first=F.min("run_id"), last=F.max("run_id"))
+    seen = seen.where(F.col("run_id").between(runs.get("first"), runs.get("last")))
+    if not measure(seen.select(), n=F.count("*")).get("n"):
+        return parse(pages), seen.limit(0)
+    unseen = materialize(pages.select(*PAGE_KEY).distinct().join(seen, list(PAGE_KEY), "left_anti"))
+    parsed = parse(sift(pages, sieve_of(unseen), PAGE_KEY))
+    return materialize(parsed.join(unseen, list(PAGE_KEY), "left_semi")), seen
 
 
 def _load(
     store: Store,
     source: str,
-    listed: DataFrame,
-    keyed: DataFrame,
+    parsed: DataFrame,
+    seen: DataFrame,
     complete: Callable[[DataFrame], DataFrame],
     dictionary: SkillDictionary,
 ) -> JobResult:
-    """Commit the `listed` pages and their `keyed` arrivals, which `complete` makes postings."""
-    added = _new_postings(store, keyed, arrivals.ARRIVAL_ORDER, complete, dictionary)
-    counted = arrivals.count_by_page(listed, keyed, added).withColumn("source", F.lit(source))
-    counted = checkpoint(conform(counted, PAGES))
-    runs = arrivals.summarize_runs(_whole_runs(store, counted, source), source)
-    if counted.isEmpty():
+    """Commit the `parsed` pages and their live arrivals, which `complete` makes postings."""
+    live = parsed.where("is_live").withColumn("source", F.lit(source))
+    added = _new_postings(store, live, arrivals.ARRIVAL_ORDER, complete, dictionary)
+    counted = arrivals.count_by_page(parsed, added).withColumn("source", F.lit(source))
+    counted, first_run = materialize_measuring(conform(counted, PAGES), F.min("run_id"))
+    whole_runs = counted.unionByName(seen.join(counted, "run_id", "left_semi"))
+    runs = arrivals.summarize_runs(whole_runs, source)
+    if first_run is None:
         return JobResult(store, added, {"runs": runs})
 
-    rejects = keyed.where(F.isnotnull("reject_reason")).withColumn("source", F.lit(source))
-    rejects = conform(rejects, REJECTS).distinct()
+    store = store.numbered()
+    rejects = conform(live.where(F.isnotnull("reject_reason")), REJECTS).distinct()
     append = _postings_and_tags(store, added) | {PAGES: counted, REJECTS: rejects}
-    if store.runs().join(counted.select(_RUN_KEY).distinct(), _RUN_KEY, "left_semi").isEmpty():
+    if store.runs().where((F.col("source") == source) & (F.col("run_id") >= first_run)).isEmpty():
         store = store.commit(append=append | {RUNS: _numbered_runs(store, runs)})
     else:
         store = store.commit(append=append, replace={RUNS: _amended_log(store, runs)})
@@ -145,14 +156,14 @@ def _new_postings(
 
 
 def _postings_and_tags(store: Store, added: DataFrame) -> dict[str, DataFrame]:
-    postings = close_gaps(added, "id").withColumn("id", F.col("id") + next_id(store.postings()))
-    tag_id = next_id(store.tags()) + F.monotonically_increasing_id()
+    postings = close_gaps(added, "id").withColumn("id", F.col("id") + store.next_id(POSTINGS))
+    tag_id = F.monotonically_increasing_id() + store.next_id(TAGS)
     tags = one_row_per_skill(added, "job_id").withColumn("id", tag_id)
     return {POSTINGS: conform(postings, POSTINGS), TAGS: conform(tags, TAGS)}
 
 
 def _numbered_runs(store: Store, runs: DataFrame) -> DataFrame:
-    fresh_id = next_id(store.runs()) + F.monotonically_increasing_id()
+    fresh_id = F.monotonically_increasing_id() + store.next_id(RUNS)
     in_order = conform(runs, RUNS).sortWithinPartitions("run_date", "run_id")
     return in_order.withColumn("id", F.coalesce("id", fresh_id))
 
@@ -161,4 +172,4 @@ def _amended_log(store: Store, runs: DataFrame) -> DataFrame:
     """The whole log with these runs in it. One that was logged before keeps its id and notes."""
     log = store.runs()
     amended = runs.join(log.select(*_RUN_KEY, "id", "notes"), _RUN_KEY, "left")
-    return log.join(runs, _RUN_KEY, "left_anti").unionByName(_numbered_runs(store, amended))
+    return _numbered_runs(store, amended).unionByName(log.join(runs, _RUN_KEY, "left_anti"))

@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import enrichment, feed, full_text, health, quality, tagging
-from jobsieve.operators.ranking import count_by, next_id
+from jobsieve.operators.ranking import count_by
 from jobsieve.plans.result import JobResult
 from jobsieve.rules import ROLES, Label, PageRules, QualityRules
 from jobsieve.sources.schemas import POSTINGS, TAGS
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.snapshots import Changes
-from jobsieve.sources.store import Store
+from jobsieve.sources.store import ACTIVITY, Store
 
 
 def validate(store: Store, as_of: date, rules: QualityRules = QualityRules()) -> JobResult:
     """Flag every posting anew, and report the repeat posters and the flag mix."""
-    postings = store.postings()
+    postings = store.as_stored(POSTINGS)
     staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, rules)})
     posters = staged["repeat_posters"].read(store.spark)
     flagged = quality.assign_flags(postings, as_of, rules, posters)
@@ -45,21 +45,21 @@ def recover_full_texts(
             "fetch_outcomes": full_text.fetch_outcomes(attempted),
         }
 
-    merged = full_text.merge_full_texts(store.postings(), page_fetches, rules)
+    merged = full_text.merge_full_texts(store.as_stored(POSTINGS), page_fetches, rules)
     return _rewrite(store, POSTINGS, merged, reports)
 
 
 def retag(store: Store, dictionary: SkillDictionary) -> JobResult:
     """Replace the tags of clean postings with those of their best text, keeping all others."""
     retagged = materialize(tagging.retag(store.postings(spread=True), dictionary))
-    fresh_id = next_id(store.tags()) + F.monotonically_increasing_id()
+    fresh_id = store.next_id(TAGS) + F.monotonically_increasing_id()
     tags = tagging.replace_tags(store.tags(), retagged).withColumn("id", F.coalesce("id", fresh_id))
     return _rewrite(store, TAGS, tags, lambda _: {"retag_summary": tagging.retag_summary(retagged)})
 
 
 def reclassify(store: Store, roles: Sequence[Label] = ROLES) -> JobResult:
     """Give every posting its role under the current rules, and report the new role mix."""
-    postings = enrichment.reclassify_titles(store.postings(), roles)
+    postings = enrichment.reclassify_titles(store.as_stored(POSTINGS), roles)
     return _rewrite(
         store, POSTINGS, postings, lambda rows: {"role_spread": health.role_spread(rows)}
     )
@@ -67,7 +67,7 @@ def reclassify(store: Store, roles: Sequence[Label] = ROLES) -> JobResult:
 
 def backfill_experience(store: Store) -> JobResult:
     """Fill in the experience that a posting's snippet did not state but its full text does."""
-    postings = enrichment.backfill_experience(store.postings())
+    postings = enrichment.backfill_experience(store.as_stored(POSTINGS))
     return _rewrite(
         store, POSTINGS, postings, lambda rows: {"experience_origins": count_by(rows, "origin")}
     )
@@ -76,10 +76,14 @@ def backfill_experience(store: Store) -> JobResult:
 def mark_inactive(
     store: Store, api_results: DataFrame, as_of: date, max_idle_days: int = 30
 ) -> JobResult:
-    """Set `last_seen` from the search feed, and `is_active` by how long ago that was."""
-    postings = feed.mark_activity(store.postings(), api_results, as_of, max_idle_days)
+    """Set `last_seen` from the search feed, and `is_active` by how long ago that was.
+
+    Only these columns are written, so no text is read, shuffled or rewritten.
+    """
+    days = store.postings().select("job_id", "date_scraped", "last_seen")
+    activity = feed.mark_activity(days, api_results, as_of, max_idle_days).drop("date_scraped")
     return _rewrite(
-        store, POSTINGS, postings, lambda rows: {"activity": count_by(rows, "is_active")}
+        store, ACTIVITY, activity, lambda rows: {"activity": count_by(rows, "is_active")}
     )
 
 
@@ -87,7 +91,7 @@ def _rewrite(
     store: Store, table: str, rows: DataFrame, summarize: Callable[[DataFrame], Changes]
 ) -> JobResult:
     """Replace a table. `summarize` turns the written rows into reports."""
-    staged = store.snapshot.stage({table: rows})
+    staged = store.stage({table: rows})
     written = staged[table].read(store.spark)
     reports = summarize(written)
     store = store.commit(replace={**staged, **reports})

@@ -10,7 +10,7 @@ from jobsieve.rules import CLEAN
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, STORE, ddl
 from jobsieve.sources.snapshots import Files, Snapshot
-from jobsieve.sources.store import STREAMED_TEXTS, Store, conform
+from jobsieve.sources.store import ACTIVITY, STREAMED_TEXTS, Store, conform
 
 # What a null stands for in rows that are loaded.
 _DEFAULTS = {POSTINGS: {"is_active": True, "data_quality_flag": CLEAN}, RUNS: {"errors": 0}}
@@ -59,12 +59,14 @@ def adopt_tables(spark: SparkSession, root: str, paths: Mapping[str, str]) -> St
 def compact_store(store: Store) -> Store:
     """Rewrite each table that appends have spread over several folders as one.
 
-    The earlier folders stay on disk for readers of earlier versions.
+    Updates that were kept beside the postings are merged into them. The earlier folders stay on
+    disk for readers of earlier versions.
     """
     names = {name for name in STORE if len(store.snapshot.paths(name)) > 1}
-    if store.has_data(STREAMED_TEXTS):
-        names.add(POSTINGS)
-    return store.commit(replace={name: store.table(name) for name in names}) if names else store
+    tables = {name: store.as_stored(name) for name in names}
+    if store.has_data(STREAMED_TEXTS) or store.has_data(ACTIVITY):
+        tables[POSTINGS] = store.with_activity(store.as_stored(POSTINGS))
+    return store.commit(replace=tables, drop=[ACTIVITY]) if tables else store
 
 
 def _with_defaults(rows: DataFrame, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,6 @@ class SharedPath:
         """Taking the path as a glob, all that it matches."""
         return [each.getPath().toString() for each in self._system.globStatus(self._path) or ()]
 
-    def last_match(self) -> "SharedPath | None":
-        """Taking the path as a glob, the match that sorts last."""
-        matches = self._system.globStatus(self._path)
-        if not matches:
-            return None
-        return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString())
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -53,7 +47,16 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(draft, self._path)
+        try:
+            if self._path.toUri().getScheme() != "file":
+                return not self.exists() and self._system.rename(draft, self._path)
+            # A rename on HDFS fails if the target exists. On POSIX it overwrites, but a link fails.
+            os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(draft, False)
 
 
 class OwnFolder(SharedPath):

@@ -1,6 +1,6 @@
 """Readers for the input tables, in batches or as streams, always with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import INPUTS, ddl
@@ -58,3 +58,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.75 * cores else scan
+
+
+def measure(scan: DataFrame, **aggregates: Column) -> dict:
+    """Aggregates of a whole scan by name, from one job without a shuffle."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    scan.observe(observation, *named).write.format("noop").mode("append").save()
+    return observation.get

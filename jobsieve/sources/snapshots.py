@@ -9,7 +9,8 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Container, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -17,6 +18,7 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import ddl
@@ -24,7 +26,7 @@ from jobsieve.sources.schemas import ddl
 # In a table that is updated by key, the column that tells newer rows from older ones.
 REVISION = "_revision"
 
-_PART = "version-"
+_PART = "version"
 _PARALLEL_WRITES = 8
 
 _log = logging.getLogger(__name__)
@@ -36,13 +38,22 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet files or folders of one schema."""
+    """Parquet files or folders of one schema. One named `version=...` holds partition folders."""
 
     schema: str
     paths: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*self.paths)
+        by_base = {} if self.paths else {None: []}
+        for path in self.paths:
+            base, name = posixpath.split(path)
+            by_base.setdefault(base if name.startswith(f"{_PART}=") else None, []).append(path)
+        schema = StructType.fromDDL(self.schema)
+        scans = (
+            spark.read.schema(schema).options(**{"basePath": base} if base else {}).parquet(*paths)
+            for base, paths in by_base.items()
+        )
+        return reduce(lambda left, right: left.union(right), (each[schema.names] for each in scans))
 
 
 Changes = Mapping[str, DataFrame | Files]
@@ -56,16 +67,15 @@ class Snapshot:
     root: str
     version: int = 0
     tables: Mapping[str, tuple[Files, ...]] = field(default_factory=dict)
-    # The last micro-batch that each stream has committed.
-    batches: Mapping[str, int] = field(default_factory=dict)
+    # Numbers that change with the tables, such as the last micro-batch of each stream.
+    marks: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
         root = str(SharedPath(spark, root))
-        newest = SharedPath(spark, f"{root}/_manifests/*.json").last_match()
-        if newest is None:
+        if not (version := _latest_version(spark, root)):
             return cls(spark, root)
-        manifest = json.loads(newest.read_text())
+        manifest = json.loads(_manifest(spark, root, version).read_text())
         tables = {
             name: tuple(
                 Files(schema, tuple(_swap_prefix(path, "./", f"{root}/") for path in paths))
@@ -73,7 +83,7 @@ class Snapshot:
             )
             for name, layout in manifest["tables"].items()
         }
-        return cls(spark, root, manifest["version"], tables, manifest["batches"])
+        return cls(spark, root, version, tables, manifest["batches"])
 
     def paths(self, name: str) -> list[str]:
         return [path for files in self.tables.get(name, ()) for path in files.paths]
@@ -88,21 +98,9 @@ class Snapshot:
         """Folders that earlier versions or stopped jobs wrote, or that a running job is writing."""
         written = SharedPath(self.spark, f"{self.root}/*/{_PART}*").matches()
         # Folder names are unique, while one path can be spelled in several ways.
-        in_use = {posixpath.basename(path) for path in self._all_paths()}
+        in_use = {posixpath.basename(path) for name in self.tables for path in self.paths(name)}
         return sorted(path for path in written if posixpath.basename(path) not in in_use)
 
-    def since(self, earlier: "Snapshot") -> "Snapshot":
-        """A view, for reading, of only the folders that were written after an earlier version."""
-        old = earlier._all_paths()
-        tables = {
-            name: tuple(
-                Files(files.schema, tuple(path for path in files.paths if path not in old))
-                for files in layout
-            )
-            for name, layout in self.tables.items()
-        }
-        return Snapshot(self.spark, self.root, self.version, tables, self.batches)
-
     def branch(self, root: str) -> "Snapshot":
         """Continue from this version in another, empty folder. No data is copied."""
         start = Snapshot(self.spark, str(SharedPath(self.spark, root)), 1, self.tables)
@@ -110,12 +108,13 @@ class Snapshot:
             raise FileExistsError(f"{root} holds tables already")
         return start
 
-    def stage(self, changes: Changes) -> dict[str, Files]:
-        """Write tables side by side. Readers do not see them until they are passed to `commit`."""
+    def stage(self, changes: Changes, **partitions: str) -> dict[str, Files]:
+        """Write tables side by side, some partitioned by a column, for passing to `commit`."""
 
         def write(name: str, rows: DataFrame) -> Files:
-            path = f"{self.root}/{name}/{_PART}{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(path)
+            part = f"{_PART}{'=' if name in partitions else '-'}{self.version + 1:06d}"
+            path = f"{self.root}/{name}/{part}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(path, partitionBy=partitions.get(name))
             return Files(ddl(dict(rows.dtypes)), (path,))
 
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
@@ -132,9 +131,10 @@ class Snapshot:
         append: Changes | None = None,
         replace: Changes | None = None,
         drop: Iterable[str] = (),
-        batches: Mapping[str, int] | None = None,
+        retire: Container[str] = (),
+        marks: Mapping[str, int] | None = None,
     ) -> "Snapshot":
-        """Apply all the changes as one new version.
+        """Apply all the changes as one new version. Appends may `retire` folders that they cover.
 
         Jobs that change different tables can commit side by side.
         """
@@ -147,9 +147,10 @@ class Snapshot:
                     raise ConcurrentChange(f"{name} in {self.root} has changed since it was read")
             tables = {name: layout for name, layout in base.tables.items() if name not in drop}
             for name, files in staged.items():
-                tables[name] = _extended(tables.get(name, ()) if name in append else (), files)
-            marks = {**base.batches, **(batches or {})}
-            result = Snapshot(self.spark, self.root, base.version + 1, tables, marks)
+                earlier = tables.get(name, ()) if name in append else ()
+                tables[name] = _extended(earlier, files, retire)
+            all_marks = {**base.marks, **(marks or {})}
+            result = Snapshot(self.spark, self.root, base.version + 1, tables, all_marks)
             if result._publish():
                 _log.info("%s: version %d changes %s", self.root, result.version, ", ".join(staged))
                 return result
@@ -157,9 +158,6 @@ class Snapshot:
             if base.version < result.version:
                 raise OSError(f"cannot write a manifest in {self.root}")
 
-    def _all_paths(self) -> set[str]:
-        return {path for name in self.tables for path in self.paths(name)}
-
     def _publish(self) -> bool:
         """Own folders are recorded relative to the root, so that it can be copied or moved."""
         tables = {
@@ -169,9 +167,8 @@ class Snapshot:
             }
             for name, layout in self.tables.items()
         }
-        manifest = {"version": self.version, "tables": tables, "batches": self.batches}
-        target = SharedPath(self.spark, f"{self.root}/_manifests/{self.version:012d}.json")
-        return target.create(json.dumps(manifest, indent=1))
+        manifest = {"version": self.version, "tables": tables, "batches": self.marks}
+        return _manifest(self.spark, self.root, self.version).create(json.dumps(manifest, indent=1))
 
 
 def newest_rows(revisions: DataFrame, key: Iterable[str]) -> DataFrame:
@@ -180,9 +177,26 @@ def newest_rows(revisions: DataFrame, key: Iterable[str]) -> DataFrame:
     return revisions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", REVISION)
 
 
-def _extended(layout: tuple[Files, ...], more: Files) -> tuple[Files, ...]:
+def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
+    return SharedPath(spark, f"{root}/_manifests/{version:012d}.json")
+
+
+def _latest_version(spark: SparkSession, root: str) -> int:
+    """Versions count up from 1, so a few probes find the last without listing them all."""
+
+    def is_free(version: int) -> bool:
+        return not _manifest(spark, root, version).exists()
+
+    bound = 1
+    while not is_free(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+
+def _extended(layout: tuple[Files, ...], more: Files, retired: Container[str]) -> tuple[Files, ...]:
     paths = {files.schema: files.paths for files in layout}
-    paths[more.schema] = paths.get(more.schema, ()) + more.paths
+    kept = (path for path in paths.get(more.schema, ()) if path not in retired)
+    paths[more.schema] = (*kept, *more.paths)
     return tuple(Files(*entry) for entry in paths.items())
 
 

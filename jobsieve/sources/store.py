@@ -1,32 +1,40 @@
 """The store: postings, their skill tags, the run log, and what collection keeps beside them."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsieve.functions.dates import iso_date
 from jobsieve.sources import landed
-from jobsieve.sources.schemas import POSTINGS, RUNS, STORE, TAGS, ddl
+from jobsieve.sources.files import SharedPath
+from jobsieve.sources.schemas import POSTINGS, RUNS, STORE, TAGS, Schema, ddl
 from jobsieve.sources.snapshots import Changes, Files, Snapshot, newest_rows
 
-# Full texts that arrived by stream since the postings were last rewritten. Keeping them beside
-# the postings spares each micro-batch a rewrite of the widest table.
+# Two narrow tables by `job_id` override columns of the postings, which spares frequent updates a
+# rewrite of the widest table: full texts that arrived by stream, and `is_active` and `last_seen`.
 STREAMED_TEXTS = "streamed_texts"
+ACTIVITY = "posting_activity"
+
+# An append to a table with this many folders takes the newest, small ones into its own.
+MAX_FOLDERS = 16
+
+_NUMBERED = (POSTINGS, TAGS, RUNS)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Bring older or partial rows to the schema of a store table. Missing columns are null."""
-    schema = STORE[table]
-    converted = {
-        name: iso_date(rows[name]) if schema[name] == "date" else rows[name].cast(schema[name])
-        for name, kind in rows.dtypes
-        if schema.get(name, kind) != kind
-    }
-    return rows.withColumns(converted).to(StructType.fromDDL(ddl(schema)))
+    return _converted(rows, STORE[table])
+
+
+@dataclass(frozen=True)
+class NumberedFiles(Files):
+    """Newly written files, with the highest `id` in them."""
+
+    last_id: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,16 +63,33 @@ class Store:
     def has_data(self, table: str) -> bool:
         return bool(self.snapshot.paths(table))
 
-    def table(self, table: str, spread: bool = False) -> DataFrame:
-        """One of the `STORE` tables. Pass `spread` ahead of work that is heavy per row."""
+    def as_stored(self, table: str, spread: bool = False) -> DataFrame:
+        """A table for rewriting or auditing: without `ACTIVITY`, and with no value converted.
+
+        An adopted table keeps its loose types, so that a posting date that is no date is not lost.
+        """
         layout = self.snapshot.tables.get(table) or (Files(ddl(STORE[table])),)
-        scans = (conform(files.read(self.spark), table) for files in layout)
-        rows = reduce(lambda left, right: left.unionByName(right), scans)
+        scans, typed = [files.read(self.spark) for files in layout], STORE[table]
+        found = (column for scan in scans for column in scan.dtypes)
+        loose = {name: kind for name, kind in found if typed.get(name, kind) != kind}
+        alike = (_converted(scan, {**typed, **loose}) for scan in scans)
+        rows = reduce(lambda left, right: left.union(right), alike)
         rows = landed.spread(rows) if spread else rows
         if table == POSTINGS and self.has_data(STREAMED_TEXTS):
-            return self._with_streamed_texts(rows)
+            texts = newest_rows(self.snapshot.read(STREAMED_TEXTS), ["job_id"])
+            return _overridden(rows, texts.withColumnRenamed("text", "description_full"))
         return rows
 
+    def table(self, table: str, spread: bool = False) -> DataFrame:
+        """One of the `STORE` tables. Pass `spread` ahead of work that is heavy per row."""
+        rows = conform(self.as_stored(table, spread), table)
+        return self.with_activity(rows) if table == POSTINGS else rows
+
+    def with_activity(self, postings: DataFrame) -> DataFrame:
+        if not self.has_data(ACTIVITY):
+            return postings
+        return _overridden(postings, self.snapshot.read(ACTIVITY))
+
     def postings(self, spread: bool = False) -> DataFrame:
         return self.table(POSTINGS, spread)
 
@@ -74,23 +99,93 @@ class Store:
     def runs(self) -> DataFrame:
         return self.table(RUNS)
 
+    def numbered(self) -> "Store":
+        """This state, ready for `next_id`. Commits carry the ids; adopted tables are read once."""
+        marks = self.snapshot.marks
+        if not (unknown := [name for name in _NUMBERED if _mark(name) not in marks]):
+            return self
+        ids = (self.table(name).select(F.col("id").alias(_mark(name))) for name in unknown)
+        rows = reduce(lambda left, right: left.unionByName(right, True), ids)
+        found = landed.measure(rows, **{name: F.zeroifnull(F.max(name)) for name in rows.columns})
+        return Store(replace(self.snapshot, marks={**marks, **found}))
+
+    def next_id(self, table: str) -> int:
+        """The first `id` above all that the table has."""
+        return self.numbered().snapshot.marks[_mark(table)] + 1
+
+    def stage(self, changes: Changes) -> dict[str, Files]:
+        """Write tables for passing to `commit`. Postings are partitioned by `date_scraped`."""
+        watched = {
+            name: Observation() for name in _NUMBERED if isinstance(changes.get(name), DataFrame)
+        }
+        last_id = F.max("id").alias("id")
+        observed = {name: changes[name].observe(each, last_id) for name, each in watched.items()}
+        staged = self.snapshot.stage({**changes, **observed}, **{POSTINGS: "date_scraped"})
+        return staged | {
+            name: NumberedFiles(staged[name].schema, staged[name].paths, each.get.get("id") or 0)
+            for name, each in watched.items()
+        }
+
     def commit(
         self,
         *,
         append: Changes | None = None,
         replace: Changes | None = None,
-        batches: Mapping[str, int] | None = None,
+        drop: Iterable[str] = (),
     ) -> "Store":
         """Apply all the changes or none. Rewritten postings include the streamed texts."""
-        absorbed = [STREAMED_TEXTS] if POSTINGS in (replace or {}) else []
-        return Store(
-            self.snapshot.commit(append=append, replace=replace, drop=absorbed, batches=batches)
+        append, replace, retired = dict(append or {}), replace or {}, set()
+        for name, rows in append.items():
+            if (small := self._small_folders(name)).paths:
+                append[name] = small.read(self.spark).unionByName(rows)
+                retired.update(small.paths)
+        staged = self.stage({**append, **replace})
+        numbered = self.numbered() if append.keys() & _NUMBERED else self
+        marks = {
+            _mark(name): max(files.last_id, numbered.snapshot.marks.get(_mark(name), 0))
+            for name, files in staged.items()
+            if isinstance(files, NumberedFiles)
+        }
+        committed = self.snapshot.commit(
+            append={name: staged[name] for name in append},
+            replace={name: staged[name] for name in replace},
+            drop=[*drop, STREAMED_TEXTS] if POSTINGS in replace else drop,
+            retire=retired,
+            marks=marks,
         )
+        return Store(committed)
 
-    def _with_streamed_texts(self, postings: DataFrame) -> DataFrame:
-        texts = newest_rows(self.snapshot.read(STREAMED_TEXTS), ["job_id"])
-        return (
-            postings.join(texts, "job_id", "left")
-            .withColumn("description_full", F.coalesce("text", "description_full"))
-            .select(postings.columns)
-        )
+    def _small_folders(self, table: str) -> Files:
+        """Once there are too many: the two newest, and older ones while those are no larger."""
+        schema = ddl(STORE[table])
+        layout = self.snapshot.tables.get(table, ())
+        paths = [path for files in layout if files.schema == schema for path in files.paths]
+        small, total = [], 0
+        for path in reversed(paths if len(paths) >= MAX_FOLDERS else []):
+            size = SharedPath(self.spark, path).size()
+            if len(small) > 1 and size > total:
+                break
+            small.append(path)
+            total += size
+        return Files(schema, tuple(small))
+
+
+def _mark(table: str) -> str:
+    return f"last_id_of_{table}"
+
+
+def _converted(rows: DataFrame, schema: Schema) -> DataFrame:
+    converted = {
+        name: iso_date(rows[name]) if schema[name] == "date" else rows[name].cast(schema[name])
+        for name, kind in rows.dtypes
+        if schema.get(name, kind) != kind
+    }
+    return rows.withColumns(converted).to(StructType.fromDDL(ddl(schema)))
+
+
+def _overridden(postings: DataFrame, updates: DataFrame) -> DataFrame:
+    """As the updates are grouped by key, Spark drops the join where their columns are not used."""
+    kinds = {name: kind for name, kind in postings.drop("job_id").dtypes if name in updates.columns}
+    newer = updates.groupBy("job_id").agg(*(F.first(name).alias(f"_{name}") for name in kinds))
+    values = {name: F.coalesce(F.col(f"_{name}").cast(kinds[name]), name) for name in kinds}
+    return postings.join(newer, "job_id", "left").withColumns(values).select(postings.columns)

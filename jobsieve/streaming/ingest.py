@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import full_text
-from jobsieve.operators.joins import narrowed_to
+from jobsieve.operators.joins import sieve_of, sift
 from jobsieve.operators.repeats import drop_repeats
 from jobsieve.plans.collect import collect_api_pages, collect_listing_pages
 from jobsieve.rules import PageRules
@@ -15,6 +15,7 @@ from jobsieve.sources.store import STREAMED_TEXTS, Store
 from jobsieve.streaming.runner import Batch, LiveTable, start
 
 CANDIDATES = "text_candidates"
+CANDIDATE_SIEVE = "text_candidate_sieve"
 PROGRESS = LiveTable("text_progress", ["job_id"])
 TEXTS = LiveTable(STREAMED_TEXTS, ["job_id"])
 TABLES = (PROGRESS, TEXTS)
@@ -56,11 +57,16 @@ def start_text_merge(
 
     It serves the postings that needed a text when it first started. Each gets the text of its
     earliest accepted attempt, even if that arrives last, and a failure never erases a text.
+    Downloads for other postings are sifted out before they are parsed or remembered.
     """
-    if not store.latest().has_data(CANDIDATES):
+    snapshot = store.latest().snapshot
+    if CANDIDATES not in snapshot.tables:
         candidates = full_text.fetch_candidates(store.postings(), rules)
-        store.commit(replace={CANDIDATES: candidates.select("job_id")})
-    attempts = full_text.judge_attempts(page_fetches, rules).select(
+        snapshot = snapshot.commit(replace={CANDIDATES: candidates.select("job_id")})
+    if CANDIDATE_SIEVE not in snapshot.tables:
+        snapshot = snapshot.commit(replace={CANDIDATE_SIEVE: sieve_of(snapshot.read(CANDIDATES))})
+    wanted = sift(page_fetches, snapshot.read(CANDIDATE_SIEVE), ["job_id"])
+    attempts = full_text.judge_attempts(wanted, rules).select(
         "job_id", *full_text.ATTEMPT_ORDER, "ok", "reason", "text"
     )
     distinct = drop_repeats(attempts, "fetch_id")
@@ -79,7 +85,7 @@ def _merge_attempts(batch: Batch) -> None:
     arrived = materialize(
         full_text.summarize_attempts(batch.rows).select("job_id", "n_attempts", "accepted.*")
     )
-    wanted = narrowed_to(batch.snapshot.read(CANDIDATES), arrived.select("job_id"))
+    wanted = sift(batch.snapshot.read(CANDIDATES), sieve_of(arrived.select("job_id")), ["job_id"])
     # Stored progress carries no text, so the earliest attempt has one only if it has just arrived.
     accepted = F.when(F.isnotnull("fetch_id"), F.struct(*full_text.ATTEMPT_ORDER, "text"))
     merged = materialize(

@@ -61,7 +61,7 @@ class Batch:
             else:
                 folded = newest_rows(self.snapshot.read(table.name).unionByName(rows), table.key)
                 replace[table.name] = folded.withColumn(REVISION, F.lit(self.number).cast("long"))
-        self.snapshot.commit(append=append, replace=replace, batches={self.stream: self.number})
+        self.snapshot.commit(append=append, replace=replace, marks={self.stream: self.number})
 
 
 def start(
@@ -81,7 +81,7 @@ def start(
 
     def handle(rows: DataFrame, number: int) -> None:
         snapshot = Snapshot.latest(rows.sparkSession, root)
-        last_done = snapshot.batches.get(name, -1)
+        last_done = snapshot.marks.get(name, -1)
         if number < last_done:
             raise RuntimeError(f"the checkpoint of {name} is older than the tables in {root}")
         if number == last_done:

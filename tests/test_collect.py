@@ -1,4 +1,5 @@
 import json
+import re
 from collections import Counter
 from datetime import date
 
@@ -11,7 +12,17 @@ from jobsieve.queries import collection
 from jobsieve.session import setting
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import REJECTS
-from tests.support import assert_same_rows, contents, read_rows, rows_of, stop_at_commit, table
+from tests.support import (
+    assert_same_rows,
+    contents,
+    exchanged_columns,
+    read_rows,
+    recorded_work,
+    rows_of,
+    stop_at_commit,
+    table,
+    write_table,
+)
 
 
 def page(number: int, *results, **values) -> dict:
@@ -57,6 +68,39 @@ def test_a_gap_or_a_repeated_key_ends_no_search_but_an_empty_page_does(spark):
     ) == ["A", "B"]
 
 
+def test_a_body_must_be_valid_as_a_whole(spark):
+    # Bodies that are deliberately broken around a good one.
+    good = '{"results":[{"title":"a"}]}'
+    broken = ['%s, "x": 1', "%s}]]] junk", '1,"text":%s', "%s]", '%s,""]', "%s,", "[%s", "%s 1"]
+    bodies = [form % good for form in ("%s", " %s\n", *broken)]
+    pages = [page(1, body=body, keyword_seq=number) for number, body in enumerate(bodies)]
+    results = search_results.read_search_results(table(spark, "api_pages", pages))
+    assert sorted(row.keyword_seq for row in results.collect()) == [0, 1]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_the_cost_of_a_batch_does_not_follow_the_store(spark, new_store, dictionary, tmp_path):
+    def landed(*run_ids):
+        pages = [page(1, {"title": f"T{n}", "description": "SQL"}, run_id=n) for n in run_ids]
+        write_table(tmp_path / str(run_ids) / "api_pages.parquet", "api_pages", pages)
+        return read_table(spark, str(tmp_path / str(run_ids)), "api_pages")
+
+    store = collect.collect_api_pages(new_store(), landed(1), dictionary).store
+    with recorded_work(spark) as (jobs, plans):
+        store = collect.collect_api_pages(store, landed(2), dictionary).store
+    assert len(jobs) <= 25
+    stored = r"Location: .*/(?:jobs|job_skills)\b.*\n(?:.+\n)*?ReadSchema: (.*)"
+    assert set(re.findall(stored, "".join(plans))) == {"struct<job_id:string>"}
+    assert "GreaterThanOrEqual(run_id,2), LessThanOrEqual(run_id,2)" in "".join(plans)
+    assert sum("/date_scraped=2024-02-20/" in path for path in store.postings().inputFiles()) == 2
+
+    with recorded_work(spark) as (_, plans):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            added = collect.collect_api_pages(store, landed(1, 2, 3), dictionary).rows
+    assert [row.title for row in added.collect()] == ["T3"]
+    assert "title" in exchanged_columns(plans) and "body" not in exchanged_columns(plans)
+
+
 @pytest.mark.parametrize(
     "job, landing", [(collect.collect_api, "api_pages"), (collect.collect_board, "listing_pages")]
 )

@@ -6,9 +6,11 @@ import pytest
 
 from jobsieve.plans import curate, publish
 from jobsieve.plans.refresh import refresh
+from jobsieve.plans.setup import compact_store
 from jobsieve.queries import market, market_sql
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.snapshots import Snapshot
+from jobsieve.sources.store import ACTIVITY
 from tests.support import TODAY, assert_same_rows, contents, run_sql, stop_at_commit
 
 CHANGED_COLUMNS = {
@@ -42,6 +44,8 @@ def test_job(spark, odd_dir, new_store, dictionary, name, changed):
     store = start.latest()
     assert store == result.store and contents(store) != contents(start)
     assert_same_rows(store.postings().drop(*changed), start.postings().drop(*changed))
+    raw = read_table(spark, odd_dir, "jobs").drop(*changed)
+    assert_same_rows(store.snapshot.read("jobs").select(raw.columns), raw)
     assert result.reports and not any(report.isEmpty() for report in result.reports.values())
     assert contents(run(store).store) == contents(store)
 
@@ -61,6 +65,17 @@ def test_a_later_feed_does_not_forget_earlier_sightings(spark, odd_dir, new_stor
     assert second.rows.where("is_active").isEmpty()
 
 
+def test_activity_outlasts_rewrites_and_is_merged_by_compaction(spark, odd_dir, new_store):
+    marked = curate.mark_inactive(new_store(), read_table(spark, odd_dir, "api_results"), TODAY)
+    expected = marked.rows.drop("n_sightings")
+    rewritten = curate.reclassify(marked.store).store
+    compacted = compact_store(rewritten)
+    for store in (marked.store, rewritten, compacted):
+        assert_same_rows(store.postings().select(expected.columns), expected)
+    assert ACTIVITY not in compacted
+    assert not any(ACTIVITY in path for path in rewritten.postings().select("title").inputFiles())
+
+
 def test_a_refresh_that_is_stopped_at_every_stage_ends_with_the_same_store(
     spark, odd_dir, new_store, dictionary, tmp_path
 ):
@@ -81,7 +96,7 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_with_the_same_store(
 def test_every_published_finding_equals_its_sql(spark, odd_dir, new_store, tmp_path):
     publish.publish_findings(new_store(), str(tmp_path))
     published = Snapshot.latest(spark, str(tmp_path))
-    for name in publish.FINDING_TABLES:
+    for name in publish.finding_tables():
         expected = run_sql(getattr(market_sql, name.upper()), odd_dir)
         assert_same_rows(published.read(name), expected.to_pylist())
 
@@ -106,4 +121,8 @@ def test_the_audit_sets_offenders_aside_and_leaves_the_store_alone(new_store, di
     offenders = tables["offending_tags"].unionByName(tables["offending_postings"], True)
     counts = tables["integrity"].where("n_bad > 0").selectExpr("check_name", "n_bad AS count")
     assert_same_rows(offenders.groupBy("check_name").count(), counts)
+    raw = store.snapshot.read("jobs")
+    bad_dates = tables["offending_postings"].where("check_name = 'bad_date'").select(raw.columns)
+    assert not bad_dates.where("date_posted IS NOT NULL").isEmpty()
+    assert bad_dates.exceptAll(raw).isEmpty()
     assert store.latest() == store

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jobsieve.queries import audits, collection, curation, market
+from tests.support import exchanged_columns, recorded_work
 
 
 @pytest.fixture
@@ -63,3 +64,36 @@ def test_each_text_crosses_to_python_once_and_in_arrow_batches(plan_of, query, t
     plan = plan_of(query)
     assert count_nodes(plan, "ArrowEvalPython") == text_columns
     assert count_nodes(plan, "BatchEvalPython") == 0
+
+
+@pytest.mark.parametrize("query", [market.domain_demand, market.skill_rate_by_role])
+def test_a_question_about_few_skills_reads_only_their_tags(plan_of, query):
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(skill", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "query, wide, parser",
+    [
+        (collection.read_search_results, "body", "parseJson"),
+        (collection.project_api_postings, "body", "parseJson"),
+        (collection.collect_api_postings, "body", "parseJson"),
+        (collection.collect_listing_postings, "html", "read_records"),
+        (curation.recover_full_descriptions, "html", "read_visible_text"),
+        (curation.fetch_outcomes, "html", "read_visible_text"),
+    ],
+)
+def test_raw_pages_are_parsed_once_and_never_shuffled(
+    spark, sample_dir, no_broadcast, monkeypatch, query, wide, parser
+):
+    for module in ("queries.inputs", "plans.collect"):
+        monkeypatch.setattr(f"jobsieve.{module}.spread", lambda scan: scan)
+    with recorded_work(spark) as (_, plans):
+        query(spark, sample_dir).write.format("noop").mode("append").save()
+    assert exchanged_columns(plans) and wide not in exchanged_columns(plans)
+    assert sum(parser in plan for plan in plans) == 1
+
+
+def test_updating_activity_reads_no_text(spark, sample_dir, no_broadcast):
+    with recorded_work(spark) as (_, plans):
+        curation.mark_inactive_postings(spark, sample_dir).collect()
+    assert "job_id" in exchanged_columns(plans) and "description_" not in "".join(plans)

@@ -1,5 +1,10 @@
+import os
 import shutil
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +17,7 @@ from jobsieve.sources.landed import read_export, read_table
 from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, STORE, TAGS
 from jobsieve.sources.scratch import scratch_folder, scratch_scope
 from jobsieve.sources.snapshots import ConcurrentChange, Snapshot
-from jobsieve.sources.store import Store
+from jobsieve.sources.store import MAX_FOLDERS, Store
 from tests.support import assert_same_rows, contents, posting, run_sql, stop_at_commit, table
 
 LOADED = {POSTINGS: LOADED_POSTINGS, TAGS: LOADED_TAGS, RUNS: LOADED_RUNS}
@@ -72,10 +77,7 @@ def test_a_commit_is_all_or_nothing_and_earlier_readers_are_undisturbed(spark, t
         first.commit(**changes)
     assert Snapshot.latest(spark, str(tmp_path)) == first
     second = first.commit(**changes)
-    sizes = [
-        each.read(name).count() for each in (first, second, second.since(first)) for name in "ab"
-    ]
-    assert sizes == [1, 2, 4, 5, 3, 5]
+    assert [each.read(name).count() for each in (first, second) for name in "ab"] == [1, 2, 4, 5]
     unused = second.unused_folders()
     assert len(unused) == 3 and first.paths("b")[0] in unused and first.paths("a")[0] not in unused
 
@@ -109,3 +111,35 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     with scratch_scope():
         inside = scratch_folder(spark)
     assert [SharedPath(spark, path).exists() for path in (outside, inside)] == [True, False]
+
+
+def test_a_run_leaves_no_scratch_files_behind(sample_dir, tmp_path):
+    command = [sys.executable, "-m", "jobsieve", "--master", "local[2]", "query"]
+    subprocess.run(
+        [*command, "quality_breakdown", sample_dir],
+        env=os.environ | {"TMPDIR": str(tmp_path)},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=300,
+    )
+    assert not list(tmp_path.iterdir())
+
+
+def test_of_writers_that_race_for_a_manifest_just_one_wins(spark, tmp_path):
+    for attempt in range(10):
+        path = SharedPath(spark, str(tmp_path / f"{attempt}.json"))
+        with ThreadPoolExecutor(8) as pool:
+            won = list(pool.map(path.create, "01234567"))
+        assert won.count(True) == 1 and path.read_text() == str(won.index(True))
+    assert len(list(tmp_path.iterdir())) == 10
+
+
+def test_fifty_appends_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path):
+    store = setup_store(spark, str(tmp_path), {TAGS: spark.range(50_000)})
+    [large] = store.snapshot.paths(TAGS)
+    for number in range(50_000, 50_050):
+        assert store.next_id(TAGS) == number
+        store = store.commit(append={TAGS: table(spark, TAGS, [{"id": number}])})
+        assert len(store.snapshot.paths(TAGS)) <= MAX_FOLDERS and store.latest() == store
+    assert store.snapshot.paths(TAGS)[0] == large
+    assert store.tags().count() == store.tags().select("id").distinct().count() == 50_050

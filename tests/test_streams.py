@@ -180,7 +180,7 @@ def test_a_live_table_is_folded_before_it_has_too_many_folders(spark, tmp_path):
 
 
 def test_a_stream_whose_checkpoint_is_lost_fails_rather_than_skip_input(spark, odd_dir, tmp_path):
-    Snapshot.latest(spark, str(tmp_path)).commit(batches={monitors.FETCH_HEALTH.name: 5})
+    Snapshot.latest(spark, str(tmp_path)).commit(marks={monitors.FETCH_HEALTH.name: 5})
     downloads = stream_landed(spark, "page_fetches", f"{odd_dir}/page_fetches.parquet")
     with pytest.raises(StreamingQueryException, match="older than the tables"):
         monitors.start_fetch_health(downloads, str(tmp_path)).awaitTermination()
@@ -195,3 +195,13 @@ def test_copies_of_a_row_do_not_all_reach_the_task_that_holds_its_state(spark, t
     metrics = [operator.customMetrics for operator in running.lastProgress.stateOperators]
     assert 0 < sum(each.get("numDroppedDuplicateRows", 0) for each in metrics) < 10
     assert monitors.FETCH_HEALTH.read(Snapshot.latest(spark, output)).first().n_attempts == 1
+
+
+def test_downloads_for_other_postings_never_reach_the_state(spark, tmp_path):
+    jobs = table(spark, POSTINGS, [posting(1), posting(2, description_full="kept")])
+    store = setup_store(spark, str(tmp_path / "store"), {POSTINGS: jobs})
+    downloads = [{"fetch_id": n, "job_id": f"job{n:04d}", "fetched_at": NOON} for n in range(500)]
+    landing = write_table(tmp_path / "landing.parquet", "page_fetches", downloads)
+    running = ingest.start_text_merge(stream_landed(spark, "page_fetches", landing), store)
+    running.awaitTermination()
+    assert [each.numRowsTotal for each in running.lastProgress.stateOperators] == [1]
