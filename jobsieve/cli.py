@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsieve.config import Config, load_config
+from jobsieve.config import STANDARD, load_config
 from jobsieve.operators.integrity import IntegrityError
 from jobsieve.plans import collect, curate, publish, refresh, setup
 from jobsieve.queries import audits, collection, curation, learned, market, streams
@@ -90,12 +90,13 @@ class Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark, self.args = spark, args
         given = {name: value for name, value in vars(args).items() if value is not None}
-        config = load_config(args.config) if "config" in given else Config()
+        config = load_config(args.config) if "config" in given else STANDARD
         thresholds = {name: given[name] for name in _THRESHOLDS if name in given}
-        self.quality = replace(config.quality, **thresholds)
-        self.pages, self.roles, self.dictionary = config.pages, config.roles, config.dictionary
+        self.config = replace(config, quality=replace(config.quality, **thresholds))
         if "dictionary" in given:
-            self.dictionary = load_dictionary(read_landed(spark, "skill_patterns", args.dictionary))
+            patterns = read_landed(spark, "skill_patterns", args.dictionary)
+            self.config = replace(self.config, dictionary=load_dictionary(patterns))
+        self.dictionary = self.config.dictionary
         self.as_of = given.get("as_of", datetime.now(UTC).date())
 
     @property
@@ -138,18 +139,18 @@ class Commands:
     @_command("store", "--as-of", "--config", "--min-words", "--min-repeats", "--stale-days")
     def validate(self) -> Reports:
         """Flag every posting as likely spam, vague, stale or clean."""
-        return curate.validate(self.store, self.as_of, self.quality).reports
+        return curate.validate(self.store, self.as_of, self.config.quality).reports
 
     @_command("store", "output", "--config")
     def fetch_list(self) -> Reports:
         """Publish the postings whose page should be downloaded."""
-        return publish.publish_fetch_list(self.store, self.args.output, self.pages).reports
+        return publish.publish_fetch_list(self.store, self.args.output, self.config.pages).reports
 
     @_command("store", "downloads", "--format", "--config")
     def recover(self) -> Reports:
         """Merge full descriptions from downloaded pages."""
         downloads = spread(self.landed("page_fetches", self.args.downloads))
-        return curate.recover_full_texts(self.store, downloads, self.pages).reports
+        return curate.recover_full_texts(self.store, downloads, self.config.pages).reports
 
     @_command("store", *_TAGGING)
     def retag(self) -> Reports:
@@ -159,7 +160,7 @@ class Commands:
     @_command("store", "--config")
     def reclassify(self) -> Reports:
         """Give every posting its role under the current rules."""
-        return curate.reclassify(self.store, self.roles).reports
+        return curate.reclassify(self.store, self.config.roles).reports
 
     @_command("store")
     def backfill_experience(self) -> Reports:
@@ -177,20 +178,20 @@ class Commands:
         """Rewrite tables that many appends have spread over many folders."""
         setup.compact_store(self.store)
 
-    @_command("store", "output")
+    @_command("store", "output", "--config")
     def findings(self) -> Reports:
         """Publish the five findings on skills, roles and employers."""
-        return publish.publish_findings(self.store, self.args.output).reports
+        return publish.publish_findings(self.store, self.args.output, self.config.reports).reports
 
-    @_command("store", "output")
+    @_command("store", "output", "--config")
     def health(self) -> Reports:
         """Publish the store's funnel and field coverage."""
-        return publish.publish_health(self.store, self.args.output).reports
+        return publish.publish_health(self.store, self.args.output, self.config.reports).reports
 
-    @_command("store", "output")
+    @_command("store", "output", "--config")
     def dashboard(self) -> Reports:
         """Publish the tables that a dashboard loads."""
-        return publish.publish_dashboard(self.store, self.args.output).reports
+        return publish.publish_dashboard(self.store, self.args.output, self.config.reports).reports
 
     @_command("store", "output", *_TAGGING)
     def audit(self) -> Reports:
@@ -211,8 +212,9 @@ class Commands:
             output=self.args.output,
             dictionary=self.dictionary,
             board_landing=self.args.board,
-            quality_rules=self.quality,
-            page_rules=self.pages,
+            quality_rules=self.config.quality,
+            page_rules=self.config.pages,
+            report_rules=self.config.reports,
             file_format=self.args.format,
         ).reports
 
@@ -232,7 +234,7 @@ class Commands:
             case "board":
                 running = ingest.start_board_ingest(rows, store(), self.dictionary, every)
             case "texts":
-                running = ingest.start_text_merge(rows, store(), self.pages, every)
+                running = ingest.start_text_merge(rows, store(), self.config.pages, every)
             case "fetch-health":
                 running = monitors.start_fetch_health(rows, target, every)
             case "skill-demand":
@@ -240,16 +242,17 @@ class Commands:
             case "spells":
                 running = monitors.start_listing_spells(rows, target, interval=every)
             case "alerts":
-                repeats = self.quality.min_repeats
+                repeats = self.config.quality.min_repeats
                 running = monitors.start_repeat_poster_alerts(rows, target, repeats, every)
         running.awaitTermination()
 
-    @_command("query", "data", "--as-of", "--write")
+    @_command("query", "data", "--as-of", "--write", *_TAGGING)
     def query(self) -> Reports:
         """Run a ready-made query. The data is only read."""
         query = QUERIES[self.args.query]
-        dated = {"as_of": self.as_of} if "as_of" in inspect.signature(query).parameters else {}
-        result = query(self.spark, self.args.data, **dated)
+        offered = {"as_of": self.as_of, "config": self.config}
+        taken = offered.keys() & inspect.signature(query).parameters.keys()
+        result = query(self.spark, self.args.data, **{name: offered[name] for name in taken})
         if self.args.write:
             result.write.parquet(self.args.write)
             result = self.spark.read.parquet(self.args.write)

@@ -7,6 +7,10 @@
     [pages]
     portal = "jobs.example"
 
+    [reports]
+    entry_level_words = ["intern", "junior"]
+    domains = ["Supply Chain", "HR Analytics"]
+
     [[roles]]
     name = "Product Analyst"
     any_of = ["product analyst"]
@@ -23,10 +27,10 @@ from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 from jobsieve.functions.skills import SkillDictionary
-from jobsieve.rules import ROLES, Label, PageRules, QualityRules
+from jobsieve.rules import ROLES, Label, PageRules, QualityRules, ReportRules
 from jobsieve.sources.dictionary import STANDARD_SKILLS, standard_dictionary
 
-_SECTIONS = {"quality", "pages", "roles", "skills"}
+_SECTIONS = {"quality", "pages", "reports", "roles", "skills"}
 _TEXTS = tuple[str, ...]
 
 
@@ -34,10 +38,14 @@ _TEXTS = tuple[str, ...]
 class Config:
     quality: QualityRules = QualityRules()
     pages: PageRules = PageRules()
+    reports: ReportRules = ReportRules()
     roles: tuple[Label, ...] = ROLES
     dictionary: SkillDictionary = field(default_factory=standard_dictionary)
 
 
+STANDARD = Config()
+
+
 def load_config(path: Path) -> Config:
     """A misspelled name or a value of the wrong type raises `ValueError`."""
     settings = tomllib.loads(path.read_text(encoding="utf-8"))
@@ -48,6 +56,7 @@ def load_config(path: Path) -> Config:
         return Config(
             _build(QualityRules, settings.get("quality", {})),
             _build(PageRules, settings.get("pages", {})),
+            _build(ReportRules, settings.get("reports", {})),
             (*(_build(Label, role) for role in settings.get("roles", ())), *ROLES),
             SkillDictionary.of(STANDARD_SKILLS | _checked(skills, dict.fromkeys(skills, _TEXTS))),
         )

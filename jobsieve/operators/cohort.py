@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.wording import is_entry_level
 from jobsieve.operators.ranking import count_by
-from jobsieve.rules import CLEAN, NOT_ANALYST
+from jobsieve.rules import CLEAN, NOT_ANALYST, ReportRules
 
 
 def is_clean(flag: str = "data_quality_flag") -> Column:
@@ -23,10 +23,11 @@ def in_cohort(flag: str = "data_quality_flag", role: str = "title_normalized") -
     return is_clean(flag) & (F.col(role) != NOT_ANALYST)
 
 
-def cohort(postings: DataFrame) -> DataFrame:
+def cohort(postings: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
     """The cohort, with `role` and `is_entry`."""
+    is_entry = is_entry_level("title", rules.entry_level_words)
     return postings.where(in_cohort()).withColumns(
-        {"role": F.col("title_normalized"), "is_entry": is_entry_level("title")}
+        {"role": F.col("title_normalized"), "is_entry": is_entry}
     )
 
 
@@ -44,9 +45,11 @@ def with_skills(postings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def market_of(postings: DataFrame, tags: DataFrame) -> DataFrame:
+def market_of(
+    postings: DataFrame, tags: DataFrame, rules: ReportRules = ReportRules()
+) -> DataFrame:
     """The input of most reports: the cohort with its stored skills."""
-    return with_skills(cohort(postings), tags)
+    return with_skills(cohort(postings, rules), tags)
 
 
 def is_tagged() -> Column:

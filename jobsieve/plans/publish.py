@@ -4,6 +4,9 @@ The tables of a job replace its earlier ones together. Read them with
 `Snapshot.latest(spark, output).read(name)`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,45 +24,51 @@ from jobsieve.operators import (
 from jobsieve.operators.cohort import market_of
 from jobsieve.operators.tagging import one_row_per_skill
 from jobsieve.plans.result import JobResult
-from jobsieve.rules import PageRules
+from jobsieve.rules import PageRules, ReportRules
+from jobsieve.sources.schemas import POSTINGS, TAGS
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.snapshots import Changes, Snapshot
 from jobsieve.sources.store import Store
 
-# The tables behind the five findings, each a function of the market.
-FINDING_TABLES = {
-    "entry_level_skill_bar": entry_level.skill_bar,
-    "top_entry_postings": entry_level.most_demanding,
-    "top_skills": skill_demand.top_skills,
-    "top_skill_pairs": skill_demand.top_skill_pairs,
-    "skill_combination": skill_demand.skill_combination,
-    "role_demand": roles.role_demand,
-    "domain_demand": skill_demand.domain_demand,
-    "skill_rate_by_role": roles.skill_rate_by_role,
-    "company_concentration": employers.company_concentration,
-    "top_companies": employers.top_companies,
-    "company_skill_bar": employers.company_skill_bar,
-    "role_profile": roles.role_profile,
-    "top_skills_by_role": roles.top_skills_by_role,
-}
-
-
-def publish_findings(store: Store, output: str) -> JobResult:
-    """Write the `FINDING_TABLES` and `findings`, their key figures, which are the rows.
+
+def finding_tables(rules: ReportRules = ReportRules()) -> dict[str, Callable[..., DataFrame]]:
+    """The tables behind the five findings, each as a function of the market."""
+    larger_roles = {"min_postings": rules.min_role_postings}
+    watched = rules.watched_combination
+    return {
+        "entry_level_skill_bar": partial(entry_level.skill_bar, high_bar=rules.high_bar_skills),
+        "top_entry_postings": entry_level.most_demanding,
+        "top_skills": skill_demand.top_skills,
+        "top_skill_pairs": skill_demand.top_skill_pairs,
+        "skill_combination": partial(skill_demand.skill_combination, named=watched),
+        "role_demand": roles.role_demand,
+        "domain_demand": partial(skill_demand.domain_demand, domains=rules.domains),
+        "skill_rate_by_role": partial(roles.skill_rate_by_role, skill=rules.domains[0]),
+        "company_concentration": employers.company_concentration,
+        "top_companies": employers.top_companies,
+        "company_skill_bar": employers.company_skill_bar,
+        "role_profile": partial(roles.role_profile, **larger_roles),
+        "top_skills_by_role": partial(roles.top_skills_by_role, **larger_roles),
+    }
+
+
+def publish_findings(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
+    """Write the `finding_tables` and `findings`, their key figures, which are the rows.
 
     Postings and tags are joined once for all of them.
     """
-    market = _market(store, "job_id", "title", "role", "company", "is_entry", "skills", "n_skills")
+    fields = ("job_id", "title", "role", "company", "is_entry", "skills", "n_skills")
+    market, reports = _market(store, rules, *fields), finding_tables(rules)
     target = Snapshot.latest(store.spark, output)
-    staged = target.stage({name: report(market) for name, report in FINDING_TABLES.items()})
+    staged = target.stage({name: report(market) for name, report in reports.items()})
     tables = {name: files.read(store.spark) for name, files in staged.items()}
     return _publish(store, target, {"findings": _key_figures(tables), **staged})
 
 
-def publish_health(store: Store, output: str) -> JobResult:
+def publish_health(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
     """Write `health`, which is the rows, and `tag_coverage`."""
     fields = ("company", "salary_min", "experience_min", "work_mode", "is_entry", "n_skills")
-    market = _market(store, *fields)
+    market = _market(store, rules, *fields)
     tables = {
         "health": health.health_report(store.postings(), market),
         "tag_coverage": health.tag_coverage(market),
@@ -67,9 +76,9 @@ def publish_health(store: Store, output: str) -> JobResult:
     return _publish(store, Snapshot.latest(store.spark, output), tables)
 
 
-def publish_dashboard(store: Store, output: str) -> JobResult:
+def publish_dashboard(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
     """Write the cohort's `postings`, which are the rows, their tags and two summaries."""
-    extract = market_of(store.postings(), store.tags()).select(*dashboard.EXTRACT_COLUMNS)
+    extract = market_of(store.postings(), store.tags(), rules).select(*dashboard.EXTRACT_COLUMNS)
     target = Snapshot.latest(store.spark, output)
     staged = target.stage({"postings": extract})
     market = staged["postings"].read(store.spark)
@@ -88,8 +97,8 @@ def publish_fetch_list(store: Store, output: str, rules: PageRules = PageRules()
 
 
 def audit_integrity(store: Store, output: str, dictionary: SkillDictionary) -> JobResult:
-    """Write the offending postings and tags, and `integrity`, their counts, which are the rows."""
-    postings, tags = store.postings(), store.tags()
+    """Write offending postings and tags as stored, and their counts `integrity`, the rows."""
+    postings, tags = store.as_stored(POSTINGS), store.as_stored(TAGS)
     target = Snapshot.latest(store.spark, output)
     staged = target.stage(
         {
@@ -104,8 +113,8 @@ def audit_integrity(store: Store, output: str, dictionary: SkillDictionary) -> J
     return _publish(store, target, {"integrity": counts, **staged})
 
 
-def _market(store: Store, *columns: str) -> DataFrame:
-    return materialize(market_of(store.postings(), store.tags()).select(*columns))
+def _market(store: Store, rules: ReportRules, *columns: str) -> DataFrame:
+    return materialize(market_of(store.postings(), store.tags(), rules).select(*columns))
 
 
 def _publish(store: Store, target: Snapshot, tables: Changes) -> JobResult:

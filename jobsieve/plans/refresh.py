@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators.cohort import with_skills
 from jobsieve.operators.integrity import require_sound_postings
-from jobsieve.operators.ranking import next_id
 from jobsieve.plans import collect, curate, publish
 from jobsieve.plans.result import JobResult
-from jobsieve.rules import PageRules, QualityRules
+from jobsieve.rules import PageRules, QualityRules, ReportRules
 from jobsieve.sources.landed import read_landed, spread
+from jobsieve.sources.schemas import POSTINGS
 from jobsieve.sources.store import Store
 
 
@@ -25,6 +25,7 @@ def refresh(
     board_landing: str | None = None,
     quality_rules: QualityRules = QualityRules(),
     page_rules: PageRules = PageRules(),
+    report_rules: ReportRules = ReportRules(),
     file_format: str = "parquet",
 ) -> JobResult:
     """Collect, validate, recover full texts, re-tag, and publish findings and health.
@@ -33,26 +34,30 @@ def refresh(
     is simply run again. Nothing is published if a posting was lost or doubled. The rows sum up each
     posting of the final store.
     """
-    before = store.postings()
+    store = store.numbered()
+    before, first_new_id = store.postings(), store.next_id(POSTINGS)
     page_fetches = spread(read_landed(store.spark, "page_fetches", downloads, file_format))
-    store = collect.collect_api(store, api_landing, dictionary, file_format).store
+    collected = collect.collect_api(store, api_landing, dictionary, file_format)
+    runs = collected.reports["runs"]
     if board_landing:
-        store = collect.collect_board(store, board_landing, dictionary, file_format).store
-    validated = curate.validate(store, as_of, quality_rules)
+        collected = collect.collect_board(collected.store, board_landing, dictionary, file_format)
+        runs = runs.union(collected.reports["runs"])
+    validated = curate.validate(collected.store, as_of, quality_rules)
     recovered = curate.recover_full_texts(validated.store, page_fetches, page_rules)
     retagged = curate.retag(recovered.store, dictionary)
     store = retagged.store
     require_sound_postings(store.postings(), keeping=before)
     reports = {
+        "runs": runs,
         **validated.reports,
         **recovered.reports,
         **retagged.reports,
-        "findings": publish.publish_findings(store, output).rows,
-        "health": publish.publish_health(store, output).rows,
+        "findings": publish.publish_findings(store, output, report_rules).rows,
+        "health": publish.publish_health(store, output, report_rules).rows,
     }
     overview = with_skills(store.postings(), store.tags()).select(
         "job_id",
-        (F.col("id") >= next_id(before)).alias("is_new"),
+        (F.col("id") >= first_new_id).alias("is_new"),
         "title_normalized",
         "data_quality_flag",
         F.zeroifnull(F.length("description_full")).alias("full_text_chars"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.operators import company_names, health, integrity, near_duplicates, reposts
 from jobsieve.plans import publish
 from jobsieve.queries.inputs import (
@@ -17,9 +18,10 @@ from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 
 
-def health_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_check_report(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Publish the store's funnel, field coverage, largest companies and role spread."""
-    return publish.publish_health(trial_store(spark, data_dir, TAGS), scratch_folder(spark)).rows
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_health(store, scratch_folder(spark), config.reports).rows
 
 
 def dataset_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,9 @@ def dataset_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.dataset_funnel(read_postings(spark, data_dir))
 
 
-def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_coverage(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """How many reported postings state a salary, experience, each work mode or any skill."""
-    return health.field_coverage(read_market(spark, data_dir))
+    return health.field_coverage(read_market(spark, data_dir, config))
 
 
 def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +44,11 @@ def role_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.role_spread(read_postings(spark, data_dir))
 
 
-def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_integrity_audit(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Set aside the rows that break one of the store's invariants, and count them per check."""
-    store, dictionary = trial_store(spark, data_dir, TAGS), read_dictionary(spark, data_dir)
+    store, dictionary = trial_store(spark, data_dir, TAGS), read_dictionary(spark, data_dir, config)
     return publish.audit_integrity(store, scratch_folder(spark), dictionary).rows
 
 

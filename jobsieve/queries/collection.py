@@ -1,15 +1,16 @@
 """Queries on the way from landed input into the store."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.operators import enrichment, feed, listing_cards, search_results
 from jobsieve.operators.search_results import PAGE_KEY
 from jobsieve.plans import collect, refresh, setup
 from jobsieve.queries.inputs import DEFAULT_DATE, read_dictionary, read_spread, trial_store
 from jobsieve.rules import CARD_ROLES, CARD_WORK_MODES
-from jobsieve.sources.dictionary import standard_dictionary
 from jobsieve.sources.landed import read_export, read_table, table_path
 from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
@@ -55,22 +56,28 @@ def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def collect_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_api_postings(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Collect the landed search pages into the store, and list the postings that were new."""
-    store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
+    store = trial_store(spark, data_dir, TAGS, RUNS)
+    dictionary = read_dictionary(spark, data_dir, config)
     added = collect.collect_api(store, table_path(data_dir, "api_pages"), dictionary).rows
     return added.select(*_NEW_POSTING)
 
 
-def collect_listing_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_listing_postings(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Collect the landed job-board pages into the store, and list the postings that were new."""
-    store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
+    store = trial_store(spark, data_dir, TAGS, RUNS)
+    dictionary = read_dictionary(spark, data_dir, config)
     added = collect.collect_board(store, table_path(data_dir, "listing_pages"), dictionary).rows
     return added.select(*_NEW_POSTING)
 
 
 def refresh_store_end_to_end(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
 ) -> DataFrame:
     """Collect, validate, recover texts, re-tag and report; then sum up every stored posting."""
     return refresh.refresh(
@@ -79,19 +86,22 @@ def refresh_store_end_to_end(
         downloads=table_path(data_dir, "page_fetches"),
         as_of=as_of,
         output=scratch_folder(spark),
-        dictionary=read_dictionary(spark, data_dir),
+        dictionary=read_dictionary(spark, data_dir, config),
+        quality_rules=config.quality,
+        page_rules=config.pages,
+        report_rules=config.reports,
     ).rows
 
 
 def read_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single result of the landed search pages, up to each search's first bad page."""
-    results = search_results.describe_results(_results(spark, data_dir))
+    results = _results(spark, data_dir, search_results.describe_results)
     return results.select(*PAGE_KEY, "pos", "keyword", "title", "redirect_url", "result")
 
 
 def project_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search result as a flat posting, or with the reason why it is unusable."""
-    return search_results.project_postings(_results(spark, data_dir)).drop("run_date", "rejected")
+    return _results(spark, data_dir, search_results.project_postings).drop("run_date", "rejected")
 
 
 def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +122,10 @@ def classify_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.select(*PAGE_KEY, "pos", "title_normalized", "work_mode")
 
 
-def dedupe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_arrivals(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Add the feed's new postings to the store, and tell what became of each result."""
     store, api_results = trial_store(spark, data_dir), read_table(spark, data_dir, "api_results")
-    return collect.collect_feed(store, api_results, standard_dictionary()).rows
+    return collect.collect_feed(store, api_results, read_dictionary(spark, data_dir, config)).rows
 
 
 def log_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +158,8 @@ def search_keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.keyword_yield(read_table(spark, data_dir, "api_results"))
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_results.read_search_results(read_spread(spark, data_dir, "api_pages"))
+def _results(spark: SparkSession, data_dir: str, project: Callable) -> DataFrame:
+    return search_results.read_search_results(read_spread(spark, data_dir, "api_pages"), project)
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:

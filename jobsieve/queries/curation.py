@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.functions.text import is_filled
 from jobsieve.operators import full_text, quality, tagging
 from jobsieve.plans import curate
@@ -19,15 +20,19 @@ from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import POSTINGS, TAGS
 
 
-def validate_postings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+def validate_postings(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
+) -> DataFrame:
     """Store a new flag for every posting: likely spam, vague, stale or clean."""
-    store = curate.validate(trial_store(spark, data_dir), as_of).store
+    store = curate.validate(trial_store(spark, data_dir), as_of, config.quality).store
     return store.postings().select("job_id", "data_quality_flag")
 
 
-def quality_signals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+def quality_signals(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
+) -> DataFrame:
     """The verdict of every quality rule on every posting, to explain its flag."""
-    return quality.quality_signals(read_postings(spark, data_dir), as_of).select(
+    return quality.quality_signals(read_postings(spark, data_dir), as_of, config.quality).select(
         "job_id",
         "is_repeat_poster",
         "is_agency",
@@ -40,43 +45,54 @@ def quality_signals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DA
     )
 
 
-def repeat_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_posters(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Companies that post one title suspiciously often."""
-    return quality.repeat_posters(read_postings(spark, data_dir))
+    return quality.repeat_posters(read_postings(spark, data_dir), config.quality)
 
 
-def repeat_poster_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_poster_postings(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Every posting that is suspect because its company repeats some title."""
     postings = read_postings(spark, data_dir).select("job_id", "company", "title")
-    return quality.repeat_poster_postings(postings)
+    return quality.repeat_poster_postings(postings, config.quality)
 
 
-def quality_breakdown(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+def quality_breakdown(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
+) -> DataFrame:
     """The share of postings that gets each flag under the current rules."""
-    return quality.flag_mix(quality.assign_flags(read_postings(spark, data_dir), as_of))
+    postings = read_postings(spark, data_dir)
+    return quality.flag_mix(quality.assign_flags(postings, as_of, config.quality))
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
+) -> DataFrame:
     """How validating and classifying anew would move postings into and out of the cohort."""
-    return quality.rule_change_impact(read_postings(spark, data_dir), as_of)
+    postings = read_postings(spark, data_dir)
+    return quality.rule_change_impact(postings, as_of, config.quality, config.roles)
 
 
 def quality_threshold_sweep(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
 ) -> DataFrame:
     """The flag mix under stricter and looser limits on words, repeats and age."""
-    return quality.threshold_sweep(read_postings(spark, data_dir), as_of)
+    return quality.threshold_sweep(read_postings(spark, data_dir), as_of, rules=config.quality)
 
 
-def recover_full_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_full_descriptions(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Store full descriptions from downloaded pages, and tell how each posting fared."""
-    merged = curate.recover_full_texts(trial_store(spark, data_dir), _downloads(spark, data_dir))
+    store, downloads = trial_store(spark, data_dir), _downloads(spark, data_dir)
+    merged = curate.recover_full_texts(store, downloads, config.pages)
     return merged.rows.select("job_id", "was_reset", "outcome", "reason", "description_full")
 
 
-def fetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_candidates(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The work list of a downloader: clean postings that still lack a usable full text."""
-    return full_text.fetch_candidates(read_postings(spark, data_dir))
+    return full_text.fetch_candidates(read_postings(spark, data_dir), config.pages)
 
 
 def extract_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,61 +100,69 @@ def extract_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_text.extract_visible_text(_downloads(spark, data_dir))
 
 
-def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_boilerplate(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Every stored full text, without the portal's navigation if it has that."""
     postings = read_postings(spark, data_dir).where(is_filled("description_full"))
     texts = postings.select("job_id", F.col("description_full").alias("text"))
-    return full_text.strip_boilerplate(texts).select("job_id", "is_interstitial", "text")
+    stripped = full_text.strip_boilerplate(texts, config.pages)
+    return stripped.select("job_id", "is_interstitial", "text")
 
 
-def gate_fetched_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_fetched_text(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Every download with the text to store from it, or the reason why there is none."""
-    judged = full_text.judge_attempts(_downloads(spark, data_dir))
+    judged = full_text.judge_attempts(_downloads(spark, data_dir), config.pages)
     return judged.select("fetch_id", "job_id", "ok", "reason", "text").dropDuplicates(["fetch_id"])
 
 
-def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_outcomes(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The success rate of full-text recovery, and its failures by reason."""
     postings, downloads = read_postings(spark, data_dir), _downloads(spark, data_dir)
-    return full_text.fetch_outcomes(full_text.candidate_attempts(postings, downloads))
+    return full_text.fetch_outcomes(full_text.candidate_attempts(postings, downloads, config.pages))
 
 
-def fetch_success_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_success_by_host(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Which hosts give up their full text and which refuse downloads."""
-    return full_text.success_by_host(_downloads(spark, data_dir))
+    return full_text.success_by_host(_downloads(spark, data_dir), config.pages)
 
 
-def reextract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def reextract_skills(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Store new tags for the clean postings, and list the whole tag table."""
-    retagged = curate.retag(trial_store(spark, data_dir, TAGS), read_dictionary(spark, data_dir))
+    dictionary = read_dictionary(spark, data_dir, config)
+    retagged = curate.retag(trial_store(spark, data_dir, TAGS), dictionary)
     return retagged.rows.select("job_id", "skill", "origin")
 
 
-def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_skills(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The dictionary skills that each posting's best text names."""
-    tagged = tagging.tag_postings(_texts(spark, data_dir), read_dictionary(spark, data_dir))
+    tagged = tagging.tag_postings(_texts(spark, data_dir), read_dictionary(spark, data_dir, config))
     return tagged.select("job_id", "text_source", "skills", "n_skills")
 
 
-def retag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retag_summary(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Which texts a re-tagging would use, and the coverage that it would reach."""
-    retagged = tagging.retag(_texts(spark, data_dir), read_dictionary(spark, data_dir))
+    retagged = tagging.retag(_texts(spark, data_dir), read_dictionary(spark, data_dir, config))
     return tagging.retag_summary(retagged)
 
 
-def dictionary_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_pattern_audit(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Dictionary patterns that never match, add nothing, or would mistake titles for skills."""
-    return tagging.audit_patterns(_texts(spark, data_dir), read_dictionary(spark, data_dir))
+    return tagging.audit_patterns(_texts(spark, data_dir), read_dictionary(spark, data_dir, config))
 
 
-def full_text_skill_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_text_skill_gain(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Per skill, how much of its demand shows only in full texts and not in snippets."""
-    return tagging.full_text_gain(_texts(spark, data_dir), read_dictionary(spark, data_dir))
+    return tagging.full_text_gain(_texts(spark, data_dir), read_dictionary(spark, data_dir, config))
 
 
-def recompute_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def recompute_titles(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Store every posting's role under the current rules, and tell whether it changed."""
-    reclassified = curate.reclassify(trial_store(spark, data_dir))
+    reclassified = curate.reclassify(trial_store(spark, data_dir), config.roles)
     return reclassified.rows.select("job_id", "title_normalized", "changed")
 
 

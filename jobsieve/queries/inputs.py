@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.functions.skills import SkillDictionary
-from jobsieve.operators.cohort import cohort, market_of
+from jobsieve.operators.cohort import cohort, with_skills
 from jobsieve.plans.setup import adopt_tables
-from jobsieve.sources.dictionary import load_dictionary, standard_dictionary
+from jobsieve.sources.dictionary import load_dictionary
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.landed import read_table, spread, table_path
 from jobsieve.sources.schemas import POSTINGS, TAGS
@@ -39,18 +40,27 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, POSTINGS)
 
 
-def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort(read_postings(spark, data_dir))
+def read_cohort(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
+    return cohort(read_postings(spark, data_dir), config.reports)
 
 
-def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_of(read_postings(spark, data_dir), read_input(spark, data_dir, TAGS))
+def read_market(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
+    return with_skills(read_cohort(spark, data_dir, config), read_input(spark, data_dir, TAGS))
 
 
-def read_dictionary(spark: SparkSession, data_dir: str) -> SkillDictionary:
-    """The folder's own dictionary if it has one, else the standard one."""
-    if not SharedPath(spark, table_path(data_dir, "skill_patterns")).exists():
-        return standard_dictionary()
+def read_market_for(spark: SparkSession, data_dir: str, *skills: str) -> DataFrame:
+    """The whole cohort with just these of its skills. Other tags are left out at the scan."""
+    tags = read_input(spark, data_dir, TAGS)
+    return with_skills(read_cohort(spark, data_dir), tags.where(tags.skill.isin(*skills)))
+
+
+def read_dictionary(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> SkillDictionary:
+    """The configured dictionary if it is not the standard one; else the folder's, if it has one."""
+    in_folder = SharedPath(spark, table_path(data_dir, "skill_patterns"))
+    if config.dictionary != STANDARD.dictionary or not in_folder.exists():
+        return config.dictionary
     return load_dictionary(read_table(spark, data_dir, "skill_patterns"))
 
 

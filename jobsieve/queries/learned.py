@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.learning import classifiers, dictionary_terms, ecosystems, hidden_skills, salary
 from jobsieve.queries.inputs import read_dictionary, read_market, read_spread
 from jobsieve.sources.schemas import POSTINGS
@@ -27,13 +28,15 @@ def learn_undisclosed_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.estimate_salaries(read_market(spark, data_dir))
 
 
-def learn_hidden_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_hidden_skills(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The skill that each clean posting's snippet most likely leaves out."""
     postings = read_spread(spark, data_dir, POSTINGS)
-    return hidden_skills.predict_hidden_skills(postings, read_dictionary(spark, data_dir))
+    return hidden_skills.predict_hidden_skills(postings, read_dictionary(spark, data_dir, config))
 
 
-def suggest_dictionary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_dictionary_terms(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Tools and spellings that descriptions list beside known skills but the dictionary lacks."""
     postings = read_spread(spark, data_dir, POSTINGS)
-    return dictionary_terms.suggest_terms(postings, read_dictionary(spark, data_dir))
+    return dictionary_terms.suggest_terms(postings, read_dictionary(spark, data_dir, config))

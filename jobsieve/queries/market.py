@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.operators import (
     dashboard,
     employers,
@@ -22,6 +23,7 @@ from jobsieve.queries.inputs import (
     read_cohort,
     read_dictionary,
     read_market,
+    read_market_for,
     read_postings,
     trial_store,
 )
@@ -30,24 +32,26 @@ from jobsieve.sources.schemas import TAGS
 from jobsieve.sources.scratch import scratch_folder
 
 
-def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_report(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Publish the tables of all five findings, and list their key figures."""
-    return publish.publish_findings(trial_store(spark, data_dir, TAGS), scratch_folder(spark)).rows
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_findings(store, scratch_folder(spark), config.reports).rows
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Publish the tables that a dashboard loads, and list its postings."""
-    return publish.publish_dashboard(trial_store(spark, data_dir, TAGS), scratch_folder(spark)).rows
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_dashboard(store, scratch_folder(spark), config.reports).rows
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpis(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The headline figures: postings, companies, skills and the entry-level share."""
-    return dashboard.market_kpis(read_market(spark, data_dir))
+    return dashboard.market_kpis(read_market(spark, data_dir, config))
 
 
-def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_slices(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Headline figures for every setting of the role, work mode and source filters."""
-    return dashboard.slices(read_market(spark, data_dir))
+    return dashboard.slices(read_market(spark, data_dir, config))
 
 
 def cohort_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +65,18 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_feed_top_skills(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
 ) -> DataFrame:
     """The same ranking straight from the raw feed, cleaned and tagged on the way."""
     api_results = read_table(spark, data_dir, "api_results")
-    market = feed.market_from_feed(api_results, read_dictionary(spark, data_dir), as_of)
+    market = feed.market_from_feed(api_results, read_dictionary(spark, data_dir, config), as_of)
     return skill_demand.top_skills(market)
 
 
-def domain_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_demand(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """How often postings ask for knowledge of each industry."""
-    return skill_demand.domain_demand(read_market(spark, data_dir))
+    domains = config.reports.domains
+    return skill_demand.domain_demand(read_market_for(spark, data_dir, *domains), domains)
 
 
 def top_skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +89,10 @@ def skill_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_demand.skill_pair_lift(read_market(spark, data_dir))
 
 
-def skill_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_combination(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The postings that ask for all of the three commonest skills, and of the watched three."""
-    return skill_demand.skill_combination(read_market(spark, data_dir))
+    watched = config.reports.watched_combination
+    return skill_demand.skill_combination(read_market(spark, data_dir), named=watched)
 
 
 def weekly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +110,30 @@ def skill_learning_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_bundles.learning_path(read_market(spark, data_dir))
 
 
-def entry_level_skill_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_level_skill_bar(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """How many skills entry-level postings ask for, against the rest of the market."""
-    return entry_level.skill_bar(read_market(spark, data_dir))
+    market = read_market(spark, data_dir, config)
+    return entry_level.skill_bar(market, config.reports.high_bar_skills)
 
 
-def top_entry_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_entry_postings(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The five entry-level postings that ask for the most skills."""
-    return entry_level.most_demanding(read_market(spark, data_dir))
+    return entry_level.most_demanding(read_market(spark, data_dir, config))
 
 
-def entry_skill_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_skill_gap(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Per role, how often each skill is asked of beginners and of experienced people."""
-    return entry_level.skill_gap(read_market(spark, data_dir))
+    return entry_level.skill_gap(read_market(spark, data_dir, config))
 
 
-def entry_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_label_mismatch(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Per company, the entry-level postings that want years of experience or many skills."""
-    return entry_level.label_mismatch(read_market(spark, data_dir))
+    market = read_market(spark, data_dir, config)
+    return entry_level.label_mismatch(market, high_bar=config.reports.high_bar_skills)
 
 
 def role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,19 +141,21 @@ def role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.role_demand(read_cohort(spark, data_dir))
 
 
-def skill_rate_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_rate_by_role(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Per role, the share of postings that ask for banking and financial services knowledge."""
-    return roles.skill_rate_by_role(read_market(spark, data_dir))
+    skill = config.reports.domains[0]
+    return roles.skill_rate_by_role(read_market_for(spark, data_dir, skill), skill)
 
 
-def role_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_profile(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The larger roles with their mean number of skills and their leading skill."""
-    return roles.role_profile(read_market(spark, data_dir))
+    return roles.role_profile(read_market(spark, data_dir), config.reports.min_role_postings)
 
 
-def top_skills_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_skills_by_role(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The five commonest skills of each larger role."""
-    return roles.top_skills_by_role(read_market(spark, data_dir))
+    market = read_market(spark, data_dir)
+    return roles.top_skills_by_role(market, min_postings=config.reports.min_role_postings)
 
 
 def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +163,9 @@ def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.role_skill_matrix(read_market(spark, data_dir))
 
 
-def role_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_similarity(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """How alike the skills of each two larger roles are, and which skill parts them most."""
-    return roles.role_similarity(read_market(spark, data_dir))
+    return roles.role_similarity(read_market(spark, data_dir), config.reports.min_role_postings)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +188,11 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.skill_premium(read_market(spark, data_dir))
 
 
-def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_quantiles(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Estimated pay bands of each role, for entry-level and other postings."""
-    return pay.salary_bands(read_cohort(spark, data_dir))
+    return pay.salary_bands(read_cohort(spark, data_dir, config))
 
 
 def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:

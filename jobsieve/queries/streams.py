@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.operators.cohort import with_skills
 from jobsieve.queries.inputs import read_dictionary, trial_store
 from jobsieve.session import setting
@@ -13,39 +14,46 @@ from jobsieve.sources.landed import read_table, stream_landed, table_path
 from jobsieve.sources.schemas import POSTINGS, RUNS, TAGS
 from jobsieve.sources.scratch import scratch_folder
 from jobsieve.sources.snapshots import Snapshot
-from jobsieve.sources.store import Store
 from jobsieve.streaming import ingest, monitors
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Collect the landed search pages as a stream, and list the postings that it stored."""
-    return _ingest(spark, data_dir, "api_pages", ingest.start_api_ingest)
+    return _ingest(spark, data_dir, "api_pages", ingest.start_api_ingest, config)
 
 
-def ingest_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_listing_stream(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Collect the landed job-board pages as a stream, and list the postings that it stored."""
-    return _ingest(spark, data_dir, "listing_pages", ingest.start_board_ingest)
+    return _ingest(spark, data_dir, "listing_pages", ingest.start_board_ingest, config)
 
 
-def stream_full_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_full_text_merge(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Merge page downloads into the store as a stream, and list the postings that had any."""
     store = trial_store(spark, data_dir)
-    _run(spark, data_dir, "page_fetches", ingest.start_text_merge, store)
+    _run(spark, data_dir, "page_fetches", ingest.start_text_merge, store, config.pages)
     return ingest.merged_texts(store.latest())
 
 
-def stream_repeat_poster_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_poster_alerts(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """An alert for each title that a company has posted eight times, with the day it got there."""
-    output = scratch_folder(spark)
-    _run(spark, data_dir, POSTINGS, monitors.start_repeat_poster_alerts, output)
+    output, repeats = scratch_folder(spark), config.quality.min_repeats
+    _run(spark, data_dir, POSTINGS, monitors.start_repeat_poster_alerts, output, repeats)
     return monitors.ALERTS.read(Snapshot.latest(spark, output))
 
 
-def stream_daily_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_skill_demand(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
     """Per day and skill, the distinct postings in the feed that ask for it."""
-    output, dictionary = scratch_folder(spark), read_dictionary(spark, data_dir)
+    output, dictionary = scratch_folder(spark), read_dictionary(spark, data_dir, config)
     _run(spark, data_dir, "api_results", monitors.start_skill_demand, output, dictionary)
     return monitors.SKILL_DEMAND.read(Snapshot.latest(spark, output))
 
@@ -65,13 +73,17 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]
+    spark: SparkSession, data_dir: str, table: str, start: Callable, config: Config
 ) -> DataFrame:
-    store, dictionary = trial_store(spark, data_dir, TAGS, RUNS), read_dictionary(spark, data_dir)
+    store = trial_store(spark, data_dir, TAGS, RUNS)
+    dictionary = read_dictionary(spark, data_dir, config)
     _run(spark, data_dir, table, start, store, dictionary)
-    added = Store(store.latest().snapshot.since(store.snapshot))
+    before, after = store.numbered(), store.latest()
+    added = (
+        after.table(name).where(F.col("id") >= before.next_id(name)) for name in (POSTINGS, TAGS)
+    )
     in_dictionary_order = F.array_intersect(F.lit(dictionary.skills), "skills")
-    return with_skills(added.postings(), added.tags()).select(
+    return with_skills(*added).select(
         "job_id",
         "run_id",
         "title",

@@ -72,6 +72,21 @@ MIN_ROLE_POSTINGS = 20
 MAX_PLAUSIBLE_LAKHS = 200
 
 
+@dataclass(frozen=True)
+class ReportRules:
+    """What the reports single out. The first of the `domains` is also broken down by role."""
+
+    entry_level_words: tuple[str, ...] = ENTRY_LEVEL_WORDS
+    domains: tuple[str, ...] = DOMAINS
+    watched_combination: tuple[str, ...] = WATCHED_COMBINATION
+    high_bar_skills: int = HIGH_BAR_SKILLS
+    min_role_postings: int = MIN_ROLE_POSTINGS
+
+    def __post_init__(self) -> None:
+        if not self.domains or not self.watched_combination:
+            raise ValueError("domains and watched_combination each need at least one skill")
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """What makes a posting likely spam, vague or stale."""

@@ -2,6 +2,7 @@ import pytest
 
 from jobsieve.cli import QUERIES, STREAMS, main
 from jobsieve.config import load_config
+from jobsieve.operators.cohort import cohort
 from jobsieve.sources.snapshots import Snapshot
 from jobsieve.sources.store import Store
 
@@ -57,7 +58,7 @@ def test_the_jobs_one_after_the_other(spark, odd_dir, tmp_path, capsys):
     assert final.latest() == final
 
 
-def test_refresh_of_an_empty_store_from_json_lines(spark, odd_dir, tmp_path):
+def test_refresh_of_an_empty_store_from_json_lines(spark, odd_dir, tmp_path, capsys):
     landings = [tmp_path / name for name in ("api_pages", "page_fetches", "listing_pages")]
     for path in landings:
         spark.read.parquet(f"{odd_dir}/{path.name}.parquet").write.json(str(path))
@@ -66,6 +67,24 @@ def test_refresh_of_an_empty_store_from_json_lines(spark, odd_dir, tmp_path):
     run("refresh", store, *landings[:2], tmp_path / "output", "--board", landings[2], *options)
     sources = Store.open(spark, str(store)).postings().select("source").distinct()
     assert sorted(row.source for row in sources.collect()) == ["api", "board"]
+    assert "total_found|new_added|duplicates|errors" in capsys.readouterr().out
+
+
+def test_own_report_rules_change_the_findings(spark, new_store, tmp_path):
+    store, rules = new_store(), tmp_path / "rules.toml"
+    rules.write_text('[reports]\nentry_level_words = ["analyst"]\ndomains = ["SQL", "Python"]')
+    run("findings", store.snapshot.root, tmp_path / "output", "--config", rules)
+    published = Snapshot.latest(spark, str(tmp_path / "output"))
+    assert {row.skill for row in published.read("domain_demand").collect()} == {"SQL", "Python"}
+    analysts = cohort(store.postings()).where("title ILIKE '%analyst%'")
+    assert published.read("entry_level_skill_bar").first().n_entry == analysts.count()
+
+
+def test_a_query_previews_own_rules(spark, odd_dir, tmp_path):
+    rules, preview = tmp_path / "rules.toml", tmp_path / "preview"
+    rules.write_text(OWN_RULES)
+    run("query", "rule_change_impact", odd_dir, "--config", rules, "--write", preview)
+    assert not spark.read.parquet(str(preview)).where("new_role = 'Senior Analyst'").isEmpty()
 
 
 @pytest.mark.parametrize("stream", STREAMS)
@@ -88,6 +107,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         "[quality]\nmin_wrds = 1",
         "[quality]\nmin_words = '40'",
         "[quality]\nagency_phrases = 'staffing'",
+        "[reports]\ndomains = []",
         "[[roles]]\nname = 'No words'",
         "[skills]\ndbt = 'dbt'",
         "[skills]\nC = ['c(']",
