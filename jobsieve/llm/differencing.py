@@ -5,7 +5,7 @@ from bisect import insort
 from collections.abc import Sequence
 
 # A window's load and the indexes of its items.
-type Load = tuple[int, list[int]]
+Load = tuple[int, list[int]]
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:

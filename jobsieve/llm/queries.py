@@ -25,6 +25,7 @@ from jobsieve.sources.landed import table_path
 from jobsieve.sources.scratch import materialize, scratch_folder
 
 _MIN_TASK_BYTES = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +133,13 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A corpus of one file, which may not split, is dealt out among the cores."""
+    """The documents. One small file may not split, so its rows are dealt out among the cores."""
     path = SharedPath(spark, table_path(data_dir, "documents"))
     documents = spark.read.parquet(str(path))
-    if not path.is_file():
-        return documents
-    tasks = min(path.size() // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return documents.repartition(tasks) if tasks > 1 else documents
+    if path.is_file() and 2 * _MIN_TASK_BYTES <= (size := path.size()) <= _ROW_GROUP_BYTES:
+        cores = spark.sparkContext.defaultParallelism
+        return documents.repartition(min(size // _MIN_TASK_BYTES, cores))
+    return documents
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

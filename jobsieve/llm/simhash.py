@@ -25,7 +25,7 @@ from jobsieve.llm.batches import (
     run_bounds,
     slices,
 )
-from jobsieve.llm.texts import let, whole_text, word_windows, words
+from jobsieve.llm.texts import whole_text, word_windows, words
 from jobsieve.operators.components import connected_components, lowest_linked
 from jobsieve.operators.joins import look_up
 from jobsieve.sources.scratch import materialize

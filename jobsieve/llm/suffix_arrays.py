@@ -90,9 +90,10 @@ def windows_seen_earlier(
     seen = [np.empty(0, bool)]
     for texts in slices(bounds, shard_bytes):
         offset = bounds[texts.start]
+        shard = data[offset : bounds[texts.stop]]
         starts = ranges(bounds[texts], n_windows[texts])
         ids = np.repeat(doc_ids[texts], n_windows[texts])
-        firsts, kind_of = _distinct_windows(data[offset : bounds[texts.stop]], starts - offset, width)
+        firsts, kind_of = _distinct_windows(shard, starts - offset, width)
         starts, first_ids = starts[firsts], ids[firsts]
 
         places, found = _binary_search(windows, merged, starts)

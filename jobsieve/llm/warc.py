@@ -20,7 +20,7 @@ from jobsieve.llm.texts import whole_text
 from jobsieve.llm.warc_records import format_record, parse_record
 from jobsieve.operators.joins import look_up
 from jobsieve.sources.files import SharedPath
-from jobsieve.sources.scratch import checkpoint
+from jobsieve.sources.scratch import materialize
 
 _PAGE = {
     "page_id": pa.int64(),
@@ -135,7 +135,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.sha1(payload).alias("payload_digest"),
         payload.alias("payload"),
     )
-    originals = checkpoint(
+    originals = materialize(
         pages.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("payload_digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))

@@ -35,9 +35,10 @@ def plain_repeats(rows: list[dict], width: int = 50) -> list[dict]:
         for at in range(len(text) - width + 1):
             if first[text[at : at + width]] < doc_id:
                 covered[at : at + width] = b"x" * width
-        spans = [{"start": run.start(), "length": len(run[0])} for run in re.finditer(b"x+", covered)]
+        removed = re.finditer(b"x+", covered)
+        spans = [{"start": run.start(), "length": len(run[0])} for run in removed]
         kept = b"".join(text[slice(*run.span())] for run in re.finditer(b"\0+", covered))
-        results.append({"doc_id": row["doc_id"], "n_bytes": len(text), "spans": spans, "kept": kept})
+        results.append(dict(doc_id=row["doc_id"], n_bytes=len(text), spans=spans, kept=kept))
     return results
 
 

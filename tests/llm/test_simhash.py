@@ -38,7 +38,7 @@ def plain_result(rows: list[dict]) -> list[dict]:
     for doc_id, value in sorted(each for each in prints if each[0] is not None):
         first.setdefault(group_of[value], doc_id)
     return [
-        {"doc_id": doc_id, "fingerprint": f"{value:016x}", "component_id": first.get(group_of[value])}
+        dict(doc_id=doc_id, fingerprint=f"{value:016x}", component_id=first.get(group_of[value]))
         for doc_id, value in prints
     ]
 
