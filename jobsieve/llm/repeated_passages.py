@@ -34,6 +34,7 @@ from jobsieve.llm.batches import (
 )
 from jobsieve.llm.suffix_arrays import windows_seen_earlier
 from jobsieve.llm.texts import whole_text
+from jobsieve.operators.joins import shuffle_partitions
 
 # The arrays that messages carry, each in a binary column of its name.
 _PACKED = {
@@ -81,7 +82,7 @@ def find_repeats(
     if width < MIN_WIDTH:
         raise ValueError(f"width must be at least {MIN_WIDTH}")
     total = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + width)).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(documents)
     n_blocks = max(partitions, -(-total // block_bytes))
     steps = _Steps(width, max(partitions, n_blocks // 4), n_blocks, hot_anchor_holders)
 

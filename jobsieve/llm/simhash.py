@@ -17,17 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.llm.batches import (
-    apply_kernel,
-    bounds_from,
-    bounds_of,
-    ranges,
-    run_bounds,
-    slices,
-)
+from jobsieve.llm.batches import apply_kernel, bounds_from, bounds_of, ranges, run_bounds, slices
 from jobsieve.llm.texts import whole_text, word_windows, words
 from jobsieve.operators.components import connected_components, lowest_linked
-from jobsieve.operators.joins import look_up
+from jobsieve.operators.joins import look_up, shuffle_partitions
 from jobsieve.sources.scratch import materialize
 
 _BYTES = 8
@@ -108,11 +101,10 @@ def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         others, lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
     )
     # Spark would size the tasks by their input, which in a crowded cell is small beside the work.
-    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         look_up(entries, crowded, ["cell"])
         .select(F.explode(F.coalesce(tiles, F.array("cell"))).alias("cell"), "fingerprint")
-        .repartition(partitions, "cell")
+        .repartition(shuffle_partitions(distinct), "cell")
         .sortWithinPartitions("cell")
         .mapInArrow(lambda batches: _search(batches, max_distance), "a long, b long")
     )

@@ -18,7 +18,7 @@ from jobsieve.llm.batches import bounds_from, sliced_batches
 from jobsieve.llm.task_files import create_file, new_file_name, open_file
 from jobsieve.llm.texts import whole_text
 from jobsieve.llm.warc_records import format_record, parse_record
-from jobsieve.operators.joins import look_up
+from jobsieve.operators.joins import look_up, shuffle_partitions
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.scratch import materialize
 
@@ -102,10 +102,9 @@ def read_records(selected: DataFrame, max_gap_bytes: int = 64 << 10) -> DataFram
                     yield pa.RecordBatch.from_pylist(list(map(parse_record, members)), _RECORD)
 
     # Spark would size the tasks by the index rows, which are tiny beside the records.
-    partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         selected.select("file", "offset", (F.col("offset") + F.col("length")).alias("end"))
-        .repartitionByRange(partitions, "file", "offset")
+        .repartitionByRange(shuffle_partitions(selected), "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORD))
     )
