@@ -5,18 +5,20 @@ classes, and that of the language's common words with all other words as one mor
 here is made of Spark's built-in functions, and no text is shuffled.
 """
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.llm.texts import WORD, let, whole_text, word_windows, words
+from jobsieve.functions.binding import let
+from jobsieve.llm.texts import WHITE_SPACE, WORD, whole_text, words
 
 # The rarer character classes: capitals, digits and the punctuation of prose. The other classes are
 # white space, all other letters with their marks, and whatever is left.
 _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()¿…。、，\p{Pd}\p{Pi}\p{Pf}""")
-_LETTERS_AND_SPACE = r"a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = "#*$%&|<>"
 
 _UNKNOWN_LANGUAGE = "und"
@@ -93,7 +95,7 @@ def keep_good_documents(
 def _median_class_shares(texts: DataFrame, min_share: float) -> dict[str, tuple[float, ...]]:
     def rounded_shares(text: Column) -> Column:
         # In thousandths, which leaves an exact median few distinct values to count.
-        shares = _class_shares(text, _word_chars(words(text)), _rare_characters(text))
+        shares = _class_shares(text, _word_chars(text), _rare_characters(text))
         return F.transform(shares, lambda share: F.rint(1000 * share))
 
     shares = texts.where(F.col("text").rlike(WORD)).select(
@@ -115,14 +117,21 @@ def _median_class_shares(texts: DataFrame, min_share: float) -> dict[str, tuple[
 
 
 def _commonest_words(texts: DataFrame, n_words: int) -> DataFrame:
-    all_words = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    counts = all_words.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    # A null after each text's words counts for all of them, so the total ranks first.
+    and_total = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
+    counts = (
+        texts.select("lang", words(F.col("text")).alias("words"))
+        .withColumn("size", F.size("words"))
+        .select("lang", "size", and_total)
+        .groupBy("lang", "word")
+        .agg(F.sum(F.when(F.isnull("word"), F.col("size")).otherwise(1)).alias("n"))
+    )
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     return (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= n_words)
-        .join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
-        .select("lang", "word", (F.col("n") / F.col("total")).alias("share"))
+        counts.withColumn("rank", F.row_number().over(commonest_first))
+        .where((F.col("rank") <= n_words + 1) & (F.col("n") > 0))
+        .select("lang", "word", (F.col("n") / F.first("n").over(commonest_first)).alias("share"))
+        .where(F.isnotnull("word"))
     )
 
 
@@ -133,7 +142,7 @@ def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
     def count(parts: Column) -> Column:
         text, all_words, rare = parts["text"], parts["words"], parts["rare"]
         return let(
-            _word_chars(all_words),
+            F.length(F.concat_ws("", all_words)),
             lambda word_chars: _struct(
                 n_chars=F.length(text),
                 n_words=F.size(all_words).cast("long"),
@@ -239,12 +248,18 @@ def _class_shares(text: Column, word_chars: Column, rare: Column) -> Column:
 
 
 def _repeated_words(all_words: Column, size: int) -> Column:
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    """Hashes single out the few windows that may repeat. Those are then compared word by word."""
+
+    def spelled_out(start: Column) -> Column:
+        return _struct(window=F.concat_ws(" ", F.slice(all_words, start + 1, size)), start=start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def count(hashes: Column) -> Column:
+        # With the start in the low half of its hash, Spark sorts plain integers.
+        packed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32).bitwiseOR(start))
+        suspects = F.array_distinct(_with_twins(packed, lambda each: F.shiftright(each, 32)))
+        windows = F.transform(suspects, lambda each: spelled_out(each.bitwiseAND(2**31 - 1)))
+        starts = F.sort_array(_with_twins(windows, lambda each: each["window"])["start"])
+        return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, place: Column) -> Column:
@@ -252,13 +267,32 @@ def _repeated_words(all_words: Column, size: int) -> Column:
 
         return _sum(F.transform(starts, newly_covered))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: _struct(window=window, start=start))
-        repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
-        # Most texts repeat no window, which hashing shows far sooner than sorting.
-        return F.when(_surplus(windows) > 0, repeats).otherwise(0)
+    return let(_window_hashes(all_words, size), count)
+
+
+def _window_hashes(all_words: Column, size: int) -> Column:
+    """For each word a hash of the `size` words from it on, made from those of shorter windows."""
+    if size == 1:
+        return F.transform(all_words, lambda word: F.xxhash64(word))
+
+    def extended(hashes: Column) -> Column:
+        later = F.slice(hashes, size // 2 + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda one, other: F.xxhash64(one, other))
+
+    return let(_window_hashes(all_words, size - size // 2), extended)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values, once or twice each, whose key another has too. They must sort by their keys."""
+
+    def twins(one: Column, other: Column) -> Column:
+        return F.when(key(one) == key(other), F.array(one, other))
+
+    def among(ordered: Column) -> Column:
+        pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), twins)
+        return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
 
-    return let(word_windows(all_words, size), count)
+    return let(F.sort_array(values), among)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -271,15 +305,19 @@ def _surplus(values: Column) -> Column:
 
 def _rare_characters(text: Column) -> Column:
     """The few percent of a text that the other patterns then have to search."""
-    return F.regexp_replace(text, f"[{_LETTERS_AND_SPACE}]+", "")
+    # Plain ASCII goes first, as Java tests a class of listed characters in one step.
+    rest = F.regexp_replace(text, f"[{string.ascii_lowercase}{WHITE_SPACE}]+", "")
+    return F.regexp_replace(rest, f"[{_OTHER_LETTERS}]+", "")
 
 
 def _count_characters(text: Column, members: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
 
-def _word_chars(all_words: Column) -> Column:
-    return F.length(F.concat_ws("", all_words))
+def _word_chars(text: Column) -> Column:
+    for space in WHITE_SPACE:
+        text = F.replace(text, F.lit(space))
+    return F.length(text)
 
 
 def _sum(values: Column) -> Column:

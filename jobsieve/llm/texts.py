@@ -1,10 +1,9 @@
 """Column expressions on whole texts, made of Spark's built-in functions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -16,7 +15,7 @@ def whole_text(column: Column | str = "text") -> Column:
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     # Splitting at one literal character is several times faster than matching `WORD`.
-    for space in "\t\n\v\f\r":
+    for space in WHITE_SPACE[1:]:
         text = F.replace(text, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
 
@@ -28,11 +27,3 @@ def word_windows(all_words: Column, size: int) -> Column:
         F.array_repeat(F.lit(0), count),
         lambda _, first: F.concat_ws(" ", *(F.get(all_words, first + i) for i in range(size))),
     )
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once however often, and wherever, the body uses it.
-
-    Catalyst may otherwise inline it into a lambda, which would compute it once per array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
