@@ -11,6 +11,11 @@ from jobsieve.operators.cohort import skill_counts
 from jobsieve.operators.joins import look_up
 from jobsieve.sources.scratch import materialize
 
+_SIDES = ("with", "without")
+
+# Counts run over bands of pay and then within each, so no task sorts all amounts of a role.
+_BANDS_PER_LAKH = 100
+
 
 def salary_bands(
     cohort: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90), accuracy: int = 2000
@@ -55,21 +60,33 @@ def skill_premium(market: DataFrame) -> DataFrame:
             "role", "skill", "salary_min", "with", (F.col("n") - F.col("with")).alias("without")
         )
     )
-    sides = ("with", "without")
     medians = (
-        cells.withColumns({f"middle_{side}": _middle_amount(side) for side in sides})
+        _with_band_counts(cells)
+        .withColumns({f"middle_{side}": _middle_amount(side) for side in _SIDES})
         .groupBy("role", "skill")
         .agg(
-            *(F.sum(side).alias(f"n_{side}") for side in sides),
-            *(F.avg(f"middle_{side}").alias(f"median_{side}") for side in sides),
+            *(F.sum(side).alias(f"n_{side}") for side in _SIDES),
+            *(F.avg(f"middle_{side}").alias(f"median_{side}") for side in _SIDES),
         )
     )
     return medians.withColumn("ratio", F.try_divide("median_with", "median_without"))
 
 
-def _middle_amount(count: str) -> Column:
+def _with_band_counts(cells: DataFrame) -> DataFrame:
+    """Adds each amount's `band` and, for each side, the postings below that band and in all."""
+    key, group = ["role", "skill", "band"], Window.partitionBy("role", "skill")
+    cells = cells.withColumn("band", F.floor(F.col("salary_min") * _BANDS_PER_LAKH))
+    bands = cells.groupBy(key).agg(*(F.sum(side).alias(side) for side in _SIDES))
+    for side in _SIDES:
+        below = F.sum(side).over(group.orderBy("band")) - F.col(side)
+        total = F.sum(side).over(group)
+        bands = bands.withColumns({f"below_{side}": below, f"all_{side}": total})
+    return cells.join(bands.drop(*_SIDES), key)
+
+
+def _middle_amount(side: str) -> Column:
     """The amount, if at most half of the postings lie on either side. One or two amounts do."""
-    group = Window.partitionBy("role", "skill")
-    up_to, total = F.sum(count).over(group.orderBy("salary_min")), F.sum(count).over(group)
-    is_middle = (2 * (up_to - F.col(count)) <= total) & (2 * up_to >= total)
-    return F.when((F.col(count) > 0) & is_middle, F.col("salary_min"))
+    in_band = Window.partitionBy("role", "skill", "band").orderBy("salary_min")
+    up_to, total = F.col(f"below_{side}") + F.sum(side).over(in_band), F.col(f"all_{side}")
+    is_middle = (2 * (up_to - F.col(side)) <= total) & (2 * up_to >= total)
+    return F.when((F.col(side) > 0) & is_middle, F.col("salary_min"))

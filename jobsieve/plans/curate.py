@@ -91,7 +91,7 @@ def _rewrite(
     store: Store, table: str, rows: DataFrame, summarize: Callable[[DataFrame], Changes]
 ) -> JobResult:
     """Replace a table. `summarize` turns the written rows into reports."""
-    staged = store.stage({table: rows})
+    staged = store.stage({table: rows}, keep_layout=True)
     written = staged[table].read(store.spark)
     reports = summarize(written)
     store = store.commit(replace={**staged, **reports})

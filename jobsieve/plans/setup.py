@@ -38,6 +38,7 @@ def setup_store(
         _log.warning("%s: %s has data already and is left as it is", root, name)
     if POSTINGS in loads:
         require_sound_postings(loads[POSTINGS])
+        loads[POSTINGS] = _by_day(loads[POSTINGS])
     return store.commit(replace=absent | loads) if absent or loads else store
 
 
@@ -64,10 +65,15 @@ def compact_store(store: Store) -> Store:
     """
     names = {name for name in STORE if len(store.snapshot.paths(name)) > 1}
     tables = {name: store.as_stored(name) for name in names}
-    if store.has_data(STREAMED_TEXTS) or store.has_data(ACTIVITY):
-        tables[POSTINGS] = store.with_activity(store.as_stored(POSTINGS))
+    if POSTINGS in names or store.has_data(STREAMED_TEXTS) or store.has_data(ACTIVITY):
+        tables[POSTINGS] = _by_day(store.with_activity(store.as_stored(POSTINGS)))
     return store.commit(replace=tables, drop=[ACTIVITY]) if tables else store
 
 
+def _by_day(postings: DataFrame) -> DataFrame:
+    """Few files for each day's partition. Rebalancing splits a day that is large."""
+    return postings.hint("rebalance", "date_scraped")
+
+
 def _with_defaults(rows: DataFrame, table: str) -> DataFrame:
     return rows.fillna(_DEFAULTS[table]) if table in _DEFAULTS else rows

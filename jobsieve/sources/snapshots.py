@@ -38,7 +38,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet files or folders of one schema. One named `version=...` holds partition folders."""
+    """Parquet files or folders of one schema."""
 
     schema: str
     paths: tuple[str, ...] = ()
@@ -46,8 +46,8 @@ class Files:
     def read(self, spark: SparkSession) -> DataFrame:
         by_base = {} if self.paths else {None: []}
         for path in self.paths:
-            base, name = posixpath.split(path)
-            by_base.setdefault(base if name.startswith(f"{_PART}=") else None, []).append(path)
+            base = posixpath.dirname(path) if is_partitioned(path) else None
+            by_base.setdefault(base, []).append(path)
         schema = StructType.fromDDL(self.schema)
         scans = (
             spark.read.schema(schema).options(**{"basePath": base} if base else {}).parquet(*paths)
@@ -171,6 +171,11 @@ class Snapshot:
         return _manifest(self.spark, self.root, self.version).create(json.dumps(manifest, indent=1))
 
 
+def is_partitioned(path: str) -> bool:
+    """Such a folder is named like a partition itself, so that Spark reads several as one table."""
+    return posixpath.basename(path).startswith(f"{_PART}=")
+
+
 def newest_rows(revisions: DataFrame, key: Iterable[str]) -> DataFrame:
     """For each key, the rows of its latest `REVISION`."""
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(REVISION)))

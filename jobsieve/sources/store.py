@@ -12,7 +12,7 @@ from jobsieve.functions.dates import iso_date
 from jobsieve.sources import landed
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import POSTINGS, RUNS, STORE, TAGS, Schema, ddl
-from jobsieve.sources.snapshots import Changes, Files, Snapshot, newest_rows
+from jobsieve.sources.snapshots import Changes, Files, Snapshot, is_partitioned, newest_rows
 
 # Two narrow tables by `job_id` override columns of the postings, which spares frequent updates a
 # rewrite of the widest table: full texts that arrived by stream, and `is_active` and `last_seen`.
@@ -113,14 +113,20 @@ class Store:
         """The first `id` above all that the table has."""
         return self.numbered().snapshot.marks[_mark(table)] + 1
 
-    def stage(self, changes: Changes) -> dict[str, Files]:
-        """Write tables for passing to `commit`. Postings are partitioned by `date_scraped`."""
+    def stage(self, changes: Changes, keep_layout: bool = False) -> dict[str, Files]:
+        """Write tables for passing to `commit`. Postings are partitioned by `date_scraped`.
+
+        With `keep_layout`, adopted postings are not: as they may lie in any order, every task would
+        sort its rows and write a file for every day.
+        """
+        by_day = not keep_layout or all(map(is_partitioned, self.snapshot.paths(POSTINGS)))
+        partitions = {POSTINGS: "date_scraped"} if by_day else {}
         watched = {
             name: Observation() for name in _NUMBERED if isinstance(changes.get(name), DataFrame)
         }
         last_id = F.max("id").alias("id")
         observed = {name: changes[name].observe(each, last_id) for name, each in watched.items()}
-        staged = self.snapshot.stage({**changes, **observed}, **{POSTINGS: "date_scraped"})
+        staged = self.snapshot.stage({**changes, **observed}, **partitions)
         return staged | {
             name: NumberedFiles(staged[name].schema, staged[name].paths, each.get.get("id") or 0)
             for name, each in watched.items()
