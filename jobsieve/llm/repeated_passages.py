@@ -234,7 +234,8 @@ def _apply_cuts(block: pa.Table, cuts: pa.Table, whole_characters: bool) -> pa.T
         inside_character = np.append(data & 0xC0 == 0x80, False)
         for _ in range(3):
             starts, ends = starts - inside_character[starts], ends + inside_character[ends]
-    opens_span = np.isin(starts, bounds) | (starts > np.append(-1, ends)[:-1])
+    # Cuts that overlap or touch are one span, unless they touch where a new text begins.
+    opens_span = starts + np.isin(starts, bounds) > np.append(-1, ends)[:-1]
     starts, ends = starts[opens_span], ends[np.roll(opens_span, -1)]
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])

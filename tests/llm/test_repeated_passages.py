@@ -122,6 +122,14 @@ def test_removal_takes_whole_characters_and_keeps_other_columns(spark):
     assert [row.text for row in sorted(left.collect())] == [f"é{passage}é", "12", ""]
 
 
+def test_cuts_that_start_inside_the_first_character_make_one_span(spark):
+    text = prose(20, 5, "cc")
+    rows = documents(spark, numbered([text] * 20))
+    found = find_repeats(rows, whole_characters=True, hot_anchor_holders=1).where("row.doc_id > 0")
+    whole = {"spans": [{"start": 0, "length": len(text.encode())}], "kept": b""}
+    assert rows_of(found.select("spans", "kept")) == [whole] * 19
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_repeats(spark, [])
 
