@@ -79,8 +79,8 @@ def drop_near_duplicates(
     rows = documents.select(identity, F.struct("*").alias("row"))
     # Rows with the same id and text have the same identity, and just one of them stays.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    kept = rows.join(beaten, "identity", "left_anti").withColumn("copy", copy)
-    return kept.where(F.col("copy") == 1).select("row.*")
+    once_each = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return once_each.join(beaten, "identity", "left_anti").select("row.*")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
