@@ -45,11 +45,14 @@ def learn_languages(
     texts = labelled.select(
         F.col("lang").cast("string"),
         whole_text().alias("text"),
-        F.xxhash64("doc_id", "text").alias("lot"),
+        (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot"),
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    if n_languages * reference_bytes * _MODEL_BYTES_PER_BYTE > MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {n_languages} languages needs smaller reference_bytes")
+    max_languages = MAX_MODEL_BYTES // (reference_bytes * _MODEL_BYTES_PER_BYTE)
+    languages = texts.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"a model of over {max_languages} languages needs smaller reference_bytes")
+    if not languages:
+        return {}
 
     def learn(sample: pa.Table) -> pa.Table:
         distinct = sorted(set(sample["text"].to_pylist()), key=lambda text: (len(text), text))
@@ -58,9 +61,12 @@ def learn_languages(
         learned = {"edges": [np.array(edges, "<i4").tobytes()], "size": [size]}
         return pa.table({"lang": sample["lang"][:1]} | learned)
 
-    # Each task passes on only its own first rows of a language, so a dominant one is no hot key.
+    # Only about twice the sample draws a lot this low, so a dominant language is no hot key.
+    limits = {lang: lowest + 2 * sample_rows / count for lang, count, lowest in languages}
+    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("lang")]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    samples = texts.withColumn("place", place).where(F.col("place") <= sample_rows).groupBy("lang")
+    drawn = texts.where(F.col("lot") <= limit).withColumn("place", place)
+    samples = drawn.where(F.col("place") <= sample_rows).groupBy("lang")
     rows = samples.applyInArrow(learn, "lang string, edges binary, size long").collect()
     return {
         lang: Automaton(*np.frombuffer(edges, "<i4").reshape(3, -1), size)
