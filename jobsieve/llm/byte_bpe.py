@@ -23,8 +23,11 @@ from jobsieve.llm.piece_cache import PieceCache
 from jobsieve.llm.pretokenizer import PreTokenizer
 from jobsieve.llm.texts import whole_text
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_IDS_AT_ONCE = 1 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 19
+
+# Merging a forgotten piece again is cheap, so the cache can be small.
+_CACHE_BYTES = 24 << 20
 
 
 class ByteBpe:
@@ -77,7 +80,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._pretokenizer = PreTokenizer()
-        self._cache = PieceCache(PairMerger(ranks).encode)
+        self._cache = PieceCache(PairMerger(ranks).encode, _CACHE_BYTES)
         self._tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
         self._token_bytes = np.diff(bounds_of(self._tokens))
 
