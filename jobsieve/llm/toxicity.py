@@ -91,8 +91,12 @@ def learn_toxicity(
     trees = GBTClassifier(
         maxIter=n_trees, maxDepth=tree_depth, stepSize=0.2, minInstancesPerNode=3, seed=0
     ).fit(fitting)
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return replace(model, trees=trees, calibration=isotonic.fit(_with_raw(trees, calibrating)))
+    # Most harmless texts get one and the same raw score, so equal scores are pooled first.
+    pooled = _with_raw(trees, calibrating).groupBy("raw").agg(
+        F.avg("label").alias("label"), F.count("*").alias("n")
+    )
+    isotonic = IsotonicRegression(featuresCol="raw", weightCol="n", predictionCol="calibrated")
+    return replace(model, trees=trees, calibration=isotonic.fit(pooled))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
