@@ -22,7 +22,8 @@ _TERM = r"\A\p{L}[\p{L}\p{M}\p{N} &+#.-]*\z"
 # Words that introduce the name of a skill, and further words that end such a name.
 _OPENERS = "with|in|of|on|use|uses|using|know|like|as|including"
 _CLOSERS = "is|are|will|would|for|to|at|required|preferred|experience|knowledge|skills"
-_NAME = rf"(?:\b(?:{_OPENERS}) |\A)(.+?)(?= (?:{_OPENERS}|{_CLOSERS})(?: |\z)|\z)"
+_NO_NAME = rf"(?:{_OPENERS}|{_CLOSERS})(?: |\z)"
+_NAME = rf"(?:\b(?:{_OPENERS}) |\A)(?!{_NO_NAME})(.+?)(?= {_NO_NAME}|\z)"
 
 # Lead-ins such as 'must have' only ever open a list. A skill also stands in the middle of one.
 _MIN_INNER_SHARE = 0.1
