@@ -12,20 +12,20 @@ from jobsieve.functions.text import strip
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def array_member(text: Column, key: str) -> Column:
-    """The array under a top-level key of a JSON text; null if there is none or the text is invalid.
+def member(text: Column, key: str, kind: str = "variant") -> Column:
+    """A top-level value of a JSON text; null if there is none of that kind or the text is invalid.
 
     Spark's parser stops after the first value and overlooks whatever follows it. So the text is
     parsed as the first of two elements. The second is its own hash, which it cannot have forged.
     """
 
-    def member(parts: Column) -> Column:
+    def value(parts: Column) -> Column:
         is_whole = (F.size(parts) == 2) & (as_string(F.get(parts, 1)) == seal)
-        return F.when(is_whole, F.try_variant_get(F.get(parts, 0), f"$.{key}", "array<variant>"))
+        return F.when(is_whole, F.try_variant_get(F.get(parts, 0), f"$.{key}", kind))
 
     seal = F.md5(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return let(F.try_variant_get(sealed, "$", "array<variant>"), member)
+    return let(F.try_variant_get(sealed, "$", "array<variant>"), value)
 
 
 def as_object(value: Column, *keys: str) -> Column:

@@ -46,6 +46,12 @@ def open_breakdown(rows: DataFrame, category: str) -> DataFrame:
     )
 
 
+def numbered(rows: DataFrame, number: str, *order: Column | str) -> DataFrame:
+    """The rows, stored, with a `number` that counts from 0 in that order. Any size will do."""
+    placed = rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id())
+    return close_gaps(materialize(placed), number)
+
+
 def close_gaps(rows: DataFrame, number: str) -> DataFrame:
     """Turn a stored `monotonically_increasing_id` into 0, 1, 2, ... in the same order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.dates import iso_date
-from jobsieve.functions.json_values import array_member, as_number, as_object, as_string, string_or
+from jobsieve.functions.json_values import as_number, as_object, as_string, member, string_or
 from jobsieve.functions.text import is_filled
 from jobsieve.rules import DEFAULT_LOCATION, UNKNOWN_COMPANY
 from jobsieve.session import setting
@@ -34,12 +34,18 @@ def parse_pages(api_pages: DataFrame, project: Callable[[DataFrame], DataFrame])
     `project` gets one row per result, as the variant `result` at place `pos` of its page. A bad
     page, which failed, is no JSON or has no results, is one row with a null `pos`. Repeats stay.
     """
-    results = F.when(F.col("status") == 200, array_member(F.col("body"), "results"))
+    results = F.when(F.col("status") == 200, member(F.col("body"), "results", "array<variant>"))
     each = F.posexplode_outer(results).alias("pos", "result")
-    # JSON may repeat a key, and the last value counts. By default Spark refuses the whole text,
-    # which would end a search at a good page.
-    with setting(api_pages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(project(api_pages.select(*PAGE_KEY, "run_date", "keyword", each)))
+    return materialize_parsed(project(api_pages.select(*PAGE_KEY, "run_date", "keyword", each)))
+
+
+def materialize_parsed(rows: DataFrame) -> DataFrame:
+    """`materialize` rows that parse JSON, which may repeat a key: its last value counts.
+
+    By default Spark refuses the whole text, which would end a search at a good page.
+    """
+    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(rows)
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """The whole refresh, from landed pages to published reports."""
 
+from collections.abc import Mapping
 from datetime import date
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.measures import or_zero
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators.cohort import with_skills
 from jobsieve.operators.integrity import require_sound_postings
 from jobsieve.plans import collect, curate, publish
 from jobsieve.plans.result import JobResult
-from jobsieve.rules import PageRules, QualityRules, ReportRules
+from jobsieve.rules import FLAGS, PageRules, QualityRules, ReportRules
 from jobsieve.sources.landed import read_landed, spread
 from jobsieve.sources.schemas import POSTINGS
+from jobsieve.sources.snapshots import Snapshot
 from jobsieve.sources.store import Store
 
 
@@ -28,7 +32,7 @@ def refresh(
     report_rules: ReportRules = ReportRules(),
     file_format: str = "parquet",
 ) -> JobResult:
-    """Collect, validate, recover full texts, re-tag, and publish findings and health.
+    """Collect, validate, recover full texts, re-tag, and publish findings, health and `run_report`.
 
     Every stage commits on its own and changes nothing when repeated, so after a stop the refresh
     is simply run again. Nothing is published if a posting was lost or doubled. The rows sum up each
@@ -55,6 +59,10 @@ def refresh(
         "findings": publish.publish_findings(store, output, report_rules).rows,
         "health": publish.publish_health(store, output, report_rules).rows,
     }
+    published = Snapshot.latest(store.spark, output).commit(
+        replace={"run_report": _run_report(reports)}
+    )
+    reports["run_report"] = published.read("run_report")
     overview = with_skills(store.postings(), store.tags()).select(
         "job_id",
         (F.col("id") >= first_new_id).alias("is_new"),
@@ -64,3 +72,22 @@ def refresh(
         "skills",
     )
     return JobResult(store, overview, reports)
+
+
+def _run_report(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The count `n` of every `stage` and `item`, from the summaries that the stages left."""
+
+    def stage(name: str, report: str, items: Mapping[str, Column | str]) -> DataFrame:
+        sums = reports[report].agg(*(or_zero(F.sum(n)).alias(item) for item, n in items.items()))
+        return sums.withColumn("stage", F.lit(name)).unpivot("stage", None, "item", "n")
+
+    collected = {item: item for item in ("total_found", "new_added", "duplicates", "errors")}
+    flagged = {flag: F.when(F.col("flag") == flag, F.col("n")) for flag in FLAGS}
+    fetched = {item: f"n_{item}" for item in ("recovered", "failed", "not_fetched")}
+    tagged = {item: item for item in ("n_full", "n_snippet", "n_tags", "n_tagged")}
+    return (
+        stage("collect", "runs", collected)
+        .union(stage("validate", "flag_mix", flagged))
+        .union(stage("recover", "recovery_summary", {"was_reset": "n_reset", **fetched}))
+        .union(stage("retag", "retag_summary", tagged))
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.config import STANDARD, Config
 from jobsieve.operators import enrichment, feed, listing_cards, search_results
 from jobsieve.operators.search_results import PAGE_KEY
-from jobsieve.plans import collect, refresh, setup
+from jobsieve.plans import collect, landing, refresh, setup
+from jobsieve.plans.result import JobResult
 from jobsieve.queries.inputs import DEFAULT_DATE, read_dictionary, read_spread, trial_store
 from jobsieve.rules import CARD_ROLES, CARD_WORK_MODES
 from jobsieve.sources.landed import read_export, read_table, table_path
@@ -80,17 +81,26 @@ def refresh_store_end_to_end(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
 ) -> DataFrame:
     """Collect, validate, recover texts, re-tag and report; then sum up every stored posting."""
-    return refresh.refresh(
-        trial_store(spark, data_dir, TAGS, RUNS),
-        api_landing=table_path(data_dir, "api_pages"),
-        downloads=table_path(data_dir, "page_fetches"),
-        as_of=as_of,
-        output=scratch_folder(spark),
-        dictionary=read_dictionary(spark, data_dir, config),
-        quality_rules=config.quality,
-        page_rules=config.pages,
-        report_rules=config.reports,
-    ).rows
+    return _refresh(spark, data_dir, as_of, config).rows
+
+
+def refresh_run_report(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config = STANDARD
+) -> DataFrame:
+    """Run a whole refresh, and count what it collected, flagged, recovered and tagged."""
+    return _refresh(spark, data_dir, as_of, config).reports["run_report"]
+
+
+def audit_landed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landed search ended, what that left unread, and whether to run it again."""
+    pages = read_spread(spark, data_dir, "api_pages")
+    return landing.publish_search_audit(pages, scratch_folder(spark))[landing.SEARCHES]
+
+
+def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each posting's text and pay in the feed, with the time that it held."""
+    api_results = read_table(spark, data_dir, "api_results")
+    return landing.update_history(api_results, scratch_folder(spark))[landing.VERSIONS]
 
 
 def read_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +168,20 @@ def search_keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.keyword_yield(read_table(spark, data_dir, "api_results"))
 
 
+def _refresh(spark: SparkSession, data_dir: str, as_of: date, config: Config) -> JobResult:
+    return refresh.refresh(
+        trial_store(spark, data_dir, TAGS, RUNS),
+        api_landing=table_path(data_dir, "api_pages"),
+        downloads=table_path(data_dir, "page_fetches"),
+        as_of=as_of,
+        output=scratch_folder(spark),
+        dictionary=read_dictionary(spark, data_dir, config),
+        quality_rules=config.quality,
+        page_rules=config.pages,
+        report_rules=config.reports,
+    )
+
+
 def _results(spark: SparkSession, data_dir: str, project: Callable) -> DataFrame:
     return search_results.read_search_results(read_spread(spark, data_dir, "api_pages"), project)
 

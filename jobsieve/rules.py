@@ -16,6 +16,9 @@ UNKNOWN_COMPANY = "Unknown"
 DEFAULT_LOCATION = "Bangalore"
 UNDISCLOSED_SALARY = "Not Disclosed"
 
+# A collector asks for this many pages of a search.
+SEARCH_PAGE_LIMIT = 4
+
 NOT_ANALYST = "Not Analyst Role"
 OTHER_ANALYST = "Other Analyst"
 
