@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.skills import SkillDictionary
-from jobsieve.operators import enrichment, feed, full_text, health, quality, tagging
+from jobsieve.operators import (
+    company_names,
+    employer_profiles,
+    enrichment,
+    feed,
+    full_text,
+    health,
+    quality,
+    tagging,
+)
 from jobsieve.operators.ranking import count_by
 from jobsieve.plans.result import JobResult
 from jobsieve.rules import ROLES, Label, PageRules, QualityRules
@@ -73,6 +82,16 @@ def backfill_experience(store: Store) -> JobResult:
     )
 
 
+def backfill_profiles(store: Store) -> JobResult:
+    """Fill in sector and size from the employer's other postings, and report conflicting ones."""
+    postings = store.as_stored(POSTINGS)
+    employers = materialize(company_names.resolve_employers(postings).select("company", "employer"))
+    entered = materialize(employer_profiles.entered_values(postings, employers))
+    filled = employer_profiles.fill_profiles(postings, employers, entered)
+    conflicts = employer_profiles.conflicting_entries(entered)
+    return _rewrite(store, POSTINGS, filled, lambda _: {"profile_conflicts": conflicts})
+
+
 def mark_inactive(
     store: Store, api_results: DataFrame, as_of: date, max_idle_days: int = 30
 ) -> JobResult:

@@ -172,6 +172,13 @@ def backfill_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.rows.select("job_id", "experience_min", "experience_max", "origin")
 
 
+def backfill_employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each employer's hand-entered sector and size on its postings that have none."""
+    filled = curate.backfill_profiles(trial_store(spark, data_dir))
+    profile = ("sector", "sector_origin", "company_size", "size_origin")
+    return filled.rows.select("job_id", "employer", *profile, "has_conflict")
+
+
 def mark_inactive_postings(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE
 ) -> DataFrame:
