@@ -4,22 +4,21 @@ The tables of a job replace its earlier ones together. Read them with
 `Snapshot.latest(spark, output).read(name)`.
 """
 
-from collections.abc import Callable
-from functools import partial
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from jobsieve.config import STANDARD, Config
 from jobsieve.functions.skills import SkillDictionary
 from jobsieve.operators import (
     dashboard,
-    employers,
-    entry_level,
+    findings,
     full_text,
     health,
     integrity,
+    quality,
+    robustness,
     roles,
-    skill_demand,
 )
 from jobsieve.operators.cohort import market_of
 from jobsieve.operators.tagging import one_row_per_skill
@@ -31,38 +30,45 @@ from jobsieve.sources.snapshots import Changes, Snapshot
 from jobsieve.sources.store import Store
 
 
-def finding_tables(rules: ReportRules = ReportRules()) -> dict[str, Callable[..., DataFrame]]:
-    """The tables behind the five findings, each as a function of the market."""
-    larger_roles = {"min_postings": rules.min_role_postings}
-    watched = rules.watched_combination
-    return {
-        "entry_level_skill_bar": partial(entry_level.skill_bar, high_bar=rules.high_bar_skills),
-        "top_entry_postings": entry_level.most_demanding,
-        "top_skills": skill_demand.top_skills,
-        "top_skill_pairs": skill_demand.top_skill_pairs,
-        "skill_combination": partial(skill_demand.skill_combination, named=watched),
-        "role_demand": roles.role_demand,
-        "domain_demand": partial(skill_demand.domain_demand, domains=rules.domains),
-        "skill_rate_by_role": partial(roles.skill_rate_by_role, skill=rules.domains[0]),
-        "company_concentration": employers.company_concentration,
-        "top_companies": employers.top_companies,
-        "company_skill_bar": employers.company_skill_bar,
-        "role_profile": partial(roles.role_profile, **larger_roles),
-        "top_skills_by_role": partial(roles.top_skills_by_role, **larger_roles),
-    }
-
-
 def publish_findings(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
     """Write the `finding_tables` and `findings`, their key figures, which are the rows.
 
     Postings and tags are joined once for all of them.
     """
-    fields = ("job_id", "title", "role", "company", "is_entry", "skills", "n_skills")
-    market, reports = _market(store, rules, *fields), finding_tables(rules)
+    market, reports = _market(store, rules, *findings.FIELDS), findings.finding_tables(rules)
     target = Snapshot.latest(store.spark, output)
     staged = target.stage({name: report(market) for name, report in reports.items()})
     tables = {name: files.read(store.spark) for name, files in staged.items()}
-    return _publish(store, target, {"findings": _key_figures(tables), **staged})
+    return _publish(store, target, {"findings": findings.key_figures(tables), **staged})
+
+
+def publish_robustness(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
+    """Write `robustness`: how far each finding moves when any one company is left out."""
+    market = _market(store, rules, *findings.FIELDS)
+    spread = robustness.leave_one_company_out(market, findings.market_figures(market, rules))
+    return _publish(store, Snapshot.latest(store.spark, output), {"robustness": spread})
+
+
+def publish_comparison(store: Store, output: str, as_of: date, own: Config) -> JobResult:
+    """Write `rule_comparison`, which is the rows, and the `rule_change_impact` of the own rules.
+
+    Under the standard and the own rules, postings are flagged anew and the findings taken, domains
+    included. A value is null where its rules give no such subject. The store stays as it is.
+    """
+    postings = store.postings()
+
+    def figures(config: Config, name: str) -> DataFrame:
+        flagged, rules = quality.assign_flags(postings, as_of, config.quality), config.reports
+        market = materialize(market_of(flagged, store.tags(), rules).select(*findings.FIELDS))
+        rows = findings.market_figures(market, rules).union(findings.domain_figures(market, rules))
+        return rows.withColumnRenamed("value", name)
+
+    by_default, by_own = figures(STANDARD, "value_default"), figures(own, "value_own")
+    tables = {
+        "rule_comparison": by_default.join(by_own, list(findings.KEY), "full"),
+        "rule_change_impact": quality.rule_change_impact(postings, as_of, own.quality, own.roles),
+    }
+    return _publish(store, Snapshot.latest(store.spark, output), tables)
 
 
 def publish_health(store: Store, output: str, rules: ReportRules = ReportRules()) -> JobResult:
@@ -122,19 +128,3 @@ def _publish(store: Store, target: Snapshot, tables: Changes) -> JobResult:
     published = target.commit(replace=tables)
     reports = {name: published.read(name) for name in tables}
     return JobResult(store, next(iter(reports.values())), reports)
-
-
-def _key_figures(tables: dict[str, DataFrame]) -> DataFrame:
-    def finding(number: int, rows: DataFrame, subject: Column | str, value: str) -> DataFrame:
-        return rows.select(F.lit(number), subject, value).toDF("finding", "subject", "value")
-
-    means = tables["entry_level_skill_bar"].select("avg_entry", "avg_rest")
-    means = means.toDF("entry_level", "rest").unpivot([], None, "group", "mean")
-    return (
-        finding(1, means, "group", "mean")
-        .union(finding(2, tables["top_skills"], "skill", "pct"))
-        .union(finding(3, tables["role_demand"], "role", "pct"))
-        .union(finding(4, tables["company_concentration"], F.lit("top_ten_companies"), "pct_top"))
-        .union(finding(5, tables["role_profile"], "role", "avg_skills"))
-        .where(F.isnotnull("value"))
-    )

@@ -1,10 +1,11 @@
 """Queries on the market: the clean postings with an analyst role, and their stored tags."""
 
 from datetime import date
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsieve.config import STANDARD, Config
+from jobsieve.config import STANDARD, Config, load_config
 from jobsieve.operators import (
     dashboard,
     employers,
@@ -38,6 +39,21 @@ def findings_report(spark: SparkSession, data_dir: str, config: Config = STANDAR
     return publish.publish_findings(store, scratch_folder(spark), config.reports).rows
 
 
+def findings_robustness(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
+    """Each finding's range and standard error when every company in turn is left out."""
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_robustness(store, scratch_folder(spark), config.reports).rows
+
+
+def compare_rule_sets(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config | None = None
+) -> DataFrame:
+    """Every finding under the standard rules beside its value under rules of one's own."""
+    own = config or load_config(resources.files(__package__) / "stricter_rules.toml")
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_comparison(store, scratch_folder(spark), as_of, own).rows
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Publish the tables that a dashboard loads, and list its postings."""
     store = trial_store(spark, data_dir, TAGS)

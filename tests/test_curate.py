@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from jobsieve.operators.findings import finding_tables
 from jobsieve.plans import curate, publish
 from jobsieve.plans.refresh import refresh
 from jobsieve.plans.setup import compact_store
@@ -96,7 +97,7 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_with_the_same_store(
 def test_every_published_finding_equals_its_sql(spark, odd_dir, new_store, tmp_path):
     publish.publish_findings(new_store(), str(tmp_path))
     published = Snapshot.latest(spark, str(tmp_path))
-    for name in publish.finding_tables():
+    for name in finding_tables():
         expected = run_sql(getattr(market_sql, name.upper()), odd_dir)
         assert_same_rows(published.read(name), expected.to_pylist())
 
