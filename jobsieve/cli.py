@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.config import STANDARD, load_config
 from jobsieve.operators.integrity import IntegrityError
-from jobsieve.plans import collect, curate, publish, refresh, setup
+from jobsieve.plans import collect, curate, landing, publish, refresh, setup
 from jobsieve.queries import audits, collection, curation, learned, market, streams
 from jobsieve.session import build_session
 from jobsieve.sources.dictionary import load_dictionary
@@ -136,6 +136,18 @@ class Commands:
         results = self.landed("api_results", self.args.landing)
         return collect.collect_feed(self.store, results, self.dictionary).reports
 
+    @_command("landing", "output", "--format")
+    def audit_searches(self) -> Reports:
+        """Publish how each landed search ended, and the searches to run again."""
+        pages = spread(self.landed("api_pages", self.args.landing))
+        return landing.publish_search_audit(pages, self.args.output)
+
+    @_command("landing", "output", "--format")
+    def history(self) -> Reports:
+        """Merge a decoded search feed into the history of each posting's text and pay."""
+        results = self.landed("api_results", self.args.landing)
+        return landing.update_history(results, self.args.output)
+
     @_command("store", "--as-of", "--config", "--min-words", "--min-repeats", "--stale-days")
     def validate(self) -> Reports:
         """Flag every posting as likely spam, vague, stale or clean."""
@@ -167,6 +179,11 @@ class Commands:
         """Fill in missing experience from full descriptions."""
         return curate.backfill_experience(self.store).reports
 
+    @_command("store")
+    def backfill_profiles(self) -> Reports:
+        """Fill in sector and company size from other postings of the same employer."""
+        return curate.backfill_profiles(self.store).reports
+
     @_command("store", "landing", "--format", "--as-of")
     def mark_inactive(self) -> Reports:
         """Update which postings are still live from a decoded search feed."""
@@ -183,6 +200,17 @@ class Commands:
         """Publish the five findings on skills, roles and employers."""
         return publish.publish_findings(self.store, self.args.output, self.config.reports).reports
 
+    @_command("store", "output", "--config")
+    def robustness(self) -> Reports:
+        """Publish how far each finding moves when any one company is left out."""
+        return publish.publish_robustness(self.store, self.args.output, self.config.reports).reports
+
+    @_command("store", "output", "--as-of", "--config")
+    def compare(self) -> Reports:
+        """Publish the findings under your own rules beside those under the standard ones."""
+        output = self.args.output
+        return publish.publish_comparison(self.store, output, self.as_of, self.config).reports
+
     @_command("store", "output", "--config")
     def health(self) -> Reports:
         """Publish the store's funnel and field coverage."""
@@ -203,7 +231,7 @@ class Commands:
         "store", "landing", "downloads", "output", "--board", "--format", "--as-of", *_TAGGING
     )
     def refresh(self) -> Reports:
-        """Collect, validate, recover, re-tag, and publish findings and health."""
+        """Collect, validate, recover, re-tag, and publish findings, health and a run report."""
         return refresh.refresh(
             self.store,
             api_landing=self.args.landing,
