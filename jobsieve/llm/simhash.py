@@ -14,14 +14,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.llm.batches import apply_kernel, bounds_from, bounds_of, ranges, run_bounds, slices
 from jobsieve.llm.texts import whole_text, word_windows, words
 from jobsieve.operators.components import connected_components, lowest_linked
-from jobsieve.operators.joins import look_up, shuffle_partitions
-from jobsieve.sources.scratch import materialize
+from jobsieve.operators.joins import broadcast_if_small, look_up, shuffle_partitions, sieve_of, sift
+from jobsieve.sources.scratch import materialize, materialize_measuring
 
 _BYTES = 8
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
@@ -71,16 +71,29 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """One row, unchanged, of each of the `near_duplicate_groups`: that with the smallest id."""
+    """One row, unchanged, of each of the `near_duplicate_groups`: that with the smallest id.
+
+    Rows with the same id and text count as copies too. Other texts are shuffled once, or not at
+    all if the list of those that go is small enough to broadcast.
+    """
     prints = materialize(fingerprints(documents, shingle_words))
     grouped = look_up(prints, _first_of_group(prints, max_distance), ["fingerprint"])
-    beaten = grouped.where(F.col("first") != _identity()).select(_identity().alias("identity"))
+    contested, has_repeated_first = materialize_measuring(
+        grouped.where(F.isnotnull("first"))
+        .groupBy(_identity().alias("identity"), (F.col("first") == _identity()).alias("is_first"))
+        .agg(F.count("*").alias("n"))
+        .where(~F.col("is_first") | (F.col("n") > 1)),
+        F.max("is_first"),
+    )
     identity = _identity(F.xxhash64(whole_text())).alias("identity")
     rows = documents.select(identity, F.struct("*").alias("row"))
-    # Rows with the same id and text have the same identity, and just one of them stays.
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    once_each = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return once_each.join(beaten, "identity", "left_anti").select("row.*")
+    kept = rows.join(broadcast_if_small(contested.select("identity")), "identity", "left_anti")
+    if has_repeated_first:
+        firsts = broadcast_if_small(contested.where("is_first").select("identity"))
+        # Repeats collapse where they are read, so a row that comes very often is no hot key.
+        sifted = sift(rows, sieve_of(firsts), ["identity"]).dropDuplicates(["identity"])
+        kept = kept.union(sifted.join(firsts, "identity", "left_semi"))
+    return kept.select("row.*")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:

@@ -7,7 +7,14 @@ import xxhash
 
 from jobsieve.llm import queries, simhash
 from tests.llm.corpus import documents, odd_documents
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import (
+    assert_same_rows,
+    exchanged_columns,
+    read_rows,
+    recorded_work,
+    rows_of,
+    words,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -79,6 +86,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept, documents(spark, list(firsts.values())))
 
 
+def test_a_row_that_comes_very_often_stays_once_without_broadcasts(spark, no_broadcast):
+    distinct = [(number, words(30, f"text{number}x")) for number in (None, *range(20))]
+    rows = [*distinct, *[distinct[0], distinct[3], (99, distinct[5][1])] * 15]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(distinct, key=repr)
+
+
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark, sample_dir):
+    with recorded_work(spark) as (_, plans):
+        kept = simhash.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+        kept.write.format("noop").mode("append").save()
+    moved = exchanged_columns(plans)
+    assert "fingerprint" in moved and not moved & {"text", "row"}
+
+
 def test_empty_tables(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
