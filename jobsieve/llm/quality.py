@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.binding import let
+from jobsieve.llm.common_words import common_word_shares
 from jobsieve.llm.texts import WHITE_SPACE, WORD, whole_text, words
 
 # The rarer character classes: capitals, digits and the punctuation of prose. The other classes are
@@ -60,10 +61,7 @@ def learn_references(
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(_UNKNOWN_LANGUAGE)).alias("lang")
     texts = documents.select(lang, whole_text().alias("text"))
     class_shares = _median_class_shares(texts, min_language_share)
-    word_shares = {lang: {} for lang in class_shares}
-    known = texts.where(F.col("lang").isin(list(class_shares)))
-    for row in _commonest_words(known, n_common_words).collect():
-        word_shares[row["lang"]][row["word"]] = row["share"]
+    word_shares = common_word_shares(texts, sorted(class_shares), n_common_words)
     return [Reference(lang, class_shares[lang], word_shares[lang]) for lang in sorted(class_shares)]
 
 
@@ -116,25 +114,6 @@ def _median_class_shares(texts: DataFrame, min_share: float) -> dict[str, tuple[
     }
 
 
-def _commonest_words(texts: DataFrame, n_words: int) -> DataFrame:
-    # A null after each text's words counts for all of them, so the total ranks first.
-    and_total = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
-    counts = (
-        texts.select("lang", words(F.col("text")).alias("words"))
-        .withColumn("size", F.size("words"))
-        .select("lang", "size", and_total)
-        .groupBy("lang", "word")
-        .agg(F.sum(F.when(F.isnull("word"), F.col("size")).otherwise(1)).alias("n"))
-    )
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    return (
-        counts.withColumn("rank", F.row_number().over(commonest_first))
-        .where((F.col("rank") <= n_words + 1) & (F.col("n") > 0))
-        .select("lang", "word", (F.col("n") / F.first("n").over(commonest_first)).alias("share"))
-        .where(F.isnotnull("word"))
-    )
-
-
 def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
     def split(text: Column) -> Column:
         return _struct(text=text, words=words(text), rare=_rare_characters(text))
