@@ -32,20 +32,25 @@ def common_word_shares(
     bucket_counts = _counted(occurrences, "bucket").withColumn("total", total)
     fullest = _leading(bucket_counts, n_searched + 1, ties_by="bucket")
 
-    def commonest(among: Column) -> dict[int, list[Row]]:
-        counts = _counted(occurrences.where(among), "bucket", "word")
-        return _leading(counts, n_words, ties_by="word")
-
     searched = [str(row["bucket"]) for rows in fullest.values() for row in rows[:n_searched]]
-    found = commonest(F.expr(f"bucket IN ({', '.join(searched)})")) if searched else {}
-    # Where no word stands out, a bucket that was not searched may hide a commoner one.
-    unproven = [
-        number
-        for number, rows in found.items()
-        if any(left_out["n"] >= rows[-1]["n"] for left_out in fullest[number][n_searched:])
+    # No word outside the searched buckets occurs more often than this.
+    ceilings = [
+        max((row["n"] for row in fullest.get(number, [])[n_searched:]), default=0)
+        for number in range(len(languages))
     ]
-    if unproven:
-        found |= commonest(_language().isin(unproven))
+
+    def commonest(among: Column, more_often_than: Column) -> dict[int, list[Row]]:
+        counts = _counted(occurrences.where(among), "bucket", "word")
+        return _leading(counts.where(F.col("n") > more_often_than), n_words, ties_by="word")
+
+    found = {}
+    if searched:
+        ceiling = F.get(F.lit(ceilings), _language().cast("int"))
+        found = commonest(F.expr(f"bucket IN ({', '.join(searched)})"), ceiling)
+    # A language in which too few words stand out has all its words counted.
+    flat = [each for each in fullest if ceilings[each] and len(found.get(each, [])) < n_words]
+    if flat:
+        found |= commonest(_language().isin(flat), F.lit(0))
     return {
         lang: {row["word"]: row["n"] / fullest[number][0]["total"] for row in found.get(number, [])}
         for number, lang in enumerate(languages)
