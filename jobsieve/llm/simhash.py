@@ -190,16 +190,26 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified_pairs(
     cells: np.ndarray, prints: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the close fingerprints within each cell.
+
+    A list that holds its whole cell lowers the tally that the cell's pairs need instead of listing
+    them all. One shared byte is always left to tally, so that every candidate pair is met.
+    """
+    cell_sizes = np.bincount(cells)
+    needed = np.full(len(cell_sizes), _BYTES - max_distance)
+    following = np.arange(1, len(prints) + 1)
     meetings = []
     for values in _byte_columns(prints):
         keys = 256 * cells + values
         postings = np.argsort(keys, kind="stable")
         lists = run_bounds(keys[postings])
-        following = np.arange(1, len(prints) + 1)
-        n_later = np.repeat(lists[1:], np.diff(lists)) - following
+        sizes, owners = np.diff(lists), cells[postings[lists[:-1]]]
+        credited = (sizes == cell_sizes[owners]) & (needed[owners] > 1)
+        needed[owners[credited]] -= 1
+        n_later = np.where(np.repeat(credited, sizes), 0, np.repeat(lists[1:], sizes) - following)
         meetings.append(np.repeat(postings, n_later) << 32 | postings[ranges(following, n_later)])
     pairs, shared_bytes = np.unique(np.concatenate(meetings), return_counts=True)
-    first, second = np.divmod(pairs[shared_bytes >= _BYTES - max_distance], 1 << 32)
+    first, second = np.divmod(pairs[shared_bytes >= needed[cells[pairs >> 32]]], 1 << 32)
     close = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
     return first[close], second[close]
 
