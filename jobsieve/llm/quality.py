@@ -5,11 +5,12 @@ classes, and that of the language's common words with all other words as one mor
 here is made of Spark's built-in functions, and no text is shuffled.
 """
 
+import json
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.binding import let
@@ -23,6 +24,7 @@ _OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = "#*$%&|<>"
 
 _UNKNOWN_LANGUAGE = "und"
+_REFERENCE = "lang: string, classes: array<double>, words: map<string, double>, other_words: double"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,9 @@ class QualityRules:
     # distance, so that much is allowed on top of the maxima.
     class_noise: float = 25.0
     word_noise: float = 6.0
+    # A reference from less text than this describes those few texts rather than their language.
+    min_reference_documents: int = 5
+    min_reference_chars: int = 5000
 
 
 @dataclass(frozen=True)
@@ -48,73 +53,102 @@ class Reference:
     lang: str
     class_shares: tuple[float, ...]
     word_shares: dict[str, float]
+    # How much text it was learned from.
+    n_documents: int
+    n_chars: int
+
+    def is_reliable(self, rules: QualityRules) -> bool:
+        return (
+            self.n_documents >= rules.min_reference_documents
+            and self.n_chars >= rules.min_reference_chars
+            and any(self.class_shares)
+        )
 
 
-def learn_references(
-    documents: DataFrame, n_common_words: int = 24, min_language_share: float = 0.002
-) -> list[Reference]:
+def learn_references(documents: DataFrame, n_common_words: int = 24) -> list[Reference]:
     """The reference of each `lang`, from all its documents. Null counts as one more language.
 
-    Class shares are medians over documents, so that the junk in a corpus does not shift them. Only
-    languages with `min_language_share` of the documents get a reference, which bounds their number.
+    Class shares are medians over documents, so that the junk in a corpus does not shift them. Every
+    language with a word gets a reference, and none depends on the texts of another language.
     """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(_UNKNOWN_LANGUAGE)).alias("lang")
-    texts = documents.select(lang, whole_text().alias("text"))
-    class_shares = _median_class_shares(texts, min_language_share)
-    word_shares = common_word_shares(texts, sorted(class_shares), n_common_words)
-    return [Reference(lang, class_shares[lang], word_shares[lang]) for lang in sorted(class_shares)]
+    texts = documents.select(_language().alias("lang"), whole_text().alias("text"))
+    profiles = _character_profiles(texts)
+    word_shares = common_word_shares(texts, sorted(profiles), n_common_words)
+    return [
+        Reference(lang, word_shares=word_shares[lang], **profiles[lang])
+        for lang in sorted(profiles)
+    ]
 
 
 def assess_quality(
     documents: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """One row for each row of `doc_id` and `text`, whatever its id. Other columns are ignored.
+    """One row for each row of `doc_id` and `text`, whatever its id. `lang` is used if present.
 
     - `n_words`, `word_chars` (characters in words) and `n_symbols` (any of `#*$%&|<>`)
     - `n_dup_lines`: lines with a word that equal an earlier line
     - `n_repeat_words`: words within a window of words that the text has twice or more
     - `base_failed`: the text has too few words, or too many of them repeat
     - `nearest_lang`, `class_distance` and `word_distance`: the reference that the text is nearest
-      to; null if the text has no word or there is no reference
+      to, among the reliable ones and that of its `lang`; null if there is none, or no word
     - `kept`: it passed the base rules, and neither distance is too large
 
-    A null text is empty: its counts are zero and it is not kept.
+    Only the base rules judge a text whose `lang` has no reliable reference, since being unlike
+    other languages says nothing against it. Without a `lang` column, all texts are taken to be in
+    one of the reliable languages. A null text is empty: its counts are zero and it is not kept.
     """
-    return documents.select("doc_id", F.inline(F.array(_assessment(references, rules))))
+    return documents.select("doc_id", F.inline(F.array(_assessment(documents, references, rules))))
 
 
 def keep_good_documents(
     documents: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `assess_quality` marks as kept, with all their columns unchanged."""
-    return documents.where(_assessment(references, rules)["kept"])
+    return documents.where(_assessment(documents, references, rules)["kept"])
+
+
+def _language() -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(_UNKNOWN_LANGUAGE))
 
 
-def _median_class_shares(texts: DataFrame, min_share: float) -> dict[str, tuple[float, ...]]:
+def _character_profiles(texts: DataFrame) -> dict[str, dict]:
+    """For each language the `class_shares`, `n_documents` and `n_chars` of its texts with words."""
+
     def rounded_shares(text: Column) -> Column:
         # In thousandths, which leaves an exact median few distinct values to count.
         shares = _class_shares(text, _word_chars(text), _rare_characters(text))
         return F.transform(shares, lambda share: F.rint(1000 * share))
 
-    shares = texts.where(F.col("text").rlike(WORD)).select(
-        "lang", F.posexplode(let(F.col("text"), rounded_shares)).alias("kind", "share")
-    )
-    medians = shares.groupBy("lang", "kind").agg(
-        F.median("share").alias("share"), F.count("*").alias("n")
+    sized = texts.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text"))
+    shares = sized.select(
+        "lang", "n_chars", F.posexplode(let(F.col("text"), rounded_shares)).alias("kind", "share")
     )
-    total = F.sum("n").over(Window.partitionBy("kind"))
-    common = medians.withColumn("total", total).where(F.col("n") >= min_share * F.col("total"))
-    found: dict[str, list[float]] = {}
-    for row in sorted(common.collect()):
-        found.setdefault(row["lang"], []).append(row["share"])
+    medians = shares.groupBy("lang", "kind").agg(F.median("share"), F.count("*"), F.sum("n_chars"))
+    found: dict[tuple[str, int, int], list[float]] = {}
+    for lang, _, share, n_documents, n_chars in sorted(medians.collect()):
+        found.setdefault((lang, n_documents, n_chars), []).append(share)
     return {
-        lang: tuple(share / sum(shares) for share in shares)
-        for lang, shares in found.items()
-        if any(shares)
+        lang: {
+            "class_shares": tuple(share / (sum(shares) or 1) for share in shares),
+            "n_documents": n_documents,
+            "n_chars": n_chars,
+        }
+        for (lang, n_documents, n_chars), shares in found.items()
     }
 
 
-def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
+def _assessment(
+    documents: DataFrame, references: Sequence[Reference], rules: QualityRules
+) -> Column:
+    reliable = [each for each in references if each.is_reliable(rules)]
+    vocabulary = sorted({word for each in references for word in each.word_shares})
+    candidates, is_comparable = _as_literal(reliable), F.lit(True)
+    if "lang" in documents.columns:
+        scarce = _as_literal([each for each in references if not each.is_reliable(rules)])
+        own = F.get(scarce, (F.array_position(scarce["lang"], _language()) - 1).cast("int"))
+        candidates = F.array_compact(F.array_append(candidates, own))
+        is_comparable = _language().isin([each.lang for each in reliable])
+
     def split(text: Column) -> Column:
         return _struct(text=text, words=words(text), rare=_rare_characters(text))
 
@@ -131,7 +165,9 @@ def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
                 n_repeat_words=_repeated_words(all_words, rules.repeat_window).cast("long"),
                 nearest=F.when(
                     F.size(all_words) > 0,
-                    _nearest(_class_shares(text, word_chars, rare), all_words, references),
+                    _nearest(
+                        _class_shares(text, word_chars, rare), all_words, candidates, vocabulary
+                    ),
                 ),
             ),
         )
@@ -145,11 +181,12 @@ def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
         word_limit = rules.max_word_distance**2 + F.try_divide(F.lit(rules.word_noise), n_words)
         odd_classes = (n_chars >= rules.min_chars_for_classes) & (nearest["classes"] > class_limit)
         odd_words = (n_words >= rules.min_words_for_words) & (nearest["words"] > word_limit)
+        is_odd = is_comparable & F.coalesce(odd_classes | odd_words, F.lit(False))
         reported = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
         return _struct(
             **{name: counts[name] for name in reported},
             base_failed=base_failed,
-            kept=~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False)),
+            kept=~base_failed & ~is_odd,
             nearest_lang=nearest["lang"],
             class_distance=F.sqrt(nearest["classes"]),
             word_distance=F.sqrt(nearest["words"]),
@@ -158,12 +195,10 @@ def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
     return let(let(let(whole_text(), split), count), judge)
 
 
-def _nearest(class_shares: Column, all_words: Column, references: Sequence[Reference]) -> Column:
+def _nearest(
+    class_shares: Column, all_words: Column, table: Column, vocabulary: list[str]
+) -> Column:
     """The `lang` with the least sum of the two divergences, which are `classes` and `words`."""
-    if not references:
-        return F.lit(None).cast("struct<lang: string, classes: double, words: double>")
-    vocabulary = sorted({word for each in references for word in each.word_shares})
-    table = F.array(*map(_as_literal, references))
 
     def word_shares(common: Column) -> Column:
         def with_share(word: Column) -> Column:
@@ -196,14 +231,18 @@ def _nearest(class_shares: Column, all_words: Column, references: Sequence[Refer
     )["found"]
 
 
-def _as_literal(reference: Reference) -> Column:
-    shares = reference.word_shares
-    return _struct(
-        lang=F.lit(reference.lang),
-        classes=F.lit(list(reference.class_shares)),
-        words=F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values()))),
-        other_words=F.lit(1.0 - sum(sorted(shares.values()))),
-    )
+def _as_literal(references: Sequence[Reference]) -> Column:
+    """An array that is one constant in the plan, however many languages there are."""
+    entries = [
+        {
+            "lang": each.lang,
+            "classes": each.class_shares,
+            "words": each.word_shares,
+            "other_words": 1.0 - sum(sorted(each.word_shares.values())),
+        }
+        for each in references
+    ]
+    return F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_REFERENCE}>>")
 
 
 def _jensen_shannon(shares: Column, expected: Column) -> Column:

@@ -80,6 +80,52 @@ def test_junk_goes_while_prose_and_texts_too_short_to_judge_stay(spark, referenc
     assert_same_rows(keep_good_documents(rows, references), rows.where(f"doc_id < {len(good)}"))
 
 
+def test_a_rare_language_is_judged_alike_however_large_the_others_are(spark):
+    good = [prose(400, seed, "cc") for seed in range(5)]
+    rare = numbered([*good, prose(400, 5, "cc").replace(" ", "### ")], "cc")
+    others = numbered([prose(30, seed) for seed in range(999 * len(rare))])
+
+    def assessed(rows: list[dict]) -> list:
+        learned = learn_references(documents(spark, rows))
+        return sorted(assess_quality(documents(spark, rare), learned).collect())
+
+    found = assessed(rare + others)
+    assert [row.kept for row in found] == [True] * len(good) + [False]
+    assert {row.nearest_lang for row in found[:-1]} == {"cc"}
+    assert found[:-1] == assessed(rare + others[:10])[:-1]
+
+
+@pytest.mark.parametrize("lengths", [[2000], [20] * 6], ids=["few texts", "short texts"])
+def test_a_language_with_little_text_meets_only_the_base_rules(spark, lengths):
+    texts = [prose(n_words, seed, "cc") for seed, n_words in enumerate(lengths)]
+    scarce = numbered(["short", prose(200, 9, "cc").upper(), *texts], "cc")
+    unseen = numbered(["short", prose(400, 10, "bb")], "bb")
+    others = numbered([prose(200, seed) for seed in range(20)])
+    learned = learn_references(documents(spark, scarce + others))
+    assert [each.lang for each in learned] == ["aa", "cc"]
+    rows = documents(spark, scarce + unseen)
+    assert_same_rows(keep_good_documents(rows, learned), rows.where("doc_id > 0"))
+
+
+def test_junk_under_a_stray_label_is_no_reference_for_other_texts(spark):
+    junk = [prose(400, seed).upper() for seed in (50, 51)]
+    rows = numbered([junk[0], *(prose(200, seed) for seed in range(20))])
+    learned = learn_references(documents(spark, rows + numbered(junk[1:], "stray")))
+    labelled = documents(spark, rows)
+    for each in (labelled, labelled.drop("lang")):
+        assert_same_rows(keep_good_documents(each, learned), each.where("doc_id > 0"))
+
+
+def test_each_of_many_languages_gets_its_reference(spark):
+    rows = [
+        {"doc_id": n, "text": prose(40, n).replace(" ", f"{n} "), "lang": f"l{n}"}
+        for n in range(600)
+    ]
+    corpus = documents(spark, rows)
+    found = assess_quality(corpus, learn_references(corpus)).where("kept").collect()
+    assert {row.doc_id: row.nearest_lang for row in found} == {n: f"l{n}" for n in range(600)}
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     assert learn_references(documents(spark, [])) == []
     assert learn_references(documents(spark, numbered([None, " "]))) == []
