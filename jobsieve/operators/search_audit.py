@@ -24,7 +24,7 @@ def audit_searches(api_pages: DataFrame, page_limit: int = SEARCH_PAGE_LIMIT) ->
     it failed or a page is missing. Repeated pages count once, and no body is shuffled.
     """
     verdict = let(member(F.col("body"), "results"), _judge_page).alias("verdict")
-    judged = materialize_parsed(api_pages.select(*PAGE_KEY, "keyword", verdict))
+    judged = materialize_parsed(api_pages, lambda rows: rows.select(*PAGE_KEY, "keyword", verdict))
     pages = judged.select(*PAGE_KEY, "keyword", "verdict.*").distinct()
     bad_page = F.when(F.isnotnull("ending"), F.col("page"))
     unstopped = F.when(F.max("page") >= page_limit, "page_limit").otherwise("open")

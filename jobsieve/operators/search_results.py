@@ -36,16 +36,19 @@ def parse_pages(api_pages: DataFrame, project: Callable[[DataFrame], DataFrame])
     """
     results = F.when(F.col("status") == 200, member(F.col("body"), "results", "array<variant>"))
     each = F.posexplode_outer(results).alias("pos", "result")
-    return materialize_parsed(project(api_pages.select(*PAGE_KEY, "run_date", "keyword", each)))
+    return materialize_parsed(
+        api_pages, lambda pages: project(pages.select(*PAGE_KEY, "run_date", "keyword", each))
+    )
 
 
-def materialize_parsed(rows: DataFrame) -> DataFrame:
-    """`materialize` rows that parse JSON, which may repeat a key: its last value counts.
+def materialize_parsed(pages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`materialize` what `parse` makes of JSON that may repeat a key: its last value counts.
 
-    By default Spark refuses the whole text, which would end a search at a good page.
+    By default Spark refuses the whole text, which would end a search at a good page. It reads that
+    setting when a plan is built as well as when it is run, so both happen here.
     """
-    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(rows)
+    with setting(pages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(parse(pages))
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:
