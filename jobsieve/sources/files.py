@@ -32,6 +32,11 @@ class SharedPath:
         """Taking the path as a glob, all that it matches."""
         return [each.getPath().toString() for each in self._system.globStatus(self._path) or ()]
 
+    def last_match(self) -> str | None:
+        """Taking the path as a glob, the match whose name sorts last."""
+        found = self._system.globStatus(self._path)
+        return found[len(found) - 1].getPath().toString() if found else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

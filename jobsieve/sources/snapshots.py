@@ -9,23 +9,18 @@ import json
 import logging
 import posixpath
 import uuid
-from bisect import bisect_left
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import ddl
 
-# In a table that is updated by key, the column that tells newer rows from older ones.
-REVISION = "_revision"
-
 _PART = "version"
 _PARALLEL_WRITES = 8
 
@@ -33,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table in the meantime. It is safe to run this one again."""
+    """Another job got in between. It is safe to run this one again."""
 
 
 @dataclass(frozen=True)
@@ -73,9 +68,9 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
         root = str(SharedPath(spark, root))
-        if not (version := _latest_version(spark, root)):
+        if not (last := SharedPath(spark, f"{root}/_manifests/*.json").last_match()):
             return cls(spark, root)
-        manifest = json.loads(_manifest(spark, root, version).read_text())
+        manifest = json.loads(SharedPath(spark, last).read_text())
         tables = {
             name: tuple(
                 Files(schema, tuple(_swap_prefix(path, "./", f"{root}/") for path in paths))
@@ -83,7 +78,7 @@ class Snapshot:
             )
             for name, layout in manifest["tables"].items()
         }
-        return cls(spark, root, version, tables, manifest["batches"])
+        return cls(spark, root, manifest["version"], tables, manifest["batches"])
 
     def paths(self, name: str) -> list[str]:
         return [path for files in self.tables.get(name, ()) for path in files.paths]
@@ -131,32 +126,22 @@ class Snapshot:
         append: Changes | None = None,
         replace: Changes | None = None,
         drop: Iterable[str] = (),
-        retire: Container[str] = (),
         marks: Mapping[str, int] | None = None,
     ) -> "Snapshot":
-        """Apply all the changes as one new version. Appends may `retire` folders that they cover.
-
-        Jobs that change different tables can commit side by side.
-        """
+        """Apply all the changes as one new version, unless another job has changed their tables."""
         append, replace, drop = append or {}, replace or {}, set(drop)
         staged = self.stage({**append, **replace})
         base = Snapshot.latest(self.spark, self.root)
-        while True:
-            for name in staged.keys() | drop:
-                if base.tables.get(name) != self.tables.get(name):
-                    raise ConcurrentChange(f"{name} in {self.root} has changed since it was read")
-            tables = {name: layout for name, layout in base.tables.items() if name not in drop}
-            for name, files in staged.items():
-                earlier = tables.get(name, ()) if name in append else ()
-                tables[name] = _extended(earlier, files, retire)
-            all_marks = {**base.marks, **(marks or {})}
-            result = Snapshot(self.spark, self.root, base.version + 1, tables, all_marks)
-            if result._publish():
-                _log.info("%s: version %d changes %s", self.root, result.version, ", ".join(staged))
-                return result
-            base = Snapshot.latest(self.spark, self.root)
-            if base.version < result.version:
-                raise OSError(f"cannot write a manifest in {self.root}")
+        tables = {name: layout for name, layout in base.tables.items() if name not in drop}
+        for name, files in staged.items():
+            tables[name] = _extended(tables.get(name, ()) if name in append else (), files)
+        all_marks = {**base.marks, **(marks or {})}
+        result = Snapshot(self.spark, self.root, base.version + 1, tables, all_marks)
+        is_stale = any(base.tables.get(name) != self.tables.get(name) for name in {*staged, *drop})
+        if is_stale or not result._publish():
+            raise ConcurrentChange(f"{self.root} has changed since it was read")
+        _log.info("%s: version %d changes %s", self.root, result.version, ", ".join(staged))
+        return result
 
     def _publish(self) -> bool:
         """Own folders are recorded relative to the root, so that it can be copied or moved."""
@@ -168,7 +153,8 @@ class Snapshot:
             for name, layout in self.tables.items()
         }
         manifest = {"version": self.version, "tables": tables, "batches": self.marks}
-        return _manifest(self.spark, self.root, self.version).create(json.dumps(manifest, indent=1))
+        path = SharedPath(self.spark, f"{self.root}/_manifests/{self.version:012d}.json")
+        return path.create(json.dumps(manifest, indent=1))
 
 
 def is_partitioned(path: str) -> bool:
@@ -176,32 +162,9 @@ def is_partitioned(path: str) -> bool:
     return posixpath.basename(path).startswith(f"{_PART}=")
 
 
-def newest_rows(revisions: DataFrame, key: Iterable[str]) -> DataFrame:
-    """For each key, the rows of its latest `REVISION`."""
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(REVISION)))
-    return revisions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", REVISION)
-
-
-def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
-    return SharedPath(spark, f"{root}/_manifests/{version:012d}.json")
-
-
-def _latest_version(spark: SparkSession, root: str) -> int:
-    """Versions count up from 1, so a few probes find the last without listing them all."""
-
-    def is_free(version: int) -> bool:
-        return not _manifest(spark, root, version).exists()
-
-    bound = 1
-    while not is_free(bound):
-        bound *= 2
-    return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
-
-
-def _extended(layout: tuple[Files, ...], more: Files, retired: Container[str]) -> tuple[Files, ...]:
+def _extended(layout: tuple[Files, ...], more: Files) -> tuple[Files, ...]:
     paths = {files.schema: files.paths for files in layout}
-    kept = (path for path in paths.get(more.schema, ()) if path not in retired)
-    paths[more.schema] = (*kept, *more.paths)
+    paths[more.schema] = (*paths.get(more.schema, ()), *more.paths)
     return tuple(Files(*entry) for entry in paths.items())
 
 

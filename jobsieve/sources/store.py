@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsieve.functions.dates import iso_date
+from jobsieve.operators.updates import newest_rows, with_updates
 from jobsieve.sources import landed
-from jobsieve.sources.files import SharedPath
 from jobsieve.sources.schemas import POSTINGS, RUNS, STORE, TAGS, Schema, ddl
-from jobsieve.sources.snapshots import Changes, Files, Snapshot, is_partitioned, newest_rows
+from jobsieve.sources.snapshots import Changes, Files, Snapshot, is_partitioned
 
 # Two narrow tables by `job_id` override columns of the postings, which spares frequent updates a
 # rewrite of the widest table: full texts that arrived by stream, and `is_active` and `last_seen`.
 STREAMED_TEXTS = "streamed_texts"
 ACTIVITY = "posting_activity"
 
-# An append to a table with this many folders takes the newest, small ones into its own.
-MAX_FOLDERS = 16
-
 _NUMBERED = (POSTINGS, TAGS, RUNS)
 
 
@@ -77,7 +74,7 @@ class Store:
         rows = landed.spread(rows) if spread else rows
         if table == POSTINGS and self.has_data(STREAMED_TEXTS):
             texts = newest_rows(self.snapshot.read(STREAMED_TEXTS), ["job_id"])
-            return _overridden(rows, texts.withColumnRenamed("text", "description_full"))
+            return with_updates(rows, texts.withColumnRenamed("text", "description_full"))
         return rows
 
     def table(self, table: str, spread: bool = False) -> DataFrame:
@@ -88,7 +85,7 @@ class Store:
     def with_activity(self, postings: DataFrame) -> DataFrame:
         if not self.has_data(ACTIVITY):
             return postings
-        return _overridden(postings, self.snapshot.read(ACTIVITY))
+        return with_updates(postings, self.snapshot.read(ACTIVITY))
 
     def postings(self, spread: bool = False) -> DataFrame:
         return self.table(POSTINGS, spread)
@@ -140,11 +137,7 @@ class Store:
         drop: Iterable[str] = (),
     ) -> "Store":
         """Apply all the changes or none. Rewritten postings include the streamed texts."""
-        append, replace, retired = dict(append or {}), replace or {}, set()
-        for name, rows in append.items():
-            if (small := self._small_folders(name)).paths:
-                append[name] = small.read(self.spark).unionByName(rows)
-                retired.update(small.paths)
+        append, replace = append or {}, replace or {}
         staged = self.stage({**append, **replace})
         numbered = self.numbered() if append.keys() & _NUMBERED else self
         marks = {
@@ -156,25 +149,10 @@ class Store:
             append={name: staged[name] for name in append},
             replace={name: staged[name] for name in replace},
             drop=[*drop, STREAMED_TEXTS] if POSTINGS in replace else drop,
-            retire=retired,
             marks=marks,
         )
         return Store(committed)
 
-    def _small_folders(self, table: str) -> Files:
-        """Once there are too many: the two newest, and older ones while those are no larger."""
-        schema = ddl(STORE[table])
-        layout = self.snapshot.tables.get(table, ())
-        paths = [path for files in layout if files.schema == schema for path in files.paths]
-        small, total = [], 0
-        for path in reversed(paths if len(paths) >= MAX_FOLDERS else []):
-            size = SharedPath(self.spark, path).size()
-            if len(small) > 1 and size > total:
-                break
-            small.append(path)
-            total += size
-        return Files(schema, tuple(small))
-
 
 def _mark(table: str) -> str:
     return f"last_id_of_{table}"
@@ -187,11 +165,3 @@ def _converted(rows: DataFrame, schema: Schema) -> DataFrame:
         if schema.get(name, kind) != kind
     }
     return rows.withColumns(converted).to(StructType.fromDDL(ddl(schema)))
-
-
-def _overridden(postings: DataFrame, updates: DataFrame) -> DataFrame:
-    """As the updates are grouped by key, Spark drops the join where their columns are not used."""
-    kinds = {name: kind for name, kind in postings.drop("job_id").dtypes if name in updates.columns}
-    newer = updates.groupBy("job_id").agg(*(F.first(name).alias(f"_{name}") for name in kinds))
-    values = {name: F.coalesce(F.col(f"_{name}").cast(kinds[name]), name) for name in kinds}
-    return postings.join(newer, "job_id", "left").withColumns(values).select(postings.columns)

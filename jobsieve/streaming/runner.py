@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.joins import having_key
+from jobsieve.operators.updates import REVISION, newest_rows
 from jobsieve.session import setting
 from jobsieve.sources.scratch import scratch_scope
-from jobsieve.sources.snapshots import REVISION, Snapshot, newest_rows
+from jobsieve.sources.snapshots import Snapshot
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

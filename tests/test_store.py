@@ -5,6 +5,7 @@ import sys
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from jobsieve.sources.landed import read_export, read_table
 from jobsieve.sources.schemas import INPUTS, POSTINGS, RUNS, STORE, TAGS
 from jobsieve.sources.scratch import scratch_folder, scratch_scope
 from jobsieve.sources.snapshots import ConcurrentChange, Snapshot
-from jobsieve.sources.store import MAX_FOLDERS, Store
+from jobsieve.sources.store import Store
 from tests.support import assert_same_rows, contents, posting, run_sql, stop_at_commit, table
 
 LOADED = {POSTINGS: LOADED_POSTINGS, TAGS: LOADED_TAGS, RUNS: LOADED_RUNS}
@@ -90,6 +91,14 @@ def test_jobs_conflict_only_over_the_same_table(spark, tmp_path):
         start.commit(append={"a": spark.range(1)})
 
 
+def test_a_job_that_loses_the_race_for_a_manifest_changes_nothing(spark, tmp_path):
+    start = Snapshot.latest(spark, str(tmp_path))
+    winner = start.commit(append={"a": spark.range(1)})
+    with patch.object(Snapshot, "latest", return_value=start), pytest.raises(ConcurrentChange):
+        start.commit(append={"b": spark.range(1)})
+    assert Snapshot.latest(spark, str(tmp_path)) == winner
+
+
 def test_a_copy_of_the_folder_stands_on_its_own(spark, tmp_path):
     Snapshot.latest(spark, str(tmp_path / "here")).commit(append={"a": spark.range(3)})
     copy = Snapshot.latest(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "a copy")))
@@ -134,12 +143,13 @@ def test_of_writers_that_race_for_a_manifest_just_one_wins(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 10
 
 
-def test_fifty_appends_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path):
+def test_fifty_appends_rewrite_nothing_until_the_store_is_compacted(spark, tmp_path):
     store = setup_store(spark, str(tmp_path), {TAGS: spark.range(50_000)})
-    [large] = store.snapshot.paths(TAGS)
     for number in range(50_000, 50_050):
+        earlier = store.snapshot.paths(TAGS)
         assert store.next_id(TAGS) == number
         store = store.commit(append={TAGS: table(spark, TAGS, [{"id": number}])})
-        assert len(store.snapshot.paths(TAGS)) <= MAX_FOLDERS and store.latest() == store
-    assert store.snapshot.paths(TAGS)[0] == large
+        assert store.snapshot.paths(TAGS)[:-1] == earlier and store.latest() == store
+    store = compact_store(store)
+    assert len(store.snapshot.paths(TAGS)) == 1 and store.next_id(TAGS) == 50_050
     assert store.tags().count() == store.tags().select("id").distinct().count() == 50_050
