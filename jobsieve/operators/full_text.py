@@ -107,7 +107,7 @@ def reset_polluted_texts(postings: DataFrame, rules: PageRules = PageRules()) ->
 
 def fetch_candidates(postings: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     """The clean postings with a link that have no full text, or a polluted one."""
-    candidates = reset_polluted_texts(postings, rules).where(_needs_text())
+    candidates = reset_polluted_texts(postings, rules).where(_lacks_text() & is_clean())
     was_polluted = F.col("was_reset").alias("was_polluted")
     return candidates.select("job_id", "title", "company", "url", was_polluted)
 
@@ -130,22 +130,24 @@ def merge_full_texts(
 ) -> DataFrame:
     """Postings with recovered texts, and `was_reset`, `outcome` and `reason` to account for them.
 
-    Only candidates take part in the join, so the full texts stored already are never shuffled.
+    Only postings without one take part in the join, so stored full texts are never shuffled.
     """
     reset = reset_polluted_texts(postings, rules)
     outcome = (
         F.when(F.isnotnull("accepted"), "recovered")
         .when(F.isnotnull("reason"), "failed")
-        .otherwise("not_fetched")
+        .when(is_clean(), "not_fetched")
+        .otherwise("skipped")
     )
-    candidates = (
-        reset.where(_needs_text())
+    # The rows are not parted by their flag, which may be worked out in the same plan.
+    lacking = (
+        reset.where(_lacks_text())
         .join(candidate_attempts(postings, page_fetches, rules), "job_id", "left")
         .withColumn("description_full", F.coalesce("accepted.text", "description_full"))
         .select(*reset.columns, outcome.alias("outcome"), "reason")
     )
-    others = reset.where(~_needs_text()).withColumn("outcome", F.lit("skipped"))
-    return candidates.unionByName(others, allowMissingColumns=True)
+    others = reset.where(~_lacks_text()).withColumn("outcome", F.lit("skipped"))
+    return lacking.unionByName(others, allowMissingColumns=True)
 
 
 def fetch_outcomes(attempted: DataFrame) -> DataFrame:
@@ -213,8 +215,8 @@ def hourly_health(page_fetches: DataFrame) -> DataFrame:
     return hours.withColumn("pct_failed", percent(failed, "n_attempts"))
 
 
-def _needs_text() -> Column:
-    return is_clean().eqNullSafe(True) & is_filled("url") & ~is_filled("description_full")
+def _lacks_text() -> Column:
+    return is_filled("url") & ~is_filled("description_full")
 
 
 def _is_transport_failure() -> Column:

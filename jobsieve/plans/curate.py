@@ -27,35 +27,37 @@ from jobsieve.plans.result import JobResult
 from jobsieve.rules import ROLES, Label, PageRules, QualityRules
 from jobsieve.sources.schemas import POSTINGS, TAGS
 from jobsieve.sources.scratch import materialize
-from jobsieve.sources.snapshots import Changes
+from jobsieve.sources.snapshots import Changes, Files
 from jobsieve.sources.store import ACTIVITY, Store
 
 
 def validate(store: Store, as_of: date, rules: QualityRules = QualityRules()) -> JobResult:
     """Flag every posting anew, and report the repeat posters and the flag mix."""
-    postings = store.as_stored(POSTINGS)
-    staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, rules)})
-    posters = staged["repeat_posters"].read(store.spark)
-    flagged = quality.assign_flags(postings, as_of, rules, posters)
-    return _rewrite(
-        store, POSTINGS, flagged, lambda written: {**staged, "flag_mix": quality.flag_mix(written)}
-    )
+    flagged, posters = _flagged(store, as_of, rules)
+    return _rewrite(store, POSTINGS, flagged, lambda rows: _flag_reports(rows, posters))
 
 
 def recover_full_texts(
     store: Store, page_fetches: DataFrame, rules: PageRules = PageRules()
 ) -> JobResult:
     """Clear polluted full texts, then fill those of clean postings from downloaded pages."""
+    merged = full_text.merge_full_texts(store.as_stored(POSTINGS), page_fetches, rules)
+    return _rewrite(store, POSTINGS, merged, _recovery_reports)
 
-    def reports(written: DataFrame) -> Changes:
-        attempted = written.where(F.col("outcome").isin("recovered", "failed"))
-        return {
-            "recovery_summary": full_text.recovery_summary(written),
-            "fetch_outcomes": full_text.fetch_outcomes(attempted),
-        }
 
-    merged = full_text.merge_full_texts(store.as_stored(POSTINGS), page_fetches, rules)
-    return _rewrite(store, POSTINGS, merged, reports)
+def validate_and_recover(
+    store: Store,
+    as_of: date,
+    page_fetches: DataFrame,
+    quality_rules: QualityRules = QualityRules(),
+    page_rules: PageRules = PageRules(),
+) -> JobResult:
+    """`validate` and then `recover_full_texts`, with the postings written just once."""
+    flagged, posters = _flagged(store, as_of, quality_rules)
+    merged = full_text.merge_full_texts(flagged, page_fetches, page_rules)
+    return _rewrite(
+        store, POSTINGS, merged, lambda rows: _flag_reports(rows, posters) | _recovery_reports(rows)
+    )
 
 
 def retag(store: Store, dictionary: SkillDictionary) -> JobResult:
@@ -106,6 +108,26 @@ def mark_inactive(
     )
 
 
+def _flagged(store: Store, as_of: date, rules: QualityRules) -> tuple[DataFrame, Files]:
+    """The postings with new flags, and the written list of repeat posters behind those."""
+    postings = store.as_stored(POSTINGS)
+    staged = store.snapshot.stage({"repeat_posters": quality.repeat_posters(postings, rules)})
+    posters = staged["repeat_posters"]
+    return quality.assign_flags(postings, as_of, rules, posters.read(store.spark)), posters
+
+
+def _flag_reports(written: DataFrame, posters: Files) -> dict[str, DataFrame | Files]:
+    return {"repeat_posters": posters, "flag_mix": quality.flag_mix(written)}
+
+
+def _recovery_reports(written: DataFrame) -> dict[str, DataFrame]:
+    attempted = written.where(F.col("outcome").isin("recovered", "failed"))
+    return {
+        "recovery_summary": full_text.recovery_summary(written),
+        "fetch_outcomes": full_text.fetch_outcomes(attempted),
+    }
+
+
 def _rewrite(
     store: Store, table: str, rows: DataFrame, summarize: Callable[[DataFrame], Changes]
 ) -> JobResult:

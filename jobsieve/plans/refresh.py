@@ -34,9 +34,9 @@ def refresh(
 ) -> JobResult:
     """Collect, validate, recover full texts, re-tag, and publish findings, health and `run_report`.
 
-    Every stage commits on its own and changes nothing when repeated, so after a stop the refresh
-    is simply run again. Nothing is published if a posting was lost or doubled. The rows sum up each
-    posting of the final store.
+    New flags and texts are one rewrite of the postings. Every commit changes nothing when repeated,
+    so after a stop the refresh is simply run again. Nothing is published if a posting was lost or
+    doubled. The rows sum up each posting of the final store.
     """
     store = store.numbered()
     before, first_new_id = store.postings(), store.next_id(POSTINGS)
@@ -46,15 +46,15 @@ def refresh(
     if board_landing:
         collected = collect.collect_board(collected.store, board_landing, dictionary, file_format)
         runs = runs.union(collected.reports["runs"])
-    validated = curate.validate(collected.store, as_of, quality_rules)
-    recovered = curate.recover_full_texts(validated.store, page_fetches, page_rules)
-    retagged = curate.retag(recovered.store, dictionary)
+    curated = curate.validate_and_recover(
+        collected.store, as_of, page_fetches, quality_rules, page_rules
+    )
+    retagged = curate.retag(curated.store, dictionary)
     store = retagged.store
     require_sound_postings(store.postings(), keeping=before)
     reports = {
         "runs": runs,
-        **validated.reports,
-        **recovered.reports,
+        **curated.reports,
         **retagged.reports,
         "findings": publish.publish_findings(store, output, report_rules).rows,
         "health": publish.publish_health(store, output, report_rules).rows,

@@ -3,13 +3,15 @@ from collections import Counter
 from jobsieve.plans.refresh import refresh
 from jobsieve.queries import collection, collection_sql
 from jobsieve.rules import CLEAN, FLAGS
+from jobsieve.sources.files import SharedPath
 from jobsieve.sources.snapshots import Snapshot
 from tests.support import TODAY, read_rows, run_sql
 
 
 def test_the_report_accounts_for_the_final_store(spark, new_store, odd_dir, dictionary, tmp_path):
     landed = (f"{odd_dir}/{name}.parquet" for name in ("api_pages", "page_fetches"))
-    postings = refresh(new_store(), *landed, TODAY, str(tmp_path), dictionary).rows.collect()
+    result = refresh(new_store(), *landed, TODAY, str(tmp_path), dictionary)
+    postings = result.rows.collect()
     report = Snapshot.latest(spark, str(tmp_path)).read("run_report").collect()
 
     runs = run_sql(collection_sql.LOG_INGEST_RUNS, odd_dir).to_pydict()
@@ -18,17 +20,25 @@ def test_the_report_accounts_for_the_final_store(spark, new_store, odd_dir, dict
     texts = {job["job_id"]: job["description_full"] or "" for job in read_rows(odd_dir, "jobs")}
     reset = {key for key, text in texts.items() if "back to last search" in text.lower()}
     full = [row.job_id for row in clean if row.full_text_chars]
+    urls = dict(result.store.postings().select("job_id", "url").collect())
+    wanting = {row.job_id for row in clean if urls[row.job_id] and not row.full_text_chars}
+    attempted = {attempt["job_id"] for attempt in read_rows(odd_dir, "page_fetches")}
     expected = {
         **{item: sum(runs[item]) for item in ("total_found", "new_added", "duplicates", "errors")},
         **{flag: flags[flag] for flag in FLAGS},
         "was_reset": len(reset),
         "recovered": sum(key in reset or not texts.get(key) for key in full),
+        "failed": len(wanting & attempted),
+        "not_fetched": len(wanting - attempted),
         "n_full": len(full),
         "n_snippet": len(clean) - len(full),
         "n_tags": sum(len(row.skills) for row in clean),
         "n_tagged": sum(bool(row.skills) for row in clean),
     }
-    assert {row.item: row.n for row in report if row.item in expected} == expected
+    assert {row.item: row.n for row in report} == expected
+    assert expected["failed"] != expected["not_fetched"]
+    # One folder holds the new postings, and one the single rewrite of all.
+    assert len(SharedPath(spark, f"{result.store.snapshot.root}/jobs/*").matches()) == 2
 
 
 def test_an_idle_run_reports_every_item_as_zero(spark, empty_dir):
