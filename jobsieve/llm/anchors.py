@@ -9,12 +9,10 @@ from typing import NamedTuple
 import numpy as np
 
 from jobsieve.llm.batches import overlapping, ranges, run_bounds
+from jobsieve.llm.hashing import ODD, mix
 
 MIN_WIDTH = 12
 
-# The multipliers of the SplitMix64 finaliser.
-_ODD = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -55,21 +53,13 @@ def window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarra
     return hashes
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Spreads integers evenly over 64 bits."""
-    values = values.astype(np.uint64)
-    for multiplier in _ODD:
-        values = (values ^ values >> 31) * multiplier
-    return values ^ values >> 31
-
-
 def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
     # The longer the inner strings, the rarer chance matches; the shorter, the longer the runs.
     inner = 1 << (2 * width // 3).bit_length() - 1
-    hashes, length = overlapping(data, "<u8")[:-7] * _ODD[0], 8
+    hashes, length = overlapping(data, "<u8")[:-7] * ODD[0], 8
     while length < inner:
         left = hashes[:-length]
-        hashes = (left ^ left >> 31) * _ODD[1] + hashes[length:]
+        hashes = (left ^ left >> 31) * ODD[1] + hashes[length:]
         length *= 2
     while length < width:
         step = min(length - inner + 1, width - length)

@@ -24,6 +24,7 @@ class PerWorker:
     def get(self):
         slot = self._slot.value
         if "built" not in slot:
+            release_memory()
             slot["built"] = self._build(*slot["arguments"])
         return slot["built"]
 
@@ -38,15 +39,25 @@ def apply_kernel(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(bounds_of(arrays[0]), limit):
                 yield kernel(*(array[rows] for array in arrays))
+        release_memory()
 
     # Declared so that Catalyst does not copy the call into every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(*columns)
 
 
-def sliced_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `SLICE_BYTES` of the column."""
+def release_memory() -> None:
+    """Hands freed memory back. Workers outlive their tasks, and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's heap, which numpy uses too.
+    pa.system_memory_pool().release_unused()
+
+
+def sliced_batches(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about `limit` bytes of the column, or `SLICE_BYTES`."""
     for batch in batches:
-        for rows in slices(bounds_of(batch[column]), SLICE_BYTES):
+        for rows in slices(bounds_of(batch[column]), limit or SLICE_BYTES):
             yield batch[rows]
 
 

@@ -32,7 +32,8 @@ TRICKY = "   \n\n\t\r''.,<-_0stmdrevlSIaéİΣß中٣½😀\u0301\u0338\xa0\x85\
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row block score ids start length offset kept words fingerprint found place fold label "
-    "features identity n_words shard rank dimension payload original"
+    "features identity n_words shard rank dimension payload original group key best code error "
+    "vector digest node term terms"
 ).split()
 
 _SYLLABLES = {
