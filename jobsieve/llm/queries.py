@@ -1,6 +1,7 @@
-"""Ready-made queries on a folder that holds `documents`, `labels`, `pages` and `embeddings`.
+"""Ready-made queries on a folder that holds a corpus.
 
-Each applies one operator to a whole table and reports counts and digests in place of bulky output.
+Its tables are `documents`, `labels`, `pages`, `embeddings` and `benchmark`. Each query applies one
+operator to a whole table and reports counts and digests in place of bulky output.
 """
 
 import os
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm import (
     language_id,
+    lexical_search,
+    minhash,
     neighbours,
     packing,
     quality,
@@ -17,9 +20,11 @@ from jobsieve.llm import (
     simhash,
     token_files,
     toxicity,
+    vector_codes,
     warc,
 )
 from jobsieve.llm.byte_bpe import ByteBpe
+from jobsieve.operators.joins import look_up
 from jobsieve.sources.files import SharedPath
 from jobsieve.sources.landed import table_path
 from jobsieve.sources.scratch import materialize, scratch_folder
@@ -57,7 +62,7 @@ def quality_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4,096 tokens."""
-    return pack_for_training(read_corpus(spark, data_dir)).drop("ids")
+    return pack_for_training(spark.read.parquet(table_path(data_dir, "documents"))).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +123,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and add up the error that this makes per label."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    codebooks = vector_codes.learn_codebooks(embeddings)
+    coded = vector_codes.encode_vectors(embeddings, codebooks)
+    coded = materialize(coded.select("row.vec_id", "row.label", "code", "error"))
+    by_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return look_up(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 percent of their five-word shingles, and keep the first."""
+    return minhash.near_duplicate_groups(read_corpus(spark, data_dir), min_percent=85)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and find the fifty that match each benchmark item best."""
+    index = lexical_search.write_index(read_corpus(spark, data_dir), scratch_folder(spark))
+    return lexical_search.search(index, spark.read.parquet(table_path(data_dir, "benchmark")), k=50)
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the decimal `doc_id` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
@@ -133,7 +165,10 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. One small file may not split, so its rows are dealt out among the cores."""
+    """The documents, for work whose result does not depend on how the rows are partitioned.
+
+    One small file may not split, so its rows are dealt out among the cores.
+    """
     path = SharedPath(spark, table_path(data_dir, "documents"))
     documents = spark.read.parquet(str(path))
     if path.is_file() and 2 * _MIN_TASK_BYTES <= (size := path.size()) <= _ROW_GROUP_BYTES:

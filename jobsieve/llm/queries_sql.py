@@ -45,3 +45,70 @@ SELECT doc_id,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+# For distinct ids. It joins all documents that share a shingle, so it suits small tables only.
+MINHASH_GROUPS = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(list(word) OVER five, ' ') AS shingle
+    FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = least(n_words, 5)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), overlapping AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS shared
+    FROM shingles AS one JOIN shingles AS other USING (shingle)
+    GROUP BY a, b
+), links AS (
+    SELECT a, b
+    FROM overlapping JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
+    WHERE 100 * shared >= 85 * (one.n + other.n - shared)
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n
+"""
+
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+# For distinct document ids.
+RANKED_DOCUMENTS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents)
+    GROUP BY doc_id, term
+), lengths AS (
+    SELECT doc_id, count(*) OVER () AS n_documents,
+           50 + (50 * sum(tf) * count(*) OVER ()) // sum(sum(tf)) OVER () AS m
+    FROM postings
+    GROUP BY doc_id
+), holders AS (
+    SELECT term, count(*) AS df FROM postings GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN holders USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""
