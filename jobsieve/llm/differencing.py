@@ -2,42 +2,94 @@
 
 import heapq
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from operator import itemgetter
+from typing import NamedTuple
 
-# A window's load and the indexes of its items.
-Load = tuple[int, list[int]]
 
+class Part(NamedTuple):
+    """A stretch of an item, usually all of it."""
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The items of each window. No length may exceed the capacity, and no window is empty.
+    length: int
+    item: int
+    start: int = 0
 
-    Starts from the fewest windows that could hold the items, and adds windows for as long as the
-    balanced partition exceeds the capacity.
+
+# A window's load and its parts. A partition lists its windows that are not empty, lightest first.
+Load = tuple[int, list[Part]]
+
+
+def fill_windows(
+    lengths: Sequence[int], capacity: int, max_padding: float | None = None
+) -> list[list[Part]]:
+    """The parts in each window. No length may exceed the capacity, and no window is empty.
+
+    Starts from the fewest windows that could hold the items, and adds windows in doubling steps
+    for as long as the balanced partition exceeds the capacity. Once more windows would leave over
+    `max_padding` of their room empty, what overflows is cut off instead and balanced in again.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError("an item is longer than a window")
-    count = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    total, step = sum(lengths), 1
+    count = -(-total // capacity)
+    most = len(lengths) if max_padding is None else int(total / capacity / (1 - max_padding))
     while True:
         windows = balance(lengths, count)
         excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return [items for _, items in windows]
-        count += -(-excess // capacity)
+        if not excess or count >= most:
+            return _cut_to_fit(windows, count, capacity)
+        count = min(most, count + max(step, -(-excess // capacity)))
+        step *= 2
 
 
 def balance(lengths: Sequence[int], count: int) -> list[Load]:
-    """A partition of the items into at most `count` windows, lightest first.
+    """A partition of the whole items into at most `count` windows."""
+    return _difference([], (Part(length, item) for item, length in enumerate(lengths)), count)
+
+
+def _cut_to_fit(windows: list[Load], count: int, capacity: int) -> list[list[Part]]:
+    """Every pass closes the windows that are full, and deals out nothing but their offcuts."""
+    closed = []
+    while windows and windows[-1][0] > capacity:
+        offcuts = []
+        while windows and windows[-1][0] >= capacity:
+            load, parts = windows.pop()
+            offcuts += _take_off(parts, load - capacity)
+            closed.append(parts)
+        windows = _difference(windows, offcuts, count - len(closed))
+    return [parts for _, parts in windows] + closed
 
-    Each item starts as a partial partition of its own. The two with the largest gaps between their
-    heaviest and lightest windows are merged so that the gaps cancel, until one is left.
+
+def _take_off(parts: list[Part], excess: int) -> list[Part]:
+    """Removes that much from the parts. The longest lose it, so that short items stay whole."""
+    parts.sort()
+    offcuts = []
+    while excess > 0:
+        length, item, start = parts.pop()
+        if staying := max(length - excess, 0):
+            parts.append(Part(staying, item, start))
+        offcuts.append(Part(length - staying, item, start + staying))
+        excess -= length
+    return offcuts
+
+
+def _difference(begun: list[Load], parts: Iterable[Part], count: int) -> list[Load]:
+    """Adds the parts to a partition. Each starts as a partial partition of its own.
+
+    The two with the largest gaps between their heaviest and lightest windows are merged so that
+    the gaps cancel, until one is left.
     """
-    heap = [(-length, item, [(length, [item])]) for item, length in enumerate(lengths)]
+
+    def gap(partition: list[Load]) -> int:
+        return partition[-1][0] - (partition[0][0] if len(partition) == count else 0)
+
+    partitions = [begun, *([(part.length, [part])] for part in parts)]
+    heap = [(-gap(each), name, each) for name, each in enumerate(partitions) if each]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, name, first = heapq.heappop(heap)
         merged = _merge(first, heap[0][2], count)
-        lightest = merged[0][0] if len(merged) == count else 0
-        heapq.heapreplace(heap, (lightest - merged[-1][0], name, merged))
+        heapq.heapreplace(heap, (-gap(merged), name, merged))
     return heap[0][2] if heap else []
 
 
@@ -46,9 +98,11 @@ def _merge(first: list[Load], second: list[Load], count: int) -> list[Load]:
     if len(first) < len(second):
         first, second = second, first
     overlap = max(0, len(first) + len(second) - count)
-    opposed = zip(first[:overlap], reversed(second[:overlap]))
-    joined = [(load + other, items + others) for (load, items), (other, others) in opposed]
+    joined = []
+    for (load, parts), (other, others) in zip(first[:overlap], reversed(second[:overlap])):
+        parts += others
+        joined.append((load + other, parts))
     del first[:overlap]
     for window in joined + second[overlap:]:
-        insort(first, window)
+        insort(first, window, key=itemgetter(0))
     return first

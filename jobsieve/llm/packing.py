@@ -5,6 +5,7 @@ texts nor ids are shuffled.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.batches import binary_rows, bounds_from, ranges, sliced_batches
-from jobsieve.llm.differencing import fill_windows
+from jobsieve.llm.batches import (
+    binary_rows,
+    bounds_from,
+    flat_bytes,
+    ranges,
+    release_memory,
+    sliced_batches,
+)
+from jobsieve.llm.differencing import Part, fill_windows
 from jobsieve.llm.piece_cache import ID
 from jobsieve.llm.texts import whole_text
 from jobsieve.llm.tokenizing import shared_encoder
@@ -26,36 +34,46 @@ _PIECES = (
 # A sequence's id is its task's number followed by this many bits that count within the task.
 _SEQUENCE_BITS = 33
 
+_TEXT_BYTES_AT_ONCE = 1 << 20
+
 
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
     end_id: int,
     capacity: int = 4096,
-    pool_sequences: int = 1024,
+    max_padding: float | None = 0.01,
+    pool_sequences: int = 256,
+    pool_pieces: int = 32_768,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `capacity` ids.
 
-    A document is the ids of its `text` and then `end_id`. It is cut only if it is longer than a
-    sequence. The columns are `doc_id`, `start` (the document's ids before the piece), `length`,
-    `ids` (little-endian unsigned 32-bit), `doc_tokens`, `sequence_id` (unique but not consecutive)
-    and `offset` (gapless from 0). Pieces for about `pool_sequences` sequences are balanced at once.
+    A document is the ids of its `text` and then `end_id`. It is cut if it is longer than a
+    sequence, or where whole documents would leave more than the share `max_padding` of the
+    sequences empty; None allows any padding. The columns are `doc_id`, `start` (the document's ids
+    before the piece), `length`, `ids` (little-endian unsigned 32-bit), `doc_tokens`, `sequence_id`
+    (unique but not consecutive) and `offset` (gapless from 0). A pool, whose pieces are balanced
+    together, ends at `pool_sequences` sequences or `pool_pieces` pieces.
 
     A null text is empty. Every row is packed as a document of its own, even if its `doc_id` is null
-    or repeated. Other columns are ignored, and an empty table gives no pieces.
+    or repeated. Other columns are ignored, and an empty table gives no pieces. A text is tokenized
+    at once, which takes some tens of bytes of memory for each of its bytes.
     """
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
     shared = shared_encoder(documents.sparkSession, tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             _cut(batch["doc_id"], *shared.get().encode(batch["text"], end_id), capacity)
-            for batch in sliced_batches(batches, "text")
+            for batch in sliced_batches(batches, "text", _TEXT_BYTES_AT_ONCE)
         )
         next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for pool in _pools(pieces, pool_sequences * capacity):
-            windows = fill_windows(pool["length"].to_numpy().tolist(), capacity)
+        for pool in _pools(pieces, capacity, pool_sequences, max(pool_pieces, capacity)):
+            windows = fill_windows(pool["length"].to_numpy().tolist(), capacity, max_padding)
             yield _place(pool, windows, next_id)
             next_id += len(windows)
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(pack, _PIECES)
@@ -96,25 +114,40 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     )
 
 
-def _pools(pieces: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
-    """Gathers batches into pools of `n_ids` or more. The last pool takes in what is left over."""
-    full, filling, size = [], [], 0
+def _pools(
+    pieces: Iterator[pa.RecordBatch], capacity: int, max_sequences: int, max_pieces: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroups the pieces. All pools but the last end just short of a whole number of sequences."""
+    waiting = []
     for batch in pieces:
-        filling.append(batch)
-        size += batch["length"].to_numpy().sum()
-        if size >= n_ids:
-            if full:
-                yield pa.concat_batches(full)
-            full, filling, size = filling, [], 0
-    if full or filling:
-        yield pa.concat_batches(full + filling)
-
-
-def _place(pool: pa.RecordBatch, windows: list[list[int]], first_id: int) -> pa.RecordBatch:
-    counts = [len(items) for items in windows]
-    placed = pool.take(np.concatenate(windows))
+        rest = pa.concat_batches([*waiting, batch])
+        while True:
+            before = bounds_from(rest["length"][:max_pieces].to_numpy())
+            sequences = min(before[-1] // capacity, max_sequences)
+            if sequences < max_sequences and len(rest) < max_pieces:
+                break
+            end = np.searchsorted(before, sequences * capacity, "right") - 1
+            yield rest[:end]
+            rest = rest[end:]
+        waiting = [rest] if len(rest) else []
+    yield from waiting
+
+
+def _place(pool: pa.RecordBatch, windows: list[list[Part]], first_id: int) -> pa.RecordBatch:
+    length, piece, start = np.array(list(chain.from_iterable(windows)), np.int64).T
+    counts = list(map(len, windows))
     window = np.repeat(np.arange(len(windows)), counts)
-    before = bounds_from(placed["length"].to_numpy())
-    offset = before[:-1] - before[bounds_from(counts)][window]
-    placed = placed.append_column("sequence_id", pa.array(first_id + window))
-    return placed.append_column("offset", pa.array(offset))
+    raw, raw_bounds = flat_bytes(pool["ids"])
+    ids = raw.view(ID)[ranges(raw_bounds[piece] // ID.itemsize + start, length)]
+    before = bounds_from(length)
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(piece),
+            "start": pool["start"].to_numpy()[piece] + start,
+            "length": length,
+            "ids": binary_rows(ids, before),
+            "doc_tokens": pool["doc_tokens"].take(piece),
+            "sequence_id": first_id + window,
+            "offset": before[:-1] - before[bounds_from(counts)][window],
+        }
+    )

@@ -1,5 +1,7 @@
 import random
 from collections import Counter, defaultdict
+from itertools import chain
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -10,7 +12,7 @@ from jobsieve.llm.differencing import balance, fill_windows
 from jobsieve.llm.packing import assemble_sequences, pack_documents
 from jobsieve.llm.queries import vocabulary_file
 from jobsieve.sources.scratch import materialize
-from tests.llm.corpus import as_ids, crc32_of, documents, library_ids, odd_documents
+from tests.llm.corpus import as_ids, crc32_of, documents, library_ids, numbered, odd_documents
 from tests.support import read_rows, rows_of
 
 VOCABULARY = "word_bpe_49k.json"
@@ -43,8 +45,26 @@ def test_loads_equal_those_of_differencing_on_whole_tuples(count):
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_every_item_is_in_one_window_and_no_window_overflows(lengths):
     windows = fill_windows(lengths, 20)
-    assert sorted(item for items in windows for item in items) == list(range(len(lengths)))
-    assert all(0 < sum(lengths[item] for item in items) <= 20 for items in windows)
+    assert sorted(part.item for parts in windows for part in parts) == list(range(len(lengths)))
+    assert all(0 < sum(lengths[part.item] for part in parts) <= 20 for parts in windows)
+
+
+@given(st.lists(st.integers(1, 20), max_size=60))
+def test_without_padding_to_spare_items_are_cut_to_fill_the_fewest_windows(lengths):
+    windows, done = fill_windows(lengths, 20, max_padding=0), [0] * len(lengths)
+    assert len(windows) == -(-sum(lengths) // 20)
+    assert all(0 < sum(part.length for part in parts) <= 20 for parts in windows)
+    for part in sorted(chain.from_iterable(windows), key=lambda part: part.start):
+        assert part.start == done[part.item] and part.length > 0
+        done[part.item] += part.length
+    assert done == lengths
+
+
+@pytest.mark.parametrize("max_padding, most_passes", [(0.01, 5), (None, 11)])
+def test_awkward_lengths_take_few_passes(max_padding, most_passes):
+    with patch("jobsieve.llm.differencing.balance", wraps=balance) as balanced:
+        fill_windows([1366] * 3000, 4096, max_padding)
+    assert balanced.call_count <= most_passes
 
 
 def test_the_window_count_rises_until_all_fits():
@@ -54,10 +74,10 @@ def test_the_window_count_rises_until_all_fits():
 
 
 def test_odd_rows_in_many_pools(spark, monkeypatch):
-    monkeypatch.setattr("jobsieve.llm.batches.SLICE_BYTES", 2000)
+    monkeypatch.setattr("jobsieve.llm.packing._TEXT_BYTES_AT_ONCE", 2000)
     rows, vocabulary = odd_documents(), vocabulary_file(VOCABULARY)
-    packed = pack_documents(documents(spark, rows), vocabulary, 2, capacity=100, pool_sequences=9)
-    stored = materialize(packed)
+    options = {"capacity": 100, "max_padding": None, "pool_sequences": 9}
+    stored = materialize(pack_documents(documents(spark, rows), vocabulary, 2, **options))
     pieces = rows_of(stored.orderBy("offset"))
     sizes = sequence_sizes(pieces, 100)
 
@@ -81,6 +101,27 @@ def test_odd_rows_in_many_pools(spark, monkeypatch):
     }
 
 
+def test_odd_rows_that_are_cut_to_fit_keep_every_id_in_order(spark):
+    rows = numbered([row["text"] for row in odd_documents()])
+    options = {"capacity": 100, "pool_sequences": 9}
+    packed = pack_documents(documents(spark, rows), vocabulary_file(VOCABULARY), 2, **options)
+    pieces, joined = rows_of(packed), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == len(joined[piece["doc_id"]])
+        joined[piece["doc_id"]] += as_ids(piece["ids"])
+    assert joined == {row["doc_id"]: [*library_ids(VOCABULARY, row["text"]), 2] for row in rows}
+    assert sequence_sizes(pieces, 100) and any(piece["start"] % 100 for piece in pieces)
+
+
+@pytest.mark.parametrize("n_tokens", [4, 1366, 1400, 2100, 4097])
+def test_documents_of_any_one_length_leave_little_padding(spark, n_tokens):
+    count, text = min(1_500_000 // n_tokens, 70_000), f"repeat('a ', {n_tokens - 1}) AS text"
+    texts = spark.range(count, numPartitions=1).selectExpr("id AS doc_id", text)
+    pieces = rows_of(pack_documents(texts, vocabulary_file(VOCABULARY), 2).drop("ids"))
+    sizes = sequence_sizes(pieces, 4096)
+    assert count * n_tokens == sum(sizes.values()) >= 0.98 * 4096 * len(sizes)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), vocabulary_file(VOCABULARY), 2).collect() == []
 
