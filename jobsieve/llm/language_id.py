@@ -5,94 +5,109 @@ named by a place in the reference or as one of 256 bytes, so phrases times the b
 estimate the text's cross-entropy. The language with the fewest phrases, so normalised, wins.
 """
 
-from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsieve.functions.identity import fingerprint
 from jobsieve.llm.batches import (
     PerWorker,
     apply_kernel,
     bounds_from,
+    bounds_of,
     flat_bytes,
     ranges,
+    slices,
     struct_rows,
 )
 from jobsieve.llm.code_points import LETTER, class_table, from_utf8, to_utf8
 from jobsieve.llm.suffix_automaton import PADDING, Automaton, build_automaton, count_phrases
 from jobsieve.llm.texts import whole_text
+from jobsieve.operators.joins import look_up
+from jobsieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Every executor gets all automata, at under 36 bytes for each byte of reference text.
-MAX_MODEL_BYTES = 512 << 20
-_MODEL_BYTES_PER_BYTE = 36
+# A task holds the automata of one group of languages, which take about this many bytes.
+GROUP_BYTES = 48 << 20
+
+# An automaton takes under 36 bytes for each byte of its reference, and one must fit into a group.
+MAX_REFERENCE_BYTES = 1 << 20
 
 # All of a text is parsed, in lanes of this length. Each lane starts a new phrase in every language.
 LANE_BYTES = 256
 
+_FOLDED_AT_ONCE = 1 << 19
+
 
 def learn_languages(
     labelled: DataFrame, sample_rows: int = 200, reference_bytes: int = 96 << 10
-) -> dict[str, Automaton]:
-    """An automaton for each `lang` of the rows. Rows without a `lang` or a letter are left out.
+) -> DataFrame:
+    """The model: a stored table with an automaton for each `lang`, however many there are.
 
     A language is learned from `sample_rows` of its texts, chosen by hash. Its reference is at most
     `reference_bytes` of those, shortest first and without repeats, so that no one text fills it.
+    Rows without a `lang` or a letter are left out, so an unlabelled table gives an empty model.
     """
-    texts = labelled.select(
-        F.col("lang").cast("string"),
-        whole_text().alias("text"),
-        (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot"),
-    ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    max_languages = MAX_MODEL_BYTES // (reference_bytes * _MODEL_BYTES_PER_BYTE)
-    languages = texts.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ValueError(f"a model of over {max_languages} languages needs smaller reference_bytes")
-    if not languages:
-        return {}
+    if reference_bytes > MAX_REFERENCE_BYTES:
+        raise ValueError(f"reference_bytes must not exceed {MAX_REFERENCE_BYTES}")
 
     def learn(sample: pa.Table) -> pa.Table:
         distinct = sorted(set(sample["text"].to_pylist()), key=lambda text: (len(text), text))
-        letters, _ = fold_letters(pa.array(distinct), folding_table())
+        letters, _ = fold_letters(pa.array(distinct), folding.get())
         *edges, size = build_automaton(letters[:reference_bytes].tobytes())
         learned = {"edges": [np.array(edges, "<i4").tobytes()], "size": [size]}
         return pa.table({"lang": sample["lang"][:1]} | learned)
 
+    folding = PerWorker(labelled.sparkSession, folding_table)
+    texts = labelled.where(_has_letter()).select(
+        _label(labelled).alias("lang"),
+        whole_text().alias("text"),
+        (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot"),
+    )
+    texts = texts.where(F.isnotnull("lang"))
     # Only about twice the sample draws a lot this low, so a dominant language is no hot key.
-    limits = {lang: lowest + 2 * sample_rows / count for lang, count, lowest in languages}
-    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("lang")]
+    limit = F.min("lot") + 2 * sample_rows / F.count("*")
+    limits = materialize(texts.groupBy("lang").agg(limit.alias("limit")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = texts.where(F.col("lot") <= limit).withColumn("place", place)
-    samples = drawn.where(F.col("place") <= sample_rows).groupBy("lang")
-    rows = samples.applyInArrow(learn, "lang string, edges binary, size long").collect()
-    return {
-        lang: Automaton(*np.frombuffer(edges, "<i4").reshape(3, -1), size)
-        for lang, edges, size in rows
-    }
+    drawn = look_up(texts, limits, ["lang"]).where(F.col("lot") <= F.col("limit"))
+    samples = drawn.withColumn("place", place).where(F.col("place") <= sample_rows).groupBy("lang")
+    return materialize(samples.applyInArrow(learn, "lang string, edges binary, size long"))
 
 
-def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: DataFrame, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for each row, whatever its id. Only `text` is looked at.
 
     The score is the winner's share of the odds, which halve with each further phrase. It shrinks to
     0 as the winner's phrases shrink from two bytes to one, as they do for an unknown script. Ties
     go to the first language by name. A text that is null or has no letter is `und` with score 0,
-    and so is every text if the model is empty.
+    and so is every text if the model is empty. An empty table gives no rows.
+
+    The texts are read once for every `group_bytes` of the model, which changes no result. A text
+    is parsed at once, which takes some tens of bytes of memory for each of its bytes.
     """
-    found = _language(documents.sparkSession, model).alias("found")
-    return documents.select("doc_id", found).select("doc_id", "found.*")
+    found = _with_language(documents.select("doc_id", "text"), model, group_bytes)
+    return found.select("row.doc_id", "lang_pred", "score")
 
 
-def keep_identified(
-    documents: DataFrame, model: Mapping[str, Automaton], min_score: float = 0.5
-) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least this score."""
+def keep_identified(documents: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows whose language is determined with at least this score. It fills a missing `lang`.
+
+    All other values stay as they are. An empty model speaks against no text, so it keeps every row
+    that has a letter.
+    """
     if min_score <= 0:
         raise ValueError("min_score must be above the 0 that undetermined texts get")
-    return documents.where(_language(documents.sparkSession, model)["score"] >= min_score)
+    if model.isEmpty():
+        return documents.where(_has_letter())
+    found = _with_language(documents.withColumn("lang", _label(documents)), model, GROUP_BYTES)
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return found.where(F.col("score") >= min_score).select(labelled.alias("row")).select("row.*")
 
 
 def folding_table() -> np.ndarray:
@@ -118,38 +133,100 @@ def fold_letters(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nda
     return letters, np.append(0, letter_bounds[last])
 
 
-def _language(spark: SparkSession, model: Mapping[str, Automaton]) -> Column:
-    shared = PerWorker(spark, _Identifier, {lang: tuple(model[lang]) for lang in sorted(model)})
-    return apply_kernel(
-        lambda texts: shared.get().identify(texts), "lang_pred string, score double", whole_text()
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
+def _label(documents: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
+
+
+def _with_language(documents: DataFrame, model: DataFrame, group_bytes: int) -> DataFrame:
+    """Each `row` as a struct, with its `lang_pred` and `score`."""
+    row, winners = F.struct("*").alias("row"), _group_winners(model, group_bytes)
+    if len(winners) == 1:
+        score = (F.col("best.fit") / F.col("best.odds")).alias("score")
+        judged = documents.select(row, winners[0].alias("best"))
+        return judged.select("row", "best.lang_pred", score)
+
+    # Copies of a text have the same winners, which collapse where they are read.
+    key, best = fingerprint(whole_text()).alias("key"), F.col("best")
+    found = reduce(
+        lambda left, right: left.union(right),
+        (documents.select(key, each.alias("winner")) for each in winners),
     )
+    rivals = found.groupBy("key").agg(F.sort_array(F.collect_set("winner")).alias("winners"))
+    odds = F.aggregate(
+        "winners",
+        F.lit(0.0),
+        lambda total, each: total + each["odds"] * 2 ** (best["cost"] - each["cost"]),
+    )
+    verdicts = rivals.withColumn("best", F.col("winners")[0]).select(
+        "key", "best.lang_pred", (best["fit"] / odds).alias("score")
+    )
+    return look_up(documents.select(row, key), materialize(verdicts), ["key"])
+
+
+def _group_winners(model: DataFrame, group_bytes: int) -> list[Column]:
+    """For each group of languages, the column that names a text's winner among them."""
+    bits = F.log2(F.col("size") + 256).alias("bits")
+    sized = model.select("lang", F.length("edges").alias("bytes"), bits).coalesce(1)
+    before = F.sum("bytes").over(Window.orderBy("lang")) - F.col("bytes")
+    groups = (
+        sized.withColumn("group", F.floor(before / group_bytes))
+        .withColumn("mean_bits", F.avg("bits").over(Window.partitionBy()))
+        .groupBy("group", "mean_bits")
+        .agg(F.min("lang"), F.max("lang"))
+    )
+
+    def winner_among(languages: list[tuple]) -> Column:
+        shared = PerWorker(model.sparkSession, _Identifier, languages)
+        result = "cost double, lang_pred string, fit double, odds double"
+        return apply_kernel(lambda texts: shared.get().identify(texts), result, whole_text())
+
+    def fetch(mean_bits: float, first: str, last: str) -> list[tuple]:
+        own = model.where(F.col("lang").between(first, last))
+        return sorted(map(tuple, own.select("lang", "edges", "size", bits / mean_bits).collect()))
+
+    return [winner_among(fetch(*group[1:])) for group in groups.collect()] or [winner_among([])]
 
 
 class _Identifier:
-    def __init__(self, automata: dict[str, tuple]) -> None:
-        self._names = pa.array([*automata, UNDETERMINED])
-        self._automata = [Automaton(*fields) for fields in automata.values()]
+    """Takes each language's name, edges, size and the relative price of a phrase."""
+
+    def __init__(self, languages: list[tuple]) -> None:
+        self._names = pa.array([*(name for name, *_ in languages), UNDETERMINED])
+        self._automata = [
+            (Automaton(*np.frombuffer(edges, "<i4").reshape(3, -1), size), price)
+            for _, edges, size, price in languages
+        ]
         self._folding = folding_table()
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        winner, score = np.full(len(texts), len(self._automata)), np.zeros(len(texts))
+        """`odds` sums up those of all the languages, with the winner's as 1."""
+        parts = [self._lanes(texts[some]) for some in slices(bounds_of(texts), _FOLDED_AT_ONCE)]
+        lanes, sizes = (np.concatenate(each) for each in zip(*parts))
+        lanes, first_lanes = lanes.T.copy(), bounds_from(-(-sizes // LANE_BYTES))
+        winner, fewest = np.full(len(texts), len(self._automata)), np.ones(len(texts))
+        cost, odds = np.full(len(texts), np.inf), np.zeros(len(texts))
+        for number, (automaton, price) in enumerate(self._automata):
+            phrases = np.diff(bounds_from(count_phrases(automaton, lanes))[first_lanes])
+            wins, least = (phrases * price < cost) & (sizes > 0), np.minimum(phrases * price, cost)
+            odds = odds * np.exp2(least - cost) + np.exp2(least - phrases * price)
+            winner[wins], fewest[wins], cost = number, phrases[wins], least
+        is_named = winner < len(self._automata)
+        return struct_rows(
+            cost=np.where(is_named, cost, 0),
+            lang_pred=self._names.take(winner),
+            fit=np.where(is_named, np.minimum(sizes / fewest - 1, 1), 0),
+            odds=np.where(is_named, odds, 1),
+        )
+
+    def _lanes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The folded texts with a row for each lane, and the bytes of each."""
         letters, bounds = fold_letters(texts, self._folding)
-        if len(letters) and self._automata:
-            has_letter = np.diff(bounds) > 0
-            sizes = np.diff(bounds)[has_letter]
-            phrases = self._phrases(letters, sizes)
-            bits = np.log2([[automaton.text_bytes + 256] for automaton in self._automata])
-            costs = phrases * bits / bits.mean()
-            winner[has_letter] = best = costs.argmin(axis=0)
-            fit = np.minimum(sizes / phrases[best, np.arange(len(sizes))] - 1, 1)
-            score[has_letter] = fit / np.exp2(costs.min(axis=0) - costs).sum(axis=0)
-        return struct_rows(lang_pred=self._names.take(winner), score=score)
-
-    def _phrases(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A row for each language and a column for each text."""
+        sizes = np.diff(bounds)
         first_lanes = bounds_from(-(-sizes // LANE_BYTES))
         padded = np.full(first_lanes[-1] * LANE_BYTES, PADDING, np.uint8)
         padded[ranges(first_lanes[:-1] * LANE_BYTES, sizes)] = letters
-        lanes = padded.reshape(-1, LANE_BYTES).T.copy()
-        phrases = np.array([count_phrases(automaton, lanes) for automaton in self._automata])
-        return np.add.reduceat(phrases, first_lanes[:-1], axis=1)
+        return padded.reshape(-1, LANE_BYTES), sizes

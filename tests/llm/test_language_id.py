@@ -1,7 +1,11 @@
+import math
+import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given
@@ -20,6 +24,41 @@ from tests.llm.corpus import TRICKY, documents, numbered, odd_documents, prose
 from tests.support import assert_same_rows, read_rows, rows_of
 
 
+def plain_phrases(text: bytes, reference: bytes) -> int:
+    phrases = start = 0
+    for end in range(1, len(text) + 1):
+        if end == 1 or text[start:end] not in reference:
+            phrases, start = phrases + 1, end - 1
+    return phrases
+
+
+def plain_languages(labelled: list[dict], rows: list[dict], reference_bytes: int) -> list[dict]:
+    def folded(text: str | None) -> bytes:
+        spaced = "".join(f"{run} " for run in regex.findall(r"\p{L}+", text or ""))
+        return "".join(each.lower()[0] for each in spaced).encode()
+
+    def reference(lang: str) -> bytes:
+        texts = sorted({(len(row["text"]), row["text"]) for row in labelled if row["lang"] == lang})
+        return b"".join(folded(text) for _, text in texts)[:reference_bytes]
+
+    def judge(text: bytes) -> dict:
+        if not text:
+            return {"lang_pred": "und", "score": 0.0}
+        lanes = [text[at : at + 256] for at in range(0, len(text), 256)]
+        phrases = {
+            lang: sum(plain_phrases(lane, known) for lane in lanes)
+            for lang, known in references.items()
+        }
+        costs = {lang: phrases[lang] * bits[lang] * len(bits) / sum(bits.values()) for lang in bits}
+        cost, winner = min((cost, lang) for lang, cost in costs.items())
+        odds = sum(2 ** (cost - other) for other in costs.values())
+        return {"lang_pred": winner, "score": min(len(text) / phrases[winner] - 1, 1) / odds}
+
+    references = {lang: reference(lang) for lang in {row["lang"] for row in labelled}}
+    bits = {lang: math.log2(len(known) + 256) for lang, known in references.items()}
+    return [{"doc_id": row["doc_id"], **judge(folded(row["text"]))} for row in rows]
+
+
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=5))
 def test_phrases_are_the_longest_substrings_of_the_reference(reference, texts):
     def plain_count(text):
@@ -57,7 +96,7 @@ def model(spark):
 def test_odd_rows(spark, model):
     rows = odd_documents()
     found = rows_of(identify_languages(documents(spark, rows), model))
-    assert sorted(model) == ["aa", "bb", "cc"]
+    assert sorted(row.lang for row in model.collect()) == ["aa", "bb", "cc"]
     assert_same_rows(
         [{"doc_id": row["doc_id"], "und": row["lang_pred"] == "und"} for row in found],
         [
@@ -68,6 +107,33 @@ def test_odd_rows(spark, model):
     assert all(0 <= row["score"] <= (row["lang_pred"] != "und") for row in found)
 
 
+@pytest.mark.parametrize("group_bytes", [48 << 20, 1])
+def test_winners_and_scores_equal_the_plain_version_in_one_group_or_many(spark, group_bytes):
+    labelled, rows = odd_documents()[:30] + numbered([prose(9, 1)], "dd"), odd_documents()
+    learned = learn_languages(documents(spark, labelled), reference_bytes=700)
+    found = identify_languages(documents(spark, rows), learned, group_bytes)
+    assert_same_rows(found, plain_languages(labelled, rows, 700))
+
+
+@pytest.mark.parametrize("group_bytes", [48 << 20, 1])
+def test_a_tie_goes_to_the_first_language_by_name(spark, group_bytes):
+    rows = documents(spark, [*numbered([prose(50, 1)], "zz"), *numbered([prose(50, 1)], "Zz")])
+    found = identify_languages(rows, learn_languages(rows), group_bytes)
+    assert [row[1:] for row in found.collect()] == [("Zz", 0.5)] * 2
+
+
+def test_each_of_three_hundred_languages_can_be_predicted(spark):
+    def text_in(language: int, seed: int) -> dict:
+        letters = random.Random(language).choices(string.ascii_lowercase, k=60)
+        vocabulary = ["".join(letters[at : at + 6]) for at in range(0, 60, 6)]
+        text = " ".join(random.Random(seed).choices(vocabulary, k=40))
+        return {"doc_id": language, "text": text, "lang": f"l{language}"}
+
+    labelled, unseen = (documents(spark, [text_in(n, seed) for n in range(300)]) for seed in (1, 2))
+    found = identify_languages(unseen, learn_languages(labelled), group_bytes=700_000)
+    assert {row[0]: row[1] for row in found.collect()} == {n: f"l{n}" for n in range(300)}
+
+
 def test_the_whole_text_decides(spark, model):
     rows = documents(spark, numbered([f"{prose(3000, 1, 'aa')} {prose(9000, 2, 'bb')}"]))
     assert identify_languages(rows, model).first().lang_pred == "bb"
@@ -85,10 +151,19 @@ def test_texts_in_no_known_language_are_dropped(spark, model):
     assert_same_rows(keep_identified(rows, model), rows.where("doc_id < 2"))
 
 
+def test_only_a_missing_label_is_filled_in(spark, model):
+    rows = documents(spark, numbered([prose(20, 7, "bb")], None) + numbered([prose(20, 7)], "cc"))
+    assert sorted(row.lang for row in keep_identified(rows, model).collect()) == ["bb", "cc"]
+    assert {row.lang for row in keep_identified(rows.drop("lang"), model).collect()} == {"aa", "bb"}
+
+
 def test_nothing_to_learn_from(spark):
-    assert learn_languages(documents(spark, [])) == {}
-    assert identify_languages(documents(spark, []), {}).collect() == []
-    assert identify_languages(documents(spark, numbered(["ka"])), {}).first()[1:] == ("und", 0.0)
+    rows = documents(spark, numbered(["ka", "12", None], None))
+    nothing = learn_languages(documents(spark, []))
+    assert nothing.isEmpty() and learn_languages(rows).isEmpty()
+    assert identify_languages(documents(spark, []), nothing).collect() == []
+    assert {row[1:] for row in identify_languages(rows, nothing).collect()} == {("und", 0.0)}
+    assert_same_rows(keep_identified(rows, nothing), rows.where("doc_id = 0"))
 
 
 def test_a_model_too_large_for_executors_is_refused(spark):
@@ -102,3 +177,13 @@ def test_query_on_held_out_documents(spark, sample_dir):
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.97
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, data_root, tmp_path):
+    rows = read_rows(data_root / "sf0.001", "documents")
+    for row in rows:
+        if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2:
+            row.update(lang="wrong", source="other")
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    folders = map(str, (tmp_path, data_root / "sf0.001"))
+    assert_same_rows(*(queries.identified_languages(spark, folder) for folder in folders))
