@@ -40,7 +40,8 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
         _add_reverse_edges(vectors, edges, nodes, settings)
         done += len(nodes)
     # Pruning may take a node's last incoming edge, so one cycle leads through all of them.
-    return np.column_stack([edges, np.roll(np.arange(size, dtype=np.int32), -1)])
+    following = np.roll(np.arange(size, dtype=np.int32), -1)[:, None]
+    return np.hstack([np.where(edges == following, size, edges), following])
 
 
 def beam_search(
