@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.config import STANDARD, load_config
 from jobsieve.operators.integrity import IntegrityError
+from jobsieve.operators.site_boilerplate import MIN_PERCENT, MIN_POSTINGS
 from jobsieve.plans import collect, curate, landing, publish, refresh, setup
 from jobsieve.queries import audits, collection, curation, learned, market, streams
 from jobsieve.session import build_session
@@ -68,6 +69,8 @@ _ARGUMENTS = {
     "--min-words": {"type": int, "help": "a description with fewer words is vague"},
     "--min-repeats": {"type": int, "help": "posting one title this often is spam"},
     "--stale-days": {"type": int, "help": "an older posting is stale"},
+    "--min-postings": {"type": int, "default": MIN_POSTINGS, "help": "postings a phrase needs"},
+    "--min-percent": {"type": float, "default": MIN_PERCENT, "help": "share of its host it needs"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
     "--write": {"help": "write the result as Parquet to this new folder"},
@@ -164,6 +167,14 @@ class Commands:
         downloads = spread(self.landed("page_fetches", self.args.downloads))
         return curate.recover_full_texts(self.store, downloads, self.config.pages).reports
 
+    @_command("downloads", "output", "--min-postings", "--min-percent", "--format", "--config")
+    def boilerplate(self) -> Reports:
+        """Publish the wording that sites repeat, and how often it reaches a description."""
+        args = self.args
+        downloads = spread(self.landed("page_fetches", args.downloads))
+        thresholds = args.min_postings, args.min_percent
+        return landing.publish_boilerplate(downloads, args.output, *thresholds, self.config.pages)
+
     @_command("store", *_TAGGING)
     def retag(self) -> Reports:
         """Tag the clean postings anew from their best text."""
@@ -205,6 +216,11 @@ class Commands:
         """Publish how far each finding moves when any one company is left out."""
         return publish.publish_robustness(self.store, self.args.output, self.config.reports).reports
 
+    @_command("store", "output", "--config")
+    def replay(self) -> Reports:
+        """Publish the flags and findings as they stood on every collection day."""
+        return publish.publish_history(self.store, self.args.output, self.config).reports
+
     @_command("store", "output", "--as-of", "--config")
     def compare(self) -> Reports:
         """Publish the findings under your own rules beside those under the standard ones."""

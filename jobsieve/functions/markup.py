@@ -98,6 +98,16 @@ def visible_text(page: Column | str) -> Column:
     return read_visible_text(page)
 
 
+def visible_nodes(page: Column | str) -> Column:
+    """The text nodes that `visible_text` joins, as an array."""
+
+    @F.arrow_udf("array<string>")
+    def read_visible_nodes(pages: pa.Array) -> pa.Array:
+        return pa.array((page_nodes(each.as_py() or "") for each in pages), pa.list_(pa.string()))
+
+    return read_visible_nodes(page)
+
+
 def records(page: Column | str, layouts: Sequence[Selector], fields: Sequence[Field]) -> Column:
     """One struct of `fields` for each element of the first layout that occurs on the page."""
     arrow_type = pa.list_(pa.struct([(field.name, pa.string()) for field in fields]))
@@ -113,12 +123,17 @@ def records(page: Column | str, layouts: Sequence[Selector], fields: Sequence[Fi
 
 def page_text(page: str) -> str:
     """`visible_text` of one page."""
+    return " ".join(page_nodes(page))
+
+
+def page_nodes(page: str) -> list[str]:
+    """`visible_nodes` of one page."""
     texts, furniture = _scan(page, FURNITURE_TAGS)
     shown, start = [], 0
     for element in furniture:
         shown += texts[start : element.first_text]
         start = len(texts) if element.end_text is None else max(start, element.end_text)
-    return " ".join(shown + texts[start:])
+    return shown + texts[start:]
 
 
 def page_records(page: str, layouts: Sequence[Selector], fields: Sequence[Field]) -> list[tuple]:

@@ -61,6 +61,16 @@ def judge_attempts(page_fetches: DataFrame, rules: PageRules = PageRules()) -> D
 
     Nothing is shuffled, so repeated rows stay. Only pages with status 200 are parsed.
     """
+    page = F.when(is_answered(), F.col("html"))
+    return judge_texts(page_fetches.withColumn("text", visible_text(page)), rules)
+
+
+def is_answered() -> Column:
+    return F.isnull("error_kind") & (F.col("status") == _OK)
+
+
+def judge_texts(downloads: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
+    """`judge_attempts` for downloads that have their visible `text` already."""
     kind, status, length = F.col("error_kind"), F.col("status"), F.length("text")
     message = F.left(or_empty("error_message"), F.lit(_MESSAGE_CHARS))
     reason = (
@@ -72,9 +82,8 @@ def judge_attempts(page_fetches: DataFrame, rules: PageRules = PageRules()) -> D
         .when(F.col("is_interstitial"), _EMPTY_INTERSTITIAL)
         .otherwise(F.format_string(_TOO_SHORT, length))
     )
-    page = F.when(kind.isNull() & (status == _OK), F.col("html"))
     return (
-        strip_boilerplate(page_fetches.withColumn("text", visible_text(page)), rules)
+        strip_boilerplate(downloads, rules)
         .withColumn("reason", reason)
         .withColumn("ok", F.isnull("reason"))
         .withColumn("text", F.when(F.col("ok"), F.left("text", F.lit(rules.max_chars))))

@@ -49,6 +49,21 @@ def repeat_posters(postings: DataFrame, rules: QualityRules = QualityRules()) ->
     return companies.where(F.col("n_repeats") >= rules.min_repeats)
 
 
+def wording_signals(postings: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Adds the verdicts that a posting's own words decide, and the measures behind them."""
+    templates = "|".join(rules.title_templates) or "(?!)"
+    description = F.lower(or_empty("description_raw"))
+    measured = postings.withColumns(
+        {
+            "is_agency": contains_any(F.lower(or_empty("company")), rules.agency_phrases),
+            "is_template": fold(or_empty("title")).rlike(rf"(?U)\A(?:{templates})"),
+            "n_words": word_count("description_raw"),
+            "n_stock_phrases": count_contained(description, rules.stock_phrases),
+        }
+    )
+    return measured.withColumn("is_vague", _is_vague(rules))
+
+
 def quality_signals(
     postings: DataFrame,
     as_of: date,
@@ -61,21 +76,14 @@ def quality_signals(
     """
     if posters is None:
         posters = materialize(repeat_posters(postings, rules).select("company", "n_repeats"))
-    templates = "|".join(rules.title_templates) or "(?!)"
-    description = F.lower(or_empty("description_raw"))
-    measured = look_up(postings, posters.select("company", "n_repeats"), ["company"]).withColumns(
+    known = look_up(postings, posters.select("company", "n_repeats"), ["company"])
+    measured = wording_signals(known, rules).withColumns(
         {
             "is_repeat_poster": F.isnotnull("n_repeats"),
-            "is_agency": contains_any(F.lower(or_empty("company")), rules.agency_phrases),
-            "is_template": fold(or_empty("title")).rlike(rf"(?U)\A(?:{templates})"),
-            "n_words": word_count("description_raw"),
-            "n_stock_phrases": count_contained(description, rules.stock_phrases),
             "age_days": F.datediff(F.lit(as_of), iso_date(F.col("date_posted"))),
         }
     )
-    return measured.withColumns(
-        {"is_vague": _is_vague(rules), "is_stale": _is_older_than(rules.stale_days)}
-    )
+    return measured.withColumn("is_stale", _is_older_than(rules.stale_days))
 
 
 def assign_flags(

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from jobsieve.operators import search_audit, versions
+from jobsieve.operators import search_audit, site_boilerplate, versions
 from jobsieve.operators.joins import broadcast_if_small, having_key
+from jobsieve.rules import PageRules
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.snapshots import Snapshot
 
 SEARCHES = "search_audit"
 RERUNS = "searches_to_rerun"
+BOILERPLATE = "site_boilerplate"
 SIGHTINGS = "sightings"
 VERSIONS = "posting_versions"
 
@@ -22,6 +24,19 @@ def publish_search_audit(api_pages: DataFrame, output: str) -> dict[str, DataFra
     return {name: published.read(name) for name in (SEARCHES, RERUNS)}
 
 
+def publish_boilerplate(
+    page_fetches: DataFrame,
+    output: str,
+    min_postings: int = site_boilerplate.MIN_POSTINGS,
+    min_percent: float = site_boilerplate.MIN_PERCENT,
+    rules: PageRules = PageRules(),
+) -> dict[str, DataFrame]:
+    """Write the phrases that sites repeat on their pages, as a list for review."""
+    phrases = site_boilerplate.repeated_phrases(page_fetches, min_postings, min_percent, rules)
+    target = Snapshot.latest(page_fetches.sparkSession, output)
+    return {BOILERPLATE: target.commit(replace={BOILERPLATE: phrases}).read(BOILERPLATE)}
+
+
 def update_history(api_results: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Merge a delivery of the feed into the version history. Known sightings change nothing.
 

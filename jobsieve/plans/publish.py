@@ -19,6 +19,7 @@ from jobsieve.operators import (
     quality,
     robustness,
     roles,
+    study_history,
 )
 from jobsieve.operators.cohort import market_of
 from jobsieve.operators.tagging import one_row_per_skill
@@ -49,6 +50,18 @@ def publish_robustness(store: Store, output: str, rules: ReportRules = ReportRul
     return _publish(store, Snapshot.latest(store.spark, output), {"robustness": spread})
 
 
+def publish_history(store: Store, output: str, config: Config = STANDARD) -> JobResult:
+    """Write `study_history`: the flags and findings as they stood on every collection day.
+
+    A late posting changes all days from its own on, and replaying them all takes one pass. So each
+    run replaces the whole table, and no day can be lost or doubled.
+    """
+    days = study_history.replay_findings(
+        store.postings(), store.tags(), config.quality, config.reports
+    )
+    return _publish(store, Snapshot.latest(store.spark, output), {"study_history": days})
+
+
 def publish_comparison(store: Store, output: str, as_of: date, own: Config) -> JobResult:
     """Write `rule_comparison`, which is the rows, and the `rule_change_impact` of the own rules.
 

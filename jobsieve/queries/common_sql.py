@@ -131,10 +131,11 @@ FEED = f"""
             make_timestamp(epoch_us(seen_at)) AS seen_utc
         FROM feed WHERE title <> '' AND company <> '' AND redirect_url IS NOT NULL)"""
 
-COHORT = """
+IS_ENTRY = "regexp_matches(lower(title), 'trainee|junior|fresher|graduate|entry level|associate')"
+
+COHORT = f"""
     cohort AS (
-        SELECT *, title_normalized AS role, regexp_matches(
-            lower(title), 'trainee|junior|fresher|graduate|entry level|associate') AS is_entry
+        SELECT *, title_normalized AS role, {IS_ENTRY} AS is_entry
         FROM jobs WHERE data_quality_flag = 'clean' AND title_normalized <> 'Not Analyst Role')"""
 
 MARKET = f"""{COHORT},

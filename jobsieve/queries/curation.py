@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsieve.config import STANDARD, Config
 from jobsieve.functions.text import is_filled
 from jobsieve.operators import full_text, quality, tagging
-from jobsieve.plans import curate
+from jobsieve.plans import curate, landing
 from jobsieve.queries.inputs import (
     DEFAULT_DATE,
     read_dictionary,
@@ -18,6 +18,7 @@ from jobsieve.queries.inputs import (
 )
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import POSTINGS, TAGS
+from jobsieve.sources.scratch import scratch_folder
 
 
 def validate_postings(
@@ -127,6 +128,14 @@ def fetch_success_by_host(
     return full_text.success_by_host(_downloads(spark, data_dir), config.pages)
 
 
+def discover_site_boilerplate(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
+    """The wording that each host repeats on its pages, and how often it reaches a description."""
+    downloads, output = _downloads(spark, data_dir), scratch_folder(spark)
+    return landing.publish_boilerplate(downloads, output, rules=config.pages)[landing.BOILERPLATE]
+
+
 def reextract_skills(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """Store new tags for the clean postings, and list the whole tag table."""
     dictionary = read_dictionary(spark, data_dir, config)

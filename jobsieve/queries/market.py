@@ -9,6 +9,7 @@ from jobsieve.config import STANDARD, Config, load_config
 from jobsieve.operators import (
     dashboard,
     employers,
+    entry_effect,
     entry_level,
     feed,
     pay,
@@ -45,6 +46,14 @@ def findings_robustness(spark: SparkSession, data_dir: str, config: Config = STA
     return publish.publish_robustness(store, scratch_folder(spark), config.reports).rows
 
 
+def replay_study_history(
+    spark: SparkSession, data_dir: str, config: Config = STANDARD
+) -> DataFrame:
+    """The flags and findings that each collection day would have shown with the postings so far."""
+    store = trial_store(spark, data_dir, TAGS)
+    return publish.publish_history(store, scratch_folder(spark), config).rows
+
+
 def compare_rule_sets(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE, config: Config | None = None
 ) -> DataFrame:
@@ -134,6 +143,11 @@ def entry_level_skill_bar(
     return entry_level.skill_bar(market, config.reports.high_bar_skills)
 
 
+def explain_skill_bar(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
+    """What an entry-level title does to the skills asked for, with role and company held equal."""
+    return entry_effect.explain_skill_bar(read_market(spark, data_dir, config))
+
+
 def top_entry_postings(spark: SparkSession, data_dir: str, config: Config = STANDARD) -> DataFrame:
     """The five entry-level postings that ask for the most skills."""
     return entry_level.most_demanding(read_market(spark, data_dir, config))

@@ -219,6 +219,40 @@ FINDINGS_REPORT = f"""
         UNION ALL SELECT 5, role, avg_skills FROM ({ROLE_PROFILE}))
     WHERE value IS NOT NULL"""
 
+REPLAY_STUDY_HISTORY = f"""
+    WITH dated AS (
+        SELECT * EXCLUDE (n_repeats, n_copies) REPLACE (age_days - ({sql.TODAY} - day) AS age_days),
+            count(*) OVER (PARTITION BY day, company, lower({sql.strip("title")})) AS n_so_far
+        FROM {sql.signals("jobs")}
+        JOIN (SELECT DISTINCT date_scraped AS day FROM jobs) ON date_scraped <= day),
+    flagged AS (
+        SELECT day, job_id, title, company, title_normalized AS role, {sql.flag()} AS flag
+        FROM (SELECT *, max(n_so_far) OVER (PARTITION BY day, company) AS n_repeats FROM dated)),
+    tags AS (SELECT DISTINCT job_id, skill FROM job_skills),
+    market AS (
+        SELECT *, {sql.IS_ENTRY} AS is_entry, count(*) OVER (PARTITION BY day) AS n_cohort
+        FROM flagged
+        LEFT JOIN (SELECT job_id, count(*) AS n_skills FROM tags GROUP BY job_id) USING (job_id)
+        WHERE flag = 'clean' AND role <> 'Not Analyst Role'),
+    largest AS (
+        SELECT day, count(*) / n_cohort * 100 AS pct FROM market GROUP BY day, n_cohort, company
+        QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC) <= 10)
+    SELECT day, 0 AS finding, subject, count(*) FILTER (flag = subject)::DOUBLE AS value
+    FROM flagged, unnest(['likely_spam', 'vague', 'stale', 'clean']) AS flags (subject)
+    GROUP BY day, subject
+    UNION ALL SELECT day, 1, unnest(['entry_level', 'rest']), unnest(
+        [avg(n_skills) FILTER (is_entry), coalesce(avg(n_skills) FILTER (NOT is_entry), 0)])
+    FROM market GROUP BY day HAVING count(n_skills) FILTER (is_entry) > 0
+    UNION ALL (
+        SELECT day, 2, skill, count(*) / n_cohort * 100
+        FROM market JOIN tags USING (job_id) GROUP BY day, n_cohort, skill
+        QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, skill) <= 15)
+    UNION ALL SELECT day, 3, role, count(*) / any_value(n_cohort) * 100
+    FROM market GROUP BY day, role
+    UNION ALL SELECT day, 4, 'top_ten_companies', sum(pct) FROM largest GROUP BY day
+    UNION ALL SELECT day, 5, role, coalesce(avg(n_skills), 0)
+    FROM market GROUP BY day, role HAVING count(*) >= 20"""
+
 MARKET_KPIS = f"""
     WITH {sql.MARKET}
     SELECT count(*) AS n_postings, count(*) FILTER (n_skills > 0) AS n_tagged,

@@ -128,7 +128,7 @@ class Snapshot:
         drop: Iterable[str] = (),
         marks: Mapping[str, int] | None = None,
     ) -> "Snapshot":
-        """Apply all the changes as one new version, unless another job has changed their tables."""
+        """Apply all the changes as one new version, unless another job changed their tables."""
         append, replace, drop = append or {}, replace or {}, set(drop)
         staged = self.stage({**append, **replace})
         base = Snapshot.latest(self.spark, self.root)

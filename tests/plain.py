@@ -63,8 +63,12 @@ def _find(root: Element, *choices: str) -> list[Element]:
     return next(filter(None, matches), [])
 
 
+def visible_nodes(html: str | None) -> list[str]:
+    return _texts(_tree(html), ("script", "style", "nav", "footer", "header"))
+
+
 def visible_text(html: str | None) -> str:
-    return " ".join(_texts(_tree(html), ("script", "style", "nav", "footer", "header")))
+    return " ".join(visible_nodes(html))
 
 
 def cards(html: str | None) -> list[dict]:
