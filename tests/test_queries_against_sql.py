@@ -1,4 +1,9 @@
-"""Every query that SQL can state returns what its SQL returns, on ordinary, odd and no data."""
+"""Every query that SQL can state returns what its SQL returns, on ordinary, odd and no data.
+
+Those that no other test works out by hand are also held to a plain Python version.
+"""
+
+from functools import cache
 
 import pytest
 
@@ -15,7 +20,9 @@ from jobsieve.queries import (
     streams_sql,
 )
 from jobsieve.session import setting
-from tests.support import assert_same_rows, run_sql
+from tests import plain_queries
+from tests.plain_rules import Tables
+from tests.support import assert_same_rows, rows_of, run_sql
 
 CASES = [
     pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
@@ -30,11 +37,17 @@ CASES = [
     if name.isupper() and hasattr(queries, name.lower())
 ]
 
+plain_tables = cache(Tables)
+
 
 def check(spark, query, statement, data_dir):
     result, expected = query(spark, data_dir), run_sql(statement, data_dir)
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    found = rows_of(result)
+    assert_same_rows(found, expected.to_pylist())
+    if plain := getattr(plain_queries, query.__name__, None):
+        names, rows = result.columns, plain(plain_tables(data_dir))
+        assert_same_rows(found, [dict(zip(names, row, strict=True)) for row in rows])
     return expected
 
 

@@ -1,6 +1,5 @@
 """Repeated site wording, held to the plain HTML parser. The pages built here are made up."""
 
-import re
 from collections import defaultdict
 
 from jobsieve.cli import main
@@ -8,20 +7,18 @@ from jobsieve.plans.landing import BOILERPLATE
 from jobsieve.queries import curation
 from jobsieve.sources.snapshots import Snapshot
 from tests import plain
+from tests.plain_rules import host_of, squeezed
 from tests.support import assert_same_rows, read_rows, words, write_table
 from tests.test_html_queries import expected_rows
 
 
 def plain_phrases(data_dir: str) -> list[dict]:
-    def squeezed(text: str | None) -> str:
-        return " ".join((text or "").lower().split())
-
     gated = expected_rows(curation.gate_fetched_text, data_dir)
     accepted = {row["fetch_id"]: squeezed(row["text"]) for row in gated}
     hosts, having, leaking = defaultdict(set), defaultdict(set), defaultdict(set)
     for page in read_rows(data_dir, "page_fetches"):
         if page["status"] == 200 and page["error_kind"] is None:
-            host = re.split("[/:?#]", page["url"].partition("://")[2])[0].lower()
+            host = host_of(page["url"])
             hosts[host].add(page["job_id"])
             for phrase in map(squeezed, plain.visible_nodes(page["html"])):
                 having[host, phrase].add(page["job_id"])
