@@ -9,6 +9,7 @@ import json
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()¿…。、，\p{Pd}\p{
 _OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = "#*$%&|<>"
 
-_UNKNOWN_LANGUAGE = "und"
+# Texts without a `lang` form blends of languages, by the script of their first letter: one that
+# sets no spaces between words, another without capitals, or any other.
+_UNSPACED, _UNCASED, _CASED = BLENDS = ("und-unspaced", "und-uncased", "und")
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai", "Tibetan")
+
 _REFERENCE = "lang: string, classes: array<double>, words: map<string, double>, other_words: double"
 
 
@@ -66,12 +71,12 @@ class Reference:
 
 
 def learn_references(documents: DataFrame, n_common_words: int = 24) -> list[Reference]:
-    """The reference of each `lang`, from all its documents. Null counts as one more language.
+    """The reference of each `lang`, from all its documents. Those without one form the `BLENDS`.
 
     Class shares are medians over documents, so that the junk in a corpus does not shift them. Every
     language with a word gets a reference, and none depends on the texts of another language.
     """
-    texts = documents.select(_language().alias("lang"), whole_text().alias("text"))
+    texts = documents.select(_language(documents).alias("lang"), whole_text().alias("text"))
     profiles = _character_profiles(texts)
     word_shares = common_word_shares(texts, sorted(profiles), n_common_words)
     return [
@@ -94,8 +99,13 @@ def assess_quality(
     - `kept`: it passed the base rules, and neither distance is too large
 
     Only the base rules judge a text whose `lang` has no reliable reference, since being unlike
-    other languages says nothing against it. Without a `lang` column, all texts are taken to be in
-    one of the reliable languages. A null text is empty: its counts are zero and it is not kept.
+    other languages says nothing against it. A text whose `lang` is null may be in any language,
+    and a blend's common words are just those of its majority, so for neither does the word
+    distance count. Labelled texts are not compared with blends. Without a `lang` column, all texts
+    are taken to fit one of the reliable references.
+
+    A null text is empty: its counts are zero and it is not kept. An empty table gives no rows. A
+    task holds the words of one text at a time, at some tens of bytes for each byte of it.
     """
     return documents.select("doc_id", F.inline(F.array(_assessment(documents, references, rules))))
 
@@ -107,8 +117,12 @@ def keep_good_documents(
     return documents.where(_assessment(documents, references, rules)["kept"])
 
 
-def _language() -> Column:
-    return F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(_UNKNOWN_LANGUAGE))
+def _language(documents: DataFrame) -> Column:
+    letter = F.regexp_extract("text", r"\p{L}", 0)
+    unspaced = "|".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
+    blend = F.when(letter.rlike(unspaced), _UNSPACED).when(letter.rlike(r"\p{Lo}"), _UNCASED)
+    label = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return F.coalesce(F.make_valid_utf8(label.cast("string")), blend, F.lit(_CASED))
 
 
 def _character_profiles(texts: DataFrame) -> dict[str, dict]:
@@ -142,12 +156,21 @@ def _assessment(
 ) -> Column:
     reliable = [each for each in references if each.is_reliable(rules)]
     vocabulary = sorted({word for each in references for word in each.word_shares})
-    candidates, is_comparable = _as_literal(reliable), F.lit(True)
+    candidates, is_comparable, is_known = _as_literal(reliable), F.lit(True), F.lit(True)
     if "lang" in documents.columns:
+        language = _language(documents)
+        is_comparable = language.isin([each.lang for each in reliable])
+        is_known = ~language.isin(*BLENDS)
+        unblended = _as_literal([each for each in reliable if each.lang not in BLENDS])
         scarce = _as_literal([each for each in references if not each.is_reliable(rules)])
-        own = F.get(scarce, (F.array_position(scarce["lang"], _language()) - 1).cast("int"))
-        candidates = F.array_compact(F.array_append(candidates, own))
-        is_comparable = _language().isin([each.lang for each in reliable])
+        own = F.get(scarce, (F.array_position(scarce["lang"], language) - 1).cast("int"))
+        others = F.when(is_known, unblended).otherwise(candidates)
+        candidates = F.array_compact(F.array_append(others, own))
+
+    def words_count_for(lang: Column) -> Column:
+        return is_known & ~lang.isin(*BLENDS)
+
+    nearest_to = partial(_nearest, candidates, vocabulary, words_count_for)
 
     def split(text: Column) -> Column:
         return _struct(text=text, words=words(text), rare=_rare_characters(text))
@@ -165,9 +188,7 @@ def _assessment(
                 n_repeat_words=_repeated_words(all_words, rules.repeat_window).cast("long"),
                 nearest=F.when(
                     F.size(all_words) > 0,
-                    _nearest(
-                        _class_shares(text, word_chars, rare), all_words, candidates, vocabulary
-                    ),
+                    nearest_to(_class_shares(text, word_chars, rare), all_words),
                 ),
             ),
         )
@@ -181,6 +202,7 @@ def _assessment(
         word_limit = rules.max_word_distance**2 + F.try_divide(F.lit(rules.word_noise), n_words)
         odd_classes = (n_chars >= rules.min_chars_for_classes) & (nearest["classes"] > class_limit)
         odd_words = (n_words >= rules.min_words_for_words) & (nearest["words"] > word_limit)
+        odd_words &= words_count_for(nearest["lang"])
         is_odd = is_comparable & F.coalesce(odd_classes | odd_words, F.lit(False))
         reported = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
         return _struct(
@@ -196,9 +218,16 @@ def _assessment(
 
 
 def _nearest(
-    class_shares: Column, all_words: Column, table: Column, vocabulary: list[str]
+    table: Column,
+    vocabulary: list[str],
+    words_count_for: Callable[[Column], Column],
+    class_shares: Column,
+    all_words: Column,
 ) -> Column:
-    """The `lang` with the least sum of the two divergences, which are `classes` and `words`."""
+    """The `lang` with the least sum of those divergences, `classes` and `words`, that count."""
+
+    def total(found: Column) -> Column:
+        return found["classes"] + words_count_for(found["lang"]).cast("int") * found["words"]
 
     def word_shares(common: Column) -> Column:
         def with_share(word: Column) -> Column:
@@ -222,7 +251,7 @@ def _nearest(
             words=let(pairs, word_divergence),
             lang=reference["lang"],
         )
-        return let(divergences, lambda x: _struct(total=x["classes"] + x["words"], found=x))
+        return let(divergences, lambda x: _struct(total=total(x), found=x))
 
     common = F.filter(all_words, lambda word: word.isin(vocabulary))
     histograms = _struct(classes=class_shares, words=let(common, word_shares))

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -41,6 +42,35 @@ def distance(counts: list[int], expected: list[float]) -> float:
     return math.sqrt(entropy(middle) - (entropy(shares) + entropy(expected)) / 2)
 
 
+def plain_verdict(row: dict, references: list) -> dict:
+    """For a text with a `lang`, where every reference is reliable."""
+
+    def class_of(character: str) -> int:
+        kind = unicodedata.category(character)
+        is_prose_mark = character in ".,;:?'\"()¿…。、，" or kind in ("Pd", "Pi", "Pf")
+        is_letter = kind in ("Ll", "Lo", "Lm") or kind[0] == "M"
+        tests = (not WORD.match(character), is_letter, kind in ("Lu", "Lt"), kind[0] == "N")
+        return [*tests, is_prose_mark, True].index(True)
+
+    def divergences(reference) -> tuple[float, float]:
+        common = [words[word] for word in reference.word_shares]
+        shares = list(reference.word_shares.values())
+        return (
+            distance(classes, reference.class_shares) ** 2,
+            distance([*common, words.total() - sum(common)], [*shares, 1 - sum(shares)]) ** 2,
+        )
+
+    if base_counts(row)["base_failed"]:
+        return {"doc_id": row["doc_id"], "kept": False}
+    text, words, classes = row["text"], Counter(WORD.findall(row["text"])), [0] * 6
+    for character, count in Counter(text).items():
+        classes[class_of(character)] += count
+    by_class, by_word = min(map(divergences, references), key=sum)
+    odd_classes = len(text) >= 80 and by_class > 0.12**2 + 25 / len(text)
+    odd_words = words.total() >= 40 and by_word > 0.28**2 + 6 / words.total()
+    return {"doc_id": row["doc_id"], "kept": not (odd_classes or odd_words)}
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     return learn_references(documents(spark, odd_documents()))
@@ -80,6 +110,35 @@ def test_junk_goes_while_prose_and_texts_too_short_to_judge_stay(spark, referenc
     assert_same_rows(keep_good_documents(rows, references), rows.where(f"doc_id < {len(good)}"))
 
 
+def test_every_verdict_on_the_sample_equals_the_plain_version(spark, sample_dir):
+    corpus = queries.read_corpus(spark, sample_dir)
+    learned = learn_references(corpus)
+    expected = [plain_verdict(row, learned) for row in read_rows(sample_dir, "documents")]
+    assert_same_rows(assess_quality(corpus, learned).select("doc_id", "kept"), expected)
+
+
+def test_without_labels_the_prose_of_minorities_stays_and_junk_still_goes(spark):
+    def unspaced(seed: int) -> str:
+        signs = random.Random(seed).choices("山川日月火水木金土人", k=600)
+        return "\n".join("".join(signs[at : at + 40]) + "。" for at in range(0, 600, 40))
+
+    good = [prose(400, seed) for seed in range(40)] + list(map(unspaced, range(10)))
+    good += [prose(400, seed, lang) for seed in range(3) for lang in ("bb", "cc")]
+    junk = [prose(400, 50).upper(), prose(400, 51).replace(" ", "### ")]
+    unlabelled = documents(spark, numbered(good + junk, None))
+    for rows in (unlabelled, unlabelled.drop("lang")):
+        kept = keep_good_documents(rows, learn_references(rows))
+        assert_same_rows(kept, rows.where(f"doc_id < {len(good)}"))
+
+
+def test_losing_the_labels_costs_the_sample_no_document(spark, sample_dir):
+    def kept(rows) -> set[int]:
+        return {row.doc_id for row in keep_good_documents(rows, learn_references(rows)).collect()}
+
+    corpus = queries.read_corpus(spark, sample_dir)
+    assert kept(corpus) <= kept(corpus.selectExpr("doc_id", "text", "string(NULL) AS lang"))
+
+
 def test_a_rare_language_is_judged_alike_however_large_the_others_are(spark):
     good = [prose(400, seed, "cc") for seed in range(5)]
     rare = numbered([*good, prose(400, 5, "cc").replace(" ", "### ")], "cc")
