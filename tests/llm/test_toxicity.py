@@ -1,17 +1,26 @@
 """The insults in these tests are made up for them."""
 
+import math
 import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import regex
 
 from jobsieve.llm import queries
 from jobsieve.llm.toxicity import learn_toxicity, score_toxicity
 from jobsieve.llm.toxicity_features import ABUSIVE, FEATURES, SUSPECT, FeatureMaker, plain_forms
 from tests.llm.corpus import documents, numbered, odd_documents, prose, with_clashing_columns
-from tests.support import read_rows
+from tests.support import assert_same_rows, read_rows
+
+SECOND_PERSON = """
+    you your yours yourself yourselves youre u ur du dich dir dein deine euch
+    tu toi ton tes vous votre tú tus usted ustedes vosotros
+""".split()
 
 
 def labels(spark, rows):
@@ -25,6 +34,54 @@ def abusive_prose(seed: int) -> str:
     return " ".join(words)
 
 
+def plain_features(text: str, lexicon: dict[str, int]) -> dict[str, float]:
+    def undisguised(word: str) -> tuple[str, bool]:
+        form = word.lower().strip(string.punctuation + "¡¿«»“”„‘’…")
+        is_odd = not form.isalpha() or regex.search(r"([a-z])\1\1", form)
+        if not is_odd or not any(map(str.isalpha, form)):
+            return form, False
+        letters = filter(str.isalpha, form.translate(str.maketrans("013457@$!", "oieastasi")))
+        return regex.sub(r"([a-z])\1\1+", r"\1", "".join(letters)), True
+
+    def tier(form: str) -> int:
+        return max([0, *(lexicon[term] for term in lexicon if f"{form} ".startswith(term))])
+
+    if not (written := text.split()):
+        return dict.fromkeys(FEATURES, 0)
+    forms, disguised = zip(*map(undisguised, written))
+    listed = [at for at, form in enumerate(forms) if tier(form)]
+    abusive = [at for at in listed if tier(forms[at]) == ABUSIVE]
+    pronouns = [at for at, form in enumerate(forms) if form in SECOND_PERSON]
+    gaps = [abs(at - other) for at in abusive for other in pronouns if abs(at - other) < 50]
+    passages = [sum(at <= other < at + 50 for other in abusive) for at in abusive]
+    n, characters = len(written), "".join(written)
+    return {
+        "log_words": math.log(1 + n),
+        "abusive_density": len(abusive) / n,
+        "suspect_density": len(listed) / n,
+        "abusive_words": len(abusive),
+        "densest_passage": max(passages, default=0),
+        "second_person_density": len(pronouns) / n,
+        "second_person_proximity": 1 / (1 + min(gaps, default=math.inf)),
+        "capitals_share": sum(map(str.isupper, characters)) / len(characters),
+        "shouted_rate": sum(word.isupper() and len(word) > 2 for word in written) / n,
+        "punctuation_share": sum(map(characters.count, string.punctuation)) / len(characters),
+        "exclamation_rate": characters.count("!") / n,
+        "obfuscation_rate": sum(disguised) / n,
+        "obfuscated_abuse_rate": sum(disguised[at] for at in listed) / n,
+    }
+
+
+def test_the_features_of_a_whole_table_equal_the_plain_version(data_root):
+    lexicon = {"zorg": ABUSIVE, "idiot ": ABUSIVE, "the ": ABUSIVE, "que": SUSPECT, "ka ": SUSPECT}
+    texts = [row["text"] for row in read_rows(data_root / "sf0.001", "documents")]
+    texts += ["", "YOU total 1diot!!", "du idiooot, i.d.i.o.t", *map(abusive_prose, range(20))]
+    maker = FeatureMaker(list(lexicon), np.array([list(lexicon.values())], np.int8).T)
+    found = maker.features(pa.array(texts), pa.array([0] * len(texts))).to_pylist()
+    for text, values in zip(texts, found, strict=True):
+        assert dict(zip(FEATURES, values)) == pytest.approx(plain_features(text, lexicon))
+
+
 def test_disguises_are_undone():
     forms, disguised = plain_forms(pa.array(["(Idiot!)", "1d10t", "i.d.i.o.t", "idiooot", "2024"]))
     assert forms.to_pylist() == ["idiot"] * 4 + ["2024"]
@@ -106,3 +163,16 @@ def test_query_is_accurate_and_calibrated_on_held_out_documents(spark, data_root
     score, predicted, truth = np.array([(*row[2:], toxic[row.doc_id]) for row in tested]).T
     assert 2 * (predicted @ truth) / (predicted.sum() + truth.sum()) >= 0.9
     assert np.mean((score - truth) ** 2) <= 0.2 * truth.var()
+
+
+def test_the_labels_of_held_out_documents_change_no_score(spark, tmp_path):
+    def scores(name: str, flip: int):
+        (folder := tmp_path / name).mkdir()
+        held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(80)]
+        toxic = [(n % 4 == 0) ^ (flip * held_out[n]) for n in range(80)]
+        pq.write_table(pa.table({"doc_id": range(80), "toxic": toxic}), folder / "labels.parquet")
+        pq.write_table(pa.Table.from_pylist(numbered(texts)), folder / "documents.parquet")
+        return queries.toxicity_scores(spark, str(folder))
+
+    texts = [abusive_prose(n) if n % 4 == 0 else prose(60 + n, n) for n in range(80)]
+    assert_same_rows(scores("given", 0), scores("flipped", 1))

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,7 @@ from jobsieve.llm import queries, queries_sql
 from jobsieve.llm.warc import coalesce_spans, read_index, read_records, write_archives
 from jobsieve.llm.warc_records import parse_record
 from tests.llm.corpus import TRICKY, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -27,21 +28,43 @@ def odd_pages() -> pa.Table:
     return pa.Table.from_pylist([dict(zip(PAGES.names, row)) for row in rows], PAGES)
 
 
-def assert_query_equals_sql(spark, data_dir):
+def plain_records(pages: list[dict]) -> list[dict]:
+    ids = defaultdict(set)
+    for page in pages:
+        ids[page["html"]] |= {page["page_id"]} - {None}
+    records = []
+    for page in pages:
+        payload, last = (page["html"] or "").encode(), max(ids[page["html"]], default=None)
+        is_revisit = len(payload) >= 1000 and page["page_id"] != last
+        records.append(
+            {
+                "page_id": page["page_id"],
+                "payload_bytes": len(payload),
+                "payload_digest": hashlib.sha1(payload).hexdigest(),
+                "record_type": "revisit" if is_revisit else "response",
+                "refers_to": last if is_revisit else None,
+            }
+        )
+    return records
+
+
+def assert_query_is_right(spark, data_dir):
+    found = rows_of(queries.archived_pages(spark, str(data_dir)))
+    assert_same_rows(found, plain_records(read_rows(data_dir, "pages")))
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
         expected = connection.sql(queries_sql.ARCHIVED_PAGES).to_arrow_table().to_pylist()
-    assert_same_rows(queries.archived_pages(spark, str(data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
 def test_query(spark, sample_dir):
-    assert_query_equals_sql(spark, sample_dir)
+    assert_query_is_right(spark, sample_dir)
 
 
 @pytest.mark.parametrize("n_rows", [0, None])
 def test_query_on_no_rows_and_odd_rows_without_broadcasts(spark, tmp_path, no_broadcast, n_rows):
     pq.write_table(odd_pages()[:n_rows], tmp_path / "pages.parquet")
-    assert_query_equals_sql(spark, tmp_path)
+    assert_query_is_right(spark, tmp_path)
 
 
 @pytest.fixture(scope="module")
