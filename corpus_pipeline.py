@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--languages MODEL]
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
-scratch folder and read again, so a lost executor costs at most a part of one stage.
+scratch folder and read again, so a lost executor costs at most a part of one stage. An empty table
+passes through every stage as an empty table.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +17,54 @@ from pyspark.sql import functions as F
 from jobsieve.llm import language_id, quality, repeated_passages, simhash
 from jobsieve.llm.queries import pack_for_training, read_corpus
 from jobsieve.session import build_session
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import scratch_folder, scratch_scope
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents without a letter, and those that fit no one language of the corpus."""
-    return language_id.keep_identified(docs, language_id.learn_languages(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: DataFrame | None = None
+) -> DataFrame:
+    """Drops the documents without a letter, and those that fit no one language of the model.
+
+    The model is `languages`, or else learned from the labelled documents; without any, every text
+    with a letter stays. A null `lang` becomes the predicted one. Null texts go, while repeated rows
+    and other columns stay as they are.
+    """
+    model = language_id.learn_languages(docs) if languages is None else languages
+    return language_id.keep_identified(docs, model)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that are too short, too repetitive or unlike any language's prose."""
+    """Drops the documents that are too short, too repetitive or unlike any language's prose.
+
+    Null texts go. A text without a `lang` is not judged by its common words. Repeated rows and
+    other columns stay as they are.
+    """
     return quality.keep_good_documents(docs, quality.learn_references(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
+    """Keeps the first document of each group of near copies, with all its columns.
+
+    Repeated rows are copies, and so are all texts that are null or have no word.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves each passage of 50 bytes or more only in the first document that has it."""
+    """Leaves each passage of 50 bytes or more only in the first document that has it.
+
+    Documents that lose all their text go, and `n_chars` becomes the length of what is left. A null
+    text becomes empty, rows with one id take nothing from each other, and other columns stay.
+    """
     shortened = repeated_passages.remove_repeats(docs, width=50)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a sequence of 4,096."""
+    """One row per piece of a document: its token ids and its place in a sequence of 4,096.
+
+    A null text is just the end id, a repeated row is packed again, and other columns are left out.
+    """
     return pack_for_training(docs)
 
 
@@ -52,17 +77,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean, de-duplicate and pack the folder's `documents`. An empty table gives no pieces."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, languages: DataFrame | None = None) -> DataFrame:
+    """Clean, de-duplicate and pack the folder's `documents`."""
+    first, *later = (stage for _, stage in STAGES)
+    return _after(spark, sf_dir, [partial(first, languages=languages), *later])
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: Sequence[Callable]) -> DataFrame:
+    """The stored result of the last stage. Its input and its working tables are then removed."""
+    if not stages:
+        return read_corpus(spark, sf_dir)
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        result = stages[-1](spark, _after(spark, sf_dir, stages[:-1]), sf_dir)
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("--languages", help="a result of learn_languages, written as Parquet")
+    arguments, session = parser.parse_args(), build_session()
+    given = session.read.parquet(arguments.languages) if arguments.languages else None
+    run(session, arguments.data_dir, given).write.parquet(arguments.output)
