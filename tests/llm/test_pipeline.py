@@ -1,9 +1,28 @@
+from collections import defaultdict
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from jobsieve.llm.language_id import learn_languages
 from jobsieve.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, as_ids, documents, library_ids, odd_documents, prose
+from tests.llm.corpus import (
+    DOCUMENTS,
+    as_ids,
+    documents,
+    library_ids,
+    numbered,
+    odd_documents,
+    prose,
+)
+
+
+def packed_ids(spark, folder, rows: list[dict], **options) -> dict[int, list[int]]:
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
+    joined = defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(spark, str(folder), **options).collect()):
+        joined[piece.doc_id] += as_ids(piece.ids)
+    return joined
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -42,6 +61,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     ]
 
 
+def test_a_corpus_without_labels_is_packed_and_only_the_pieces_stay_in_scratch(
+    spark, tmp_path, monkeypatch
+):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("jobsieve.sources.scratch._shared_folder", lambda _: str(scratch))
+    texts = [prose(300, n, lang) for n, lang in enumerate(["aa"] * 20 + ["bb", "cc"])]
+    packed = packed_ids(spark, tmp_path, numbered([*texts, texts[0], None, "1 2 3 " * 9], None))
+    assert packed == {n: [*library_ids("word_bpe_49k.json", texts[n]), 2] for n in range(22)}
+    assert len(list(scratch.iterdir())) == 1
+
+
+def test_a_given_model_decides_which_languages_stay(spark, tmp_path):
+    model = learn_languages(documents(spark, numbered([prose(500, 1)])))
+    rows = numbered([prose(99, 2), prose(99, 3, "cc")], None)
+    assert list(packed_ids(spark, tmp_path, rows, languages=model)) == [0]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([], DOCUMENTS), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
