@@ -61,6 +61,7 @@ _ARGUMENTS = {
     "--job-skills": {"help": "exported tags to load"},
     "--scrape-log": {"help": "exported run log to load"},
     "--in-place": {"action": "store_true", "help": "use the exported Parquet where it lies"},
+    "--retry": {"action": "store_true", "help": "read searches again from their first bad page"},
     "--board": {"help": "folder of landed job-board pages"},
     "--format": {"default": "parquet", "help": "file format of the input (default: parquet)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to take as today (default: today)"},
@@ -121,11 +122,11 @@ class Commands:
             rows = {name: read_export(self.spark, paths[name], self.args.format) for name in paths}
             setup.setup_store(self.spark, self.args.store, rows)
 
-    @_command("store", "landing", "--format", *_TAGGING)
+    @_command("store", "landing", "--format", "--retry", *_TAGGING)
     def collect_api(self) -> Reports:
         """Add the new postings of landed search pages."""
-        args = self.args
-        return collect.collect_api(self.store, args.landing, self.dictionary, args.format).reports
+        options = self.dictionary, self.args.format, self.args.retry
+        return collect.collect_api(self.store, self.args.landing, *options).reports
 
     @_command("store", "landing", "--format", *_TAGGING)
     def collect_board(self) -> Reports:

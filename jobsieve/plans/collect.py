@@ -1,7 +1,7 @@
 """Adds new postings from landed pages, or from the decoded feed, to the store.
 
 Postings, tags, rejects, log rows and the list of pages dealt with are one commit. A page that is
-on that list is never parsed again, so a landing folder can be collected as often as one likes, and
+on that list is not parsed again, so a landing folder can be collected as often as one likes, and
 a page that comes late is added to the log row of its run. Pages are parsed where they are read;
 only what was found on them is shuffled.
 """
@@ -28,11 +28,19 @@ _RUN_KEY = ["source", "run_id"]
 
 
 def collect_api(
-    store: Store, landing: str, dictionary: SkillDictionary, file_format: str = "parquet"
+    store: Store,
+    landing: str,
+    dictionary: SkillDictionary,
+    file_format: str = "parquet",
+    retry: bool = False,
 ) -> JobResult:
-    """Collect a landing folder of `api_pages`. The rows are the new postings with `skills`."""
+    """Collect a landing folder of `api_pages`. The rows are the new postings with `skills`.
+
+    With `retry`, the folder's pages that were found bad, or lay behind a bad one, are read again.
+    That recovers their postings once a failed page has been replaced or can be parsed.
+    """
     pages = spread(read_landed(store.spark, "api_pages", landing, file_format))
-    return collect_api_pages(store, pages, dictionary)
+    return collect_api_pages(_reopen_searches(store, pages) if retry else store, pages, dictionary)
 
 
 def collect_board(
@@ -85,6 +93,15 @@ def log_api_runs(store: Store, pages: DataFrame) -> JobResult:
     return JobResult(store, rows.join(parsed.select("run_id").distinct(), "run_id", "left_semi"))
 
 
+def _reopen_searches(store: Store, pages: DataFrame) -> Store:
+    """Takes these pages off the list if their results were not read. They have counted nowhere."""
+    listed = store.table(PAGES)
+    own = listed.where(F.col("source") == API_SOURCE)
+    unread = search_results.with_liveness(own, own.where("is_bad")).where("NOT is_live")
+    retried = unread.join(pages.select(*PAGE_KEY).distinct(), list(PAGE_KEY), "left_semi")
+    return store.commit(replace={PAGES: listed.join(retried, ["source", *PAGE_KEY], "left_anti")})
+
+
 def _parse_api_pages(pages: DataFrame, *columns: str) -> DataFrame:
     def project(results: DataFrame) -> DataFrame:
         keyed = arrivals.key_arrivals(search_results.project_postings(results))

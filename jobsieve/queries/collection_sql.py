@@ -3,43 +3,56 @@
 from jobsieve.queries import common_sql as sql
 
 
-def _string(path: str, default: str = "NULL") -> str:
-    return f"""CASE WHEN json_type(result, '$.{path}') IS NULL THEN {default}
-        WHEN json_type(result, '$.{path}') = 'VARCHAR' THEN result ->> '$.{path}' END"""
+def _member(holder: str, key: str) -> str:
+    """The last value of a key in a JSON object. DuckDB's own paths take the first."""
+    place = f"list_position(list_reverse(json_keys({holder})), '{key}')"
+    return f"json_extract({holder}, '$.*')[-{place}]"
 
 
-_PROJECTED = f"""
+def _string(value: str, default: str = "NULL") -> str:
+    return f"""CASE WHEN json_type({value}) IS NULL THEN {default}
+        WHEN json_type({value}) = 'VARCHAR' THEN {value} ->> '$' END"""
+
+
+_KEYS = "title company location description redirect_url created salary_min salary_max".split()
+
+_UNPACKED = f"""
     pages_read AS (
-        SELECT *, CASE WHEN status = 200 AND json_valid(body)
-            THEN json_extract(body, '$.results[*]') END AS results
+        SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END AS answer,
+            json_extract({_member("answer", "results")}, '$[*]') AS results
         FROM (SELECT DISTINCT * FROM api_pages)),
-    results AS (
-        SELECT run_id, run_date, keyword_seq, page,
+    elements AS (
+        SELECT run_id, run_date, keyword_seq, keyword, page,
             generate_subscripts(results, 1)::INT - 1 AS pos, unnest(results) AS result
         FROM pages_read AS this
         WHERE NOT EXISTS (
             SELECT 1 FROM pages_read AS bad
             WHERE bad.run_id = this.run_id AND bad.keyword_seq = this.keyword_seq
                 AND bad.page <= this.page AND coalesce(len(bad.results), 0) = 0)),
+    results AS (
+        SELECT *, {", ".join(f"{_member('result', key)} AS {key}_json" for key in _KEYS)}
+        FROM elements)"""
+
+_PROJECTED = f"""{_UNPACKED},
     judged AS (
-        SELECT *, CASE
-            WHEN coalesce({_string("title")}, '') = '' THEN 'title'
-            WHEN json_type(result, '$.company') <> 'OBJECT'
-                OR coalesce({_string("company.display_name", "'Unknown'")}, '') = '' THEN 'company'
-            WHEN json_type(result, '$.location') <> 'OBJECT' THEN 'location'
-            WHEN json_type(result, '$.created') <> 'VARCHAR' THEN 'created' END AS reject_reason
+        SELECT *, {_string("title_json")} AS title,
+            {_string(_member("company_json", "display_name"), "'Unknown'")} AS company,
+            {_string("created_json", "''")} AS created,
+            CASE WHEN coalesce(title, '') = '' THEN 'title'
+                WHEN json_type(company_json) <> 'OBJECT' OR coalesce(company, '') = ''
+                    THEN 'company'
+                WHEN json_type(location_json) <> 'OBJECT' THEN 'location'
+                WHEN created IS NULL THEN 'created' END AS reject_reason
         FROM results),
     accepted AS (
-        SELECT run_id, keyword_seq, page, pos, run_date,
-            {_string("title")} AS title,
-            {_string("company.display_name", "'Unknown'")} AS company,
-            {_string("location.display_name", "'Bangalore'")} AS location,
-            {_string("description", "''")} AS description_raw,
-            {_string("redirect_url", "''")} AS url,
-            CASE WHEN {_string("created", "''")} = '' THEN run_date
-                ELSE {sql.iso_date("left(result ->> '$.created', 10)")} END AS date_posted,
-            TRY_CAST(result ->> '$.salary_min' AS DOUBLE) AS annual_min,
-            TRY_CAST(result ->> '$.salary_max' AS DOUBLE) AS annual_max
+        SELECT run_id, keyword_seq, page, pos, run_date, title, company,
+            {_string(_member("location_json", "display_name"), "'Bangalore'")} AS location,
+            {_string("description_json", "''")} AS description_raw,
+            {_string("redirect_url_json", "''")} AS url,
+            CASE WHEN created = '' THEN run_date
+                ELSE {sql.iso_date("left(created, 10)")} END AS date_posted,
+            TRY_CAST(salary_min_json ->> '$' AS DOUBLE) AS annual_min,
+            TRY_CAST(salary_max_json ->> '$' AS DOUBLE) AS annual_max
         FROM judged WHERE reject_reason IS NULL)"""
 
 _ARRIVALS = f"""{_PROJECTED},
@@ -64,6 +77,13 @@ SETUP_STORE = f"""
         is_active, data_quality_flag, description_full
     FROM ({LOADED_POSTINGS})"""
 
+# The rows of `read_search_results`, but for the formatting of the JSON text `result`.
+UNPACKED_PAGES = f"""
+    WITH {_UNPACKED}
+    SELECT run_id, keyword_seq, page, pos, keyword, {_string("title_json")} AS title,
+        {_string("redirect_url_json")} AS redirect_url, result::VARCHAR AS result
+    FROM results"""
+
 PROJECT_API_POSTINGS = f"""
     WITH {_PROJECTED}
     SELECT * EXCLUDE (run_date)

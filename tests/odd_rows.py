@@ -68,6 +68,10 @@ _RESULTS = (
     {"title": "D", "redirect_url": None, "terms": {"title": "Nested", "redirect_url": "n"}},
 )
 
+_REPEATED_KEYS = """{"results": null, "results": [
+{"title": null, "title": "E", "company": {"display_name": "", "display_name": "Last"}},
+{"title": "F", "title": ""}, {"title": "G", "redirect_url": "g", "redirect_url": null}]}"""
+
 _CARDS = """<div class="jobTuple"><div class=jobTupleHeader>
 <a class="title" href=/a/>Ops &amp;amp; MIS </a><a class="x-COMPANY">A<b> B </b></a></div>
 <p class="Expired">5-10 Years<p class="sal">5 Lacs P.A.
@@ -110,7 +114,8 @@ def _extra_rows(chance: random.Random) -> dict[str, list[dict]]:
     noon = datetime(2024, 2, 18, 12, tzinfo=UTC)
     page = {"run_id": 5, "run_date": date(2024, 2, 29), "keyword": "odd", "page": 1}
     body = json.dumps({"results": _RESULTS})
-    bodies = (body + "]}", body[:-1], '{"results": {}}', "[]", "null", f" {body}\n")
+    broken = body + "]}", body[:-1], '{"results": {}}', "[]", "null"
+    bodies = (*broken, f" {body}\n", _REPEATED_KEYS)
     jobs = [
         posting(
             number,

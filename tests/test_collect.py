@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from jobsieve.cli import main
 from jobsieve.operators import search_results
 from jobsieve.plans import collect
 from jobsieve.plans.setup import setup_store
-from jobsieve.queries import collection
+from jobsieve.queries import collection, collection_sql
 from jobsieve.session import setting
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import REJECTS
@@ -19,6 +20,7 @@ from tests.support import (
     read_rows,
     recorded_work,
     rows_of,
+    run_sql,
     stop_at_commit,
     table,
     write_table,
@@ -53,10 +55,11 @@ def canonical(text: str) -> str:
     return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
-def test_results_equal_those_of_the_standard_json_parser(spark, data_dir):
-    rows = rows_of(collection.read_search_results(spark, data_dir))
-    actual = [row | {"result": canonical(row["result"])} for row in rows]
-    assert_same_rows(actual, plain_results(read_rows(data_dir, "api_pages")))
+def test_results_equal_those_of_the_standard_json_parser_and_of_sql(spark, data_dir):
+    stated = run_sql(collection_sql.UNPACKED_PAGES, data_dir).to_pylist()
+    for rows in (rows_of(collection.read_search_results(spark, data_dir)), stated):
+        actual = [row | {"result": canonical(row["result"])} for row in rows]
+        assert_same_rows(actual, plain_results(read_rows(data_dir, "api_pages")))
 
 
 def test_a_gap_or_a_repeated_key_ends_no_search_but_an_empty_page_does(spark):
@@ -158,6 +161,25 @@ def test_late_pages_join_the_log_row_of_their_run(spark, tmp_path, dictionary):
     assert list(map(tuple, rejects.collect())) == [(1, 3, "title", '{"title":""}')]
 
 
+def test_a_retry_collects_what_lay_behind_a_page_that_is_good_now(spark, tmp_path, dictionary):
+    a, b, c, d = ({"title": title} for title in "ABCD")
+    ended_for_good = page(1, run_id=2, status=500)
+    first = [page(1, a, {"title": ""}), page(2, b, status=503), page(3, c, a), ended_for_good]
+    again = [first[0], page(2, b), first[2], page(2, d, run_id=2)]
+    store = setup_store(spark, str(tmp_path / "store"))
+    collect.collect_api_pages(store, table(spark, "api_pages", first), dictionary)
+
+    landing = write_table(tmp_path / "again.parquet", "api_pages", again)
+    with stop_at_commit(after=True):
+        main(["collect-api", store.snapshot.root, landing, "--retry"])
+    main(["collect-api", store.snapshot.root, landing, "--retry"])
+    store = store.latest()
+    assert sorted(store.postings().select("id", "title").collect()) == list(enumerate("ABC", 1))
+    log = store.runs().select("run_id", "total_found", "new_added", "duplicates")
+    assert sorted(log.collect()) == [(1, 4, 3, 1), (2, 0, 0, 0)]
+    assert store.table(REJECTS).count() == 1
+
+
 def test_only_a_card_is_tagged_by_its_title(spark, tmp_path, dictionary):
     store = setup_store(spark, str(tmp_path))
     api = table(spark, "api_pages", [page(1, {"title": "SQL Analyst"})])
