@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for writing a folder that nobody looks into before its writer has returned.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class SharedPath:
     """A file or folder on any file system that the cluster is configured for."""

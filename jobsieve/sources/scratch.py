@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from jobsieve.sources.files import OwnFolder
+from jobsieve.sources.files import WITHOUT_SUCCESS_FILE, OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -20,11 +20,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and continue from a Parquet copy without their lineage."""
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute the rows now, once, and continue from a Parquet copy without their lineage.
+
+    Limit the `rows_per_file` for rows of megabytes, as Spark handles a hundred or more at once.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    writer = rows.write.options(maxRecordsPerFile=rows_per_file, **WITHOUT_SUCCESS_FILE)
+    writer.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobsieve.sources.files import SharedPath
+from jobsieve.sources.files import WITHOUT_SUCCESS_FILE, SharedPath
 from jobsieve.sources.schemas import ddl
 
 _PART = "version"
@@ -109,7 +109,8 @@ class Snapshot:
         def write(name: str, rows: DataFrame) -> Files:
             part = f"{_PART}{'=' if name in partitions else '-'}{self.version + 1:06d}"
             path = f"{self.root}/{name}/{part}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(path, partitionBy=partitions.get(name))
+            writer = rows.write.options(**WITHOUT_SUCCESS_FILE)
+            writer.parquet(path, partitionBy=partitions.get(name))
             return Files(ddl(dict(rows.dtypes)), (path,))
 
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
