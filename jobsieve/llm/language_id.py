@@ -31,11 +31,12 @@ from jobsieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# A task holds the automata of one group of languages, which take about this many bytes.
-GROUP_BYTES = 48 << 20
+# A task holds the automata of one group of languages, which take about this many bytes at most.
+GROUP_BYTES = 64 << 20
 
-# An automaton takes under 36 bytes for each byte of its reference, and one must fit into a group.
-MAX_REFERENCE_BYTES = 1 << 20
+# An automaton takes under this many bytes for each byte of its reference.
+_MODEL_BYTES_PER_BYTE = 36
+MAX_REFERENCE_BYTES = GROUP_BYTES // _MODEL_BYTES_PER_BYTE
 
 # All of a text is parsed, in lanes of this length. Each lane starts a new phrase in every language.
 LANE_BYTES = 256
@@ -75,7 +76,8 @@ def learn_languages(
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     drawn = look_up(texts, limits, ["lang"]).where(F.col("lot") <= F.col("limit"))
     samples = drawn.withColumn("place", place).where(F.col("place") <= sample_rows).groupBy("lang")
-    return materialize(samples.applyInArrow(learn, "lang string, edges binary, size long"))
+    automata = samples.applyInArrow(learn, "lang string, edges binary, size long")
+    return materialize(automata, rows_per_file=1)
 
 
 def identify_languages(
@@ -170,10 +172,11 @@ def _with_language(documents: DataFrame, model: DataFrame, group_bytes: int) ->
 def _group_winners(model: DataFrame, group_bytes: int) -> list[Column]:
     """For each group of languages, the column that names a text's winner among them."""
     bits = F.log2(F.col("size") + 256).alias("bits")
-    sized = model.select("lang", F.length("edges").alias("bytes"), bits).coalesce(1)
-    before = F.sum("bytes").over(Window.orderBy("lang")) - F.col("bytes")
+    before = F.sum("size").over(Window.orderBy("lang")) - F.col("size")
     groups = (
-        sized.withColumn("group", F.floor(before / group_bytes))
+        model.select("lang", "size", bits)
+        .coalesce(1)
+        .withColumn("group", F.floor(_MODEL_BYTES_PER_BYTE * before / group_bytes))
         .withColumn("mean_bits", F.avg("bits").over(Window.partitionBy()))
         .groupBy("group", "mean_bits")
         .agg(F.min("lang"), F.max("lang"))

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 import zlib
 from functools import cache
 from pathlib import Path
@@ -52,6 +53,17 @@ def prose(n_words: int, seed: int, lang: str = "aa") -> str:
     return "".join(sentence + chance.choice("   \n") for sentence in sentences).strip()
 
 
+def in_many_languages(count: int, seed: int) -> list[dict]:
+    """Document n is in the language `ln`, which has ten words of its own."""
+    rows = []
+    for number in range(count):
+        letters = random.Random(number).choices(string.ascii_lowercase, k=60)
+        vocabulary = ["".join(letters[at : at + 6]) for at in range(0, 60, 6)]
+        text = " ".join(random.Random(seed).choices(vocabulary, k=40))
+        rows.append({"doc_id": number, "text": text, "lang": f"l{number}"})
+    return rows
+
+
 def odd_documents() -> list[dict]:
     """Prose with copies, then awkward texts, then repeated, null and extreme ids."""
     rows = [(n, prose(30 + 9 * n, n, lang), lang) for n, lang in enumerate([*_SYLLABLES] * 10)]

@@ -1,6 +1,4 @@
 import math
-import random
-import string
 import zlib
 
 import numpy as np
@@ -13,6 +11,7 @@ from hypothesis import strategies as st
 
 from jobsieve.llm import queries
 from jobsieve.llm.language_id import (
+    GROUP_BYTES,
     fold_letters,
     folding_table,
     identify_languages,
@@ -20,7 +19,7 @@ from jobsieve.llm.language_id import (
     learn_languages,
 )
 from jobsieve.llm.suffix_automaton import build_automaton, count_phrases
-from tests.llm.corpus import TRICKY, documents, numbered, odd_documents, prose
+from tests.llm.corpus import TRICKY, documents, in_many_languages, numbered, odd_documents, prose
 from tests.support import assert_same_rows, read_rows, rows_of
 
 
@@ -107,7 +106,7 @@ def test_odd_rows(spark, model):
     assert all(0 <= row["score"] <= (row["lang_pred"] != "und") for row in found)
 
 
-@pytest.mark.parametrize("group_bytes", [48 << 20, 1])
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 1])
 def test_winners_and_scores_equal_the_plain_version_in_one_group_or_many(spark, group_bytes):
     labelled, rows = odd_documents()[:30] + numbered([prose(9, 1)], "dd"), odd_documents()
     learned = learn_languages(documents(spark, labelled), reference_bytes=700)
@@ -115,7 +114,7 @@ def test_winners_and_scores_equal_the_plain_version_in_one_group_or_many(spark,
     assert_same_rows(found, plain_languages(labelled, rows, 700))
 
 
-@pytest.mark.parametrize("group_bytes", [48 << 20, 1])
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 1])
 def test_a_tie_goes_to_the_first_language_by_name(spark, group_bytes):
     rows = documents(spark, [*numbered([prose(50, 1)], "zz"), *numbered([prose(50, 1)], "Zz")])
     found = identify_languages(rows, learn_languages(rows), group_bytes)
@@ -123,13 +122,7 @@ def test_a_tie_goes_to_the_first_language_by_name(spark, group_bytes):
 
 
 def test_each_of_three_hundred_languages_can_be_predicted(spark):
-    def text_in(language: int, seed: int) -> dict:
-        letters = random.Random(language).choices(string.ascii_lowercase, k=60)
-        vocabulary = ["".join(letters[at : at + 6]) for at in range(0, 60, 6)]
-        text = " ".join(random.Random(seed).choices(vocabulary, k=40))
-        return {"doc_id": language, "text": text, "lang": f"l{language}"}
-
-    labelled, unseen = (documents(spark, [text_in(n, seed) for n in range(300)]) for seed in (1, 2))
+    labelled, unseen = (documents(spark, in_many_languages(300, seed)) for seed in (1, 2))
     found = identify_languages(unseen, learn_languages(labelled), group_bytes=700_000)
     assert {row[0]: row[1] for row in found.collect()} == {n: f"l{n}" for n in range(300)}
 

@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     DOCUMENTS,
     as_ids,
     documents,
+    in_many_languages,
     library_ids,
     numbered,
     odd_documents,
@@ -72,6 +73,11 @@ def test_a_corpus_without_labels_is_packed_and_only_the_pieces_stay_in_scratch(
     assert len(list(scratch.iterdir())) == 1
 
 
+def test_three_hundred_languages_pass_with_their_model_in_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobsieve.llm.language_id.GROUP_BYTES", 700_000)
+    assert sorted(packed_ids(spark, tmp_path, in_many_languages(300, 1))) == list(range(300))
+
+
 def test_a_given_model_decides_which_languages_stay(spark, tmp_path):
     model = learn_languages(documents(spark, numbered([prose(500, 1)])))
     rows = numbered([prose(99, 2), prose(99, 3, "cc")], None)
