@@ -31,7 +31,11 @@ _CACHE_BYTES = 24 << 20
 
 
 class ByteBpe:
-    """Encodes and decodes without special tokens. Rows are independent, and none is shuffled."""
+    """Encodes and decodes without special tokens. Rows are independent, and none is shuffled.
+
+    So repeated rows and other columns stay as they are, and an empty table gives no rows. A text is
+    encoded at once, which takes some tens of bytes of memory for each of its bytes.
+    """
 
     def __init__(self, spark: SparkSession, ranks_file: str) -> None:
         self._shared = PerWorker(spark, Codec, read_ranks(ranks_file))

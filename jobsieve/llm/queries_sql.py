@@ -46,6 +46,53 @@ SELECT doc_id,
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 
+
+def _nearest_entries(iteration: int) -> str:
+    return f"""
+distances{iteration} AS (
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN entries{iteration} USING (part, place)
+    GROUP BY vec_id, part, entry
+), nearest{iteration} AS (
+    SELECT vec_id, part, min_by(entry, 256 * distance + entry) AS entry, min(distance) AS distance
+    FROM distances{iteration}
+    GROUP BY vec_id, part
+)"""
+
+
+def _moved_entries(iteration: int) -> str:
+    return f"""{_nearest_entries(iteration)}, entries{iteration + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, y) AS y
+    FROM entries{iteration}
+    LEFT JOIN (FROM nearest{iteration} JOIN components USING (vec_id, part))
+        USING (part, entry, place)
+    GROUP BY part, entry, place, y
+)"""
+
+
+# For distinct ids and vectors of one length, which four divides.
+COMPRESSED_VECTORS = f"""
+WITH kept AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS position
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, position, 4 * place // dimension AS part, place,
+           floor(1024 * value::DOUBLE)::BIGINT AS x
+    FROM (SELECT *, len(embedding) AS dimension, unnest(embedding) AS value,
+                 generate_subscripts(embedding, 1) - 1 AS place FROM kept)
+), entries0 AS (
+    SELECT part, position AS entry, place, x AS y FROM components WHERE position < 256
+), {",".join(map(_moved_entries, range(4)))}, {_nearest_entries(4)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM entries4)
+           AS codebooks_sha256
+FROM nearest4 JOIN kept USING (vec_id)
+GROUP BY vec_id, label
+"""
+
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 # For distinct ids. It joins all documents that share a shingle, so it suits small tables only.

@@ -60,7 +60,8 @@ def near_duplicate_groups(
     Fingerprints within `max_distance` bits are linked, and `component_id` is the smallest `doc_id`
     that links lead to. Null and empty texts have fingerprint 0, which links like any other. Rows
     with a repeated or null `doc_id` take part like any other; a null id never names a group that
-    has another id.
+    has another id. An empty table gives no rows. A task holds the shingles of one text at a time,
+    at some tens of bytes for each byte of it.
     """
     prints = materialize(fingerprints(documents, shingle_words))
     grouped = look_up(prints, _first_of_group(prints, max_distance), ["fingerprint"])

@@ -34,7 +34,8 @@ def write_token_files(
 
     A null text is empty, so it is just the end id. Every row is written, repeated ones too. Null
     `doc_id`s come first, and rows with the same one go by the CRC-32 of their text. Other columns
-    are ignored. An empty table gives an empty manifest.
+    are ignored. An empty table gives an empty manifest. A text is encoded at once, which takes some
+    tens of bytes of memory for each of its bytes.
     """
     spark = documents.sparkSession
     folder = str(SharedPath(spark, folder))

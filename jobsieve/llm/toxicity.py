@@ -102,7 +102,8 @@ def learn_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and `score`, the probability of being toxic, for each row, whatever its id.
 
-    Only the `text` is looked at, all of it. A null text scores as the empty one.
+    Only the `text` is looked at, all of it at once, which takes some tens of bytes of memory for
+    each of its bytes. A null text scores as the empty one, and an empty table gives no rows.
     """
     if model.trees is None:
         return documents.select("doc_id", F.lit(model.base_rate).alias("score"))

@@ -2,6 +2,7 @@ import hashlib
 import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobsieve.llm import queries
+from jobsieve.llm import queries, queries_sql
 from jobsieve.llm.orchard import NeighbourLists
 from jobsieve.llm.vector_codes import decode, encode_vectors, learn_codebooks
 from tests.llm.corpus import with_clashing_columns
@@ -94,6 +95,13 @@ def test_query_equals_the_plain_version_and_shuffles_no_vector(spark, data_root)
     assert exchanged_columns(plans) and not exchanged_columns(plans) & {"embedding", "vector"}
 
 
+def test_query_equals_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
+        expected = connection.sql(queries_sql.COMPRESSED_VECTORS).to_arrow_table()
+    assert_same_rows(queries.compressed_vectors(spark, sample_dir), expected.to_pylist())
+
+
 @pytest.mark.parametrize("n_rows", [3, 700])
 def test_query_on_odd_rows_and_a_common_vector(spark, tmp_path, no_broadcast, n_rows):
     vectors = np.random.default_rng(1).integers(-3, 3, (n_rows, 8)) / 700
