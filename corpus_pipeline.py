@@ -79,8 +79,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, languages: DataFrame | None = None) -> DataFrame:
     """Clean, de-duplicate and pack the folder's `documents`."""
-    first, *later = (stage for _, stage in STAGES)
-    return _after(spark, sf_dir, [partial(first, languages=languages), *later])
+    stages = dict(STAGES)
+    if languages is not None:
+        stages["language_id"] = partial(keep_known_languages, languages=languages)
+    return _after(spark, sf_dir, list(stages.values()))
 
 
 def _after(spark: SparkSession, sf_dir: str, stages: Sequence[Callable]) -> DataFrame:
