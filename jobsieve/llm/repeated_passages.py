@@ -3,7 +3,7 @@
 Searching every shard's suffix array for every other shard's text would take time quadratic in the
 corpus. So windows are brought together by their anchors (see `anchors`), which equal windows share:
 
-1. Documents are dealt into blocks, and each block reports its distinct anchors.
+1. Documents are dealt into blocks, and each block reports its distinct anchors to their buckets.
 2. Anchors that several documents have are sent back, each with a route.
 3. Each block builds suffix arrays of the stretches under those anchors. That settles the repeats
    within the block, so of any number of copies just one leaves it, on the route of its anchor.
@@ -11,10 +11,13 @@ corpus. So windows are brought together by their anchors (see `anchors`), which
    by binary search. That settles the repeats between blocks.
 5. Each block removes the bytes that its repeated windows cover.
 
-Hashes only decide where windows meet. Whether two are equal is decided on their bytes. Every
-message holds all that one sender has for one receiver, as packed arrays.
+Hashes only decide where windows meet. Whether two are equal is decided on their bytes. There are
+as many buckets and routes as blocks, and all that passes between them travels in `parcels`.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,44 +25,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobsieve.llm.anchors import MIN_WIDTH, anchor_runs, mix, window_hashes
+from jobsieve.llm.anchors import MIN_WIDTH, anchor_runs, window_hashes
 from jobsieve.llm.batches import (
     binary_rows,
     bounds_from,
     flat_bytes,
     list_rows,
     ranges,
+    release_memory,
     run_bounds,
+    slices,
     struct_rows,
 )
-from jobsieve.llm.suffix_arrays import windows_seen_earlier
+from jobsieve.llm.hashing import mix
+from jobsieve.llm.parcels import PARCELS, Post, group_of, unpack
+from jobsieve.llm.suffix_arrays import SHARD_BYTES, windows_seen_earlier
 from jobsieve.llm.texts import whole_text
 from jobsieve.operators.joins import shuffle_partitions
 
-# The arrays that messages carry, each in a binary column of its name.
-_PACKED = {
-    "tags": "<u4",
-    "pages": "u1",
-    "holders": "<u2",
-    "routes": "<i4",
-    "doc_ids": "<i8",
-    "starts": "<u4",
-    "lengths": "<u4",
-    "bytes": "u1",
-}
-_REPORTS = "bucket long, tags binary, pages binary, holders binary, block long"
-_REPLIES = "block long, tags binary, routes binary, bucket long"
-_STRETCHES = "route long, starts binary, lengths binary, doc_ids binary, bytes binary, block long"
-_CUTS = "block long, starts binary, lengths binary"
+_REPORTS = pa.schema({"to": "i4", "portion": "i8", "tag": "u4", "page": "u1", "holders": "u2"})
+_REPLIES = pa.schema({"to": "i4", "portion": "i8", "bucket": "i4", "tag": "u4", "route": "i4"})
+_CUTS = pa.schema({"to": "i4", "start": "u4", "length": "u4"})
+_STRETCHES = pa.schema([*_CUTS, ("block", "i4"), ("doc_id", "i8"), ("bytes", "binary")])
 _RESULT = "n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
-# Special routes: one text has the anchor; one block has it; its windows go by their own hashes.
-_UNSHARED, _STAY, _SCATTER = -1, -2, -3
+# Special routes: one text has the anchor; one portion has it; its windows go by their own hashes;
+# the window is known to be repeated.
+_UNSHARED, _STAY, _SCATTER, _REPEATED = -1, -2, -3, -4
 
-# A page is 4 KB of a block. A stretch ends after 128 KB, so that it fits into a shard.
+# A page is 4 KB of a block. A stretch ends after about 128 KB, so that it fits into a shard.
 _PAGE_BITS = 12
 _STRETCH_BITS = 17
 
+_MAX_BLOCKS_PER_TASK = 32
+
 
 def find_repeats(
     documents: DataFrame,
@@ -67,39 +66,47 @@ def find_repeats(
     whole_characters: bool = False,
     block_bytes: int = 4 << 20,
     hot_anchor_holders: int = 4096,
+    fan_out: int = 128,
 ) -> DataFrame:
     """Finds the bytes covered by a window of `width` bytes that a smaller `doc_id` has too.
 
     Each input row gives one: the input `row` as a struct without its text, `n_bytes`, the maximal
     `spans` of such bytes, and the bytes that are `kept`. Texts are taken as UTF-8, null as empty.
     Windows never cross documents and are judged on the input. Rows with the same `doc_id` remove
-    nothing from each other, nor does a text from itself. A null id comes after all others.
-    With `whole_characters`, a span also takes the rest of a character that it cuts into.
-
-    The windows of an anchor that more than `hot_anchor_holders` documents have are spread over all
-    routes. Neither that nor `block_bytes` changes the result.
+    nothing from each other, nor does a text from itself. A null id comes after all others, and an
+    empty table gives no rows. With `whole_characters`, a span also takes the rest of a character
+    that it cuts into.
+
+    A text longer than `block_bytes` is searched in overlapping portions, so it costs a task only a
+    few copies of its bytes. The windows of an anchor that more than `hot_anchor_holders` documents
+    have are spread over all routes, and a block sends at most `fan_out` parcels in a step. None of
+    the three changes the result.
     """
     if width < MIN_WIDTH:
         raise ValueError(f"width must be at least {MIN_WIDTH}")
     total = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + width)).first()[0] or 0
     partitions = shuffle_partitions(documents)
-    n_blocks = max(partitions, -(-total // block_bytes))
-    steps = _Steps(width, max(partitions, n_blocks // 4), n_blocks, hot_anchor_holders)
-
-    blocks = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
-        whole_text().cast("binary").alias("text"),
-        F.struct("*").dropFields("text").alias("row"),
-    ).groupBy("block")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(min(partitions, cores), -(-total // block_bytes))
+    post = Post(n_blocks, max(min(partitions, n_blocks), n_blocks // _MAX_BLOCKS_PER_TASK), fan_out)
+    steps = _Steps(post, width, n_blocks, block_bytes, hot_anchor_holders)
+
     # The blocks are read three times, from one shuffle.
-    reports = blocks.applyInArrow(lambda rows: steps.report_anchors(rows), _REPORTS)
-    replies = reports.groupBy("bucket").applyInArrow(lambda got: steps.choose_routes(got), _REPLIES)
-    stretches = blocks.cogroup(replies.groupBy("block")).applyInArrow(
-        lambda rows, got: steps.settle_block(rows, got), _STRETCHES
+    blocks = post.grouped(
+        documents.select(
+            F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("group"),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
+            whole_text().cast("binary").alias("text"),
+            F.struct("*").dropFields("text").alias("row"),
+        )
+    )
+    reports = blocks.applyInArrow(lambda rows: steps.report_anchors(rows), PARCELS)
+    replies = post.deliver(reports).applyInArrow(lambda got: steps.choose_routes(got), PARCELS)
+    stretches = blocks.cogroup(post.deliver(replies)).applyInArrow(
+        lambda rows, got: steps.settle_block(rows, got), PARCELS
     )
-    cuts = stretches.groupBy("route").applyInArrow(lambda got: steps.settle_route(got), _CUTS)
-    return blocks.cogroup(cuts.groupBy("block")).applyInArrow(
+    cuts = post.deliver(stretches).applyInArrow(lambda got: steps.settle_route(got), PARCELS)
+    return blocks.cogroup(post.deliver(cuts)).applyInArrow(
         lambda rows, got: _apply_cuts(rows, got, whole_characters),
         StructType.fromDDL(_RESULT).add("row", documents.drop("text").schema),
     )
@@ -117,119 +124,177 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     return left.select([value.alias(name) for name, value in columns.items()])
 
 
+class _Portion(NamedTuple):
+    """The bytes of a block from `offset` on, which are usually all of them."""
+
+    number: int
+    offset: int
+    data: np.ndarray
+    bounds: np.ndarray
+    doc_ids: np.ndarray
+
+    def contents(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bytes of these stretches, their bounds and their documents."""
+        bounds = bounds_from(lengths)
+        data = np.empty(bounds[-1], np.uint8)
+        for some in slices(bounds, SHARD_BYTES):
+            places = ranges(starts[some], lengths[some])
+            data[bounds[some.start] : bounds[some.stop]] = self.data[places]
+        return data, bounds, self.doc_ids[np.searchsorted(self.bounds, starts, "right") - 1]
+
+
 class _Steps:
-    def __init__(self, width: int, n_buckets: int, n_routes: int, hot_holders: int) -> None:
+    def __init__(
+        self, post: Post, width: int, n_blocks: int, block_bytes: int, hot_holders: int
+    ) -> None:
+        self._post = post
         self._width = width
-        self._n_buckets = n_buckets
-        self._n_routes = n_routes
+        self._n_blocks = n_blocks
+        self._portion_bytes = block_bytes + block_bytes // 4
         self._hot_holders = hot_holders
 
     def report_anchors(self, block: pa.Table) -> pa.Table:
-        """For each distinct anchor, a page of the block that has it and how many texts do."""
-        _, data, bounds = _in_order(block)
-        runs = anchor_runs(data, bounds, self._width)
-        keys = self._keys(runs.anchors)
-        order = np.argsort(keys, kind="stable")
-        keys, distinct = keys[order], run_bounds(keys[order])
-        holders = np.diff(np.searchsorted(run_bounds(keys, runs.texts[order]), distinct))
-        keys, starts = keys[distinct[:-1]], runs.starts[order[distinct[:-1]]]
-        reports = _messages(
-            "bucket",
-            keys >> 32,
-            tags=keys,
-            pages=starts >> _PAGE_BITS,
-            holders=np.minimum(holders, 0xFFFF),
-        )
-        return _signed(reports, block, "block")
-
-    def choose_routes(self, reports: pa.Table) -> pa.Table:
+        """For each distinct anchor, a page of the portion that has it and how many texts do."""
+        parcels = []
+        for portion in self._portions(block):
+            runs = anchor_runs(portion.data, portion.bounds, self._width)
+            keys = self._keys(runs.anchors)
+            order = np.argsort(keys, kind="stable")
+            keys, distinct = keys[order], run_bounds(keys[order])
+            holders = np.diff(np.searchsorted(run_bounds(keys, runs.texts[order]), distinct))
+            keys, starts = keys[distinct[:-1]], runs.starts[order[distinct[:-1]]]
+            reports = _items(
+                _REPORTS,
+                to=keys >> 32,
+                portion=portion.number,
+                tag=keys,
+                page=starts >> _PAGE_BITS,
+                holders=np.minimum(holders, 0xFFFF),
+            )
+            parcels.append(self._post.send(reports, group_of(block)))
+        return pa.concat_tables(parcels)
+
+    def choose_routes(self, parcels: pa.Table) -> pa.Table:
         """A rare anchor is routed by a page that has it, so that a copied passage travels whole."""
-        tags, blocks = _unpacked(reports, "tags"), _senders(reports, "block", "tags")
+        _, portions, tags, pages, holders = (each.to_numpy() for each in unpack(parcels).columns)
         packed = np.sort(tags.astype(np.uint64) << 32 | np.arange(len(tags), dtype=np.uint64))
         order, runs = packed.astype(np.uint32), run_bounds(packed >> 32)
-        n_blocks, firsts = np.diff(runs), runs[:-1]
-        holders = np.add.reduceat(_unpacked(reports, "holders")[order], firsts, dtype=np.int64)
-        page = np.minimum.reduceat(mix(blocks << 8 | _unpacked(reports, "pages"))[order], firsts)
+        n_portions, firsts = np.diff(runs), runs[:-1]
+        holders = np.add.reduceat(holders[order], firsts, dtype=np.int64)
+        page = np.minimum.reduceat(mix(portions << 8 | pages)[order], firsts)
 
         rare = holders <= self._hot_holders // 16
-        routes = (mix(np.where(rare, page, tags[order[firsts]])) % self._n_routes).astype(np.int32)
+        routes = (mix(np.where(rare, page, tags[order[firsts]])) % self._n_blocks).astype(np.int32)
         routes[holders > self._hot_holders] = _SCATTER
-        routes[n_blocks == 1] = _STAY
+        routes[n_portions == 1] = _STAY
         routes[holders == 1] = _UNSHARED
-        replies = np.empty(len(tags), np.int32)
-        replies[order] = np.repeat(routes, n_blocks)
-        shared = replies != _UNSHARED
-        replies = _messages("block", blocks[shared], tags=tags[shared], routes=replies[shared])
-        return _signed(replies, reports, "bucket")
-
-    def settle_block(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        """The stretches that other blocks may have too, and, without bytes, the certain cuts."""
-        block, data, bounds = _in_order(block)
-        starts, routes = self._shared_windows(data, bounds, replies)
-
-        def contents(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-            doc_ids = block["doc_id"].to_numpy()[np.searchsorted(bounds, firsts, "right") - 1]
-            return data[ranges(firsts, lengths)], bounds_from(lengths), doc_ids
-
-        first, lengths = self._stretches(starts)
-        repeated = windows_seen_earlier(*contents(starts[first], lengths), self._width)
-        first, lengths = self._stretches(starts[repeated])
-        own_route = np.full(len(first), block["block"][0].as_py())
-        cuts = _messages("route", own_route, starts=starts[repeated][first], lengths=lengths)
-
-        leaving = ~repeated & (routes != _STAY)
-        starts, routes = starts[leaving], routes[leaving]
-        scattered = routes == _SCATTER
-        routes[scattered] = window_hashes(data, starts[scattered], self._width) % self._n_routes
-        first, lengths = self._stretches(starts, routes)
-        order = np.argsort(routes[first], kind="stable")
-        starts, routes, lengths = starts[first[order]], routes[first[order]], lengths[order]
-        text, text_bounds, doc_ids = contents(starts, lengths)
-        sent = _messages("route", routes, starts=starts, lengths=lengths, doc_ids=doc_ids)
-        sent = sent.append_column("bytes", binary_rows(text, text_bounds[run_bounds(routes)]))
-        return _signed(pa.concat_tables([sent, cuts], promote_options="default"), block, "block")
-
-    def settle_route(self, messages: pa.Table) -> pa.Table:
-        """The cuts that came along, and those that the stretches of different blocks show."""
-        cuts = messages.filter(messages["bytes"].is_null()).select(["block", "starts", "lengths"])
-        sent = messages.filter(messages["bytes"].is_valid())
-        doc_ids, lengths = _unpacked(sent, "doc_ids"), _unpacked(sent, "lengths")
-        order = np.argsort(doc_ids, kind="stable")
-        texts = binary_rows(_unpacked(sent, "bytes"), bounds_from(lengths)).take(order)
-        repeated = windows_seen_earlier(*flat_bytes(texts), doc_ids[order], self._width)
-
-        places = _senders(sent, "block", "starts") << 32 | _unpacked(sent, "starts")
-        places = np.sort(ranges(places[order], lengths[order] - self._width + 1)[repeated])
-        first, lengths = self._stretches(places)
-        found = _messages("block", places[first] >> 32, starts=places[first], lengths=lengths)
-        return pa.concat_tables([cuts, found], promote_options="permissive")
+        chosen = np.empty(len(tags), np.int32)
+        chosen[order] = np.repeat(routes, n_portions)
+        shared, bucket = chosen != _UNSHARED, group_of(parcels)
+        replies = _items(
+            _REPLIES,
+            to=portions[shared] % self._n_blocks,
+            portion=portions[shared],
+            bucket=bucket,
+            tag=tags[shared],
+            route=chosen[shared],
+        )
+        return self._post.send(replies, bucket)
+
+    def settle_block(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
+        """The stretches that other portions may have too, and, without bytes, the certain cuts."""
+        replies, own, sent = unpack(parcels, _REPLIES), group_of(block), []
+        for portion in self._portions(block):
+            starts, lengths, routes = self._settle_portion(portion, replies)
+            is_cut = routes == _REPEATED
+            data, bounds, doc_ids = portion.contents(starts, np.where(is_cut, 0, lengths))
+            stretches = _items(
+                _STRETCHES,
+                to=np.where(is_cut, own, routes),
+                start=portion.offset + starts,
+                length=lengths,
+                block=own,
+                doc_id=doc_ids,
+                bytes=binary_rows(data, bounds),
+            )
+            sent.append(self._post.send(stretches, own))
+        return pa.concat_tables(sent)
+
+    def settle_route(self, parcels: pa.Table) -> pa.Table:
+        """The cuts that came along, and those that the stretches of different portions show."""
+        stretches = unpack(parcels)
+        is_cut = pc.binary_length(stretches["bytes"]).to_numpy() == 0
+        known = stretches.select(["block", "start", "length"]).filter(is_cut)
+        stretches = stretches.filter(~is_cut).sort_by("doc_id")
+        starts, lengths, blocks, doc_ids = (
+            stretches[name].to_numpy() for name in ("start", "length", "block", "doc_id")
+        )
+        texts = flat_bytes(stretches["bytes"].combine_chunks())
+        release_memory()
+        repeated = windows_seen_earlier(*texts, doc_ids, self._width)
+        of, within, lengths, repeated = self._alike_parts(lengths, repeated)
+        found = _items(_CUTS, to=blocks[of], start=starts[of] + within, length=lengths)
+        cuts = pa.concat_tables([known.rename_columns(_CUTS.names), found.filter(repeated)])
+        return self._post.send(cuts, group_of(parcels))
+
+    def _portions(self, block: pa.Table) -> Iterator[_Portion]:
+        """Portions overlap by one byte less than the width, so each window lies in exactly one."""
+        rows, data, bounds = _in_order(block)
+        count = max(1, -(-len(data) // self._portion_bytes))
+        size, doc_ids = -(-len(data) // count), rows["doc_id"].to_numpy()
+        for place in range(count):
+            number, offset = place * self._n_blocks + group_of(block), place * size
+            own = data[offset : offset + size + self._width - 1]
+            yield _Portion(number, offset, own, np.clip(bounds - offset, 0, len(own)), doc_ids)
 
     def _keys(self, anchors: np.ndarray) -> np.ndarray:
         """An anchor's bucket in the high half, and its tag within the bucket in the low half."""
-        return ((anchors >> 32) % self._n_buckets << 32 | anchors & 0xFFFFFFFF).astype(np.int64)
-
-    def _shared_windows(
-        self, data: np.ndarray, bounds: np.ndarray, replies: pa.Table
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the route of each window whose anchor got a reply."""
-        replies = replies.sort_by("bucket")
-        answered = _senders(replies, "bucket", "tags") << 32 | _unpacked(replies, "tags")
-        runs = anchor_runs(data, bounds, self._width)
+        return ((anchors >> 32) % self._n_blocks << 32 | anchors & 0xFFFFFFFF).astype(np.int64)
+
+    def _settle_portion(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
+        """The start, the length and the route of each stretch that is repeated or has to leave."""
+        starts, lengths, routes = self._shared_stretches(portion, replies)
+        release_memory()
+        routes[windows_seen_earlier(*portion.contents(starts, lengths), self._width)] = _REPEATED
+        scattered = np.flatnonzero(routes == _SCATTER)
+        of, within = self._locate(lengths, scattered)
+        hashes = window_hashes(portion.data, starts[of] + within, self._width)
+        routes[scattered] = hashes % self._n_blocks
+        of, within, lengths, routes = self._alike_parts(lengths, routes)
+        going = routes != _STAY
+        return (starts[of] + within)[going], lengths[going], routes[going]
+
+    def _shared_stretches(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
+        """The starts and lengths of the stretches whose anchors got a reply, and window routes."""
+        replies = replies.filter(pc.equal(replies["portion"], portion.number))
+        answered = replies["bucket"].to_numpy().astype(np.int64) << 32 | replies["tag"].to_numpy()
+        runs = anchor_runs(portion.data, portion.bounds, self._width)
         reply = pc.index_in(self._keys(runs.anchors), pa.array(answered)).fill_null(-1).to_numpy()
         starts, n_windows = runs.starts[reply >= 0], runs.n_windows[reply >= 0]
-        routes = _unpacked(replies, "routes")[reply[reply >= 0]]
-        return ranges(starts, n_windows), np.repeat(routes, n_windows)
-
-    def _stretches(self, starts: np.ndarray, *alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Joins consecutive windows: the index of each stretch's first one, and its bytes."""
-        runs = run_bounds(starts - np.arange(len(starts)), starts >> _STRETCH_BITS, *alike)
-        return runs[:-1], np.diff(runs) + self._width - 1
-
-
-def _apply_cuts(block: pa.Table, cuts: pa.Table, whole_characters: bool) -> pa.Table:
+        routes = np.repeat(replies["route"].to_numpy()[reply[reply >= 0]], n_windows)
+        before = bounds_from(n_windows)
+        joined = run_bounds(starts - before[:-1], starts >> _STRETCH_BITS)
+        return starts[joined[:-1]], np.diff(before[joined]) + self._width - 1, routes
+
+    def _locate(self, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For windows that are numbered through stretches: each one's stretch and place in it."""
+        before = bounds_from(lengths - (self._width - 1))
+        stretches = np.searchsorted(before, windows, "right") - 1
+        return stretches, windows - before[stretches]
+
+    def _alike_parts(self, lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Splits stretches where their windows' values change: stretch, place, length and value."""
+        edges = np.union1d(run_bounds(values), bounds_from(lengths - (self._width - 1)))
+        sizes = np.diff(edges) + self._width - 1
+        return *self._locate(lengths, edges[:-1]), sizes, values[edges[:-1]]
+
+
+def _apply_cuts(block: pa.Table, parcels: pa.Table, whole_characters: bool) -> pa.Table:
+    release_memory()
     block, data, bounds = _in_order(block)
-    starts = _unpacked(cuts, "starts").astype(np.int64)
-    starts, ends = np.sort(starts), np.sort(starts + _unpacked(cuts, "lengths"))
+    cuts = unpack(parcels, _CUTS)
+    starts = cuts["start"].to_numpy().astype(np.int64)
+    starts, ends = np.sort(starts), np.sort(starts + cuts["length"].to_numpy())
     if whole_characters:
         inside_character = np.append(data & 0xC0 == 0x80, False)
         for _ in range(3):
@@ -254,26 +319,17 @@ def _apply_cuts(block: pa.Table, cuts: pa.Table, whole_characters: bool) -> pa.T
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The block's rows, bytes and bounds, in an order that every step and retry agrees on."""
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return block, *flat_bytes(block["text"].combine_chunks())
-
-
-def _messages(receiver: str, receivers: np.ndarray, **arrays: np.ndarray) -> pa.Table:
-    """A row for each run of equal receivers, with their part of each array."""
-    runs = run_bounds(receivers)
-    packed = {name: binary_rows(each.astype(_PACKED[name]), runs) for name, each in arrays.items()}
-    return pa.table({receiver: receivers[runs[:-1]].astype(np.int64)} | packed)
-
-
-def _signed(messages: pa.Table, group: pa.Table, sender: str) -> pa.Table:
-    return messages.append_column(sender, pa.repeat(group[sender][0], len(messages)))
+    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    return block, *flat_bytes(block["text"].chunk(0))
 
 
-def _unpacked(messages: pa.Table, name: str) -> np.ndarray:
-    return flat_bytes(messages[name].combine_chunks())[0].view(_PACKED[name])
+def _items(schema: pa.Schema, **columns: pa.Array | np.ndarray | int) -> pa.Table:
+    """Numbers are cut down to the types of the schema. A single one holds for all the items."""
 
+    def typed(field: pa.Field) -> pa.Array | np.ndarray:
+        values = columns[field.name]
+        if isinstance(values, pa.Array):
+            return values
+        return np.broadcast_to(values, len(columns["to"])).astype(field.type.to_pandas_dtype())
 
-def _senders(messages: pa.Table, sender: str, name: str) -> np.ndarray:
-    """The sender of each value of the packed array `name`."""
-    counts = pc.binary_length(messages[name]).to_numpy() // np.dtype(_PACKED[name]).itemsize
-    return np.repeat(messages[sender].to_numpy(), counts)
+    return pa.table(list(map(typed, schema)), schema=schema)

@@ -85,7 +85,7 @@ def windows_seen_earlier(
     shards before it, and those that are new are merged into it.
     """
     n_windows = np.diff(bounds) - width + 1
-    merged, merged_ids = np.empty((2, 0), np.int64)
+    merged = np.empty(0, np.int32)
     windows = overlapping(data, f"S{width}")
     seen = [np.empty(0, bool)]
     for texts in slices(bounds, shard_bytes):
@@ -97,11 +97,10 @@ def windows_seen_earlier(
         starts, first_ids = starts[firsts], ids[firsts]
 
         places, found = _binary_search(windows, merged, starts)
-        first_ids[found] = merged_ids[places[found]]
+        first_ids[found] = doc_ids[np.searchsorted(bounds, merged[places[found]], "right") - 1]
         seen.append(first_ids[kind_of] < ids)
         if texts.stop < len(doc_ids):
             merged = np.insert(merged, places[~found], starts[~found])
-            merged_ids = np.insert(merged_ids, places[~found], first_ids[~found])
     return np.concatenate(seen)
 
 

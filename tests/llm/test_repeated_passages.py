@@ -113,6 +113,13 @@ def test_hot_passages_and_near_copies_in_many_blocks(spark, width, hot_anchor_ho
     assert_repeats(spark, numbered(texts), **options)
 
 
+def test_texts_of_many_portions_with_parcels_that_are_forwarded_twice(spark):
+    text, other = prose(5000, 6), prose(3000, 7, "cc")
+    snippets = "#".join(text[at : at + 49 + at % 3] for at in range(0, len(text), 53))
+    rows = numbered([f"{text} {text[:9000]}", other, text, snippets, f"x{other[1:]}", "a" * 30_000])
+    assert_repeats(spark, rows, block_bytes=4000, fan_out=4)
+
+
 def test_removal_takes_whole_characters_and_keeps_other_columns(spark):
     passage = prose(20, 4)
     rows = documents(spark, numbered([f"é{passage}é", f"1ũ{passage}è2", passage, None]))
