@@ -25,6 +25,7 @@ from jobsieve.llm.batches import (
     struct_rows,
 )
 from jobsieve.llm.orchard import NeighbourLists
+from jobsieve.operators.ranking import count_by
 
 MAX_ENTRIES = 256
 
@@ -43,6 +44,9 @@ class Codebooks:
         """The vectors as integers by part, vector and position. Zeros fill up the last parts."""
         n_parts, _, width = self.entries.shape
         components = vectors.flatten().to_numpy().reshape(len(vectors), self.dimension)
+        largest = float(np.abs(components).max(initial=0))
+        if 2 * (self.scale * largest + 1) * math.sqrt(self.dimension) >= math.sqrt(2**63):
+            raise ValueError(f"a component of {largest} needs a smaller scale for 64-bit errors")
         padded = np.zeros((len(vectors), n_parts * width), np.int64)
         padded[:, : self.dimension] = np.floor(self.scale * components)
         return np.ascontiguousarray(padded.reshape(len(vectors), n_parts, width).swapaxes(0, 1))
@@ -64,17 +68,13 @@ def learn_codebooks(
     Each iteration moves an entry to the mean, rounded down, of the parts nearest to it. An unused
     entry stays. Rows take no part if their `embedding` is null, empty, has a null or non-finite
     component, or is not of the commonest length. Repeated rows count as often as they occur, and
-    null ids come last. With fewer vectors than entries the codebooks are smaller, or empty.
+    null ids come last. With fewer vectors than entries the codebooks are smaller, or empty. A
+    component so large that squared distances could exceed 64 bits is an error.
     """
     if not 1 <= n_entries <= MAX_ENTRIES or n_parts < 1:
         raise ValueError(f"a code needs at least one part, and 1 to {MAX_ENTRIES} entries for each")
-    largest = F.greatest(F.max(F.array_max(_vector())), -F.min(F.array_min(_vector())))
-    lengths = embeddings.where(_is_finite()).groupBy(F.size("embedding").alias("dimension"))
-    commonest = lengths.agg(largest, F.count("*").alias("n")).orderBy(F.desc("n"), "dimension")
-    dimension, magnitude, _ = commonest.first() or (0, 0.0, 0)
-    if 2 * (scale * magnitude + 1) * math.sqrt(dimension) >= math.sqrt(2**63):
-        raise ValueError(f"components up to {magnitude} need a smaller scale for 64-bit errors")
-
+    lengths = count_by(embeddings.where(_is_finite()), F.size("embedding").alias("dimension"))
+    dimension, _ = lengths.orderBy(F.desc("n"), "dimension").first() or (0, 0)
     vectors = embeddings.where(_is_codable(dimension)).select("vec_id", _vector().alias("vector"))
     seeds = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").take(n_entries)
     empty = Codebooks(np.empty((n_parts, 0, -(-dimension // n_parts)), np.int64), dimension, scale)
