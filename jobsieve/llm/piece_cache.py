@@ -1,61 +1,97 @@
 """Token ids of the short pieces that texts are made of, worked out once per distinct piece."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from jobsieve.llm.batches import binary_rows, flat_bytes
+from jobsieve.llm.batches import binary_rows, bounds_of, flat_bytes
+from jobsieve.llm.hashing import row_hashes
 
 # Token ids travel in binary columns as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-_CAPACITY_BYTES = 160 << 20
-_ENTRY_OVERHEAD_BYTES = 120
+_CAPACITY_BYTES = 56 << 20
+
+# What is set aside for each entry: its slots, its two bounds, and a usual piece with its ids.
+_SLOTS, _PIECE_BYTES, _ID_BYTES = 3, 12, 20
+_ENTRY_BYTES = 4 * (_SLOTS + 2) + _PIECE_BYTES + _ID_BYTES
 
 
 class PieceCache:
-    """Wraps a function from a list of pieces to their flat ids and bounds."""
+    """Wraps a function from a list of pieces to their flat ids and bounds.
+
+    Entries lie in flat arrays, where they take a third of the memory that a dictionary needs. A
+    piece may be filed under either of two slots. Free slots point to entry 0, the empty piece.
+    """
 
     def __init__(
         self,
         encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
         capacity_bytes: int = _CAPACITY_BYTES,
     ) -> None:
+        size = max(capacity_bytes // _ENTRY_BYTES, 2)
         self._encode = encode
-        self._capacity = capacity_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._slots = np.zeros(_SLOTS * size, np.int32)
+        self._pieces, self._ids = _Rows(size, _PIECE_BYTES), _Rows(size, _ID_BYTES)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of the pieces into which `bounds` cuts the bytes, and their bounds."""
         pieces = binary_rows(data, bounds).dictionary_encode()
-        distinct = _as_list(pieces.dictionary)
-        found = list(map(self._known.get, distinct))
-        if missing := [place for place, ids in enumerate(found) if ids is None]:
-            new = [distinct[place] for place in missing]
-            ids, id_bounds = self._encode(new)
-            encoded = _as_list(binary_rows(ids.astype(ID), id_bounds))
-            for place, piece_ids in zip(missing, encoded):
-                found[place] = piece_ids
-            self._remember(dict(zip(new, encoded)))
-        raw, raw_bounds = flat_bytes(pa.array(found, pa.large_binary()).take(pieces.indices))
+        distinct = pieces.dictionary
+        slots = row_hashes(distinct).view(np.uint32).reshape(-1, 2).T % len(self._slots)
+        entries, missing = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        for filed in self._slots[slots]:
+            same = np.array(pc.equal(self._pieces.take(filed), distinct))
+            entries[same], missing[same] = filed[same], False
+        found = self._ids.take(entries)
+        if missing.any():
+            new = distinct.filter(missing)
+            ids, id_bounds = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+            encoded = binary_rows(ids.astype(ID), id_bounds)
+            found = pc.replace_with_mask(found, missing, encoded)
+            self._remember(new, encoded, slots[:, missing])
+        raw, raw_bounds = flat_bytes(found.cast(pa.large_binary()).take(pieces.indices))
         return raw.view(ID), raw_bounds // ID.itemsize
 
-    def _remember(self, entries: dict[bytes, bytes]) -> None:
-        self._known.update(entries)
-        self._size += _size_of(entries)
-        while self._size > self._capacity:
+    def _remember(self, pieces: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        def fitting() -> int:
+            return min(self._pieces.room_for(pieces), self._ids.room_for(ids))
+
+        if fitting() < len(pieces):
             # Common pieces turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._size = _size_of(self._known)
+            self._pieces.count = self._ids.count = -(-self._ids.count // 2)
+            self._slots[self._slots >= self._ids.count] = 0
+        count = fitting()
+        first, second = slots[:, :count]
+        chosen = np.where(self._slots[first] == 0, first, second)
+        free = np.flatnonzero(self._slots[chosen] == 0)
+        self._slots[chosen[free]] = self._ids.count + free
+        self._pieces.extend(pieces[:count])
+        self._ids.extend(ids[:count])
+
+
+class _Rows:
+    """Binary values in buffers of fixed size, of which the first is empty."""
 
+    def __init__(self, size: int, bytes_per_row: int) -> None:
+        self._data = np.empty(size * bytes_per_row, np.uint8)
+        self._bounds = np.zeros(size + 1, np.int32)
+        self.count = 1
 
-def _size_of(entries: dict[bytes, bytes]) -> int:
-    payload = sum(map(len, entries)) + sum(map(len, entries.values()))
-    return payload + _ENTRY_OVERHEAD_BYTES * len(entries)
+    def take(self, places: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(places)
 
+    def room_for(self, rows: pa.Array) -> int:
+        free_bytes = len(self._data) - self._bounds[self.count]
+        fitting = int(np.searchsorted(bounds_of(rows), free_bytes, "right")) - 1
+        return min(fitting, len(self._bounds) - 1 - self.count)
 
-def _as_list(array: pa.Array) -> list[bytes]:
-    return array.to_numpy(zero_copy_only=False).tolist()
+    def extend(self, rows: pa.Array) -> None:
+        data, bounds = flat_bytes(rows)
+        used = int(self._bounds[self.count])
+        self._data[used : used + len(data)] = data
+        self._bounds[self.count : self.count + len(bounds)] = used + bounds
+        self.count += len(rows)
