@@ -5,8 +5,9 @@ corpus. So windows are brought together by their anchors (see `anchors`), which
 
 1. Documents are dealt into blocks, and each block reports its distinct anchors to their buckets.
 2. Anchors that several documents have are sent back, each with a route.
-3. Each block builds suffix arrays of the stretches under those anchors. That settles the repeats
-   within the block, so of any number of copies just one leaves it, on the route of its anchor.
+3. Each block builds suffix arrays of the stretches under the anchors that it has more than once.
+   That settles the repeats within the block, so of any number of copies just one leaves it, on the
+   route of its anchor.
 4. Each route builds suffix arrays of the stretches that it gets, shard by shard, and merges them
    by binary search. That settles the repeats between blocks.
 5. Each block removes the bytes that its repeated windows cover.
@@ -44,7 +45,9 @@ from jobsieve.llm.texts import whole_text
 from jobsieve.operators.joins import shuffle_partitions
 
 _REPORTS = pa.schema({"to": "i4", "portion": "i8", "tag": "u4", "page": "u1", "holders": "u2"})
-_REPLIES = pa.schema({"to": "i4", "portion": "i8", "bucket": "i4", "tag": "u4", "route": "i4"})
+_REPLIES = pa.schema(
+    {"to": "i4", "portion": "i8", "bucket": "i4", "tag": "u4", "route": "i4", "contested": "bool"}
+)
 _CUTS = pa.schema({"to": "i4", "start": "u4", "length": "u4"})
 _STRETCHES = pa.schema([*_CUTS, ("block", "i4"), ("doc_id", "i8"), ("bytes", "binary")])
 _RESULT = "n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
@@ -176,11 +179,11 @@ class _Steps:
 
     def choose_routes(self, parcels: pa.Table) -> pa.Table:
         """A rare anchor is routed by a page that has it, so that a copied passage travels whole."""
-        _, portions, tags, pages, holders = (each.to_numpy() for each in unpack(parcels).columns)
+        _, portions, tags, pages, local = (each.to_numpy() for each in unpack(parcels).columns)
         packed = np.sort(tags.astype(np.uint64) << 32 | np.arange(len(tags), dtype=np.uint64))
         order, runs = packed.astype(np.uint32), run_bounds(packed >> 32)
         n_portions, firsts = np.diff(runs), runs[:-1]
-        holders = np.add.reduceat(holders[order], firsts, dtype=np.int64)
+        holders = np.add.reduceat(local[order], firsts, dtype=np.int64)
         page = np.minimum.reduceat(mix(portions << 8 | pages)[order], firsts)
 
         rare = holders <= self._hot_holders // 16
@@ -198,6 +201,7 @@ class _Steps:
             bucket=bucket,
             tag=tags[shared],
             route=chosen[shared],
+            contested=local[shared] > 1,
         )
         return self._post.send(replies, bucket)
 
@@ -253,9 +257,14 @@ class _Steps:
 
     def _settle_portion(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
         """The start, the length and the route of each stretch that is repeated or has to leave."""
-        starts, lengths, routes = self._shared_stretches(portion, replies)
+        starts, n_windows, routes, contested = self._shared_runs(portion, replies)
         release_memory()
-        routes[windows_seen_earlier(*portion.contents(starts, lengths), self._width)] = _REPEATED
+        rivals = portion.contents(*self._joined(starts[contested], n_windows[contested]))
+        routes, searched = np.repeat(routes, n_windows), np.repeat(contested, n_windows)
+        repeated = windows_seen_earlier(*rivals, self._width)
+        routes[searched] = np.where(repeated, _REPEATED, routes[searched])
+
+        starts, lengths = self._joined(starts, n_windows)
         scattered = np.flatnonzero(routes == _SCATTER)
         of, within = self._locate(lengths, scattered)
         hashes = window_hashes(portion.data, starts[of] + within, self._width)
@@ -264,17 +273,21 @@ class _Steps:
         going = routes != _STAY
         return (starts[of] + within)[going], lengths[going], routes[going]
 
-    def _shared_stretches(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
-        """The starts and lengths of the stretches whose anchors got a reply, and window routes."""
+    def _shared_runs(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
+        """Each answered run's start, windows and route, and if another text here has its anchor."""
         replies = replies.filter(pc.equal(replies["portion"], portion.number))
-        answered = replies["bucket"].to_numpy().astype(np.int64) << 32 | replies["tag"].to_numpy()
+        *_, buckets, tags, routes, contested = (each.to_numpy() for each in replies.columns)
+        answered = pa.array(buckets.astype(np.int64) << 32 | tags)
         runs = anchor_runs(portion.data, portion.bounds, self._width)
-        reply = pc.index_in(self._keys(runs.anchors), pa.array(answered)).fill_null(-1).to_numpy()
-        starts, n_windows = runs.starts[reply >= 0], runs.n_windows[reply >= 0]
-        routes = np.repeat(replies["route"].to_numpy()[reply[reply >= 0]], n_windows)
+        reply = pc.index_in(self._keys(runs.anchors), answered).fill_null(-1).to_numpy()
+        shared, reply = reply >= 0, reply[reply >= 0]
+        return runs.starts[shared], runs.n_windows[shared], routes[reply], contested[reply]
+
+    def _joined(self, starts: np.ndarray, n_windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Joins consecutive runs into stretches: their starts and their lengths in bytes."""
         before = bounds_from(n_windows)
         joined = run_bounds(starts - before[:-1], starts >> _STRETCH_BITS)
-        return starts[joined[:-1]], np.diff(before[joined]) + self._width - 1, routes
+        return starts[joined[:-1]], np.diff(before[joined]) + self._width - 1
 
     def _locate(self, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For windows that are numbered through stretches: each one's stretch and place in it."""

@@ -3,6 +3,8 @@
 A window is a string of a fixed number of bytes within one text.
 """
 
+from bisect import bisect_right
+
 import numpy as np
 
 from jobsieve.llm.batches import overlapping, ranges, run_bounds, slices
@@ -86,7 +88,7 @@ def windows_seen_earlier(
     """
     n_windows = np.diff(bounds) - width + 1
     merged = np.empty(0, np.int32)
-    windows = overlapping(data, f"S{width}")
+    windows = overlapping(data, f"V{width}")
     seen = [np.empty(0, bool)]
     for texts in slices(bounds, shard_bytes):
         offset = bounds[texts.start]
@@ -125,17 +127,22 @@ def _binary_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted window belongs among the known ones, and whether it is there already.
 
-    Both are sorted. The bytes of only a few of the known ones are gathered at a time.
+    Both are sorted. The bytes of only a few of them are gathered at a time.
     """
-    places, found = np.full(len(wanted), len(known)), np.zeros(len(wanted), bool)
-    if not len(known):
-        return places, found
-    keys, done = windows[wanted], 0
+
+    def keys_at(starts: np.ndarray) -> np.ndarray:
+        # numpy copies raw values several times faster than strings, but searches strings faster.
+        return windows[starts].view(f"S{windows.itemsize}")
+
+    places, found, done = np.full(len(wanted), len(known)), np.zeros(len(wanted), bool), 0
     for first in range(0, len(known), _KEYS_AT_ONCE):
-        some = windows[known[first : first + _KEYS_AT_ONCE]]
-        own = slice(done, done := np.searchsorted(keys, some[-1:], "right")[0])
-        within = np.searchsorted(some, keys[own])
-        places[own], found[own] = first + within, some[within] == keys[own]
+        some = keys_at(known[first : first + _KEYS_AT_ONCE])
+        end = bisect_right(wanted, some[-1:].tobytes(), done, key=lambda at: windows[at].tobytes())
+        while done < end:
+            own = slice(done, done := min(done + _KEYS_AT_ONCE, end))
+            keys = keys_at(wanted[own])
+            within = np.searchsorted(some, keys)
+            places[own], found[own] = first + within, some.take(within) == keys
     return places, found
 
 
