@@ -52,6 +52,14 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def reuse_freed_memory() -> None:
+    """Spares a kernel with many temporary arrays the page faults of getting each one anew.
+
+    glibc keeps up to twice the largest block that it has freed, so an untouched one is freed here.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def sliced_batches(
     batches: Iterable[pa.RecordBatch], column: str, limit: int | None = None
 ) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,7 @@ from jobsieve.llm.batches import (
     list_rows,
     ranges,
     release_memory,
+    reuse_freed_memory,
     run_bounds,
     slices,
     struct_rows,
@@ -226,6 +227,7 @@ class _Steps:
 
     def settle_route(self, parcels: pa.Table) -> pa.Table:
         """The cuts that came along, and those that the stretches of different portions show."""
+        reuse_freed_memory()
         stretches = unpack(parcels)
         is_cut = pc.binary_length(stretches["bytes"]).to_numpy() == 0
         known = stretches.select(["block", "start", "length"]).filter(is_cut)
@@ -234,7 +236,6 @@ class _Steps:
             stretches[name].to_numpy() for name in ("start", "length", "block", "doc_id")
         )
         texts = flat_bytes(stretches["bytes"].combine_chunks())
-        release_memory()
         repeated = windows_seen_earlier(*texts, doc_ids, self._width)
         of, within, lengths, repeated = self._alike_parts(lengths, repeated)
         found = _items(_CUTS, to=blocks[of], start=starts[of] + within, length=lengths)
@@ -243,6 +244,7 @@ class _Steps:
 
     def _portions(self, block: pa.Table) -> Iterator[_Portion]:
         """Portions overlap by one byte less than the width, so each window lies in exactly one."""
+        reuse_freed_memory()
         rows, data, bounds = _in_order(block)
         count = max(1, -(-len(data) // self._portion_bytes))
         size, doc_ids = -(-len(data) // count), rows["doc_id"].to_numpy()
@@ -258,7 +260,6 @@ class _Steps:
     def _settle_portion(self, portion: _Portion, replies: pa.Table) -> tuple[np.ndarray, ...]:
         """The start, the length and the route of each stretch that is repeated or has to leave."""
         starts, n_windows, routes, contested = self._shared_runs(portion, replies)
-        release_memory()
         rivals = portion.contents(*self._joined(starts[contested], n_windows[contested]))
         routes, searched = np.repeat(routes, n_windows), np.repeat(contested, n_windows)
         repeated = windows_seen_earlier(*rivals, self._width)

@@ -10,7 +10,7 @@ import numpy as np
 from jobsieve.llm.batches import overlapping, ranges, run_bounds, slices
 
 # Small enough for a shard's arrays to stay in the processor's caches.
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 
 _KASAI_LANE = 32
 _KEYS_AT_ONCE = 1 << 16
