@@ -1,27 +1,35 @@
 """Approximate nearest neighbours by Euclidean distance, on a sharded graph index.
 
 Vectors are dealt into shards of bounded size by the hash of their id, so copies of one vector make
-no hot shard. Each shard is one row of the index, with its own `pruned_graph`. Queries visit every
-shard in blocks, and the best of all shards are merged.
+no hot shard. Each shard is one row of the index, with its own `pruned_graph`.
+
+Every query searches every shard. A task holds one block of queries with their best results so far,
+and the stored shards stream past it, so nothing is shuffled per query and shard. Where the blocks
+are too few to occupy the cluster, each is given to several tasks, which share out the shards.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import repeat
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.llm.batches import bounds_from, ranges
 from jobsieve.llm.pruned_graph import GraphSettings, beam_search, build_graph
+from jobsieve.llm.task_files import open_file
+from jobsieve.operators.joins import shuffle_partitions
+from jobsieve.sources.scratch import materialize
 
 # Equal vectors are one node. `ids` lists the rows of each node in turn, `copies` how many it has.
-_INDEX = (
-    "dimension int, shard int, n_shards long, "
-    "vectors binary, edges binary, ids binary, copies binary"
-)
+_INDEX = "dimension int, shard int, vectors binary, edges binary, ids binary, copies binary"
+
+# The vectors of a shard, or of a block of queries, take about this much at most.
+_VECTOR_BYTES = 16 << 20
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -42,8 +50,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def build_index(
     embeddings: DataFrame, shard_rows: int = 8192, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
-    """The index of all `usable_vectors`. Store it, as Parquet say, before searching it."""
-    n_shards = max(1, -(-embeddings.count() // shard_rows))
+    """The index of all `usable_vectors`, with a row per shard. Store it to search it often."""
+    n_shards = _parts_needed(embeddings, shard_rows)
 
     def build(rows: pa.Table) -> pa.Table:
         ids = rows["vec_id"].to_numpy()
@@ -56,7 +64,7 @@ def build_index(
             "ids": ids[np.lexsort([ids, node_of])],
             "copies": np.bincount(node_of),
         }
-        key = {name: rows[name][:1] for name in ("dimension", "shard")} | {"n_shards": [n_shards]}
+        key = {name: rows[name][:1] for name in ("dimension", "shard")}
         return pa.table(key | {name: [array.tobytes()] for name, array in arrays.items()})
 
     rows = _dealt(embeddings, "shard", n_shards).repartitionById(n_shards, "shard")
@@ -74,7 +82,7 @@ def search(
 
     The score is the exact distance in double precision. Ties go to the smaller id. A query never
     finds the row with its own id, nor vectors of another length. It gets fewer rows, or none, if
-    there are fewer candidates.
+    there are fewer candidates. An empty table on either side gives no rows.
     """
 
     def in_beam(vectors: np.ndarray, edges: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
@@ -103,58 +111,78 @@ def _nearest(
     block_rows: int,
     candidates: Callable[..., Iterator[np.ndarray]],
 ) -> DataFrame:
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for meeting in batch.to_struct_array():
-                yield _best_in_shard(meeting, k, candidates)
-
-    n_shards = index.agg(F.max("n_shards")).first()[0] or 1
-    n_blocks = max(1, -(-queries.count() // block_rows))
-    visits = (
-        _dealt(queries, "block", n_blocks)
-        .groupBy("dimension", "block")
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    )
-    # A task holds the rows of its shards, and the blocks of queries stream past them.
-    meetings = visits.join(index.hint("shuffle_hash"), ["shard", "dimension"])
+    files = sorted(map(unquote, materialize(index, rows_per_file=1).inputFiles()))
+    n_blocks = _parts_needed(queries, block_rows)
+    n_tasks = max(shuffle_partitions(queries), queries.sparkSession.sparkContext.defaultParallelism)
+    n_shares = max(1, min(len(files), n_tasks // n_blocks))
+
+    def visit(block: pa.Table) -> pa.Table:
+        query_ids, asked = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(block)
+        for shard in _read_shards(files[block["task"][0].as_py() % n_shares :: n_shares]):
+            if shard["dimension"].as_py() == asked.shape[1]:
+                found = _found_in_shard(shard, asked, k + 1, candidates)
+                best = [_merged(*each, k) for each in zip(query_ids, best, found)]
+        ids, scores = zip(*best)
+        return pa.table(
+            {
+                "query_id": np.repeat(query_ids, list(map(len, ids))),
+                "vec_id": np.concatenate(ids),
+                "score": np.concatenate(scores),
+            }
+        )
+
+    first_task = F.col("block") * n_shares
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
-        meetings.mapInArrow(visit, "query_id long, vec_id long, score double")
+        _dealt(queries, "block", n_blocks)
+        .withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
+        .repartitionById(n_blocks * n_shares, "task")
+        .groupBy("task", "dimension")
+        .applyInArrow(visit, "query_id long, vec_id long, score double")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def _best_in_shard(
-    meeting: pa.StructScalar, k: int, candidates: Callable[..., Iterator[np.ndarray]]
-) -> pa.RecordBatch:
+def _read_shards(files: list[str]) -> Iterator[pa.StructScalar]:
+    for location in files:
+        with open_file(location) as file:
+            for batch in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
+                yield from batch.to_struct_array()
+
+
+def _found_in_shard(
+    shard: pa.StructScalar,
+    asked: np.ndarray,
+    max_copies: int,
+    candidates: Callable[..., Iterator[np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the ids and exact distances of its candidates."""
+
     def stored(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(meeting[name].as_py(), dtype)
+        return np.frombuffer(shard[name].as_py(), dtype)
 
     ids, copies = stored("ids", np.int64), stored("copies", np.int64)
     vectors = stored("vectors", np.float64).reshape(len(copies), -1)
     edges = stored("edges", np.int32).reshape(len(copies), -1)
-    query_ids, asked = meeting["queries"].values.flatten()
-    query_ids, asked = query_ids.to_numpy(), _matrix(asked)
-
     # Copies tie, so only the first few ids of a node can be among the nearest.
-    firsts, copies = bounds_from(copies), np.minimum(copies, k + 1)
-    found, scores = [], []
-    for query_id, query, nodes in zip(query_ids, asked, candidates(vectors, edges, asked)):
-        others = ids[ranges(firsts[nodes], copies[nodes])]
-        distances = np.repeat(np.linalg.norm(vectors[nodes] - query, axis=1), copies[nodes])
-        best = np.lexsort([others, distances])
-        best = best[others[best] != query_id][:k]
-        found.append(others[best])
-        scores.append(distances[best])
-    return pa.record_batch(
-        {
-            "query_id": np.repeat(query_ids, list(map(len, found))),
-            "vec_id": np.concatenate(found),
-            "score": np.concatenate(scores),
-        }
-    )
+    firsts, copies = bounds_from(copies), np.minimum(copies, max_copies)
+    for query, nodes in zip(asked, candidates(vectors, edges, asked)):
+        distances = np.linalg.norm(vectors[nodes] - query, axis=1)
+        yield ids[ranges(firsts[nodes], copies[nodes])], np.repeat(distances, copies[nodes])
+
+
+def _merged(query_id: int, held: tuple, found: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, distances = map(np.concatenate, zip(held, found))
+    order = np.lexsort([ids, distances])
+    order = order[ids[order] != query_id][:k]
+    return ids[order], distances[order]
+
+
+def _parts_needed(embeddings: DataFrame, max_rows: int) -> int:
+    rows, components = embeddings.agg(F.count("*"), F.sum(F.array_size("embedding"))).first()
+    return max(1, -(-rows // max_rows), -(-8 * (components or 0) // _VECTOR_BYTES))
 
 
 def _dealt(embeddings: DataFrame, name: str, count: int) -> DataFrame:

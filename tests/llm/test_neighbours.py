@@ -10,7 +10,7 @@ from jobsieve.llm.neighbours import build_index, measure_recall, search
 from jobsieve.llm.pruned_graph import GraphSettings, beam_search, build_graph, robust_prune
 from jobsieve.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
-from tests.support import read_rows
+from tests.support import exchanged_columns, read_rows, recorded_work
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -47,6 +47,12 @@ def test_pruning_keeps_diverse_edges_and_a_larger_alpha_keeps_longer_ones():
     assert (kept(1.0).tolist(), kept(1.2).tolist()) == ([[1, 3, 5, 5]], [[1, 3, 4, 5]])
 
 
+def test_no_node_lists_a_neighbour_twice():
+    points = np.random.default_rng(0).normal(size=(40, 4)).astype(np.float32)
+    for edges in build_graph(points, GraphSettings()):
+        assert len(set(edges[edges < 40])) == (edges < 40).sum()
+
+
 @pytest.mark.parametrize("size", [1, 2, 300])
 def test_a_wide_beam_reaches_every_node(size):
     points = np.random.default_rng(0).standard_cauchy((size, 8)).astype(np.float32)
@@ -68,6 +74,16 @@ def test_recall_over_several_shards_with_crowds_of_copies(spark):
     assert measure_recall(found, index, asked) == pytest.approx(recall)
 
 
+def test_shards_stream_past_the_queries_and_are_never_shuffled(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 4)).tolist()))
+    rows = embeddings(spark, vectors.items())
+    index = materialize(build_index(rows, shard_rows=25))
+    with recorded_work(spark) as (_, plans):
+        found = search(index, rows.where("vec_id % 10 = 0"), block_rows=20)
+        assert recall_of(found, vectors, range(0, 600, 10)) == 1
+    assert "embedding" in exchanged_columns(plans) and "vectors" not in exchanged_columns(plans)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (3, [2.0, 0.0])]
