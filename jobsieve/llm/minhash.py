@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.llm.batches import (
-    apply_kernel,
     binary_rows,
     bounds_from,
     bounds_of,
@@ -29,7 +28,6 @@ from jobsieve.llm.batches import (
     run_bounds,
     sliced_batches,
     slices,
-    struct_rows,
 )
 from jobsieve.llm.hashing import mix
 from jobsieve.llm.sequential_verifier import BAND_HASHES, Verifier
@@ -114,15 +112,17 @@ def _digest() -> Column:
 
 
 def _sketches(documents: DataFrame, verifier: Verifier) -> DataFrame:
-    def sketch(texts: pa.Array) -> pa.StructArray:
-        sets, bounds = ShingleSets(texts, verifier.shingle_words), np.arange(len(texts) + 1)
-        hashes = sets.signatures(verifier.n_hashes).ravel()
-        signature = binary_rows(hashes, bounds * verifier.n_hashes)
-        return struct_rows(n_shingles=sets.sizes, signature=signature)
-
-    result = "n_shingles long, signature binary"
-    found = apply_kernel(sketch, result, whole_text(), limit=_TEXT_BYTES_AT_ONCE).alias("found")
-    return documents.select("doc_id", _digest(), found).select("doc_id", "digest", "found.*")
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+            sets = ShingleSets(batch["text"], verifier.shingle_words)
+            hashes = sets.signatures(verifier.n_hashes).ravel()
+            signatures = binary_rows(hashes, np.arange(len(batch) + 1) * verifier.n_hashes)
+            names = {name: batch[name] for name in ("doc_id", "digest")}
+            yield pa.record_batch(names | {"n_shingles": sets.sizes, "signature": signatures})
+        release_memory()
+
+    texts = documents.select(F.col("doc_id").cast("long"), _digest(), whole_text().alias("text"))
+    return texts.mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, signature binary")
 
 
 def _shared_buckets(nodes: DataFrame, n_bands: int) -> DataFrame:

@@ -62,25 +62,23 @@ class Verifier:
         return first, second
 
     def spanning_links(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
-        """Pairs of the texts' groups that connect them just as all links between the texts would.
+        """Pairs of the texts' groups: each that links join to others, after one that names them.
 
         Texts whose groups are connected already are not compared, so n near copies of one text
         take about n comparisons.
         """
         sets = ShingleSets(texts, self.shingle_words)
         signatures, sizes = sets.signatures(self.n_hashes), sets.sizes
-        bands, groups, links = signatures.view(np.uint64), groups.copy(), []
-        for one in range(len(groups)):
-            others = one + np.flatnonzero(groups[one:] != groups[one])
+        bands, roots = signatures.view(np.uint64), groups.copy()
+        for one in range(len(roots)):
+            others = one + np.flatnonzero(roots[one:] != roots[one])
             others = others[(bands[others] == bands[one]).any(axis=1)]
             _, others = self.survivors(signatures, sizes, np.full(len(others), one), others)
             if len(others):
                 shared = sets.overlaps(one, others)
                 similar = 100 * shared >= self.min_percent * (sizes[one] + sizes[others] - shared)
-                joined = np.unique(groups[others[similar]])
-                links += [(groups[one], other) for other in joined]
-                groups[np.isin(groups, joined)] = groups[one]
-        return np.array(links, np.int64).reshape(-1, 2)
+                roots[np.isin(roots, roots[others[similar]])] = roots[one]
+        return np.unique(np.column_stack([roots, groups])[roots != groups], axis=0)
 
 
 def posteriors(compared: int, agreement: float) -> np.ndarray:
