@@ -4,10 +4,11 @@ Spark splits a hot key by itself only if the join's partitioning is not used fur
 or where the rows are too wide to shuffle, use these.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -19,9 +20,15 @@ MAX_HOT_KEYS = 10_000
 # The entries of hot keys are broadcast up to this size. Beyond it, their rows are salted.
 MAX_HOT_BYTES = 32 << 20
 
-# A many-to-many join pairs about this many rows of one side with as many of the other at a time.
+# A many-to-many join splits no key that has at most this many rows on either side.
 TILE_SIDE = 256
 
+# Its tiles are widened until the pairs would fill about this many for each shuffle partition.
+TILES_PER_PARTITION = 8
+
+# It takes more tasks than there are shuffle partitions if each would have more rows to sort.
+ROWS_PER_TASK = 2_000_000
+
 # A sieve has at most this many rows of two longs, however many keys it stands for.
 SIEVE_WORDS = 1 << 21
 
@@ -78,13 +85,23 @@ def tiled_join(
 
     Each side's rows of a large key are dealt into blocks by their id, and every two blocks are a
     join key of their own. The pairs of one key are thus shared among tasks, and none is left out.
+    A row is sent once per block of the other side, so blocks grow with the root of all the pairs:
+    for a given number of shuffle partitions, the rows sent then grow no faster than the input.
     """
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    blocks = sides.groupBy(on).agg(
-        F.ceil(F.count_if("is_left") / TILE_SIDE).alias("_lefts"),
-        F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("_rights"),
+    sizes = sides.groupBy(on).agg(
+        F.count_if("is_left").alias("_lefts"), F.count_if(~F.col("is_left")).alias("_rights")
+    )
+    lefts, rights, totals = F.col("_lefts"), F.col("_rights"), Observation()
+    sums = F.sum(lefts + rights).alias("rows"), F.sum(lefts.cast("double") * rights).alias("pairs")
+    sizes = materialize(sizes.observe(totals, *sums).where(F.greatest(lefts, rights) > TILE_SIDE))
+    n_rows, n_pairs = (totals.get.get(name) or 0 for name in ("rows", "pairs"))
+
+    partitions = shuffle_partitions(left)
+    side = max(TILE_SIDE, math.sqrt(n_pairs / (partitions * TILES_PER_PARTITION)))
+    large = sizes.where(F.greatest(lefts, rights) > side).withColumns(
+        {"_lefts": F.ceil(lefts / side), "_rights": F.ceil(rights / side)}
     )
-    large = materialize(blocks.where(F.greatest("_lefts", "_rights") > 1))
 
     def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         sized = look_up(rows, large, [on]).fillna(1, [own, other]).where(F.col(other) > 0)
@@ -97,7 +114,7 @@ def tiled_join(
         right = in_tiles(right, right_id, "_rights", "_lefts")
         tile += ["_lefts", "_rights"]
     # Spark sizes tasks by their input, which here is small beside the work, so the number is fixed.
-    dealt = left.repartition(shuffle_partitions(left), *tile)
+    dealt = left.repartition(max(partitions, math.ceil(n_rows / ROWS_PER_TASK)), *tile)
     return dealt.join(right.hint("merge"), tile).drop(*tile[1:])
 
 

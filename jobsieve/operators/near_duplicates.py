@@ -5,15 +5,22 @@ search is exact. Copies of a text are compared as one, and each text is keyed by
 shingles, of which two similar texts must have one in common (Xiao and others 2008, 'Efficient
 similarity joins for near duplicate detection'). Texts meet as a few numbers each; only the pairs
 that those cannot rule out get their shingles attached, once, to be verified.
+
+A few numbers say too little about a long text, so its shingles are dealt into parts by their hash,
+and the parts meet instead. Two texts are never more similar than in their most similar part.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.identity import fingerprint
 from jobsieve.functions.text import has_words, squeeze
 from jobsieve.operators.components import connected_components, with_component
-from jobsieve.operators.joins import look_up, tiled_join
+from jobsieve.operators.joins import look_up, sieve_of, sift, tiled_join
 from jobsieve.operators.ranking import count_by
 from jobsieve.operators.reposts import describe_families
 from jobsieve.sources.scratch import materialize
@@ -21,10 +28,19 @@ from jobsieve.sources.scratch import materialize
 # Grouping takes a shortcut, which changes no group, through keys that more texts share.
 HUB_SIZE = 256
 
+# The shingles of a text are halved until its parts average at most this many.
+PART_SHINGLES = 256
+
+# Shingles are counted in this many buckets of hashes, however many different ones there are.
+COUNT_BUCKETS = 1 << 21
+
 _SHINGLE_WORDS = 3
 
-# A text's parity has a bit for each of 256 ranges of hashes, set if an odd number of its shingles
-# fall there. Each bit in which two texts differ takes a shingle that only one of them has.
+# A task sorts about this many shingles at a time.
+_SLICE_SHINGLES = 1 << 16
+
+# A part's parity has a bit for each of 256 ranges of hashes, set if an odd number of its shingles
+# fall there. Each bit in which two parts differ takes a shingle that only one of them has.
 _PARITY = ("parity0", "parity1", "parity2", "parity3")
 
 # Keeps a floating-point product from falling just short of a whole number.
@@ -41,8 +57,8 @@ def near_identical_pairs(
     """
     listings = _listings(postings, min_words).where(F.isnotnull("text"))
     texts = _distinct_texts(listings)
-    keys = rare_shingles(texts, threshold)
-    similar = _verified(_candidates(keys, keys, threshold), texts, threshold)
+    keys = _keys(rare_shingles(texts, threshold), threshold)
+    similar = _by_text_id(_verified(_candidates(keys, keys, threshold), texts, threshold))
     copied = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
     links = materialize(similar.union(copied))
 
@@ -65,44 +81,31 @@ def near_identical_groups(
     A posting with fewer than `min_words` words is a family of one.
     """
     listings = _listings(postings, min_words)
-    components = connected_components(_spanning_links(_distinct_texts(listings), threshold))
+    links = _by_text_id(_spanning_links(_distinct_texts(listings), threshold))
+    components = connected_components(links)
     return describe_families(with_component(listings.drop("text"), components, "text_id"))
 
 
 def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """As `key`s, one more of each text's rarest shingles than a similar text can lack.
+    """Each `part` of each text's `number`, with its `length`, parity and `keys`, rarest first.
 
-    A similar text can lack a share of 1 - t of them, and one that is no smaller only a share of
-    (1 - t) / (1 + t), so a text `leads` under fewer keys than it has. Keys that pair up no texts
-    are left out, and so are all but one of those that pair up the same texts.
+    The keys are one more of its shingles than a similar part can lack, which is a share of 1 - t.
+    Any order of the shingles finds all pairs if all texts use the same, so counts by bucket will
+    do. Those fit in every task, and no shingle is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    shingles = texts.select("text_id", "length", F.explode("shingles").alias("key"))
-    repeated = materialize(count_by(shingles, "key").where(F.col("n") > 1))
-    rarer = F.row_number().over(Window.partitionBy("text_id").orderBy("n", "key")) - 1
-    may_lack = F.col("length") * (1 - threshold) + _SLACK
-    keys = materialize(
-        look_up(shingles, repeated, ["key"])
-        .withColumn("rarer", rarer)
-        .where(F.isnotnull("n") & (F.col("rarer") <= may_lack))
-        .withColumn("leads", F.col("rarer") * (1 + threshold) <= may_lack)
-        .join(texts.select("text_id", *_PARITY), "text_id")
-        .drop("n", "rarer")
-    )
-    useful = (
-        keys.groupBy("key")
-        .agg(
-            F.count("*").alias("size"),
-            F.max("leads").alias("has_lead"),
-            F.bit_xor(F.xxhash64("text_id", "leads")).alias("content"),
-        )
-        .where((F.col("size") > 1) & F.col("has_lead"))
-        .groupBy("size", "content")
-        .agg(F.min("key").alias("key"))
-    )
-    sized = look_up(keys, materialize(useful.drop("content")), ["key"])
-    return materialize(sized.where(F.isnotnull("size")))
+    counts = texts.sparkSession.sparkContext.broadcast(_bucket_counts(texts))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(batch["shingles"].value_lengths().to_numpy())
+            for start, size in zip(*_runs(ends // _SLICE_SHINGLES)):
+                yield from _keyed_parts(batch.slice(start, size), counts.value, threshold)
+
+    numbers = ", ".join(f"{name} long" for name in ("number", "length", *_PARITY))
+    parts = texts.select("number", "shingles").mapInArrow(keyed, f"{numbers}, keys array<long>")
+    return materialize(parts.withColumn("part", F.monotonically_increasing_id()))
 
 
 def _listings(postings: DataFrame, min_words: int) -> DataFrame:
@@ -116,7 +119,7 @@ def _listings(postings: DataFrame, min_words: int) -> DataFrame:
 
 
 def _distinct_texts(listings: DataFrame) -> DataFrame:
-    """Each `text_id` with its `copies`, its hashed `shingles`, their number `length` and parity."""
+    """Each `text_id` with a `number` for short, its `copies` and its hashed `shingles`."""
     words = F.col("words")
     shingles = F.transform(
         F.sequence(F.lit(0), F.size(words) - _SHINGLE_WORDS),
@@ -128,68 +131,162 @@ def _distinct_texts(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("words", F.split("text", " "))
         .select("text_id", "copies", F.array_distinct(shingles).alias("shingles"))
-        .withColumn("length", F.size("shingles"))
-        .withColumns({name: _parity(part) for part, name in enumerate(_PARITY)})
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
-def _parity(part: int) -> Column:
-    flip = f"if(shiftright(hash, 6) & 3 = {part}, shiftleft(1L, int(hash & 63)), 0L)"
-    return F.expr(f"aggregate(shingles, 0L, (bits, hash) -> bits ^ {flip})")
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    shingles = texts.select(F.explode("shingles").alias("hash"))
+    buckets = shingles.select(F.pmod("hash", COUNT_BUCKETS).cast("int").alias("bucket"))
+    found = count_by(buckets, "bucket").withColumn("n", F.col("n").cast("float")).toArrow()
+    counts = np.zeros(COUNT_BUCKETS, np.float32)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _keyed_parts(
+    texts: pa.RecordBatch, counts: np.ndarray, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """A text is halved as often as its length asks, and also as a shorter similar text would be."""
+    shingles = texts["shingles"].flatten().to_numpy()
+    sizes = texts["shingles"].value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    fewest, most = _halvings(np.floor(sizes * threshold)), _halvings(sizes)
+    for halvings in range(most.max() + 1):
+        taken = ((fewest <= halvings) & (halvings <= most))[rows]
+        if not taken.any():
+            continue
+        hashes = shingles[taken]
+        parts = (rows[taken] << halvings) + (hashes >> 32) % (1 << halvings)
+        order = np.lexsort((hashes, counts[hashes % len(counts)], parts))
+        hashes, parts = hashes[order], parts[order]
+
+        starts, lengths = _runs(parts)
+        bits, words = 1 << (hashes & 63), (hashes >> 6) & 3
+        parity = {
+            name: np.bitwise_xor.reduceat(bits * (words == word), starts)
+            for word, name in enumerate(_PARITY)
+        }
+        rarer = np.arange(len(hashes)) - np.repeat(starts, lengths)
+        rarest = np.flatnonzero(rarer <= np.repeat(_may_lack(lengths, threshold), lengths))
+        bounds = np.append(np.searchsorted(rarest, starts), len(rarest)).astype(np.int32)
+        # Only parts that were halved equally often share keys.
+        keys = pa.ListArray.from_arrays(bounds, hashes[rarest] ^ halvings)
+        numbers = texts["number"].take(parts[starts] >> halvings)
+        yield pa.record_batch({"number": numbers, "length": lengths, **parity, "keys": keys})
+
+
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    return np.unique(ascending, return_index=True, return_counts=True)[1:]
+
+
+def _halvings(sizes: np.ndarray) -> np.ndarray:
+    return np.ceil(np.log2(np.maximum(sizes / PART_SHINGLES, 1))).astype(np.int64)
+
+
+def _may_lack(length: Column | np.ndarray, threshold: float) -> Column | np.ndarray:
+    return length * (1 - threshold) + _SLACK
+
+
+def _keys(parts: DataFrame, threshold: float) -> DataFrame:
+    """A row for each `key` of each part, and whether the part `leads` under it.
+
+    A similar part that is no smaller lacks a share of (1 - t) / (1 + t) at most, so a part leads
+    under fewer keys than it has.
+    """
+    keys = parts.select("*", F.posexplode("keys").alias("rarer", "key"))
+    leads = F.col("rarer") * (1 + threshold) <= _may_lack(F.col("length"), threshold)
+    return keys.withColumn("leads", leads).drop("keys", "rarer")
 
 
-def _candidates(leaders: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Texts `a` and `b` that may be similar, once per key under which the smaller, `a`, leads."""
+def _side(keys: DataFrame, name: str) -> DataFrame:
+    carried = (each for each in ("length", *_PARITY, "component") if each in keys.columns)
+    numbers = (F.col(each).alias(f"{each}_{name}") for each in carried)
+    return keys.select("key", F.col("number").alias(name), *numbers)
 
-    def side(keys: DataFrame, name: str) -> DataFrame:
-        numbers = (F.col(each).alias(f"{each}_{name}") for each in ("length", *_PARITY))
-        return keys.select("key", F.col("text_id").alias(name), *numbers)
 
-    small, large = F.col("length_a"), F.col("length_b")
-    in_order = (small < large) | ((small == large) & (F.col("a") < F.col("b")))
+def _is_close(threshold: float) -> Column:
+    """Whether lengths and parities allow parts of two texts, `a` and `b`, to be similar."""
+    one, other = F.col("length_a"), F.col("length_b")
     differing = sum(F.bit_count(F.col(f"{x}_a").bitwiseXOR(F.col(f"{x}_b"))) for x in _PARITY)
-    may_differ = (small + large) * ((1 - threshold) / (1 + threshold)) + _SLACK
-    pairs = tiled_join(side(leaders.where("leads"), "a"), side(others, "b"), "key", "a", "b")
-    is_close = F.greatest(large - small, differing) <= may_differ
-    return pairs.where(is_close & in_order).select("a", "b")
+    may_differ = (one + other) * ((1 - threshold) / (1 + threshold)) + _SLACK
+    is_close = (differing <= may_differ) & (F.abs(one - other) <= may_differ)
+    return is_close & (F.col("a") != F.col("b"))
+
+
+def _candidates(leaders: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Texts `a` and `b` that may be similar, once per key under which the smaller part leads.
+
+    If the keys come with a `component`, two texts of the same one are no candidates.
+    """
+    small, large = F.col("length_a"), F.col("length_b")
+    wanted = (small < large) | ((small == large) & (F.col("a") < F.col("b")))
+    if "component" in leaders.columns:
+        wanted &= F.col("component_a") != F.col("component_b")
+    pairs = tiled_join(_side(leaders.where("leads"), "a"), _side(others, "b"), "key", "a", "b")
+    # Each of two texts can have the smaller of some two parts.
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return pairs.where(_is_close(threshold) & wanted).select(*ends)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The similar candidates, each once, with their `similarity` and both `text_id`s."""
     pairs = materialize(candidates.distinct())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    shingles = materialize(texts.select("text_id", "shingles").join(involved, "text_id"))
+    shingles = _involved(texts.select("number", "text_id", "shingles"), pairs, "number")
     for name in "ab":
-        pairs = look_up(pairs, shingles.toDF(name, f"shingles_{name}"), [name])
+        pairs = look_up(pairs, shingles.toDF(name, f"text_id_{name}", f"shingles_{name}"), [name])
     # As a generated column the intersection is worked out once, not again for every use of it.
     common = F.explode(F.array(F.size(F.array_intersect("shingles_a", "shingles_b"))))
     either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
     return (
         pairs.withColumn("common", common)
-        .select("a", "b", (F.col("common") / either).alias("similarity"))
+        .select("a", "b", "text_id_a", "text_id_b", (F.col("common") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _involved(rows: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The rows whose column `name` is the `a` or `b` of a pair, and few others, not shuffled."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias(name))
+    return materialize(sift(rows, sieve_of(ends), [name]))
+
+
+def _by_text_id(links: DataFrame) -> DataFrame:
+    return links.select("text_id_a", "text_id_b", "similarity").toDF("a", "b", "similarity")
+
+
 def _spanning_links(texts: DataFrame, threshold: float) -> DataFrame:
     """Enough of the similar pairs to connect what all of them connect.
 
-    The texts of a crowded key are first compared with one of them, the hub. Those that end up
-    connected to the hub need no comparison with each other, which spares a large group of near
-    copies its square.
+    The texts of a crowded key are first compared with one of them, the hub. Texts that this
+    connects are not verified against each other, and the largest such crowd of a key is not even
+    paired up, which spares a large group of near copies its square.
     """
-    keys = rare_shingles(texts, threshold)
-    crowded = keys.where(F.col("size") > HUB_SIZE)
-    if crowded.isEmpty():
+    parts = rare_shingles(texts, threshold)
+    keys = _keys(parts, threshold)
+    spokes = _spokes(parts, threshold)
+    if count_by(spokes, "a").where(F.col("n") >= HUB_SIZE).isEmpty():
         return _verified(_candidates(keys, keys, threshold), texts, threshold)
 
-    hubs = materialize(crowded.groupBy("key").agg(F.min("text_id").alias("a")))
-    spokes = look_up(crowded, hubs, ["key"]).select("a", F.col("text_id").alias("b"))
-    links = materialize(_verified(spokes.where(F.col("a") != F.col("b")), texts, threshold))
-
-    components = connected_components(links)
-    main = with_component(hubs, components, "a").select("key", F.col("component").alias("main"))
-    placed = look_up(with_component(keys, components, "text_id"), materialize(main), ["key"])
-    placed = materialize(placed.withColumn("settled", F.col("component").eqNullSafe(F.col("main"))))
-    settled, loose = placed.where("settled"), placed.where("NOT settled")
-    rest = _candidates(loose, keys, threshold).union(_candidates(settled, loose, threshold))
+    links = materialize(_verified(spokes, texts, threshold))
+    parts = materialize(with_component(parts, connected_components(links), "number"))
+    followers = _keys(parts.where(F.col("component") != F.col("number")), threshold)
+    crowds = count_by(followers, "key", "component").where(F.col("n") >= HUB_SIZE)
+    main = materialize(crowds.groupBy("key").agg(F.max_by("component", "n").alias("main")))
+    keys = materialize(look_up(_keys(parts.drop("part"), threshold), main, ["key"]))
+    is_settled = F.col("component").eqNullSafe(F.col("main"))
+    settled, loose = keys.where(is_settled), keys.where(~is_settled)
+    rest = _candidates(loose, keys, threshold).union(
+        _candidates(settled, loose.where(F.isnotnull("main")), threshold)
+    )
     return links.union(_verified(rest, texts, threshold))
+
+
+def _spokes(parts: DataFrame, threshold: float) -> DataFrame:
+    """The hub `a` of each crowded key with those texts `b` of the key that may be similar to it."""
+    keys = _keys(parts, threshold)
+    firsts = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("part"))
+    hubs = materialize(_side(parts.join(firsts.where(F.col("size") > HUB_SIZE), "part"), "a"))
+    pairs = look_up(_side(keys, "b"), hubs, ["key"])
+    return materialize(pairs.where(_is_close(threshold)).select("a", "b").distinct())

@@ -146,3 +146,60 @@ def test_the_input_of_the_candidate_join_grows_no_faster_than_the_texts(spark, m
         with pytest.raises(InterruptedError):
             near_duplicates.near_identical_pairs(jobs)
     assert 0 < sizes[1] <= 4.5 * sizes[0]
+
+
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs of texts get their shingles attached, each time that some do."""
+    sizes, verify = [], near_duplicates._verified
+
+    def counted(candidates, *others):
+        sizes.append(candidates.distinct().count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    return sizes
+
+
+def stock_texts(count: int, phrases: int, stock: int) -> list[str]:
+    """Made-up texts without a rare shingle, of which only the first and the last are similar."""
+    chance, pool = random.Random(count), [words(8, f"phrase{n}x") + " . ." for n in range(stock)]
+    texts = [" ".join(chance.sample(pool, phrases)) for _ in range(count)]
+    return [*texts, texts[0] + " more"]
+
+
+def postings_of(texts: list[str]) -> list[dict]:
+    return [posting(n, description_raw=each) for n, each in enumerate(texts)]
+
+
+def test_texts_that_only_share_stock_phrases_are_not_verified(spark, small_crowds, verified):
+    postings = postings_of(stock_texts(200, phrases=8, stock=60))
+    assert_groups(near_duplicates.near_identical_groups(table(spark, "jobs", postings)), postings)
+    assert 0 < sum(verified) <= 5
+
+
+def test_long_texts_that_only_share_stock_phrases_are_not_verified(spark, verified):
+    postings = postings_of(stock_texts(40, phrases=150, stock=400))
+    assert_groups(near_duplicates.near_identical_groups(table(spark, "jobs", postings)), postings)
+    assert 0 < sum(verified) <= 5
+
+
+def test_crowds_of_near_copies_are_grouped_without_their_square(
+    spark, no_broadcast, small_crowds, verified
+):
+    postings = postings_of([f"{words(80, f'kind{n % 2}x')} {n}" for n in range(200)])
+    assert_groups(near_duplicates.near_identical_groups(table(spark, "jobs", postings)), postings)
+    assert sum(verified) <= 2 * len(postings)
+
+
+@pytest.mark.parametrize(("threshold", "buckets"), [(0.8, 1 << 21), (0.8, 3), (0.3, 64)])
+def test_long_texts_lose_no_pair_however_they_are_parted_and_counted(
+    spark, monkeypatch, threshold, buckets
+):
+    monkeypatch.setattr(near_duplicates, "COUNT_BUCKETS", buckets)
+    shingles = (204, 205, 255, 256, 257, 320, 321, 410, 512, 513, 640, 641, 1024, 1280, 1281)
+    texts, chance = [words(n + 2) for n in shingles], random.Random(buckets)
+    texts += [" ".join(w for w in x.split() if chance.random() > 0.04) for x in texts * 3]
+    postings = postings_of(texts)
+    found = near_duplicates.near_identical_pairs(table(spark, "jobs", postings), threshold)
+    assert_pairs(found, postings, threshold)

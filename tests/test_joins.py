@@ -67,3 +67,28 @@ def test_a_tiled_join_is_an_inner_join_that_shares_out_a_large_key(spark, monkey
     assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
     tasks = joined.groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < 100 * 80 / 3
+
+
+def test_the_rows_that_a_tiled_join_sends_grow_no_faster_than_its_input(spark, monkeypatch):
+    frame, sent = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def counted(rows, *by):
+        sent.append(rows.count())
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(joins, "TILE_SIDE", 10)
+    monkeypatch.setattr(frame, "repartition", counted)
+    for size in (400, 1600):
+        rows = spark.range(size).selectExpr("id % 4 AS key", "id")
+        joined = joins.tiled_join(rows.toDF("key", "a"), rows.toDF("key", "b"), "key", "a", "b")
+        assert joined.count() == size * size / 4
+    assert 0 < sent[1] <= 4 * sent[0]
+
+
+def test_a_tiled_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id AS key", "id")
+    joined = joins.tiled_join(rows.toDF("key", "a"), rows.toDF("key", "b"), "key", "a", "b")
+    tasks = joined.groupBy(F.spark_partition_id()).count()
+    assert tuple(tasks.agg(F.count("*"), F.sum("count")).first()) == (20, 1000)
