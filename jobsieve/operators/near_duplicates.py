@@ -62,7 +62,7 @@ def near_identical_pairs(
     copied = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
     links = materialize(similar.union(copied))
 
-    members = listings.select("text_id", "job_id", "company")
+    members = _involved(listings.select("text_id", "job_id", "company"), links, "text_id")
     firsts = tiled_join(links, members.toDF("a", "job_a", "company_a"), "a", "b", "job_a")
     pairs = tiled_join(firsts, members.toDF("b", "job_b", "company_b"), "b", "job_a", "job_b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("job_a") < F.col("job_b"))).select(

@@ -203,3 +203,18 @@ def test_long_texts_lose_no_pair_however_they_are_parted_and_counted(
     postings = postings_of(texts)
     found = near_duplicates.near_identical_pairs(table(spark, "jobs", postings), threshold)
     assert_pairs(found, postings, threshold)
+
+
+def test_postings_without_a_similar_one_are_not_joined_to_the_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(left, right, on, *ids):
+        if on != "key":
+            sizes.append(right.count())
+        return joins.tiled_join(left, right, on, *ids)
+
+    monkeypatch.setattr(near_duplicates, "tiled_join", counted)
+    texts = stock_texts(100, phrases=8, stock=60)
+    postings = postings_of([*texts, texts[0], texts[1]])
+    assert_pairs(near_duplicates.near_identical_pairs(table(spark, "jobs", postings)), postings)
+    assert sizes == [5, 5]
